@@ -1,0 +1,135 @@
+"""A folder of ordinary Spark writes that can be replaced, appended to and upserted safely.
+
+Every write goes to a new ``layer=N`` folder and counts only once its marker file exists. A job that stops
+half-way therefore changes nothing, and a job may replace the very table that it reads. Nothing is ever
+deleted: :meth:`LayeredTable.obsolete_folders` lists what a retention policy may remove. A table takes one
+writer at a time.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordspan.scaling.joins import Lookup
+from wordspan.sources import filesystem
+
+_MARKER = "_COMMITTED."
+_BASE, _UPSERT, _APPEND = "base", "upsert", "append-"
+
+
+class _Layer(NamedTuple):
+    number: int
+    kind: str
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table at ``location``. An upsert replaces all the rows that share its values of ``key``."""
+
+    spark: SparkSession
+    location: str
+    schema: str
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._committed())
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first write has finished."""
+        layers = self._live()
+        if not layers:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        upserts = [layer.number for layer in layers if layer.kind == _UPSERT]
+        rows = (
+            self.spark.read.format(self.format)
+            .schema(f"{self.schema}, is_removed boolean" if upserts else self.schema)
+            .options(basePath=self.location, **self.options)
+            .load([self._folder(layer.number) for layer in layers])
+        )
+        if upserts and len(layers) > 1:
+            rows = self._without_replaced(rows, upserts)
+        if upserts:
+            rows = rows.where("is_removed IS NULL")
+        return rows.drop("layer", "is_removed")
+
+    def read_existing(self) -> DataFrame:
+        """The current rows of a table that must be there. Plain files from another tool are read too."""
+        if self.exists():
+            return self.read()
+        if self._started():
+            raise FileNotFoundError(f"No write to {self.location} has finished.")
+        return self.spark.read.load(self.location, self.format, self.schema, **self.options)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, _BASE)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add ``rows``, unless a batch with this number was added before."""
+        if batch not in self.appended_batches():
+            self._write(rows, f"{_APPEND}{batch}")
+
+    def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Drop the stored rows of all keys in ``rows`` or ``removed_keys``, and add ``rows``.
+
+        Only the new rows are written, so the cost follows the size of the change and not of the table.
+        """
+        if removed_keys is not None:
+            tombstones = removed_keys.select(*self.key, F.lit(True).alias("is_removed"))
+            rows = rows.unionByName(tombstones, allowMissingColumns=True)
+        self._write(rows, _UPSERT)
+
+    def appended_batches(self) -> set[int]:
+        """The numbers of the batches added so far."""
+        kinds = (layer.kind for layer in self._committed())
+        return {int(kind.removeprefix(_APPEND)) for kind in kinds if kind.startswith(_APPEND)}
+
+    def partitions(self) -> set[str]:
+        """The values of the first partition column that have a folder."""
+        patterns = (f"{self._folder(layer.number)}/{self.partition_by[0]}=*" for layer in self._live())
+        return {path.rsplit("=", 1)[1] for pattern in patterns for path in filesystem.glob(self.spark, pattern)}
+
+    def compact(self, max_layers: int = 1) -> None:
+        """Rewrite the table as one layer if readers have more than ``max_layers`` to merge."""
+        if len(self._live()) > max_layers:
+            self.replace(self.read())
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes, which no new reader will open."""
+        live = {layer.number for layer in self._live()}
+        newest = max(live, default=-1)
+        return [self._folder(number) for number in self._started() if number < newest and number not in live]
+
+    def _without_replaced(self, rows: DataFrame, upserts: list[int]) -> DataFrame:
+        newest = rows.where(F.col("layer").isin(upserts)).groupBy(*self.key).agg(F.max("layer"))
+        newest = Lookup.of(newest.toDF(*(f"newest_{name}" for name in [*self.key, "layer"])))
+        same_key = " AND ".join(f"{name} <=> newest_{name}" for name in self.key)
+        return newest.join(rows, F.expr(f"{same_key} AND layer < newest_layer"), "left_anti")
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        folder = self._folder(max(self._started(), default=-1) + 1)
+        rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **self.options)
+        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}{kind}")
+
+    def _folder(self, number: int | str) -> str:
+        return f"{self.location}/layer={number}"
+
+    def _started(self) -> list[int]:
+        return sorted(int(path.rsplit("=", 1)[1]) for path in filesystem.glob(self.spark, self._folder("*")))
+
+    def _committed(self) -> list[_Layer]:
+        markers = filesystem.glob(self.spark, f"{self._folder('*')}/{_MARKER}*")
+        parts = (path.rsplit("=", 1)[1].split(f"/{_MARKER}") for path in markers)
+        return sorted(_Layer(int(number), kind) for number, kind in parts)
+
+    def _live(self) -> list[_Layer]:
+        layers = self._committed()
+        start = max((layer.number for layer in layers if layer.kind == _BASE), default=0)
+        return [layer for layer in layers if layer.number >= start]
