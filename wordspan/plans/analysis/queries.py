@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordspan.operators import estimates, mentions, shared_phrases, spelling, weighting, word_statistics
+from wordspan.operators import estimates, mentions, shared_phrases, similarity, spelling, weighting, word_statistics
 from wordspan.sources.tables import corpus
 
 
@@ -36,6 +36,11 @@ def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_phrases.frequent_phrases(corpus(spark, data_dir))
 
 
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five similar files for each file."""
+    return similarity.related_documents(corpus(spark, data_dir))
+
+
 def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long words of the corpus, grouped by chains of one-letter slips."""
     return spelling.spelling_families(corpus(spark, data_dir))
