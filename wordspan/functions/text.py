@@ -7,6 +7,7 @@ are its non-empty words.
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ WHITESPACE = " \t\n\x0b\f\r"
 _NEITHER_LETTER_NOR_SPACE = r"[^\p{Alpha}\s]+"
 _HAS_TOKENS = r"\S|\A\z"
 
+# Any run of whitespace but a lone space. Leaving those alone skips most of the replacing.
+_IRREGULAR_SPACING = r"\s(?:\s+|(?<! ))"
+
 
 def trim(text: Column | str) -> Column:
     """The text without outer whitespace."""
@@ -59,18 +63,29 @@ def term_set(text: Column | str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(terms(text))), " ")
 
 
+def has_terms(text: Column | str) -> Column:
+    """Whether the text has a non-empty word; null for a null text."""
+    return F.regexp_like(text, F.lit(r"\p{Alpha}"))
+
+
 def is_valid_query(text: Column | str) -> Column:
     """Whether normalizing leaves anything: ``42`` is invalid, while ``4 2`` leaves a space and is valid."""
     return F.coalesce(F.regexp_like(text, F.lit(r"\p{Alpha}|\s\S")), F.lit(False))
 
 
+def is_one_of(column: str, wanted: Iterable[str]) -> Column:
+    """Like ``isin``, but as one SQL expression, which is far quicker to build for hundreds of words."""
+    literals = ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", word) + "'" for word in wanted)
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
+
+
 def terms_of(query_text: str | None) -> list[str]:
     """:func:`terms` for a Python string, so that a single query can be pushed into a scan as literals."""
     return re.sub(r"[^a-zA-Z\s]", "", query_text or "", flags=re.ASCII).lower().split()
 
 
 def _single_spaced(text: Column | str) -> Column:
-    return F.rtrim(F.regexp_replace(text, r"\s+", " "))
+    return F.rtrim(F.regexp_replace(text, _IRREGULAR_SPACING, " "))
 
 
 def _split(single_spaced: Column, original: Column | str) -> Column:

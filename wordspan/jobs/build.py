@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import line_format
 from wordspan.operators import indexing, layouts
+from wordspan.operators.word_statistics import commonest_words
 from wordspan.scaling.workspace import materialize
 from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
@@ -56,6 +57,9 @@ def write_blocked_index(documents: DataFrame, location: str, block_size: int = 1
 
 
 def write_pair_index(documents: DataFrame, location: str, common_word_count: int = 20) -> DataFrame:
-    """Store the postings of the word pairs around the commonest words, in pair order, and return them."""
-    pairs = layouts.word_pair_postings(documents, layouts.commonest_words(documents, common_word_count))
-    return write_table(pairs.orderBy("first_word", "second_word", "doc_id"), location)
+    """Store the postings of the word pairs around the commonest words, and return them.
+
+    Each file covers some of the documents and is sorted by pair, so no posting is shuffled.
+    """
+    pairs = layouts.word_pair_postings(documents, commonest_words(documents, common_word_count))
+    return write_table(pairs.sortWithinPartitions("first_word", "second_word"), location)

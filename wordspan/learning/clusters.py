@@ -45,7 +45,7 @@ def cluster_documents(documents: DataFrame, cluster_count: int = 12, max_unsettl
 
 def _hashed_k_means(documents: DataFrame, cluster_count: int) -> DataFrame:
     """``doc_id, cluster_id`` from k-means on hashed TF-IDF vectors."""
-    terms = documents.where(F.col("body").rlike(r"\p{Alpha}")).select("doc_id", text.terms("body").alias("terms"))
+    terms = documents.where(text.has_terms("body")).select("doc_id", text.terms("body").alias("terms"))
     hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_DIMENSIONS)
     counts = materialize(hashing.transform(terms).drop("terms"))
     if counts.isEmpty():

@@ -1,51 +1,125 @@
-"""Words that are used alike, for query expansion."""
+"""Words that are used alike, for query expansion.
+
+A word is described by which words stand near it more often than by chance (positive pointwise mutual
+information). A randomized SVD reduces those descriptions to short vectors, which removes most of their
+noise (Levy, Goldberg and Dagan, "Improving distributional similarity", 2015). Only the counting grows with
+the corpus. The model has a fixed largest size, and the same corpus always gives the same model.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordspan.functions import text
+from wordspan.operators.tokens import with_words
+from wordspan.operators.word_statistics import commonest_words
 from wordspan.scaling.workspace import materialize
 
 SCHEMA = "word string, related_rank int, related_word string, similarity double"
 
+_CONTEXT_WORDS = 4096
+_WORDS_PER_PRODUCT = 256
 _SEED = 17
-_WORDS_PER_PRODUCT = 512
 
 
 def learn_related_words(
     documents: DataFrame,
     limit: int = 5,
+    window: int = 4,
     min_count: int = 10,
-    max_words: int = 50_000,
-    dimensions: int = 48,
-    epochs: int = 2,
+    model_words: int = 100_000,
+    dimensions: int = 40,
 ) -> DataFrame:
-    """Each word's ``limit`` closest others, by the cosine of skip-gram vectors learned from the documents."""
+    """``word, related_rank, related_word, similarity``: each word's closest others by cosine.
+
+    The model covers the ``model_words`` commonest words that occur at least ``min_count`` times. A word's
+    context is the ``window`` positions on either side of it.
+    """
     spark = documents.sparkSession
-    sentences = materialize(documents.select(text.terms("body").alias("words")))
-    cores = spark.sparkContext.defaultParallelism
-    model = Word2Vec(inputCol="words", vectorSize=dimensions, minCount=min_count, maxIter=epochs, numPartitions=cores, seed=_SEED).fit(sentences)
-    vectors = model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-    table = vectors.toPandas().sort_values("word")
-    matrix = np.stack(table["vector"])
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    shared = spark.sparkContext.broadcast((table["word"].to_numpy(), matrix))
-
-    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, units = shared.value
+    words = commonest_words(documents, model_words, min_count)
+    if len(words) < 2:
+        return spark.createDataFrame([], SCHEMA)
+    context_count = min(len(words), _CONTEXT_WORDS)
+    affinities = materialize(_affinities(_count_contexts(documents, words, window)))
+    transposed = affinities.selectExpr("column AS row", "row AS column", "value")
+
+    basis = np.random.default_rng(_SEED).standard_normal((context_count, dimensions))
+    sketch = _multiply(affinities, basis, len(words))
+    basis, _ = np.linalg.qr(_multiply(transposed, sketch, context_count))
+    return _nearest(spark, np.array(words, dtype=object), _multiply(affinities, basis, len(words)), limit)
+
+
+def _count_contexts(documents: DataFrame, words: list[str], window: int) -> DataFrame:
+    """How often word number ``column``, one of the commonest, stands near word number ``row``."""
+    numbers = documents.sparkSession.createDataFrame(pa.table({"word": words, "number": range(len(words))}))
+    shifted = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(window + 1))
+    following = ", ".join(f"`{step}`" for step in range(1, window + 1))
+    return (
+        with_words(documents)
+        .selectExpr(f"inline(arrays_zip({shifted}))")
+        .join(F.broadcast(numbers.toDF("0", "first")), "0")
+        .selectExpr("first", f"explode(array({following})) AS word")
+        .join(F.broadcast(numbers.toDF("word", "second")), "word")
+        .groupBy(F.expr("least(first, second) AS low"), F.expr("greatest(first, second) AS high"))
+        .count()
+        .where(f"low < {_CONTEXT_WORDS} AND low != high")
+        .selectExpr("stack(2, low, high, high, low) AS (row, column)", "count")
+        .where(f"column < {_CONTEXT_WORDS}")
+    )
+
+
+def _affinities(counts: DataFrame) -> DataFrame:
+    """The positive pointwise mutual information of each ``row`` and ``column``, as ``value``."""
+    counts = materialize(counts)
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    rows, columns = (counts.groupBy(side).agg(F.sum("count").alias(f"{side}_total")) for side in ("row", "column"))
+    return (
+        counts.join(F.broadcast(rows), "row")
+        .join(F.broadcast(columns), "column")
+        .selectExpr("row", "column", f"ln(count / row_total * {total} / column_total) AS value")
+        .where("value > 0")
+    )
+
+
+def _multiply(sparse: DataFrame, dense: np.ndarray, row_count: int) -> np.ndarray:
+    """The product of a distributed ``row, column, value`` matrix and a small dense one."""
+    names = [f"x{index}" for index in range(dense.shape[1])]
+    factor = pa.table({"column": np.arange(len(dense)), **dict(zip(names, dense.T))})
+    sums = (
+        sparse.join(F.broadcast(sparse.sparkSession.createDataFrame(factor)), "column")
+        .groupBy("row")
+        .agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in names))
+        .toArrow()
+    )
+    product = np.zeros((row_count, len(names)))
+    product[sums["row"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in names])
+    return product
+
+
+def _nearest(spark: SparkSession, words: np.ndarray, vectors: np.ndarray, limit: int) -> DataFrame:
+    """Each task scores some of the words against the broadcast model and keeps the best."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    known = lengths > 0
+    model = spark.sparkContext.broadcast((words[known], (vectors[known] / lengths[known, None]).astype(np.float32)))
+
+    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, units = model.value
         for batch in batches:
-            for rows in np.array_split(batch["id"].to_numpy(), 1 + len(batch) // _WORDS_PER_PRODUCT):
-                cosines = units[rows] @ units.T
-                cosines[np.arange(len(rows)), rows] = -np.inf
-                for rank in range(1, min(limit, len(words) - 1) + 1):
-                    best = np.arange(len(rows)), cosines.argmax(axis=1)
-                    yield pd.DataFrame({"word": words[rows], "related_rank": rank, "related_word": words[best[1]], "similarity": cosines[best]})
-                    cosines[best] = -np.inf
-
-    return spark.range(len(table)).mapInPandas(nearest, SCHEMA)
+            for numbers in np.array_split(batch["id"].to_numpy(), 1 + len(batch) // _WORDS_PER_PRODUCT):
+                rows, taken = np.arange(len(numbers)), numbers
+                cosines = units[numbers] @ units.T
+                for rank in range(1, min(limit + 1, len(names))):
+                    cosines[rows, taken] = -np.inf
+                    taken = cosines.argmax(axis=1)
+                    yield pa.record_batch(
+                        {
+                            "word": names[numbers],
+                            "related_rank": np.full(len(rows), rank, np.int32),
+                            "related_word": names[taken],
+                            "similarity": cosines[rows, taken].clip(-1, 1).astype(np.float64),
+                        }
+                    )
+
+    return spark.range(int(known.sum())).mapInArrow(best_matches, SCHEMA)

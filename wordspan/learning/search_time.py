@@ -45,7 +45,7 @@ def predict_search_time(documents: DataFrame, searches: DataFrame, held_out: Col
 
 def query_features(documents: DataFrame, queries: DataFrame) -> DataFrame:
     """Replace ``query_text`` by :data:`FEATURES`, from how often the documents have each term."""
-    phrases = PhraseSet.of(queries)
+    phrases = PhraseSet.of_many(queries)
     words = phrases.keep_wanted(documents.select(F.explode(text.terms("body")).alias("word")))
     costs = (
         phrases.table.derive(words.groupBy("word").count())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.operators.search_log import count_hits
+from wordspan.operators.text_search import count_hits, find_matches
 from wordspan.operators.tokens import word_ngrams
 
 # 2^14 HyperLogLog registers give a standard error below 1%.
@@ -57,8 +57,6 @@ def approx_common_phrases(documents: DataFrame, length: int = 3, one_in: int = 5
     counters = one_in * _COUNTERS_PER_REPORTED_ITEM
     return (
         word_ngrams(documents, length)
-        .selectExpr("explode_outer(ngrams) AS phrase")
-        .where("phrase != ''")
         .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {counters}) AS sketch"), F.expr("count(*) AS seen"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(seen) AS total"))
@@ -81,7 +79,7 @@ def estimate_hit_counts(
     sample = documents.where(f"pmod(xxhash64(doc_id), {_SAMPLE_RESOLUTION}) < {int(share * _SAMPLE_RESOLUTION)}")
     sampled = file_count if share == 1.0 else sample.count()
     phrases = PhraseSet.of(queries)
-    estimates = count_hits(sample, phrases).selectExpr(
+    estimates = count_hits(find_matches(sample, phrases)).selectExpr(
         "phrase", f"bigint(rint(doc_count / {max(sampled, 1)} * {file_count})) AS doc_estimate"
     )
     return phrases.answer_counts(estimates).withColumn("file_count", F.lit(file_count).cast("bigint"))

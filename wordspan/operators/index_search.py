@@ -15,13 +15,13 @@ from wordspan.functions import text
 from wordspan.functions.arrays import if_any
 from wordspan.operators.indexing import pool_postings
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.scaling.joins import Lookup
+from wordspan.scaling.joins import Lookup, share_out
 from wordspan.schemas import document_key
 
 
 def lookup_words(index: DataFrame, words: Sequence[str]) -> DataFrame:
     """The entries or postings of a few words, by a filter that reaches the store."""
-    return index.where(F.col("word").isin(sorted(set(words))))
+    return index.where(text.is_one_of("word", words))
 
 
 def lookup_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def search_phrases(postings: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def phrase_hits(postings: DataFrame, phrases: PhraseSet) -> DataFrame:
-    """The hits of each distinct ``phrase``. An empty term inside a phrase stands for any one word."""
+    """The hits of each distinct ``phrase``."""
     return match_held(_held_by_document(postings), phrases, document_key(postings))
 
 
@@ -69,7 +69,7 @@ def holding_all_terms(documents: DataFrame, phrases: PhraseSet, key: Sequence[st
     return (
         phrases.anchored()
         .join_exploded(anchors, "anchor", documents, key)
-        .where("size(array_except(array_remove(terms, ''), words)) = 0")
+        .where("array_contains(words, runner_up) AND (size(terms) <= 2 OR size(array_except(terms, words)) = 0)")
     )
 
 
@@ -79,7 +79,7 @@ def gather_terms(postings: DataFrame, queries: DataFrame) -> DataFrame:
     uses = term_sets.table.derive(term_sets.word_uses().select("phrase", "word"))
     key = document_key(postings)
     # Partitioned by document, a posting is copied to its queries after the shuffle and not before it.
-    wanted = pool_postings(term_sets.keep_wanted(postings).repartition(*key))
+    wanted = pool_postings(share_out(term_sets.keep_wanted(postings), *key))
     term_positions = F.expr("sort_array(collect_list(struct(word, positions))) AS term_positions")
     return term_sets.answer(uses.join(wanted, "word").groupBy(*key, "phrase").agg(term_positions))
 
@@ -94,22 +94,21 @@ def all_terms_hits(postings: DataFrame, term_sets: PhraseSet) -> DataFrame:
 
 
 def _held_by_document(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(*document_key(postings)).agg(F.expr("collect_set(struct(word, positions)) AS held"))
+    return postings.groupBy(*document_key(postings)).agg(F.expr("collect_list(struct(word, positions)) AS held"))
 
 
 def _phrase_starts() -> Column:
     """Where ``terms`` stand in a row in ``held``: partial matches advance by one position per term."""
 
     def positions_of(term: str) -> str:
-        return f"CAST(flatten(filter(held, posting -> posting.word = {term}).positions) AS array<bigint>)"
+        return f"flatten(filter(held, posting -> posting.word = {term}).positions)"
 
-    advanced = "transform(ends, pos -> pos + 1)"
     return F.expr(
         f"""aggregate(
                 slice(terms, 2, size(terms)),
                 array_distinct({positions_of("terms[0]")}),
-                (ends, term) -> IF(term = '' OR size(ends) = 0,
-                                   {advanced},
-                                   array_intersect({positions_of("term")}, {advanced})),
-                ends -> sort_array(transform(ends, pos -> int(pos - size(terms) + 1))))"""
+                (ends, term) -> IF(size(ends) = 0,
+                                   ends,
+                                   array_intersect({positions_of("term")}, transform(ends, pos -> try_add(pos, 1)))),
+                ends -> sort_array(IF(size(terms) = 1, ends, transform(ends, pos -> pos - (size(terms) - 1)))))"""
     )

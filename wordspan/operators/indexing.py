@@ -90,10 +90,12 @@ def unnest_postings(index: DataFrame) -> DataFrame:
 
 def stored_postings(index: DataFrame) -> DataFrame:
     """The stored postings that say something: with a document and a position. A document may repeat."""
+    # array_contains is false only for an array without nulls, which then needs no copying.
+    without_nulls = "IF(NOT array_contains(positions, -1), positions, array_except(positions, array(NULL)))"
     return (
         unnest_postings(index)
         .where("doc_id IS NOT NULL AND array_max(positions) IS NOT NULL")
-        .withColumn("positions", F.expr("array_except(positions, array(NULL))"))
+        .withColumn("positions", F.expr(without_nulls))
     )
 
 

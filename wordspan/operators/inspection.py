@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.indexing import clean_postings, stored_postings, unnest_positions
+from wordspan.scaling.joins import share_out
 
 # The faults that show within one entry; ``ids`` and ``lists`` are its postings' documents and positions.
 ENTRY_FAULTS = {
@@ -69,7 +70,7 @@ def recover_documents(index: DataFrame) -> DataFrame:
     Where several words claim a position, the first in code-point order is taken.
     """
     places = (
-        unnest_positions(stored_postings(index).repartition("segment_id", "doc_id"))
+        unnest_positions(share_out(stored_postings(index), "segment_id", "doc_id"))
         .where("pos >= 0")
         .groupBy("segment_id", "doc_id", "pos")
         .agg(F.expr("min(word) AS word"), F.expr("min(word) != max(word) AS is_clash"))

@@ -1,9 +1,9 @@
 """Index layouts in which no row, and no task, has to hold all the postings of a common word."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordspan.functions import text
+from wordspan.functions.arrays import once
 from wordspan.operators.indexing import positions_by_element
 from wordspan.operators.tokens import with_words
 from wordspan.scaling.ordering import rank_in_group, running_totals
@@ -41,22 +41,20 @@ def block_postings(postings: DataFrame, block_size: int = 128) -> DataFrame:
     )
 
 
-def commonest_words(documents: DataFrame, count: int) -> list[str]:
-    """The ``count`` non-empty words with the most occurrences, ties alphabetical."""
-    occurrences = documents.select(F.explode(text.terms("body")).alias("word")).groupBy("word").count()
-    return [row.word for row in occurrences.orderBy(F.desc("count"), "word").take(count)]
-
-
 def word_pair_postings(documents: DataFrame, common_words: list[str]) -> DataFrame:
     """``first_word, second_word, doc_id, positions`` for adjacent words of which at least one is common."""
-    words = F.col("words")
-
-    def pair_at(first: Column, index: Column) -> Column:
-        second = F.get(words, index + 1)
-        is_wanted = (first.isin(common_words) & (second != "")) | (second.isin(common_words) & (first != ""))
-        return F.when(is_wanted, F.concat_ws(" ", first, second))
-
-    pairs = with_words(documents).select("doc_id", F.transform(words, pair_at).alias("pairs"))
+    flags = F.transform("words", lambda word: F.array_contains(F.lit(common_words).cast("array<string>"), word))
+    pairs = (
+        with_words(documents)
+        .select("doc_id", "words", once(flags).alias("is_common"))
+        .selectExpr(
+            "doc_id",
+            """transform(words, (word, i) -> IF(
+                   (is_common[i] OR get(is_common, i + 1)) AND word != '' AND get(words, i + 1) != '',
+                   word || ' ' || words[i + 1],
+                   NULL)) AS pairs""",
+        )
+    )
     return positions_by_element(pairs, "pairs").selectExpr(
         "substring_index(word, ' ', 1) AS first_word",
         "substring_index(word, ' ', -1) AS second_word",

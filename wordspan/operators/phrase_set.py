@@ -1,7 +1,9 @@
 """The distinct phrases of a table of queries, prepared once for any of the matchers."""
 
+from collections import Counter
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from wordspan.scaling.joins import Lookup, fits_broadcast, total_bytes
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
 
+# Up to this many queries, their words are put into the plan as a filter that a store can apply itself.
+SHORT_LIST = 1000
+
 
 @dataclass(frozen=True)
 class PhraseSet:
@@ -17,41 +22,55 @@ class PhraseSet:
 
     ``queries`` has each query's own columns and its ``phrase``. ``table`` has one row per non-empty phrase,
     with its ``terms`` and the number of ``askers``. ``longest`` is the most terms that any phrase has.
+    ``words`` lists the terms if the queries are a short list.
     """
 
     queries: DataFrame
     table: Lookup
     longest: int
+    words: tuple[str, ...] | None = None
+
+    @classmethod
+    def of(cls, queries: DataFrame, phrase: Column | None = None) -> "PhraseSet":
+        """Prepare any number of queries.
+
+        ``phrase`` gives their space-separated terms; by default those of ``query_text``.
+        """
+        spark = queries.sparkSession
+        phrased = _with_phrase(queries, phrase)
+        listed = phrased.select("phrase").take(SHORT_LIST + 1)
+        askers = Counter(row.phrase for row in listed if row.phrase)
+        if len(listed) > SHORT_LIST or not askers or not fits_broadcast(spark, sum(map(len, askers))):
+            return cls.of_many(queries, phrase)
+        rows = spark.createDataFrame(pa.table({"phrase": list(askers), "askers": list(askers.values())}))
+        words = tuple(sorted({word for spelled in askers for word in spelled.split()}))
+        longest = max(spelled.count(" ") + 1 for spelled in askers)
+        return cls(phrased, Lookup(_with_terms(rows), is_small=True), longest, words)
 
     @classmethod
-    def of(cls, queries: DataFrame, phrase: Column | None = None, *summaries: Column) -> "PhraseSet":
-        """Prepare queries. ``phrase`` gives their space-separated terms, by default from ``query_text``.
+    def of_many(cls, queries: DataFrame, phrase: Column | None = None, *summaries: Column) -> "PhraseSet":
+        """:meth:`of` for a table that is expected to be long, such as a search log.
 
         ``summaries`` are further aggregates over each phrase's queries, to be kept in ``table``.
         """
-        phrase = text.phrase("query_text") if phrase is None else phrase
-        phrased = queries.withColumn("phrase", phrase).drop("query_text")
-        rows = materialize(
-            phrased.groupBy("phrase")
-            .agg(F.expr("count(*) AS askers"), *summaries)
-            .selectExpr("*", "split(phrase, ' ') AS terms")
-        ).where("phrase != ''")
-        size, longest = rows.agg(total_bytes(rows), F.expr("max(size(terms))")).first()
-        return cls(phrased, Lookup(rows, fits_broadcast(rows.sparkSession, size)), longest or 1)
+        phrased = _with_phrase(queries, phrase)
+        rows = materialize(phrased.groupBy("phrase").agg(F.expr("count(*) AS askers"), *summaries))
+        size, longest = rows.agg(total_bytes(rows), F.expr("max(size(split(phrase, ' ')))")).first()
+        table = Lookup(_with_terms(rows.where("phrase != ''")), fits_broadcast(rows.sparkSession, size))
+        return cls(phrased, table, longest or 1)
 
     def keep_wanted(self, frame: DataFrame) -> DataFrame:
         """The rows whose ``word`` is a term of some phrase."""
-        wanted = self.word_uses().select("word")
-        return self.table.derive(wanted if self.table.is_small else wanted.distinct()).join(
-            frame, "word", "left_semi"
-        )
+        if self.words is not None:
+            return frame.where(text.is_one_of("word", self.words))
+        return self.table.derive(self.word_uses().select("word").distinct()).join(frame, "word", "left_semi")
 
     def word_uses(self) -> DataFrame:
         """One row per phrase and distinct ``word`` of it."""
         return self.table.rows.selectExpr("*", "explode(array_distinct(array_remove(terms, ''))) AS word")
 
     def anchored(self) -> Lookup:
-        """``phrase, terms, anchor``: each phrase filed under just one of its terms.
+        """``phrase, terms, anchor, runner_up``: each phrase filed under just one of its terms.
 
         The anchor is the term that the fewest phrases use, then the longest. That is usually the rarest
         word, and it keeps a word like ``the`` from pairing every document with most of the phrases.
@@ -61,16 +80,25 @@ class PhraseSet:
         anchors = (
             popularity.join(uses, "word")
             .groupBy("phrase")
-            .agg(F.expr("min(struct(count, -length(word), word)).word AS anchor"))
+            .agg(F.expr("sort_array(collect_list(struct(count, -length(word), word))).word AS ranked"))
+            .selectExpr("phrase", "ranked[0] AS anchor", "coalesce(get(ranked, 1), ranked[0]) AS runner_up")
         )
-        return self.table.derive(anchors.selectExpr("*", "split(phrase, ' ') AS terms"))
+        return self.table.derive(_with_terms(anchors))
 
     def answer(self, by_phrase: DataFrame) -> DataFrame:
         """Give every query the rows of its ``phrase``."""
         columns = [*other_columns(self.queries, "phrase"), *other_columns(by_phrase, "phrase")]
-        return by_phrase.join(self.queries, "phrase").select(*columns)
+        return Lookup(self.queries, is_small=self.words is not None).join(by_phrase, "phrase").selectExpr(*columns)
 
     def answer_counts(self, counts: DataFrame) -> DataFrame:
         """Give every query the one row of numbers that its ``phrase`` has, or zeros."""
         joined = self.table.derive(counts).join(self.queries, "phrase", "left")
         return joined.fillna(0, other_columns(counts, "phrase")).drop("phrase")
+
+
+def _with_phrase(queries: DataFrame, phrase: Column | None) -> DataFrame:
+    return queries.withColumn("phrase", text.phrase("query_text") if phrase is None else phrase).drop("query_text")
+
+
+def _with_terms(phrases: DataFrame) -> DataFrame:
+    return phrases.selectExpr("*", "split(phrase, ' ') AS terms")

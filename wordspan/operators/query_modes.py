@@ -8,7 +8,7 @@ from wordspan.functions.arrays import once
 from wordspan.operators.index_search import all_terms_hits, holding_all_terms, phrase_hits
 from wordspan.operators.indexing import vocabulary
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.operators.text_search import cut_passages
+from wordspan.operators.text_search import as_hits, cut_passages, passage_stride
 from wordspan.operators.tokens import word_positions
 from wordspan.scaling.joins import Lookup
 from wordspan.schemas import other_columns
@@ -56,12 +56,9 @@ def search_proximity(documents: DataFrame, queries: DataFrame, slack: int = 10)
     """
     several_terms = F.size(F.array_distinct(text.terms("query_text"))) > 1
     term_sets = PhraseSet.of(queries.where(several_terms), text.term_set("query_text"))
-    passages = cut_passages(documents.select("doc_id", "body"), overlap=term_sets.longest + slack - 1)
-    anchors = passages.selectExpr("*", "posexplode_outer(words) AS (index, anchor)")
     reach = f"(size(terms) + {slack - 1})"
     surroundings = (
-        term_sets.anchored()
-        .join_exploded(anchors, "anchor", passages, ["doc_id", "offset"])
+        _anchor_occurrences(documents, term_sets, overlap=term_sets.longest + slack - 1)
         .selectExpr("*", f"greatest(index - {reach}, 0) AS first")
         .selectExpr(
             "phrase",
@@ -92,7 +89,15 @@ def search_proximity(documents: DataFrame, queries: DataFrame, slack: int = 10)
 def search_phrase_with_gaps(documents: DataFrame, queries: DataFrame) -> DataFrame:
     """Phrase search in which a letterless token inside the query stands for any one word."""
     phrases = PhraseSet.of(queries, F.trim(text.normalize("query_text")))
-    return phrases.answer(phrase_hits(_as_postings(phrases.keep_wanted(word_positions(documents))), phrases))
+    overlap = phrases.longest - 1
+    matches = (
+        _anchor_occurrences(documents, phrases, overlap)
+        .selectExpr("*", "index + 1 - int(array_position(terms, anchor)) AS start")
+        .where(f"start >= 0 AND start < {passage_stride(overlap)}")
+        .select("*", once(F.expr("slice(words, start + 1, size(terms))")).alias("window"))
+        .where("window = terms OR forall(zip_with(terms, window, (term, word) -> term IN ('', word)), fits -> fits)")
+    )
+    return phrases.answer(as_hits(matches.selectExpr("doc_id", "phrase", "offset + start AS pos")))
 
 
 def search_wildcard(documents: DataFrame, queries: DataFrame) -> DataFrame:
@@ -110,6 +115,13 @@ def search_wildcard(documents: DataFrame, queries: DataFrame) -> DataFrame:
     return phrases.answer(phrase_hits(_as_postings(tokens), phrases))
 
 
+def _anchor_occurrences(documents: DataFrame, phrases: PhraseSet, overlap: int) -> DataFrame:
+    """Each phrase wherever its ``anchor`` stands: at ``index`` in the ``words`` of a passage."""
+    passages = cut_passages(documents.select("doc_id", "body"), overlap)
+    anchors = passages.selectExpr("*", "posexplode_outer(words) AS (index, anchor)")
+    return phrases.anchored().join_exploded(anchors, "anchor", passages, ["doc_id", "offset"])
+
+
 def _expand_patterns(phrases: PhraseSet, words: DataFrame) -> DataFrame:
     """``word, pattern`` for every word that a term of the phrases fits.
 

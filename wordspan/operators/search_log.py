@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.operators.text_search import find_matches
+from wordspan.operators.text_search import count_hits, find_matches
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.ordering import running_totals
 from wordspan.scaling.workspace import materialize
@@ -37,16 +37,10 @@ def store_latency_percentiles(searches: DataFrame) -> DataFrame:
     )
 
 
-def count_hits(documents: DataFrame, phrases: PhraseSet) -> DataFrame:
-    """``phrase, doc_count, match_count`` for the phrases that occur."""
-    per_document = find_matches(documents, phrases).groupBy("doc_id", "phrase").count()
-    return per_document.groupBy("phrase").agg(F.expr("count(*) AS doc_count"), F.expr("sum(count) AS match_count"))
-
-
 def replay_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """Every search with its ``term_count``, ``doc_count`` and ``match_count``; misses have zeros."""
-    phrases = PhraseSet.of(searches.withColumn("term_count", F.size(text.terms("query_text"))))
-    return phrases.answer_counts(count_hits(documents, phrases))
+    phrases = PhraseSet.of_many(searches.withColumn("term_count", F.size(text.terms("query_text"))))
+    return phrases.answer_counts(count_hits(find_matches(documents, phrases)))
 
 
 def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
@@ -54,7 +48,7 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
 
     The reason is ``unknown_term``, else ``never_together`` if no document has all terms, else ``not_adjacent``.
     """
-    phrases = PhraseSet.of(searches)
+    phrases = PhraseSet.of_many(searches)
     found = phrases.table.derive(find_matches(documents, phrases).select("phrase").distinct())
     holdings = materialize(
         phrases.keep_wanted(
@@ -120,7 +114,7 @@ def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFram
     phrase is sorted together with excerpts of the corpus that begin like one. The excerpt that agrees
     longest with a tail is then next to it, so neither all runs nor all pairs are ever listed.
     """
-    phrases = PhraseSet.of(searches)
+    phrases = PhraseSet.of_many(searches)
     tails = phrases.table.rows.selectExpr(
         "phrase", "terms", "explode(sequence(1, size(terms))) AS first"
     ).selectExpr("phrase", "first", "slice(terms, first, size(terms)) AS tail")
@@ -148,8 +142,8 @@ def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFram
         )
         .where("part_terms > 0 AND best_part != whole")
     )
-    parts = PhraseSet.of(best_parts, F.col("best_part"))
-    counted = parts.answer_counts(count_hits(documents, parts))
+    parts = PhraseSet.of_many(best_parts, F.col("best_part"))
+    counted = parts.answer_counts(count_hits(find_matches(documents, parts)))
     return counted.selectExpr("whole AS phrase", "best_part", "part_terms", "doc_count")
 
 
@@ -160,10 +154,10 @@ def _excerpts(documents: DataFrame, tails: DataFrame, longest: int) -> DataFrame
     follows, as far as the longest tail with that seed reaches.
     """
     starts = tails.selectExpr("tail", f"explode(sequence(1, least(size(tail), {_SEED_TERMS}))) AS seed_terms")
-    seeds = PhraseSet.of(
+    seeds = PhraseSet.of_many(
         starts,
         F.expr("concat_ws(' ', slice(tail, 1, seed_terms))"),
-        F.expr(f"max(IF(seed_terms = {_SEED_TERMS}, size(tail) - seed_terms, 0)) AS reach"),
+        F.expr(f"max(IF(seed_terms = {_SEED_TERMS}, size(tail) - seed_terms, 0)) AS lookahead"),
     )
     matches = find_matches(documents, seeds, lookahead=max(longest - _SEED_TERMS, 0))
-    return matches.selectExpr("concat_ws(' ', phrase, slice(following, 1, reach)) AS run").distinct()
+    return matches.selectExpr("concat_ws(' ', phrase, slice(following, 1, lookahead)) AS run").distinct()

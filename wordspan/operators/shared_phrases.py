@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.text_search import find_matches
-from wordspan.operators.word_statistics import pair_counts, word_pairs
-from wordspan.scaling.joins import Lookup
+from wordspan.operators.tokens import word_ngrams
+from wordspan.operators.word_statistics import pair_counts
+from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.workspace import materialize
 
 _RUNGS = 16
@@ -33,19 +34,19 @@ def frequent_phrases(documents: DataFrame, min_docs: int = 3, min_share: float =
     """
     threshold = max(min_docs, math.ceil(Fraction(str(min_share)) * documents.count()))
     pairs = Lookup.of(pair_counts(documents).where(f"doc_count >= {threshold}"))
-    longer = _longest_at_each_position(materialize(_stretches(documents, pairs)), threshold)
-    return _maximal(longer.unionByName(pairs.rows.withColumnRenamed("pair", "phrase")))
+    longer = _longest_at_each_position(materialize(share_out(_stretches(documents, pairs), *_STRETCH)), threshold)
+    return _maximal(longer.unionByName(pairs.rows))
 
 
 def _stretches(documents: DataFrame, pairs: Lookup) -> DataFrame:
     """``doc_id, copies, stretch, words`` for each run of two or more overlapping frequent pairs."""
     spelled = """transform(pairs, (p, i) -> IF(get(pairs, i - 1).pos = p.pos - 1,
-                                               ' ' || substring_index(p.pair, ' ', -1),
-                                               '|' || p.pair))"""
+                                               ' ' || substring_index(p.phrase, ' ', -1),
+                                               '|' || p.phrase))"""
     return (
-        pairs.join(word_pairs(documents), "pair", "left_semi")
+        pairs.join(word_ngrams(documents, 2), "phrase", "left_semi")
         .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(struct(pos, pair))) AS pairs"))
+        .agg(F.expr("sort_array(collect_list(struct(pos, phrase))) AS pairs"))
         .selectExpr("doc_id", f"filter(split(concat_ws('', {spelled}), '[|]'), run -> run LIKE '% % %') AS runs")
         .groupBy("runs")
         .agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS copies"))
@@ -127,7 +128,7 @@ def _highest_frequent_rung(rungs: DataFrame, threshold: int) -> DataFrame:
 def _maximal(candidates: DataFrame) -> DataFrame:
     """Drop the candidates that are found inside another, by searching them in each other."""
     counts = [F.max(name).alias(name) for name in ("doc_count", "occurrences")]
-    phrases = PhraseSet.of(candidates, F.col("phrase"), *counts)
+    phrases = PhraseSet.of_many(candidates, F.col("phrase"), *counts)
     as_documents = phrases.table.rows.where("size(terms) > 2").selectExpr("phrase AS doc_id", "phrase AS body")
     inner = find_matches(as_documents, phrases).where("phrase != doc_id").select("phrase").distinct()
     return (

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
-from wordspan.functions.arrays import if_any
+from wordspan.functions.arrays import if_any, once
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.tokens import with_words
-from wordspan.schemas import other_columns
+from wordspan.schemas import document_key, other_columns
 
 MIN_PASSAGE_WORDS = 512
 
@@ -27,30 +27,44 @@ _HEADS_AT_INDEX = """array(xxhash64(1, word),
 
 def search_phrase(documents: DataFrame, phrase: str) -> DataFrame:
     """``doc_id, positions`` for the documents that hold one phrase. A single pass without a shuffle."""
+    wanted = " ".join(text.terms_of(phrase))
     starts = F.expr(
-        """filter(sequence(0, size(words)),
-                  i -> get(words, i) = get(terms, 0) AND slice(words, i + 1, size(terms)) = terms)"""
+        """filter(sequence(0, size(words) - 1),
+                  i -> words[i] = terms[0] AND slice(words, i + 1, size(terms)) = terms)"""
+    )
+    return (
+        documents.select("doc_id", once(text.normalize("body")).alias("normalized"))
+        .where(F.col("normalized").contains(wanted) if wanted else F.lit(False))
+        .select("doc_id", F.split("normalized", " ").alias("words"), F.split(F.lit(wanted), " ").alias("terms"))
+        .select("doc_id", if_any(starts).alias("positions"))
     )
-    terms = F.lit(text.terms_of(phrase)).cast("array<string>")
-    return with_words(documents).withColumn("terms", terms).select("doc_id", if_any(starts).alias("positions"))
 
 
 def search_phrases(documents: DataFrame, queries: DataFrame) -> DataFrame:
     """The hits of every query: its id, ``doc_id`` and the ascending ``positions`` where it starts."""
     phrases = PhraseSet.of(queries)
-    matches = find_matches(documents, phrases)
-    return phrases.answer(
-        matches.groupBy("doc_id", "phrase").agg(F.expr("sort_array(collect_list(pos)) AS positions"))
-    )
+    return phrases.answer(as_hits(find_matches(documents, phrases)))
+
+
+def as_hits(matches: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Gather the matches of each document and ``phrase`` into ascending ``positions``."""
+    return matches.groupBy(*key, "phrase").agg(F.expr("sort_array(collect_list(pos)) AS positions"))
+
+
+def count_hits(matches: DataFrame) -> DataFrame:
+    """``phrase, doc_count, match_count`` for the phrases that have a match."""
+    per_document = matches.groupBy(*document_key(matches), "phrase").count()
+    return per_document.groupBy("phrase").agg(F.expr("count(*) AS doc_count"), F.expr("sum(count) AS match_count"))
 
 
 def find_matches(
     documents: DataFrame, phrases: PhraseSet, key: Sequence[str] = ("doc_id",), lookahead: int = 0
 ) -> DataFrame:
-    """One row per match: the document's columns except ``body``, the ``phrase`` and its start ``pos``.
+    """One row per match: the document's columns except ``body``, the phrase's, and its start ``pos``.
 
     ``key`` tells the documents apart. A match is ``length`` words long, and the array ``following`` has the
-    ``lookahead`` words after it, as far as the document reaches.
+    ``lookahead`` words after it, as far as the document reaches. A ``lookahead`` column in the phrases'
+    table can ask for fewer, phrase by phrase.
     """
     overlap = phrases.longest - 1 + lookahead
     return match_passages(cut_passages(documents, overlap), phrases, key, passage_stride(overlap), lookahead)
@@ -79,8 +93,9 @@ def match_passages(
 ) -> DataFrame:
     """The matches that start within the first ``stride`` words of a passage; see :func:`find_matches`."""
     table = phrases.table
+    reach = "max(lookahead)" if "lookahead" in table.rows.columns else lookahead
     heads = table.rows.groupBy(F.expr(f"{_PHRASE_HEAD} AS head")).agg(
-        F.expr("collect_set(size(terms)) AS lengths")
+        F.expr("collect_set(size(terms)) AS lengths"), F.expr(f"{reach} AS reach")
     )
     probes = (
         passages.selectExpr("*", "posexplode_outer(words) AS (index, word)")
@@ -90,14 +105,14 @@ def match_passages(
     candidates = (
         table.derive(heads)
         .join_exploded(probes, "head", passages, [*key, "offset"])
-        .selectExpr(*passages.columns, "index", "explode_outer(lengths) AS length")
+        .selectExpr(*passages.columns, "index", "reach", "explode_outer(lengths) AS length")
         .where("index + length <= size(words)")
         .selectExpr(
             *other_columns(passages, "words"),
             "concat_ws(' ', slice(words, index + 1, length)) AS phrase",
             "int(offset + index) AS pos",
             "length",
-            f"slice(words, index + length + 1, {lookahead}) AS following",
+            "slice(words, index + length + 1, reach) AS following",
         )
     )
     return table.join(candidates, "phrase")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordspan.operators.index_search import match_held
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.text_search import match_passages, passage_stride
+from wordspan.scaling.workspace import materialize
 from wordspan.schemas import document_key
 
 # Each word preceded by as many spaces as it lies positions after the previous one, then split again.
@@ -24,7 +25,7 @@ _WORDS_WITH_GAPS = """split(concat_ws('', transform(
 def find_token_matches(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:
     """One row per match: ``phrase``, the document, and the ``pos`` where it starts."""
     key = document_key(tokens)
-    return match_readings(group_readings(tokens, phrases), phrases, key).drop("offset")
+    return match_readings(materialize(group_readings(tokens, phrases)), phrases, key).drop("offset")
 
 
 def group_readings(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:

@@ -26,14 +26,15 @@ def with_words(documents: DataFrame) -> DataFrame:
 
 
 def word_ngrams(documents: DataFrame, length: int) -> DataFrame:
-    """Replace ``body`` by ``ngrams``: at each position, the next ``length`` words joined by spaces.
-
-    An element is the empty string if one of its words is empty or lies past the end.
-    """
-    window = [f"get(words, i + {step})" for step in range(length)]
-    is_whole = " AND ".join(f"{word} != ''" for word in window)
-    ngrams = f"transform(words, (word, i) -> IF({is_whole}, concat_ws(' ', {', '.join(window)}), ''))"
-    return with_words(documents).withColumn("ngrams", F.expr(ngrams)).drop("words")
+    """``doc_id, pos, phrase`` wherever ``length`` non-empty words stand in a row; spaces join them."""
+    shifted = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(length))
+    words = [f"ngram.`{step}`" for step in range(length)]
+    return (
+        with_words(documents)
+        .selectExpr("doc_id", f"posexplode(arrays_zip({shifted})) AS (pos, ngram)")
+        .where(" AND ".join(f"{word} != ''" for word in words))
+        .selectExpr("doc_id", "pos", f"concat_ws(' ', {', '.join(words)}) AS phrase")
+    )
 
 
 def normalize_words(tokens: DataFrame) -> DataFrame:

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordspan.functions import text
 from wordspan.operators.tokens import normalize_words, tokenize, word_ngrams
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import materialize
 
 
+def commonest_words(documents: DataFrame, limit: int, min_count: int = 1) -> list[str]:
+    """The ``limit`` non-empty words with the most occurrences, commonest first and ties alphabetical."""
+    occurrences = documents.select(F.explode(text.terms("body")).alias("word")).groupBy("word").count()
+    commonest = occurrences.where(f"count >= {min_count}").orderBy(F.desc("count"), "word").limit(limit)
+    return [row.word for row in commonest.collect()]
+
+
 def normalization_report(documents: DataFrame) -> DataFrame:
     """Per word, the raw spellings that fall together in it, and how many tokens lost a digit or accent."""
     spellings = normalize_words(tokenize(documents).groupBy("token").count())
@@ -20,22 +28,17 @@ def normalization_report(documents: DataFrame) -> DataFrame:
     )
 
 
-def word_pairs(documents: DataFrame) -> DataFrame:
-    """``doc_id, pos, pair`` wherever two non-empty words stand side by side; a space joins the two."""
-    return word_ngrams(documents, 2).selectExpr("doc_id", "posexplode_outer(ngrams) AS (pos, pair)").where("pair != ''")
-
-
 def pair_counts(documents: DataFrame) -> DataFrame:
-    """``pair, occurrences, doc_count`` for every pair of adjacent words."""
-    per_document = word_pairs(documents).groupBy("doc_id", "pair").count()
-    return per_document.groupBy("pair").agg(F.expr("sum(count) AS occurrences"), F.expr("count(*) AS doc_count"))
+    """``phrase, occurrences, doc_count`` for every pair of adjacent words."""
+    per_document = word_ngrams(documents, 2).groupBy("doc_id", "phrase").count()
+    return per_document.groupBy("phrase").agg(F.expr("sum(count) AS occurrences"), F.expr("count(*) AS doc_count"))
 
 
 def collocations(documents: DataFrame, min_docs: int = 5) -> DataFrame:
     """Adjacent words found in ``min_docs`` documents, with their ``lift``: how much more often than by chance."""
     pairs = materialize(pair_counts(documents)).selectExpr(
-        "substring_index(pair, ' ', 1) AS first_word",
-        "substring_index(pair, ' ', -1) AS second_word",
+        "substring_index(phrase, ' ', 1) AS first_word",
+        "substring_index(phrase, ' ', -1) AS second_word",
         "occurrences",
         "doc_count",
     )

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import materialize, stage
 
-_STEPS_PER_CHECKPOINT = 8
+_NEIGHBOURHOOD_LINKS = 4
+
+_STEPS_PER_CHECKPOINT = 3
+_MAX_HOPS = 32
+_MAX_FLOW_GROWTH = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,12 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     merges: list[DataFrame] = []
-    links = stage(_both_ways(links))
+    links = materialize(_both_ways(links))
     while not links.isEmpty():
-        seed = len(merges)
-        lowest = f"""least(min(struct(xxhash64({seed}, target) AS hash, target AS node)),
-                           struct(xxhash64({seed}, source) AS hash, source AS node)).node"""
-        merge = stage(links.groupBy("source").agg(F.expr(lowest)).toDF("node", "component"))
+        merge = stage(_lowest_nearby(links, seed=len(merges)))
         merges.append(merge)
         for end in ("source", "target"):
             links = links.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
@@ -42,37 +43,39 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.where("source != target").selectExpr(reversed_too).distinct()
 
 
+def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
+    """``node, component``: for each node, the one with the lowest hash within a few links of it."""
+    reach = links.selectExpr("source AS node", "explode(array(source, target)) AS receiver")
+    lowest = F.expr(f"min_by(component, xxhash64({seed}, component))")
+    offers = reach.withColumnRenamed("node", "component")
+    for _ in range(_NEIGHBOURHOOD_LINKS):
+        labels = offers.groupBy("receiver").agg(lowest).toDF("node", "component")
+        offers = reach.join(labels.hint("shuffle_hash"), "node")
+    return labels
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node, in_links, out_links, score`` for distinct links; nodes without links share their score evenly.
 
-    That even share scales all scores alike, so the loop solves ``mass = 1 + damping * inflow`` for the nodes
-    that have out-links, and the masses are divided by their sum at the end. The scores are within
-    ``tolerance`` of the solution in total.
+    That even share scales all scores alike, so the loop solves ``mass = 1 + damping * inflow`` for the linked
+    nodes only, and the masses are divided by their sum at the end. The scores are within ``tolerance`` of
+    the solution in total.
     """
     links = materialize(links)
-    degrees = materialize(
-        links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, inward, outward)")
-        .groupBy("node")
-        .agg(F.expr("sum(inward) AS in_links"), F.expr("sum(outward) AS out_links"))
-    )
-    flows = Lookup.of(
-        links.join(degrees.withColumnRenamed("node", "source"), "source").selectExpr(
-            "source AS node", "target", f"{damping}D / out_links AS share"
-        )
+    degrees = materialize(_degrees(links))
+    flows = links.join(degrees.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source", "target", f"{damping}D / out_links AS share"
     )
-    node_count = nodes.count()
-    own_mass = degrees.selectExpr("node", "1D AS mass")
-
-    def step(masses: DataFrame) -> DataFrame:
-        inflow = flows.join(masses, "node").selectExpr("target AS node", "mass * share AS mass")
-        return inflow.union(own_mass).groupBy("node").agg(F.expr("sum(mass) AS mass"))
+    base, flows, hops = _lengthen_steps(degrees.selectExpr("node", "1D AS mass"), flows)
 
     # Masses only grow, and what they still lack is at most this multiple of their latest growth.
-    remaining = damping**_STEPS_PER_CHECKPOINT / (1 - damping**_STEPS_PER_CHECKPOINT)
-    masses, total, growth = own_mass, float(node_count), float("inf")
+    decay = damping ** (hops * _STEPS_PER_CHECKPOINT)
+    remaining = decay / (1 - decay)
+    node_count = nodes.count()
+    masses, total, growth = base, float(node_count), float("inf")
     while 2 * growth * remaining > tolerance * total:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            masses = step(masses)
+            masses = _step(masses, flows, base)
         masses = materialize(masses)
         new_total = node_count + (masses.agg(F.expr("sum(mass - 1)")).first()[0] or 0.0)
         total, growth = new_total, new_total - total
@@ -82,3 +85,38 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         .fillna({"in_links": 0, "out_links": 0, "mass": 1.0})
         .selectExpr("node", "in_links", "out_links", f"mass / {total}D AS score")
     )
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, inward, outward)")
+    return ends.groupBy("node").agg(F.expr("sum(inward) AS in_links"), F.expr("sum(outward) AS out_links"))
+
+
+def _step(masses: DataFrame, flows: Lookup, base: DataFrame) -> DataFrame:
+    """``base`` plus what flows in from ``masses``. Tasks sum a popular node's inflow before the shuffle."""
+    inflow = flows.join(masses, F.expr("node = source")).selectExpr("target AS node", "mass * share AS mass")
+    return inflow.union(base).groupBy("node").agg(F.expr("sum(mass) AS mass"))
+
+
+def _lengthen_steps(base: DataFrame, flows: DataFrame) -> tuple[DataFrame, Lookup, int]:
+    """An equation with the same solution whose flows span several ``hops``, so that fewer steps solve it.
+
+    Chaining the flows with themselves halves the steps. The chains are counted first, and made only while
+    they stay within a small multiple of the links, so a hub never pairs its in-links with its out-links.
+    """
+    hops, budget = 1, None
+    while hops < _MAX_HOPS:
+        flows = materialize(flows)
+        count, chains = _degrees(flows).selectExpr("sum(out_links)", "sum(double(in_links) * out_links)").first()
+        budget = budget or _MAX_FLOW_GROWTH * (count or 0)
+        if not chains or chains > budget:
+            break
+        base = materialize(_step(base, Lookup(flows, is_small=False), base))
+        flows = (
+            flows.toDF("source", "via", "first")
+            .join(flows.toDF("via", "target", "second").hint("merge"), "via")
+            .groupBy("source", "target")
+            .agg(F.expr("sum(first * second) AS share"))
+        )
+        hops *= 2
+    return base, Lookup.of(flows), hops

@@ -9,13 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
 
 BROADCAST_SETTING = "spark.wordspan.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _ROW_BYTES = 24
 _FIELD_BYTES = 8
@@ -57,16 +56,13 @@ class Lookup:
 
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate giving the size of a frame of scalars, strings and flat arrays as a hash table."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(frame.columns))
-    for field in frame.schema:
-        kind = field.dataType
-        if isinstance(kind, ArrayType):
-            size += F.greatest(F.size(field.name), F.lit(0)) * _FIELD_BYTES
-            if not isinstance(kind.elementType, NumericType):
-                size += F.octet_length(F.concat_ws("", field.name))
-        elif isinstance(kind, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return F.coalesce(F.sum(size), F.lit(0))
+    parts = [f"{_ROW_BYTES + _FIELD_BYTES * len(frame.columns)}L"]
+    for name, kind in frame.dtypes:
+        if kind.startswith("array"):
+            parts.append(f"greatest(size(`{name}`), 0) * {_FIELD_BYTES}L")
+        if kind in ("string", "array<string>"):
+            parts.append(f"octet_length(concat_ws('', `{name}`))")
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -83,7 +79,7 @@ def join_skewed(frame: DataFrame, table: Lookup, on: str, weight: str, spread_by
     """
     if table.is_small:
         return table.join(frame, on)
-    shares = _SALTED_SHARES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _SALTED_SHARES_PER_PARTITION * _shuffle_partitions(frame)
     share = max(1.0, (table.rows.agg(F.sum(weight)).first()[0] or 0) / shares)
     hot_keys = (
         table.rows.where(F.col(weight) > share)
@@ -98,3 +94,15 @@ def join_skewed(frame: DataFrame, table: Lookup, on: str, weight: str, spread_by
     one_salt = with_salt(frame, F.pmod(F.xxhash64(spread_by), F.col("salts")))
     every_salt = with_salt(table.rows, F.explode(F.expr("sequence(0, salts - 1)")))
     return one_salt.join(every_salt.hint("merge"), [on, "salt"]).drop("salt")
+
+
+def share_out(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` ahead of a step that multiplies rows.
+
+    Adaptive execution sizes partitions by the bytes going in, and would give such a step too few tasks.
+    """
+    return frame.repartition(_shuffle_partitions(frame), *key)
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

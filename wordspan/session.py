@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Parquet skip row groups word by word; above this many values it only checks their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     # Without this, the intermediate results of a long-lived stream pile up in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -36,7 +36,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """Read a table; ``spread_by`` names the column by which to share it out if it has too few splits."""
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return _spread(table, table_path(data_dir, name), spread_by) if spread_by else table
+    return spread(table, table_path(data_dir, name), spread_by) if spread_by else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,7 +63,7 @@ def corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def numbered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table as documents, its numeric ids written as strings."""
     table = read_table(spark, data_dir, "documents").selectExpr("string(doc_id) AS doc_id", "text AS body")
-    return _spread(table, table_path(data_dir, "documents"), "doc_id")
+    return spread(table, table_path(data_dir, "documents"), "doc_id")
 
 
 def saved_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def searches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return log.select("search_id", "query_text", *columns).distinct()
 
 
-def _spread(table: DataFrame, location: str, key: str) -> DataFrame:
+def spread(table: DataFrame, location: str, key: str) -> DataFrame:
     """Share a table among all cores if it is too small to give each a split. A large one is not shuffled."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism

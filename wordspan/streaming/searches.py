@@ -14,9 +14,9 @@ from wordspan.functions import text, utc
 from wordspan.operators.indexing import stored_postings, unnest_positions
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.search_log import usable_time
+from wordspan.operators.text_search import count_hits
 from wordspan.operators.token_search import find_token_matches
 from wordspan.scaling.ordering import top_per_group
-from wordspan.schemas import document_key
 from wordspan.sources.collection import Collection
 from wordspan.sources.layered_table import LayeredTable
 from wordspan.streaming import sinks
@@ -33,15 +33,9 @@ class SearchAnswers:
         """Answer each batch of searches from the collection as it is stored at that time."""
 
         def append_answers(new_searches: DataFrame, batch: int) -> None:
-            phrases = PhraseSet.of(new_searches.withColumn("is_valid", text.is_valid_query("query_text")))
-            tokens = unnest_positions(stored_postings(collection.read()))
-            counts = (
-                find_token_matches(tokens, phrases)
-                .groupBy(*document_key(tokens), "phrase")
-                .count()
-                .groupBy("phrase")
-                .agg(F.expr("count(*) AS hit_count"), F.expr("sum(count) AS match_count"))
-            )
+            phrases = PhraseSet.of_many(new_searches.withColumn("is_valid", text.is_valid_query("query_text")))
+            matches = find_token_matches(unnest_positions(stored_postings(collection.read())), phrases)
+            counts = count_hits(matches).withColumnRenamed("doc_count", "hit_count")
             self._table.append(phrases.answer_counts(counts), batch)
 
         distinct = searches.select("search_id", "query_text").dropDuplicates(["search_id"])
@@ -103,7 +97,7 @@ class DailyPhrases:
         """Update the counts that each batch of searches touches."""
         day, phrase = utc.day("searched_at").alias("search_day"), text.phrase("query_text").alias("phrase")
         counts = (
-            searches.where(F.col("query_text").rlike(r"\p{Alpha}"))
+            searches.where(text.has_terms("query_text"))
             .dropDuplicates(["search_id"])
             .groupBy(day, phrase)
             .agg(F.expr("count(*) AS searches"))

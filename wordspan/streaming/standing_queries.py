@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.operators.text_search import find_matches
+from wordspan.operators.text_search import as_hits, find_matches
 from wordspan.operators.token_search import group_readings, match_readings
 from wordspan.operators.tokens import normalize_words
 from wordspan.sources.layered_table import LayeredTable
@@ -26,11 +26,7 @@ class PhraseAlerts:
         phrases = PhraseSet.of(queries)
 
         def append_alerts(saves: DataFrame, batch: int) -> None:
-            hits = (
-                find_matches(saves, phrases, key=["change_id"])
-                .groupBy("change_id", "doc_id", "changed_at", "phrase")
-                .agg(F.expr("sort_array(collect_list(pos)) AS positions"))
-            )
+            hits = as_hits(find_matches(saves, phrases, ["change_id"]), ["change_id", "doc_id", "changed_at"])
             self._table.append(phrases.answer(hits), batch)
 
         saves = changes.where("NOT is_deleted").select("change_id", "doc_id", "changed_at", "body")
