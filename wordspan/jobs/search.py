@@ -8,6 +8,7 @@ from wordspan.operators import comparison, index_lines
 from wordspan.operators.index_search import phrase_hits
 from wordspan.operators.indexing import stored_postings
 from wordspan.operators.phrase_set import PhraseSet
+from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import materialize
 from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
@@ -43,15 +44,18 @@ def search_both_stores(text_index: TextIndex, collection: Collection, queries: D
     return text_hits.selectExpr("'text' AS store", "*").union(collection_hits.selectExpr("'collection'", "*"))
 
 
-def compare_stores(text_index: TextIndex, collection: Collection, queries: DataFrame) -> DataFrame:
+def compare_stores(
+    text_index: TextIndex, collection: Collection, queries: DataFrame, segments: Lookup | None = None
+) -> DataFrame:
     """Every query with its ``text_result``, its ``collection_result`` and whether they ``agree``.
 
-    Segmented stores are compared in each segment that both have. Invalid queries are listed, not searched.
+    Segmented stores are compared in each of ``segments``, by default those that both have. Invalid queries
+    are listed but not searched.
     """
     lines, entries = text_index.read_lines(), collection.read()
     rows = queries
     if text_index.segmented:
-        segments = comparison.shared_segments(lines, entries)
+        segments = segments or comparison.shared_segments(lines, entries)
         lines, entries = (segments.join(store, "segment_id", "left_semi") for store in (lines, entries))
         rows = comparison.for_each_segment(queries, segments.rows)
     valid = queries.where(text.is_valid_query("query_text"))

@@ -11,9 +11,10 @@ from wordspan.operators.tokens import word_ngrams
 # 2^14 HyperLogLog registers give a standard error below 1%.
 _REGISTER_BITS = 14
 
-# A frequent-items sketch with M counters is off by at most 3.5 / M of all items. Seven counters for each
-# item that could be reported keep that within half of the reporting threshold.
-_COUNTERS_PER_REPORTED_ITEM = 7
+# A frequent-items sketch with M counters is off by at most 3.5 / M of all items. Per phrase that could be
+# reported, 28 counters keep that error within an eighth of the threshold, and so does reading out 8 items.
+_COUNTERS_PER_REPORTED_PHRASE = 28
+_READ_OUT_PER_REPORTED_PHRASE = 8
 _MERGE_GROUPS = 64
 
 # A sample of this many documents keeps three standard errors within 10% of a count plus 0.1% of the corpus.
@@ -52,17 +53,21 @@ def approx_common_phrases(documents: DataFrame, length: int = 3, one_in: int = 5
     """The phrases of ``length`` words that make up at least one in ``one_in`` of all such phrases.
 
     None of them is missed, none rarer than half of that is reported, and ``occurrence_estimate`` is off by
-    less than half of that. Each task keeps one sketch of fixed size; the sketches merge in two steps.
+    at most a quarter of that. Each task keeps one sketch of fixed size. The sketches are merged in groups,
+    and the groups' leading phrases are added up.
     """
-    counters = one_in * _COUNTERS_PER_REPORTED_ITEM
-    return (
+    read_out, counters = one_in * _READ_OUT_PER_REPORTED_PHRASE, one_in * _COUNTERS_PER_REPORTED_PHRASE
+    groups = materialize(
         word_ngrams(documents, length)
-        .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS}"))
-        .agg(F.expr(f"approx_top_k_accumulate(phrase, {counters}) AS sketch"), F.expr("count(*) AS seen"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(seen) AS total"))
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .where(f"count * {one_in} >= total")
-        .selectExpr("item AS phrase", "count AS occurrence_estimate", "total AS total_occurrences")
+        .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"))
+        .agg(F.expr(f"approx_top_k(phrase, {read_out}, {counters}) AS leaders"), F.expr("count(*) AS seen"))
+    )
+    total = groups.agg(F.sum("seen")).first()[0] or 0
+    return (
+        groups.selectExpr("inline(leaders) AS (phrase, estimate)")
+        .groupBy("phrase")
+        .agg(F.expr("sum(estimate) AS occurrence_estimate"), F.expr(f"{total}L AS total_occurrences"))
+        .where(f"occurrence_estimate >= {0.75 * total / one_in}D")
     )
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.jobs.migration import store_lines
+from wordspan.operators import comparison
 from wordspan.plans import scratch
+from wordspan.scaling.joins import Lookup
 from wordspan.sources import tables
 from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
@@ -20,6 +22,13 @@ def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "index_entries", spread_by="word")
 
 
+def shared_segments(spark: SparkSession, data_dir: str) -> Lookup:
+    """The segments that are stored both ways."""
+    return comparison.shared_segments(
+        tables.read_table(spark, data_dir, "index_lines"), tables.read_table(spark, data_dir, "index_entries")
+    )
+
+
 def text_index(spark: SparkSession, data_dir: str, quarantine: Quarantine) -> TextIndex:
     """The text segments, written out as files."""
     store = scratch.text_index(spark, segmented=True)

@@ -38,8 +38,8 @@ def gather_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stores' answers to every saved query side by side, invalid queries and misses included."""
     text_index = archive.text_index(spark, data_dir, scratch.quarantine(spark))
-    queries = tables.saved_queries(spark, data_dir)
-    return search.compare_stores(text_index, archive.collection(spark, data_dir), queries)
+    queries, shared = tables.saved_queries(spark, data_dir), archive.shared_segments(spark, data_dir)
+    return search.compare_stores(text_index, archive.collection(spark, data_dir), queries, shared)
 
 
 def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,6 @@ def route_queries_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _indexes_of_shared_segments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    lines, entries = (tables.read_table(spark, data_dir, name) for name in ("index_lines", "index_entries"))
-    shared = comparison.shared_segments(lines, entries)
-    indexes = [index_lines.read_entries(archive.lines(spark, data_dir)), entries]
+    shared = archive.shared_segments(spark, data_dir)
+    indexes = [index_lines.read_entries(archive.lines(spark, data_dir)), archive.entries(spark, data_dir)]
     return [shared.join(index, "segment_id", "left_semi") for index in indexes]
