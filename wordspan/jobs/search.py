@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators import comparison, index_lines
-from wordspan.operators.index_search import phrase_hits
+from wordspan.operators.index_search import phrase_hits, search_phrase
 from wordspan.operators.indexing import stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup
@@ -15,6 +15,17 @@ from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_index import TextIndex
 
 
+class Searcher:
+    """A store opened once, to ask it one word or phrase after another."""
+
+    def __init__(self, store: TextIndex | Collection) -> None:
+        self._postings = stored_postings(store.read())
+
+    def search(self, phrase: str) -> DataFrame:
+        """The documents that hold the phrase, with the ``positions`` where it starts."""
+        return search_phrase(self._postings, phrase)
+
+
 def search_text_index(text_index: TextIndex, queries: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """The queries' hits in a text index. Only lines of wanted words are parsed; bad ones are quarantined."""
     phrases = PhraseSet.of(queries)
@@ -39,8 +50,7 @@ def search_each(indexes: list[DataFrame], queries: DataFrame) -> list[DataFrame]
 
 def search_both_stores(text_index: TextIndex, collection: Collection, queries: DataFrame) -> DataFrame:
     """The queries' hits in each ``store``: ``text`` and ``collection``."""
-    indexes = [index_lines.read_entries(text_index.read_lines()), collection.read()]
-    text_hits, collection_hits = search_each(indexes, queries)
+    text_hits, collection_hits = search_each([text_index.read(), collection.read()], queries)
     return text_hits.selectExpr("'text' AS store", "*").union(collection_hits.selectExpr("'collection'", "*"))
 
 
