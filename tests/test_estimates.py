@@ -37,7 +37,8 @@ def test_vocabulary_size(spark, data_dir):
 
 def test_a_corpus_without_words(documents_of):
     documents = documents_of({"a": "1 2 3", "b": None}).selectExpr("*", "'p' AS provider")
-    assert_rows(estimates.approx_vocabulary_size(documents, "provider"), [(False, "p", 2, 0, 0, 0), (True, None, 2, 0, 0, 0)])
+    sizes = estimates.approx_vocabulary_size(documents, "provider")
+    assert_rows(sizes, [(False, "p", 2, 0, 0, 0), (True, None, 2, 0, 0, 0)])
     assert_rows(estimates.approx_common_phrases(documents), [])
 
 

@@ -54,6 +54,15 @@ def test_build_leaves_the_collection_alone_if_the_text_index_exists(spark, docum
     assert not files_under(tmp_path)
 
 
+def test_segments_bound_the_entries_and_give_the_same_answers(spark, small_dir):
+    text_index, collection = scratch.text_index(spark, segmented=True), scratch.collection(spark, segmented=True)
+    corpus, quarantine = tables.corpus(spark, small_dir), scratch.quarantine(spark)
+    build.index_documents(corpus, text_index, collection, quarantine, documents_per_segment=12)
+    assert collection.read().where("size(postings) > 24").isEmpty()
+    hits = search.search_both_stores(text_index, collection, tables.saved_queries(spark, small_dir))
+    assert_matches_sql(hits.drop("segment_id"), "index_and_search", small_dir)
+
+
 def test_import_quarantines_every_bad_line_with_its_reason(spark, odd_dir):
     quarantine = scratch.quarantine(spark)
     entries = migration.import_lines(archive.text_index(spark, odd_dir, quarantine).read_lines(), quarantine)

@@ -52,7 +52,8 @@ def in_postings(documents, queries):
 
 def in_tokens(documents, queries):
     phrases = PhraseSet.of(queries)
-    return phrases.answer(text_search.as_hits(token_search.find_token_matches(tokens.word_positions(documents), phrases)))
+    matches = token_search.find_token_matches(tokens.word_positions(documents), phrases)
+    return phrases.answer(text_search.as_hits(matches))
 
 
 MATCHERS = [in_text, in_postings, in_tokens]

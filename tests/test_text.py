@@ -15,7 +15,8 @@ def test_every_short_text_against_brute_force(documents_of):
     alphabet = ["a", "Z", "7", " ", "\n", "\x0b", "\xa0", " ", "K"]
     texts = [None, *("".join(chars) for size in range(5) for chars in itertools.product(alphabet, repeat=size))]
     functions = [text.tokens, text.words, text.terms, text.normalize, text.is_valid_query]
-    computed = documents_of({str(n): body for n, body in enumerate(texts)}).select("body", *(f("body") for f in functions))
+    documents = documents_of({str(number): body for number, body in enumerate(texts)})
+    computed = documents.select("body", *(function("body") for function in functions))
 
     def expected(body):
         joined = None if body is None else " ".join(brute_force.words(body))

@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, segmented=False)
+        added.set_defaults(run=run)
         added.add_argument("--output", help="write the whole result here as Parquet")
         added.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
         return added
@@ -80,8 +80,8 @@ def _parser() -> argparse.ArgumentParser:
         stores.add_argument("--text-index", required=needs_both, help="the folder of the text store")
         stores.add_argument("--collection", required=needs_both, help="a folder, or database.collection")
         each.add_argument("--format", default="parquet", help="the collection's file format or connector")
-    for each in (searching, comparing):
         each.add_argument("--segmented", action="store_true", help="the stores have a folder per segment")
+    for each in (searching, comparing):
         asked = each.add_mutually_exclusive_group(required=True)
         asked.add_argument("--phrase", action="append", help="a word or phrase; may be repeated")
         asked.add_argument("--query-table", help="a Parquet table of query_id and query_text")

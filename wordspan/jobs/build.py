@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import line_format
 from wordspan.operators import indexing, layouts
+from wordspan.operators.segments import assign_segments
 from wordspan.operators.word_statistics import commonest_words
 from wordspan.scaling.workspace import materialize
 from wordspan.sources.collection import Collection
@@ -20,14 +21,25 @@ def index_files(pattern: str, text_index: TextIndex, collection: Collection, qua
 
 
 def index_documents(
-    documents: DataFrame, text_index: TextIndex, collection: Collection, quarantine: Quarantine
+    documents: DataFrame,
+    text_index: TextIndex,
+    collection: Collection,
+    quarantine: Quarantine,
+    documents_per_segment: int = 100_000,
 ) -> None:
     """Build the index once, write it as a new text index, and replace the collection with it.
 
     If the text index exists, the job fails before it touches anything. Documents whose names a line cannot
     carry are quarantined and left out of both stores, so that the two always agree.
+
+    An unsegmented store holds all postings of a word in one record. For a corpus too large for that, pass
+    segmented stores: a record then covers about ``documents_per_segment`` documents at most.
     """
+    if text_index.segmented != collection.segmented:
+        raise ValueError("Either both stores are segmented or neither is.")
     text_index.require_absent()
+    if text_index.segmented:
+        documents = assign_segments(documents, documents_per_segment)
     is_writable = line_format.can_write_doc_id("doc_id")
     quarantine.add(documents.where(~is_writable), "doc_id", F.lit("unwritable_doc_id"))
     index = materialize(indexing.sort_index(indexing.build_index(documents.where(is_writable))))

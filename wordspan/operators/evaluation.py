@@ -18,18 +18,23 @@ def evaluate_search(documents: DataFrame, queries: DataFrame, labels: DataFrame)
 
     Only judged documents count, so each judged pair is tested directly and no search is run.
     """
-    padded = F.concat(F.lit(" "), text.normalize("body"), F.lit(" "))
-    pairs = (
+    texts = documents.select("doc_id", text.normalize("body").alias("words")).selectExpr(
+        "doc_id",
+        "' ' || words || ' ' AS words",
+        "' ' || concat_ws(' ', array_distinct(split(words, ' '))) || ' ' AS distinct_words",
+    )
+    has_all_terms = F.expr("size(terms) > 0 AND forall(terms, term -> contains(distinct_words, ' ' || term || ' '))")
+    outcomes = (
         mean_grades(labels)
         .join(queries.select("query_id", text.terms("query_text").alias("terms")), "query_id")
-        .join(documents.select("doc_id", padded.alias("words")).hint("merge"), "doc_id")
-    )
-    outcomes = pairs.selectExpr(
-        "query_id",
-        f"mean_grade >= {RELEVANT_GRADE} AS is_relevant",
-        """stack(2, 'phrase', size(terms) > 0 AND contains(words, ' ' || array_join(terms, ' ') || ' '),
-                    'all_terms', size(terms) > 0 AND forall(terms, term -> contains(words, ' ' || term || ' '))
-           ) AS (search_mode, is_found)""",
+        .join(texts.hint("merge"), "doc_id")
+        .withColumn("has_all_terms", has_all_terms)
+        .selectExpr("*", "has_all_terms AND contains(words, ' ' || array_join(terms, ' ') || ' ') AS has_phrase")
+        .selectExpr(
+            "query_id",
+            f"mean_grade >= {RELEVANT_GRADE} AS is_relevant",
+            "stack(2, 'phrase', has_phrase, 'all_terms', has_all_terms) AS (search_mode, is_found)",
+        )
     )
     return outcomes.groupBy("query_id", "search_mode").agg(
         F.expr("count_if(is_found) AS found_count"),

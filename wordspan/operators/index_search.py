@@ -8,7 +8,7 @@ anchor term. Postings may repeat and be unsorted; they need a document and posit
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
@@ -18,6 +18,14 @@ from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.schemas import document_key
 
+# Where ``terms``, all among ``words``, stand in a row: partial matches advance by one position per term.
+_PHRASE_STARTS = """aggregate(
+    slice(terms, 2, size(terms)),
+    lists[array_position(words, terms[0]) - 1],
+    (ends, term) -> IF(size(ends) = 0, ends, array_intersect(
+        lists[array_position(words, term) - 1], transform(ends, pos -> try_add(pos, 1)))),
+    ends -> sort_array(IF(size(terms) = 1, array_distinct(ends), transform(ends, pos -> pos - (size(terms) - 1)))))"""
+
 
 def lookup_words(index: DataFrame, words: Sequence[str]) -> DataFrame:
     """The entries or postings of a few words, by a filter that reaches the store."""
@@ -38,11 +46,12 @@ def search_term(postings: DataFrame, term: str) -> DataFrame:
 
 def search_phrase(postings: DataFrame, phrase: str) -> DataFrame:
     """Every document that holds one phrase, with the ``positions`` where it starts."""
-    terms = text.terms_of(phrase)
+    terms, key = text.terms_of(phrase), document_key(postings)
     return (
-        _held_by_document(lookup_words(postings, terms))
+        _by_word(_held_by_document(lookup_words(postings, terms)), key)
+        .where(f"size(words) = {len(set(terms))}")
         .withColumn("terms", F.split(F.lit(" ".join(terms)), " "))
-        .select(*document_key(postings), if_any(_phrase_starts()).alias("positions"))
+        .select(*key, if_any(F.expr(_PHRASE_STARTS)).alias("positions"))
     )
 
 
@@ -59,8 +68,8 @@ def phrase_hits(postings: DataFrame, phrases: PhraseSet) -> DataFrame:
 
 def match_held(documents: DataFrame, phrases: PhraseSet, key: Sequence[str]) -> DataFrame:
     """:func:`phrase_hits` for postings already grouped by ``key`` into the array ``held``."""
-    candidates = holding_all_terms(documents.selectExpr("*", "array_distinct(held.word) AS words"), phrases, key)
-    return candidates.select("phrase", *key, if_any(_phrase_starts()).alias("positions"))
+    candidates = holding_all_terms(_by_word(documents, key), phrases, key)
+    return candidates.select("phrase", *key, if_any(F.expr(_PHRASE_STARTS)).alias("positions"))
 
 
 def holding_all_terms(documents: DataFrame, phrases: PhraseSet, key: Sequence[str]) -> DataFrame:
@@ -94,21 +103,12 @@ def all_terms_hits(postings: DataFrame, term_sets: PhraseSet) -> DataFrame:
 
 
 def _held_by_document(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(*document_key(postings)).agg(F.expr("collect_list(struct(word, positions)) AS held"))
-
-
-def _phrase_starts() -> Column:
-    """Where ``terms`` stand in a row in ``held``: partial matches advance by one position per term."""
+    return postings.groupBy(*document_key(postings)).agg(F.expr("collect_set(struct(word, positions)) AS held"))
 
-    def positions_of(term: str) -> str:
-        return f"flatten(filter(held, posting -> posting.word = {term}).positions)"
 
-    return F.expr(
-        f"""aggregate(
-                slice(terms, 2, size(terms)),
-                array_distinct({positions_of("terms[0]")}),
-                (ends, term) -> IF(size(ends) = 0,
-                                   ends,
-                                   array_intersect({positions_of("term")}, transform(ends, pos -> try_add(pos, 1)))),
-                ends -> sort_array(IF(size(terms) = 1, ends, transform(ends, pos -> pos - (size(terms) - 1)))))"""
+def _by_word(documents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Replace ``held`` by its distinct ``words`` and their ``lists`` of positions, pooling any repeats."""
+    pooled = "transform(words, word -> flatten(filter(held, posting -> posting.word = word).positions))"
+    return documents.selectExpr("*", "array_distinct(held.word) AS words").selectExpr(
+        *key, "words", f"IF(size(words) = size(held), held.positions, {pooled}) AS lists"
     )

@@ -1,4 +1,6 @@
-"""Work across the segments of an archive: merging them, erasing documents, and routing queries."""
+"""Work across the segments of an archive: forming and merging them, erasing documents, and routing queries."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,15 @@ _WORD_BITS = " | ".join(
 )
 
 
+def assign_segments(documents: DataFrame, documents_per_segment: int) -> DataFrame:
+    """Give the documents a ``segment_id``, by a hash of their names, in segments of about the given size.
+
+    An index built from them has one entry per segment and word, so no entry outgrows its segment.
+    """
+    segment_count = max(1, math.ceil(documents.count() / documents_per_segment))
+    return documents.selectExpr(f"pmod(xxhash64(doc_id), {segment_count}) AS segment_id", "*")
+
+
 def newest_postings(index: DataFrame) -> DataFrame:
     """The postings of each document from the highest segment that has it: ``word, doc_id, segment_id, ...``."""
     postings = stored_postings(index)

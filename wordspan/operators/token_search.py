@@ -16,10 +16,16 @@ from wordspan.operators.text_search import match_passages, passage_stride
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import document_key
 
-# Each word preceded by as many spaces as it lies positions after the previous one, then split again.
-_WORDS_WITH_GAPS = """split(concat_ws('', transform(
-    readings, (reading, i) -> repeat(' ', reading.index - coalesce(get(readings, i - 1).index, 0)) || reading.word
-)), ' ')"""
+# A passage with up to this many rival readings is scanned once for each combination of them.
+_FEW_RIVALS = 4
+
+# Of readings sorted by index: whether number i is a further reading of the same position.
+_IS_RIVAL = "reading.index <=> get(readings, i - 1).index"
+
+# Each first reading behind as many spaces as it lies positions after the previous one, then split again.
+_FIRST_READINGS = f"""split(concat_ws('', transform(readings, (reading, i) -> IF(
+    {_IS_RIVAL}, '', repeat(' ', reading.index - coalesce(get(readings, i - 1).index, 0)) || reading.word
+))), ' ')"""
 
 
 def find_token_matches(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:
@@ -45,20 +51,49 @@ def group_readings(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:
 def match_readings(passages: DataFrame, phrases: PhraseSet, key: Sequence[str]) -> DataFrame:
     """The matches that start in each passage of :func:`group_readings`; any reading of a position serves."""
     stride = passage_stride(phrases.longest - 1)
-    columns = ["phrase", *key, "offset"]
     passages = passages.where(f"readings[0].index < {stride}")
-    reads_one_way = F.expr("size(array_distinct(readings.index)) = size(readings)")
+    has_few_rivals = F.expr(f"size(readings) - size(array_distinct(readings.index)) <= {_FEW_RIVALS}")
+    scanned = _scan_variants(passages.where(has_few_rivals), phrases, key, stride)
+    return scanned.union(_test_in_place(passages.where(~has_few_rivals), phrases, key, stride))
+
+
+def _scan_variants(passages: DataFrame, phrases: PhraseSet, key: Sequence[str], stride: int) -> DataFrame:
+    """Scan each way to read a passage. A match counts in the one variant whose rivals it all uses."""
+    variants = (
+        passages.selectExpr(
+            *key,
+            "offset",
+            f"{_FIRST_READINGS} AS words",
+            f"filter(readings, (reading, i) -> {_IS_RIVAL}) AS rivals",
+        )
+        .selectExpr("*", "explode(sequence(0, shiftleft(1, size(rivals)) - 1)) AS variant")
+        .selectExpr("*", "filter(rivals, (rival, i) -> getbit(variant, i) = 1) AS chosen")
+        .where("size(array_distinct(chosen.index)) = size(chosen)")
+        .selectExpr(
+            *key,
+            "offset",
+            "variant",
+            "offset + array_min(chosen.index) AS first_rival",
+            "offset + array_max(chosen.index) AS last_rival",
+            """aggregate(chosen, words, (read, rival) ->
+                   transform(read, (word, i) -> IF(i = rival.index, rival.word, word))) AS words""",
+        )
+    )
+    return (
+        match_passages(variants, phrases, [*key, "variant"], stride)
+        .where("variant = 0 OR (pos <= first_rival AND last_rival - pos < length)")
+        .select("phrase", *key, "offset", "pos")
+    )
 
-    texts = passages.where(reads_one_way).selectExpr(*key, "offset", f"{_WORDS_WITH_GAPS} AS words")
-    plain = match_passages(texts, phrases, key, stride).select(*columns, "pos")
 
-    postings = passages.where(~reads_one_way).selectExpr(
+def _test_in_place(passages: DataFrame, phrases: PhraseSet, key: Sequence[str], stride: int) -> DataFrame:
+    """Search a passage like postings, which costs the same however many readings its positions have."""
+    postings = passages.selectExpr(
         *key, "offset", "transform(readings, r -> struct(r.word AS word, array(r.index) AS positions)) AS held"
     )
-    contested = (
+    return (
         match_held(postings, phrases, [*key, "offset"])
-        .selectExpr(*columns, "explode_outer(positions) AS index")
+        .selectExpr("*", "explode_outer(positions) AS index")
         .where(f"index < {stride}")
-        .selectExpr(*columns, "int(offset + index) AS pos")
+        .selectExpr("phrase", *key, "offset", "int(offset + index) AS pos")
     )
-    return plain.unionByName(contested)

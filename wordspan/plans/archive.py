@@ -14,12 +14,12 @@ from wordspan.sources.text_index import TextIndex
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the text segments."""
-    return tables.read_table(spark, data_dir, "index_lines", spread_by="line_text")
+    return tables.read_spread(spark, data_dir, "index_lines")
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the collection's segments."""
-    return tables.read_table(spark, data_dir, "index_entries", spread_by="word")
+    return tables.read_spread(spark, data_dir, "index_entries", "segment_id", "word")
 
 
 def shared_segments(spark: SparkSession, data_dir: str) -> Lookup:
@@ -44,5 +44,5 @@ def collection(spark: SparkSession, data_dir: str) -> Collection:
 def collection_copy(spark: SparkSession, data_dir: str, format: str = "parquet") -> Collection:
     """A copy of the collection, in its stored order, that a job may change."""
     copy = scratch.collection(spark, segmented=True, format=format)
-    copy.replace(collection(spark, data_dir).read(), is_sorted=True)
+    copy.replace(tables.read_table(spark, data_dir, "index_entries"), is_sorted=True)
     return copy

@@ -29,6 +29,13 @@ def index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_both_stores(text_index, collection, tables.saved_queries(spark, data_dir))
 
 
+def index_and_search_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from stores built in segments of 5,000 files, so that no record grows with the corpus."""
+    stores = scratch.text_index(spark, segmented=True), scratch.collection(spark, segmented=True)
+    build.index_documents(tables.corpus(spark, data_dir), *stores, scratch.quarantine(spark), 5000)
+    return search.search_both_stores(*stores, tables.saved_queries(spark, data_dir)).drop("segment_id")
+
+
 def resume_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the postings in two runs; the second keeps what the first stored and finishes the rest."""
     corpus = tables.corpus(spark, data_dir)
@@ -95,4 +102,4 @@ def _exported_text_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _feed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokens.normalize_words(tables.read_table(spark, data_dir, "token_feed", spread_by="doc_id"))
+    return tokens.normalize_words(tables.read_spread(spark, data_dir, "token_feed"))

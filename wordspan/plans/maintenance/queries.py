@@ -52,4 +52,4 @@ def purge_documents(spark: SparkSession, data_dir: str, phrase: str = "of the")
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "file_changes", spread_by="doc_id")
+    return tables.read_table(spark, data_dir, "file_changes")

@@ -1,5 +1,7 @@
 """Iterative graph algorithms over a frame of ``source, target`` links."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,7 @@ from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import materialize, stage
 
 _NEIGHBOURHOOD_LINKS = 4
-
-_STEPS_PER_CHECKPOINT = 3
-_MAX_HOPS = 32
-_MAX_FLOW_GROWTH = 8
+_STEPS_PER_CHECKPOINT = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,68 +54,47 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """``node, in_links, out_links, score`` for distinct links; nodes without links share their score evenly.
+    """``node, in_links, out_links, score`` for distinct links; nodes without out-links share their score evenly.
 
-    That even share scales all scores alike, so the loop solves ``mass = 1 + damping * inflow`` for the linked
-    nodes only, and the masses are divided by their sum at the end. The scores are within ``tolerance`` of
-    the solution in total.
+    That even share scales all scores alike. So every node starts with a mass of 1, which travels along the
+    links in ever weaker waves, and a score is the mass that a node has seen over the mass that all have. A
+    wave only has rows for the nodes that it still reaches, which soon are few. In total, the scores are
+    within ``tolerance`` of the exact solution.
     """
     links = materialize(links)
-    degrees = materialize(_degrees(links))
-    flows = links.join(degrees.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source", "target", f"{damping}D / out_links AS share"
+    degrees = materialize(
+        links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, inward, outward)")
+        .groupBy("node")
+        .agg(F.expr("sum(inward) AS in_links"), F.expr("sum(outward) AS out_links"))
     )
-    base, flows, hops = _lengthen_steps(degrees.selectExpr("node", "1D AS mass"), flows)
-
-    # Masses only grow, and what they still lack is at most this multiple of their latest growth.
-    decay = damping ** (hops * _STEPS_PER_CHECKPOINT)
-    remaining = decay / (1 - decay)
-    node_count = nodes.count()
-    masses, total, growth = base, float(node_count), float("inf")
-    while 2 * growth * remaining > tolerance * total:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            masses = _step(masses, flows, base)
-        masses = materialize(masses)
-        new_total = node_count + (masses.agg(F.expr("sum(mass - 1)")).first()[0] or 0.0)
-        total, growth = new_total, new_total - total
-
-    return (
-        nodes.join(degrees.join(masses, "node"), "node", "left")
-        .fillna({"in_links": 0, "out_links": 0, "mass": 1.0})
-        .selectExpr("node", "in_links", "out_links", f"mass / {total}D AS score")
+    flows = Lookup.of(
+        links.join(degrees, F.expr("source = node")).selectExpr("node", "target", f"{damping}D / out_links AS share")
     )
 
+    def passed_on(masses: DataFrame) -> DataFrame:
+        return flows.join(masses, "node").selectExpr("target AS node", "mass * share AS mass")
 
-def _degrees(links: DataFrame) -> DataFrame:
-    ends = links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, inward, outward)")
-    return ends.groupBy("node").agg(F.expr("sum(inward) AS in_links"), F.expr("sum(outward) AS out_links"))
-
-
-def _step(masses: DataFrame, flows: Lookup, base: DataFrame) -> DataFrame:
-    """``base`` plus what flows in from ``masses``. Tasks sum a popular node's inflow before the shuffle."""
-    inflow = flows.join(masses, F.expr("node = source")).selectExpr("target AS node", "mass * share AS mass")
-    return inflow.union(base).groupBy("node").agg(F.expr("sum(mass) AS mass"))
+    def summed(masses: DataFrame) -> DataFrame:
+        return masses.groupBy("node").agg(F.expr("sum(mass) AS mass"))
 
+    node_count = nodes.count()
+    wave = degrees.selectExpr("node", "1D AS mass")
+    stored_waves = [wave]
+    while _total_mass(wave) > tolerance * node_count * (1 - damping) / 2:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            wave = summed(passed_on(wave))
+        wave = materialize(wave)
+        stored_waves.append(wave)
+
+    # Passing the stored waves on together yields all the waves that lay between them.
+    masses = stored = materialize(summed(reduce(DataFrame.union, stored_waves)))
+    for _ in range(_STEPS_PER_CHECKPOINT - 1):
+        masses = summed(stored.union(passed_on(masses)))
+    scores = materialize(
+        nodes.join(degrees.join(masses, "node"), "node", "left").fillna({"in_links": 0, "out_links": 0, "mass": 1.0})
+    )
+    return scores.selectExpr("node", "in_links", "out_links", f"mass / {_total_mass(scores)}D AS score")
 
-def _lengthen_steps(base: DataFrame, flows: DataFrame) -> tuple[DataFrame, Lookup, int]:
-    """An equation with the same solution whose flows span several ``hops``, so that fewer steps solve it.
 
-    Chaining the flows with themselves halves the steps. The chains are counted first, and made only while
-    they stay within a small multiple of the links, so a hub never pairs its in-links with its out-links.
-    """
-    hops, budget = 1, None
-    while hops < _MAX_HOPS:
-        flows = materialize(flows)
-        count, chains = _degrees(flows).selectExpr("sum(out_links)", "sum(double(in_links) * out_links)").first()
-        budget = budget or _MAX_FLOW_GROWTH * (count or 0)
-        if not chains or chains > budget:
-            break
-        base = materialize(_step(base, Lookup(flows, is_small=False), base))
-        flows = (
-            flows.toDF("source", "via", "first")
-            .join(flows.toDF("via", "target", "second").hint("merge"), "via")
-            .groupBy("source", "target")
-            .agg(F.expr("sum(first * second) AS share"))
-        )
-        hops *= 2
-    return base, Lookup.of(flows), hops
+def _total_mass(masses: DataFrame) -> float:
+    return masses.agg(F.sum("mass")).first()[0] or 0.0

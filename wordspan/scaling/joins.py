@@ -79,7 +79,7 @@ def join_skewed(frame: DataFrame, table: Lookup, on: str, weight: str, spread_by
     """
     if table.is_small:
         return table.join(frame, on)
-    shares = _SALTED_SHARES_PER_PARTITION * _shuffle_partitions(frame)
+    shares = _SALTED_SHARES_PER_PARTITION * task_count(frame.sparkSession)
     share = max(1.0, (table.rows.agg(F.sum(weight)).first()[0] or 0) / shares)
     hot_keys = (
         table.rows.where(F.col(weight) > share)
@@ -101,8 +101,9 @@ def share_out(frame: DataFrame, *key: str) -> DataFrame:
 
     Adaptive execution sizes partitions by the bytes going in, and would give such a step too few tasks.
     """
-    return frame.repartition(_shuffle_partitions(frame), *key)
+    return frame.repartition(task_count(frame.sparkSession), *key)
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a full-sized stage."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

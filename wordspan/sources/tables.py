@@ -33,10 +33,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """Read a table; ``spread_by`` names the column by which to share it out if it has too few splits."""
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(table, table_path(data_dir, name), spread_by) if spread_by else table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as it is split in its files."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, *unique_key: str) -> DataFrame:
+    """Read a table whose rows are costly to process, so that all cores take part even if it is small."""
+    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name), *unique_key)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,13 +61,13 @@ def write_table(frame: DataFrame, location: str) -> DataFrame:
 
 def corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``corpus_files`` as documents, with any further columns asked for."""
-    return read_table(spark, data_dir, "corpus_files", spread_by="doc_id").select("doc_id", "body", *columns)
+    return read_spread(spark, data_dir, "corpus_files", "doc_id").select("doc_id", "body", *columns)
 
 
 def numbered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table as documents, its numeric ids written as strings."""
     table = read_table(spark, data_dir, "documents").selectExpr("string(doc_id) AS doc_id", "text AS body")
-    return spread(table, table_path(data_dir, "documents"), "doc_id")
+    return _spread(table, table_path(data_dir, "documents"), "doc_id")
 
 
 def saved_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +77,16 @@ def saved_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def searches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``search_log`` as queries, each search once, with any further columns asked for."""
-    log = read_table(spark, data_dir, "search_log", spread_by="search_id")
-    return log.select("search_id", "query_text", *columns).distinct()
+    return read_table(spark, data_dir, "search_log").select("search_id", "query_text", *columns).distinct()
+
 
+def _spread(table: DataFrame, location: str, *unique_key: str) -> DataFrame:
+    """Share a table among all cores if it is too small to give each a split. A large one is not shuffled.
 
-def spread(table: DataFrame, location: str, key: str) -> DataFrame:
-    """Share a table among all cores if it is too small to give each a split. A large one is not shuffled."""
+    Sharing by a unique key is just as even as dealing the rows out, and saves later shuffles on that key.
+    """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if filesystem.size(spark, location) >= cores * _ROW_GROUP_BYTES:
         return table
-    return table.repartition(cores, key)
+    return table.repartition(cores, *unique_key)

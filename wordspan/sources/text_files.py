@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wordspan.scaling.joins import task_count
 from wordspan.sources import filesystem
 
 _HIDDEN_NAME = r"\A[._]"
@@ -21,6 +22,8 @@ def read_corpus(spark: SparkSession, pattern: str, full_paths: bool = False) ->
     # Matching names during the listing spares a separate status call for each of millions of files.
     folder, _, names = pattern.rpartition("/")
     files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder or ".")
+    # Spark would start a task for every few dozen files, however small they are.
+    files = files.coalesce(task_count(spark))
     name = F.substring_index("path", "/", -1)
     return files.where((F.col("length") > 0) & ~name.rlike(_HIDDEN_NAME)).select(
         (F.col("path") if full_paths else name).alias("doc_id"),

@@ -1,7 +1,7 @@
 """Jobs on the live stream of searches: answering them, and tracking load and popularity.
 
-A search counts once however often it is delivered, and none is dropped for being late. The price is that
-every ``search_id`` stays in the stream's state, which is why the recommended session keeps state on disk.
+A search counts once however often it is delivered, and none is dropped for being late. For that every
+``search_id`` stays in the stream's state, unless ``remember_for`` bounds it; see :func:`sinks.without_repeats`.
 """
 
 from dataclasses import dataclass
@@ -28,6 +28,7 @@ class SearchAnswers:
 
     spark: SparkSession
     location: str
+    remember_for: str | None = None
 
     def start(self, searches: DataFrame, collection: Collection, every: str | None = None) -> StreamingQuery:
         """Answer each batch of searches from the collection as it is stored at that time."""
@@ -38,7 +39,7 @@ class SearchAnswers:
             counts = count_hits(matches).withColumnRenamed("doc_count", "hit_count")
             self._table.append(phrases.answer_counts(counts), batch)
 
-        distinct = searches.select("search_id", "query_text").dropDuplicates(["search_id"])
+        distinct = sinks.without_repeats(searches, "search_id", self.remember_for).select("search_id", "query_text")
         return sinks.start_batches(distinct, self._table, append_answers, every)
 
     def read(self) -> DataFrame:
@@ -57,12 +58,13 @@ class StoreTimings:
 
     spark: SparkSession
     location: str
+    remember_for: str | None = None
 
     def start(self, searches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Update the hours that each batch of searches touches."""
         hours = (
-            searches.withColumn("ms", usable_time())
-            .dropDuplicates(["search_id"])
+            sinks.without_repeats(searches, "search_id", self.remember_for)
+            .withColumn("ms", usable_time())
             .groupBy(utc.hour_start("searched_at").alias("hour_start"), "store")
             .agg(
                 F.expr("count(*) AS searches"),
@@ -92,13 +94,13 @@ class DailyPhrases:
 
     spark: SparkSession
     location: str
+    remember_for: str | None = None
 
     def start(self, searches: DataFrame, every: str | None = None) -> StreamingQuery:
         """Update the counts that each batch of searches touches."""
         day, phrase = utc.day("searched_at").alias("search_day"), text.phrase("query_text").alias("phrase")
         counts = (
-            searches.where(text.has_terms("query_text"))
-            .dropDuplicates(["search_id"])
+            sinks.without_repeats(searches.where(text.has_terms("query_text")), "search_id", self.remember_for)
             .groupBy(day, phrase)
             .agg(F.expr("count(*) AS searches"))
         )

@@ -15,21 +15,26 @@ from wordspan.streaming import sinks
 
 @dataclass(frozen=True)
 class PhraseAlerts:
-    """A table at ``location`` with an alert for each save that holds a standing query."""
+    """A table at ``location`` with an alert for each save that holds a standing query.
+
+    ``remember_for`` bounds the stream's state; see :func:`sinks.without_repeats`.
+    """
 
     spark: SparkSession
     location: str
+    remember_for: str | None = None
 
     def start(self, changes: DataFrame, queries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Search each save of a stream of changes once, however often it is delivered."""
         phrases = PhraseSet.of(queries)
+        save = ["change_id", "doc_id", "changed_at"]
 
         def append_alerts(saves: DataFrame, batch: int) -> None:
-            hits = as_hits(find_matches(saves, phrases, ["change_id"]), ["change_id", "doc_id", "changed_at"])
+            hits = as_hits(find_matches(saves, phrases, ["change_id"]), save)
             self._table.append(phrases.answer(hits), batch)
 
-        saves = changes.where("NOT is_deleted").select("change_id", "doc_id", "changed_at", "body")
-        return sinks.start_batches(saves.dropDuplicates(["change_id"]), self._table, append_alerts, every)
+        saves = sinks.without_repeats(changes.where("NOT is_deleted"), "change_id", self.remember_for)
+        return sinks.start_batches(saves.select(*save, "body"), self._table, append_alerts, every)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
