@@ -14,6 +14,8 @@ TEST_SETTINGS = {
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
+    # Thousands of tiny jobs run faster without large memory pages and long plan texts.
+    "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
     # Tiny inputs must still land in several partitions, or the seams between them would go untested.

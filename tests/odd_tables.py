@@ -88,11 +88,11 @@ def _bodies(rng: random.Random) -> dict[str, str | None]:
         "unreadable.txt": None,
         "figures.txt": "12 3.4 --",
         "outer space.txt": "\n  red\x0bfox\x0cof the \n",
-        "bom.txt": "﻿Red fox \n",
-        "glued.txt": "red\xa0fox red fox red\x85fox re\x1fd Kelvin caf\xe9 İ \U0001f98a red fox",
+        "bom.txt": "\ufeffRed fox \u2028",
+        "glued.txt": "red\xa0fox red\u2028fox red\x85fox re\x1fd \u212aelvin caf\xe9 \u0130 \U0001f98a red fox",
         "a+b%20c (1) [2] {3}*?.txt": "the red 7 fox, the red old fox",
         "\U0001f98a.txt": "red fox",
-        "Ａ.txt": "red fox",
+        "\uff21.txt": "red fox",
         "a,b.txt": "red fox",
         '"q".txt': "red fox",
         " lead.txt": "red fox",
@@ -116,7 +116,7 @@ def _bodies(rng: random.Random) -> dict[str, str | None]:
 def _query_texts(rng: random.Random) -> list[str | None]:
     return [
         *["red fox", "Red,\tFOX!", "the", "of the", "the the", "go go", "go " * 41, "red 42 fox", "fox red"],
-        *[None, "", "  ", "42", "4 2", " 7", "7 ", "\xa0", "unknownword", "red unknownword", "Kelvin"],
+        *[None, "", "  ", "42", "4 2", " 7", "7 ", "\xa0", "unknownword", "red unknownword", "\u212aelvin"],
         *["the old red fox of the wolf", "pad the old", "- red - - fox -", "red fox 9", "chant lighthouse go"],
         *["red -fox OR wolf -old OR wolf -old", "OR OR red OR", "-red", "red -red", "red or-fox -OR", "x-OR red"],
         *["fo*", "*ox*", "r*d f**", "* red", "*o*o*", "th* the *e", "a*z*z*z", "light*s*", "f*42 red", "**"],
@@ -190,7 +190,7 @@ def _index_entries() -> list[tuple]:
         (2, "go", 2, [("d", [0, 1, 2]), ("e", [5])]),
         (2, "red", 1, [("a", [])]),
         (4, "", 1, [("\U0001f98a", [3])]),
-        (4, "red", 5, [("", [0]), (" x", [0]), ("a,b", [0]), ("Ａ", [0]), ("\U0001f98a", [0])]),
+        (4, "red", 5, [("", [0]), (" x", [0]), ("a,b", [0]), ("\uff21", [0]), ("\U0001f98a", [0])]),
         (4, "fox", 2, [('"q"', [1]), ("x\ny", [1])]),
         (4, "a,b", 1, [("e", [0])]),
         (4, "red fox", 1, [("e", [1])]),

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.results import assert_rows
 from wordspan.jobs import build, search
-from wordspan.operators import index_search, indexing, text_search, token_search, tokens
+from wordspan.operators import index_search, indexing, layouts, text_search, token_search, tokens
 from wordspan.operators.phrase_set import SHORT_LIST, PhraseSet
 from wordspan.plans import scratch
 
@@ -66,6 +66,21 @@ def test_one_phrase(documents_of, phrase):
     assert_rows(index_search.search_phrase(indexing.document_postings(documents), phrase), ANSWERS[phrase])
 
 
+@pytest.mark.parametrize("rarest_first", [False, True])
+def test_one_phrase_after_another_from_each_store(spark, documents_of, rarest_first):
+    stores = scratch.text_index(spark), scratch.collection(spark)
+    build.index_documents(documents_of(CORPUS), *stores, scratch.quarantine(spark))
+    for store in stores:
+        searcher = search.Searcher(store, rarest_first)
+        for phrase in ["red fox", "red wolf", "4 2"]:
+            assert_rows(searcher.search(phrase), ANSWERS[phrase])
+
+
+def test_blocks_are_searched_like_any_index(documents_of):
+    blocks = layouts.block_postings(indexing.document_postings(documents_of(CORPUS)), block_size=2)
+    assert_rows(index_search.search_phrase(indexing.stored_postings(blocks), "red fox"), ANSWERS["red fox"])
+
+
 @pytest.mark.parametrize("term, expected", [("G-O!", [("d5", [0, 1, 2])]), ("wolf", []), ("42", [])])
 def test_one_term(documents_of, term, expected):
     assert_rows(index_search.search_term(indexing.document_postings(documents_of(CORPUS)), term), expected)
@@ -106,6 +121,7 @@ def _filled(length: int, passages: dict[int, str]) -> str:
 
 
 def test_both_stores_of_a_million_word_book(spark, documents_of, queries_of):
+    # Both files are made up for the test: filler, with known phrases at known positions.
     advertisement = "The first thing that put us out was that advertisement"
     experience = "Your experience has been a most entertaining one"
     mornings = "who was usually very late in the mornings"

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB's answer."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests import odd_tables
@@ -23,24 +25,39 @@ JOINING_QUERIES = [
     "update_index",
 ]
 
+# One query for each kind of store, which must be readable even when nothing was written to it.
+STORING_QUERIES = ["build_and_store_index", "compare_stores", "load_text_into_collection", "resume_index_build"]
+
+
+@pytest.fixture(scope="class")
+def comparisons(request, spark, small_dir, odd_dir) -> dict[tuple[str, str], Future]:
+    """The outcomes of the class's selected cases. A tiny job uses one core, so they are run side by side."""
+    folders = {"sample": small_dir, "odd": odd_dir}
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
+            for case in cases
+        }
+
 
-@pytest.mark.parametrize("name", queries_with_sql())
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
+def compare(spark, name: str, data_dir: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
 
-@pytest.mark.parametrize("name", queries_with_sql())
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+class TestEveryQuery:
+    @pytest.mark.parametrize("tables", ["sample", "odd"])
+    @pytest.mark.parametrize("name", queries_with_sql())
+    def test_result(self, comparisons, name, tables):
+        comparisons[name, tables].result()
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", JOINING_QUERIES)
 def test_odd_tables_without_broadcasts(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+    compare(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["build_and_store_index", "compare_stores", "resume_index_build", "sort_index"])
+@pytest.mark.parametrize("name", STORING_QUERIES)
 def test_empty_tables(spark, tmp_path, name):
-    empty_dir = odd_tables.write(tmp_path, {})
-    assert_matches_sql(QUERIES[name](spark, empty_dir), name, empty_dir)
+    compare(spark, name, odd_tables.write(tmp_path, {}))

@@ -68,9 +68,9 @@ def test_page_rank_solves_its_equation(spark, links):
     )
     scores = np.linalg.solve(np.eye(size) - 0.85 * moves, np.full(size, 0.15 / size))
     frame = spark.createDataFrame(sorted(links), "source bigint, target bigint")
-    ranked = sorted(graphs.page_rank(spark.range(size).toDF("node"), frame).collect())
+    ranked = sorted(graphs.page_rank(spark.range(size).toDF("node"), frame, tolerance=1e-9).collect())
     assert [row[:3] for row in ranked] == [(node, in_links[node], out_links[node]) for node in range(size)]
-    assert np.abs(scores - [row.score for row in ranked]).sum() < 1e-9
+    assert [row.score for row in ranked] == pytest.approx(scores, rel=1e-9, abs=0)
 
 
 def test_a_cluster_must_name_its_shared_folder():

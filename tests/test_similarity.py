@@ -1,4 +1,4 @@
-"""Related documents, spelling families and mention weights against brute force."""
+"""Related documents, spellings and mention weights against brute force."""
 
 import itertools
 import random
@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.odd_tables import spelled
 from tests.results import assert_rows
-from wordspan.operators import mentions, similarity
+from wordspan.operators import mentions, similarity, spelling
 from wordspan.plans.analysis import queries as analysis
 
 
@@ -42,12 +42,21 @@ def test_the_quick_search_widens_until_the_audit_passes(documents_of, monkeypatc
     rng = random.Random(5)
     corpus = {f"d{n}": " ".join(map(spelled, rng.sample(range(120), 12))) for n in range(500)}
     corpus |= {f"copy{n}": corpus["d0"] for n in range(250)}
+    monkeypatch.setattr(similarity, "_AFFORDABLE_PRODUCTS_PER_NODE", 0)
     monkeypatch.setattr(similarity, "_FIRST_DEPTH", 12)
     unaudited = similarity.related_documents(documents_of(corpus), audit_size=100, min_recall=0)
     assert recall_of(unaudited.collect(), corpus) < 0.9
     assert recall_of(similarity.related_documents(documents_of(corpus), audit_size=100).collect(), corpus) >= 0.9
 
 
+def test_spelling_among_very_many_long_words_that_begin_alike(documents_of, queries_of):
+    words = ["averylongcommonbeginning" + spelled(number) for number in range(1000, 2000)]
+    documents = documents_of({"all": " ".join(words), "again": words[5]})
+    typed = {words[0][:-1] + "z": (words[5], 1, 2), "xx" + words[77]: (words[77], 2, 1), words[0][3:]: (None,) * 3}
+    suggestions = spelling.suggest_spelling(documents, queries_of(*typed))
+    assert_rows(suggestions, [(term, 1, *suggestion) for term, suggestion in typed.items()])
+
+
 def one_edit_apart(first: str, second: str) -> bool:
     same = next((i for i, (a, b) in enumerate(zip(first, second)) if a != b), min(len(first), len(second)))
     first, second = first[same:], second[same:]

@@ -125,9 +125,10 @@ def test_an_unfinished_write_is_invisible(table, pairs):
 def test_files_of_several_folders_are_told_apart_by_path(spark, tmp_path):
     for folder in ("one", "two"):
         (tmp_path / folder).mkdir()
+        # Made up for the test: the last byte is not valid UTF-8.
         (tmp_path / folder / "same.txt").write_bytes(folder.encode() + b" \xff")
     documents = text_files.read_corpus(spark, f"{tmp_path}/*/*.txt", full_paths=True)
-    assert_rows(documents, [(f"file:{tmp_path}/{name}/same.txt", f"{name} �") for name in ("one", "two")])
+    assert_rows(documents, [(f"file:{tmp_path}/{name}/same.txt", f"{name} \ufffd") for name in ("one", "two")])
 
 
 def test_export_refuses_an_existing_folder(documents_of, tmp_path):

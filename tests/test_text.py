@@ -12,7 +12,7 @@ from wordspan.operators import tokens
 
 
 def test_every_short_text_against_brute_force(documents_of):
-    alphabet = ["a", "Z", "7", " ", "\n", "\x0b", "\xa0", " ", "K"]
+    alphabet = ["a", "Z", "7", " ", "\n", "\x0b", "\xa0", "\u2028", "\u212a"]
     texts = [None, *("".join(chars) for size in range(5) for chars in itertools.product(alphabet, repeat=size))]
     functions = [text.tokens, text.words, text.terms, text.normalize, text.is_valid_query]
     documents = documents_of({str(number): body for number, body in enumerate(texts)})
@@ -59,5 +59,5 @@ def test_word_list_filter_takes_any_characters(documents_of):
 
 def test_normalizing_a_word_twice_changes_nothing(documents_of):
     once = text.normalize_word("body")
-    documents = documents_of({"a": "İstanbul's 2nd\tRe-Run", "b": None})
+    documents = documents_of({"a": "\u0130stanbul's 2nd\tRe-Run", "b": None})
     assert documents.where(~F.equal_null(once, text.normalize_word(once))).isEmpty()

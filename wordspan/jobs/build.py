@@ -58,20 +58,21 @@ def write_sorted_index(documents: DataFrame, location: str) -> DataFrame:
 
     Returns the stored dictionary. The files are cut by word and document, so a common word spans several.
     """
-    in_order = indexing.document_postings(documents).orderBy("word", "doc_id")
-    postings = write_table(in_order, f"{location}/postings")
+    postings = write_table(_postings_to_sort(documents).orderBy("word", "doc_id"), f"{location}/postings")
     return write_table(layouts.word_dictionary(postings), f"{location}/dictionary")
 
 
 def write_blocked_index(documents: DataFrame, location: str, block_size: int = 128) -> DataFrame:
     """Store the index in blocks of at most ``block_size`` postings, and return the stored blocks."""
-    return write_table(layouts.block_postings(indexing.document_postings(documents), block_size), location)
+    return write_table(layouts.block_postings(_postings_to_sort(documents), block_size), location)
 
 
 def write_pair_index(documents: DataFrame, location: str, common_word_count: int = 20) -> DataFrame:
-    """Store the postings of the word pairs around the commonest words, and return them.
-
-    Each file covers some of the documents and is sorted by pair, so no posting is shuffled.
-    """
+    """Store the postings of the word pairs around the commonest words, and return them."""
     pairs = layouts.word_pair_postings(documents, commonest_words(documents, common_word_count))
-    return write_table(pairs.sortWithinPartitions("first_word", "second_word"), location)
+    return write_table(pairs, location)
+
+
+def _postings_to_sort(documents: DataFrame) -> DataFrame:
+    """A global sort reads its input twice, first to choose the ranges; storing the postings is cheaper."""
+    return materialize(indexing.document_postings(documents))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators import comparison, index_lines
-from wordspan.operators.index_search import phrase_hits, search_phrase
+from wordspan.operators.index_search import narrow_to_rarest, phrase_hits, search_phrase
 from wordspan.operators.indexing import stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup
@@ -16,14 +16,20 @@ from wordspan.sources.text_index import TextIndex
 
 
 class Searcher:
-    """A store opened once, to ask it one word or phrase after another."""
+    """A store opened once, to ask it one word or phrase after another.
 
-    def __init__(self, store: TextIndex | Collection) -> None:
-        self._postings = stored_postings(store.read())
+    Set ``rarest_first`` for a store whose common words have very many postings; see :func:`narrow_to_rarest`.
+    """
+
+    def __init__(self, store: TextIndex | Collection, rarest_first: bool = False) -> None:
+        self._index = store.read()
+        self._postings = stored_postings(self._index)
+        self._rarest_first = rarest_first
 
     def search(self, phrase: str) -> DataFrame:
         """The documents that hold the phrase, with the ``positions`` where it starts."""
-        return search_phrase(self._postings, phrase)
+        postings = narrow_to_rarest(self._index, phrase) if self._rarest_first else self._postings
+        return search_phrase(postings, phrase)
 
 
 def search_text_index(text_index: TextIndex, queries: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:

@@ -46,11 +46,11 @@ def pair_features(documents: DataFrame, queries: DataFrame, pairs: DataFrame) ->
     doc_count, mean_length = corpus_size(documents)
     counts = materialize(term_counts(documents, phrases))
     frequencies = counts.groupBy("word").agg(F.expr("count(*) AS doc_frequency"))
-    terms = phrases.word_uses().join(frequencies, "word", "left").fillna({"doc_frequency": 0})
+    terms = phrases.uses.rows.join(frequencies, "word", "left").fillna({"doc_frequency": 0})
     pairs_with_phrase = pairs.join(phrases.queries, "query_id")
 
     term_features = (
-        phrases.table.derive(terms.select("phrase", "word", bm25_idf(doc_count).alias("idf")))
+        phrases.uses.derive(terms.select("phrase", "word", bm25_idf(doc_count).alias("idf")))
         .join(pairs_with_phrase, "phrase")
         .join(counts.hint("shuffle_hash"), ["doc_id", "word"], "left")
         .withColumn("saturation", bm25_saturation(mean_length))

@@ -48,7 +48,7 @@ def query_features(documents: DataFrame, queries: DataFrame) -> DataFrame:
     phrases = PhraseSet.of_many(queries)
     words = phrases.keep_wanted(documents.select(F.explode(text.terms("body")).alias("word")))
     costs = (
-        phrases.table.derive(words.groupBy("word").count())
+        phrases.vocabulary.derive(words.groupBy("word").count())
         .join(phrases.table.rows.selectExpr("phrase", "explode(terms) AS word"), "word", "left")
         .fillna({"count": 0})
         .groupBy("phrase")

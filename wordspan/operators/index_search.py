@@ -3,7 +3,7 @@
 The postings of the wanted words are brought together per document in one shuffle, each travelling once
 however many queries use it. Every phrase is then tested in place against the documents that hold its
 anchor term. Postings may repeat and be unsorted; they need a document and positions without nulls, which
-:func:`wordspan.operators.indexing.stored_postings` provides.
+:func:`stored_postings` provides.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.functions.arrays import if_any
-from wordspan.operators.indexing import pool_postings
+from wordspan.operators.indexing import pool_postings, stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.schemas import document_key
@@ -39,6 +39,18 @@ def lookup_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
     return demand.join(index, "word").select(*index.columns, "searches")
 
 
+def narrow_to_rarest(index: DataFrame, phrase: str) -> DataFrame:
+    """The stored postings of only those documents that hold the phrase's rarest term.
+
+    This costs a look at the stored counts and a pass over one posting list. In a large index it spares
+    shuffling the postings of a word like ``the``. A wrong count may cost time, but never a hit.
+    """
+    counts = lookup_words(index, text.terms_of(phrase)).groupBy("word").agg(F.sum("doc_frequency").alias("docs"))
+    rarest = [row.word for row in counts.orderBy("docs", "word").take(1)]
+    holders = Lookup.of(stored_postings(lookup_words(index, rarest)).select(*document_key(index)))
+    return holders.join(stored_postings(index), document_key(index), "left_semi")
+
+
 def search_term(postings: DataFrame, term: str) -> DataFrame:
     """Every document that holds one word, with all its ``positions``."""
     return search_phrase(postings, "".join(text.terms_of(term)))
@@ -85,12 +97,11 @@ def holding_all_terms(documents: DataFrame, phrases: PhraseSet, key: Sequence[st
 def gather_terms(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """Per query, the documents that hold any of its terms, with ``term_positions`` of those found."""
     term_sets = PhraseSet.of(queries, text.term_set("query_text"))
-    uses = term_sets.table.derive(term_sets.word_uses().select("phrase", "word"))
     key = document_key(postings)
     # Partitioned by document, a posting is copied to its queries after the shuffle and not before it.
     wanted = pool_postings(share_out(term_sets.keep_wanted(postings), *key))
     term_positions = F.expr("sort_array(collect_list(struct(word, positions))) AS term_positions")
-    return term_sets.answer(uses.join(wanted, "word").groupBy(*key, "phrase").agg(term_positions))
+    return term_sets.answer(term_sets.uses.join(wanted, "word").groupBy(*key, "phrase").agg(term_positions))
 
 
 def all_terms_hits(postings: DataFrame, term_sets: PhraseSet) -> DataFrame:

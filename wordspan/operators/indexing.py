@@ -16,14 +16,10 @@ from wordspan.schemas import other_columns, segment_key
 
 def document_postings(documents: DataFrame) -> DataFrame:
     """The postings of whole documents, made without a shuffle. Further columns are passed through."""
-    return positions_by_element(with_words(documents), "words")
-
-
-def positions_by_element(frame: DataFrame, array: str) -> DataFrame:
-    """Replace an array of strings by one row per distinct non-null ``word``, with its ascending ``positions``."""
-    kept = other_columns(frame, array)
-    in_order = frame.selectExpr(*kept, f"sort_array(transform({array}, (word, pos) -> (word, pos))) AS items")
-    runs = _runs(in_order, "get(items, {}).word", "slice(items, cuts[k] + 1, stop - cuts[k]).pos AS positions")
+    kept = other_columns(documents, "body")
+    items = "sort_array(transform(words, (word, pos) -> struct(word, pos))) AS items"
+    positions = "slice(items, cuts[k] + 1, stop - cuts[k]).pos AS positions"
+    runs = _runs(with_words(documents).selectExpr(*kept, items), "get(items, {}).word", positions)
     return runs.select("word", *kept, "positions")
 
 

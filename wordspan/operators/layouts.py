@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordspan.functions.arrays import once
-from wordspan.operators.indexing import positions_by_element
-from wordspan.operators.tokens import with_words
+from wordspan.operators.tokens import word_ngrams
 from wordspan.scaling.ordering import rank_in_group, running_totals
 
 
@@ -42,22 +40,15 @@ def block_postings(postings: DataFrame, block_size: int = 128) -> DataFrame:
 
 
 def word_pair_postings(documents: DataFrame, common_words: list[str]) -> DataFrame:
-    """``first_word, second_word, doc_id, positions`` for adjacent words of which at least one is common."""
-    flags = F.transform("words", lambda word: F.array_contains(F.lit(common_words).cast("array<string>"), word))
-    pairs = (
-        with_words(documents)
-        .select("doc_id", "words", once(flags).alias("is_common"))
-        .selectExpr(
-            "doc_id",
-            """transform(words, (word, i) -> IF(
-                   (is_common[i] OR get(is_common, i + 1)) AND word != '' AND get(words, i + 1) != '',
-                   word || ' ' || words[i + 1],
-                   NULL)) AS pairs""",
-        )
-    )
-    return positions_by_element(pairs, "pairs").selectExpr(
-        "substring_index(word, ' ', 1) AS first_word",
-        "substring_index(word, ' ', -1) AS second_word",
-        "doc_id",
-        "positions",
+    """``first_word, second_word, doc_id, positions`` for adjacent words of which at least one is common.
+
+    Each partition is sorted by pair.
+    """
+    first, second = "substring_index(phrase, ' ', 1)", "substring_index(phrase, ' ', -1)"
+    return (
+        word_ngrams(documents, 2, one_of=common_words)
+        .groupBy("phrase", "doc_id")
+        .agg(F.expr("sort_array(collect_list(pos)) AS positions"))
+        .sortWithinPartitions("phrase")
+        .selectExpr(f"{first} AS first_word", f"{second} AS second_word", "doc_id", "positions")
     )

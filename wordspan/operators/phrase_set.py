@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from wordspan.schemas import other_columns
 # Up to this many queries, their words are put into the plan as a filter that a store can apply itself.
 SHORT_LIST = 1000
 
+# What a row of ``uses``, the largest table made from a short list, takes besides its phrase.
+_USE_BYTES = 64
+
 
 @dataclass(frozen=True)
 class PhraseSet:
@@ -40,7 +44,8 @@ class PhraseSet:
         phrased = _with_phrase(queries, phrase)
         listed = phrased.select("phrase").take(SHORT_LIST + 1)
         askers = Counter(row.phrase for row in listed if row.phrase)
-        if len(listed) > SHORT_LIST or not askers or not fits_broadcast(spark, sum(map(len, askers))):
+        size = sum(len(spelled.split()) * (len(spelled) + _USE_BYTES) for spelled in askers)
+        if len(listed) > SHORT_LIST or not askers or not fits_broadcast(spark, size):
             return cls.of_many(queries, phrase)
         rows = spark.createDataFrame(pa.table({"phrase": list(askers), "askers": list(askers.values())}))
         words = tuple(sorted({word for spelled in askers for word in spelled.split()}))
@@ -59,14 +64,24 @@ class PhraseSet:
         table = Lookup(_with_terms(rows.where("phrase != ''")), fits_broadcast(rows.sparkSession, size))
         return cls(phrased, table, longest or 1)
 
+    @cached_property
+    def uses(self) -> Lookup:
+        """``phrase, word`` for each distinct term of each phrase."""
+        return self._measured(self.word_uses().select("phrase", "word"))
+
+    @cached_property
+    def vocabulary(self) -> Lookup:
+        """Each distinct term as ``word``, with its ``phrase_count``."""
+        return self._measured(self.word_uses().groupBy("word").agg(F.expr("count(*) AS phrase_count")))
+
     def keep_wanted(self, frame: DataFrame) -> DataFrame:
         """The rows whose ``word`` is a term of some phrase."""
         if self.words is not None:
             return frame.where(text.is_one_of("word", self.words))
-        return self.table.derive(self.word_uses().select("word").distinct()).join(frame, "word", "left_semi")
+        return self.vocabulary.join(frame, "word", "left_semi")
 
     def word_uses(self) -> DataFrame:
-        """One row per phrase and distinct ``word`` of it."""
+        """The rows of ``table``, once for each distinct ``word`` of the phrase."""
         return self.table.rows.selectExpr("*", "explode(array_distinct(array_remove(terms, ''))) AS word")
 
     def anchored(self) -> Lookup:
@@ -75,12 +90,10 @@ class PhraseSet:
         The anchor is the term that the fewest phrases use, then the longest. That is usually the rarest
         word, and it keeps a word like ``the`` from pairing every document with most of the phrases.
         """
-        uses = self.word_uses().select("phrase", "word")
-        popularity = self.table.derive(uses.groupBy("word").count())
         anchors = (
-            popularity.join(uses, "word")
+            self.vocabulary.join(self.word_uses(), "word")
             .groupBy("phrase")
-            .agg(F.expr("sort_array(collect_list(struct(count, -length(word), word))).word AS ranked"))
+            .agg(F.expr("sort_array(collect_list(struct(phrase_count, -length(word), word))).word AS ranked"))
             .selectExpr("phrase", "ranked[0] AS anchor", "coalesce(get(ranked, 1), ranked[0]) AS runner_up")
         )
         return self.table.derive(_with_terms(anchors))
@@ -95,6 +108,9 @@ class PhraseSet:
         joined = self.table.derive(counts).join(self.queries, "phrase", "left")
         return joined.fillna(0, other_columns(counts, "phrase")).drop("phrase")
 
+    def _measured(self, table: DataFrame) -> Lookup:
+        return Lookup.of(table) if self.words is None else Lookup(table, is_small=True)
+
 
 def _with_phrase(queries: DataFrame, phrase: Column | None) -> DataFrame:
     return queries.withColumn("phrase", text.phrase("query_text") if phrase is None else phrase).drop("query_text")

@@ -132,7 +132,7 @@ def _expand_patterns(phrases: PhraseSet, words: DataFrame) -> DataFrame:
                                              piece -> struct(length(piece), piece AS piece))).piece"""
     # Atomic groups take each inner literal at its first fit, which rules out runaway backtracking.
     inner_gaps = "regexp_replace(word, '[*]+([a-z]+)(?=[*])', '(?>.{0,}?$1)')"
-    patterns = phrases.word_uses().selectExpr(
+    patterns = phrases.vocabulary.rows.selectExpr(
         "word AS pattern",
         f"left({longest_literal}, {_FRAGMENT_LETTERS}) AS fragment",
         f"'^' || regexp_replace({inner_gaps}, '[*]+', '.*') || '$' AS regex",
@@ -144,7 +144,7 @@ def _expand_patterns(phrases: PhraseSet, words: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(1, length(word) + 3 - letters)) AS start")
         .selectExpr("word", "substr('^' || word || '$', start, letters) AS fragment")
     )
-    fitting = phrases.table.derive(patterns.distinct()).join(fragments, "fragment").where("word RLIKE regex")
+    fitting = phrases.vocabulary.derive(patterns).join(fragments, "fragment").where("word RLIKE regex")
     return fitting.select("word", "pattern").distinct()
 
 

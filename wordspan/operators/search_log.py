@@ -61,7 +61,7 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
         F.expr("count(*) AS frequency"), F.expr("max_by(doc_id, richness) AS richest_doc")
     )
     misses = materialize(
-        phrases.table.derive(dictionary)
+        phrases.vocabulary.derive(dictionary)
         .join(found.join(phrases.word_uses(), "phrase", "left_anti"), "word", "left")
         .fillna({"frequency": 0})
         .groupBy("phrase", "askers")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordspan.functions import text
 from wordspan.operators.indexing import vocabulary
 from wordspan.scaling.graphs import connected_components
-from wordspan.scaling.joins import Lookup, join_skewed
+from wordspan.scaling.joins import Lookup, join_skewed, share_out
 from wordspan.scaling.workspace import materialize
 
 MAX_EDITS = 2
@@ -23,14 +23,24 @@ def suggest_spelling(documents: DataFrame, searches: DataFrame) -> DataFrame:
     Ties go to the word in more documents, then to the first in the alphabet. A term is only compared with
     words that share a signature with it, and any two words within two edits do share one.
     """
-    words = materialize(vocabulary(documents))
+    words = materialize(share_out(vocabulary(documents), "word"))
     asked = searches.select(F.explode(F.array_distinct(text.terms("query_text"))).alias("word"))
     unknown = materialize(
         asked.groupBy("word").agg(F.expr("count(*) AS searches")).join(words.hint("shuffle_hash"), "word", "left_anti")
     )
-    term_signatures = Lookup.of(_signatures(unknown.select("word"), margin=0).toDF("term", "signature"))
+    crowded = Lookup.of(
+        _thirds(words, MAX_EDITS).groupBy("signature", "letters").count().where("count > bigint(letters) * letters")
+    )
+    terms = Lookup.of(_signatures(unknown, crowded, margin=0).selectExpr("word AS term", "signature"))
+    # Words that got a signature the same way reach a term by the same edits, so only the best can win.
+    contenders = (
+        terms.join(_signatures(words, crowded, margin=MAX_EDITS), "signature", "left_semi")
+        .groupBy("signature", "way")
+        .agg(F.expr("min(struct(-doc_frequency, word, doc_frequency)) AS best"))
+        .select("signature", "best.word", "best.doc_frequency")
+    )
     closest = (
-        term_signatures.join(_signatures(words, margin=MAX_EDITS), "signature")
+        terms.join(contenders, "signature")
         .selectExpr("*", f"levenshtein(term, word, {MAX_EDITS}) AS edits")
         .where("edits > 0")
         .groupBy("term")
@@ -49,27 +59,41 @@ def suggest_spelling(documents: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(words: DataFrame, margin: int) -> DataFrame:
-    """Add each ``signature`` of ``word``. Terms pass a ``margin`` of 0, the words to find the most edits.
+def _signatures(words: DataFrame, crowded: Lookup, margin: int) -> DataFrame:
+    """Add each ``signature`` of ``word``, and the ``way`` in which the word came to it.
 
-    A short term and its correction become equal when each loses at most two letters. Of a long term, two
-    edits leave one third untouched, and it lies in the correction shifted by at most two letters.
+    Terms pass a ``margin`` of 0, and the words to be found the most edits. Long words go by their thirds,
+    unless so many share a third that listing their deletions is cheaper than comparing them all.
     """
-    columns = words.columns
-    without_two = (
-        words.where(f"length(word) <= {_SHORT_TERM_LETTERS + margin}")
-        .selectExpr("*", "explode(sequence(0, length(word))) AS i")
+    thirds = _thirds(words, margin)
+    in_crowd = crowded.join(thirds, "signature", "left_semi").select(*words.columns).distinct()
+    by_deletion = _deletions(words.where(f"length(word) <= {_SHORT_TERM_LETTERS + margin}").union(in_crowd))
+    by_third = crowded.join(thirds, "signature", "left_anti").withColumn("way", F.xxhash64("word"))
+    return by_deletion.union(by_third.select(*by_deletion.columns))
+
+
+def _deletions(words: DataFrame) -> DataFrame:
+    """A term and its correction become equal when each loses at most two letters."""
+    return (
+        words.selectExpr("*", "explode(sequence(0, length(word))) AS i")
         .selectExpr("*", "explode(sequence(least(i + 1, length(word)), length(word))) AS j")
-        .selectExpr(*columns, "xxhash64(left(word, i) || substr(word, i + 2, j - i - 1) || substr(word, j + 2))")
+        .selectExpr(
+            *words.columns,
+            "xxhash64(left(word, i) || substr(word, i + 2, j - i - 1) || substr(word, j + 2)) AS signature",
+            "xxhash64(length(word), i, j) AS way",
+        )
     )
-    thirds = (
+
+
+def _thirds(words: DataFrame, margin: int) -> DataFrame:
+    """Two edits leave a third of a term of so many ``letters`` untouched, and shift it by at most two."""
+    return (
         words.selectExpr("*", f"explode(sequence(length(word) - {margin}, length(word) + {margin})) AS letters")
         .where(f"letters > {_SHORT_TERM_LETTERS}")
         .selectExpr("*", "int(letters / 3) AS width", "explode(array(0, 1, 2)) AS third")
         .selectExpr("*", f"explode(sequence({-margin}, {margin})) AS shift")
-        .selectExpr(*columns, "xxhash64(letters, third, substr(word, third * width + shift + 1, width))")
+        .selectExpr("*", "xxhash64(letters, third, substr(word, third * width + shift + 1, width)) AS signature")
     )
-    return without_two.union(thirds).toDF(*columns, "signature")
 
 
 def spelling_families(documents: DataFrame, min_letters: int = 8) -> DataFrame:
@@ -80,7 +104,7 @@ def spelling_families(documents: DataFrame, min_letters: int = 8) -> DataFrame:
     words = materialize(
         vocabulary(documents)
         .where(f"length(word) >= {min_letters}")
-        .sortWithinPartitions("word")
+        .transform(share_out, "word")
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = materialize(

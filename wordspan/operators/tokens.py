@@ -1,5 +1,9 @@
 """Tokenizing and normalizing whole tables."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +29,21 @@ def with_words(documents: DataFrame) -> DataFrame:
     return documents.select(*other_columns(documents, "body"), text.words("body").alias("words"))
 
 
-def word_ngrams(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id, pos, phrase`` wherever ``length`` non-empty words stand in a row; spaces join them."""
+def word_ngrams(documents: DataFrame, length: int, one_of: Sequence[str] | None = None) -> DataFrame:
+    """``doc_id, pos, phrase`` wherever ``length`` non-empty words stand in a row; spaces join them.
+
+    With ``one_of``, only the phrases that have one of those words.
+    """
     shifted = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(length))
     words = [f"ngram.`{step}`" for step in range(length)]
-    return (
+    ngrams = (
         with_words(documents)
         .selectExpr("doc_id", f"posexplode(arrays_zip({shifted})) AS (pos, ngram)")
         .where(" AND ".join(f"{word} != ''" for word in words))
-        .selectExpr("doc_id", "pos", f"concat_ws(' ', {', '.join(words)}) AS phrase")
     )
+    if one_of is not None:
+        ngrams = ngrams.where(reduce(operator.or_, (text.is_one_of(word, one_of) for word in words)))
+    return ngrams.selectExpr("doc_id", "pos", f"concat_ws(' ', {', '.join(words)}) AS phrase")
 
 
 def normalize_words(tokens: DataFrame) -> DataFrame:

@@ -53,13 +53,13 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     return labels
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """``node, in_links, out_links, score`` for distinct links; nodes without out-links share their score evenly.
 
     That even share scales all scores alike. So every node starts with a mass of 1, which travels along the
     links in ever weaker waves, and a score is the mass that a node has seen over the mass that all have. A
-    wave only has rows for the nodes that it still reaches, which soon are few. In total, the scores are
-    within ``tolerance`` of the exact solution.
+    wave only has rows for the nodes that it still reaches, which soon are few. The highest mass in a wave
+    bounds the relative error of every score, and the loop ends when that is within ``tolerance``.
     """
     links = materialize(links)
     degrees = materialize(
@@ -71,30 +71,31 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         links.join(degrees, F.expr("source = node")).selectExpr("node", "target", f"{damping}D / out_links AS share")
     )
 
-    def passed_on(masses: DataFrame) -> DataFrame:
-        return flows.join(masses, "node").selectExpr("target AS node", "mass * share AS mass")
-
-    def summed(masses: DataFrame) -> DataFrame:
-        return masses.groupBy("node").agg(F.expr("sum(mass) AS mass"))
-
-    node_count = nodes.count()
     wave = degrees.selectExpr("node", "1D AS mass")
-    stored_waves = [wave]
-    while _total_mass(wave) > tolerance * node_count * (1 - damping) / 2:
+    stored_waves, still_used = [wave], flows
+    while (wave.agg(F.max("mass")).first()[0] or 0.0) > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            wave = summed(passed_on(wave))
+            wave = _summed(_passed_on(wave, still_used))
         wave = materialize(wave)
         stored_waves.append(wave)
+        if not still_used.is_small:
+            still_used = Lookup.of(still_used.rows.join(wave, "node", "left_semi"))
 
     # Passing the stored waves on together yields all the waves that lay between them.
-    masses = stored = materialize(summed(reduce(DataFrame.union, stored_waves)))
+    masses = stored = materialize(_summed(reduce(DataFrame.union, stored_waves)))
     for _ in range(_STEPS_PER_CHECKPOINT - 1):
-        masses = summed(stored.union(passed_on(masses)))
+        masses = _summed(stored.union(_passed_on(masses, flows)))
     scores = materialize(
         nodes.join(degrees.join(masses, "node"), "node", "left").fillna({"in_links": 0, "out_links": 0, "mass": 1.0})
     )
-    return scores.selectExpr("node", "in_links", "out_links", f"mass / {_total_mass(scores)}D AS score")
+    total = scores.agg(F.sum("mass")).first()[0] or 1.0
+    return scores.selectExpr("node", "in_links", "out_links", f"mass / {total}D AS score")
+
+
+def _passed_on(masses: DataFrame, flows: Lookup) -> DataFrame:
+    return flows.join(masses, "node").selectExpr("target AS node", "mass * share AS mass")
 
 
-def _total_mass(masses: DataFrame) -> float:
-    return masses.agg(F.sum("mass")).first()[0] or 0.0
+def _summed(masses: DataFrame) -> DataFrame:
+    """Tasks add up a popular node's inflow before the shuffle."""
+    return masses.groupBy("node").agg(F.expr("sum(mass) AS mass"))

@@ -35,7 +35,7 @@ class Lookup:
         return cls(rows, fits_broadcast(rows.sparkSession, rows.agg(total_bytes(rows)).first()[0]))
 
     def derive(self, rows: DataFrame) -> "Lookup":
-        """Pass the verdict on to a table that is at most a small multiple of this one."""
+        """Pass the verdict on to a table with at most one row, of like size, for each row of this one."""
         return Lookup(rows, self.is_small)
 
     def join(self, frame: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:

@@ -49,7 +49,7 @@ class LayeredTable:
         upserts = [layer.number for layer in layers if layer.kind == _UPSERT]
         rows = (
             self.spark.read.format(self.format)
-            .schema(f"{self.schema}, is_removed boolean" if upserts else self.schema)
+            .schema(f"{self.schema}, is_removed boolean, layer int" if upserts else self.schema)
             .options(basePath=self.location, **self.options)
             .load([self._folder(layer.number) for layer in layers])
         )

@@ -16,7 +16,9 @@ from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.search_log import usable_time
 from wordspan.operators.text_search import count_hits
 from wordspan.operators.token_search import find_token_matches
+from wordspan.scaling.joins import share_out
 from wordspan.scaling.ordering import top_per_group
+from wordspan.schemas import document_key
 from wordspan.sources.collection import Collection
 from wordspan.sources.layered_table import LayeredTable
 from wordspan.streaming import sinks
@@ -35,7 +37,8 @@ class SearchAnswers:
 
         def append_answers(new_searches: DataFrame, batch: int) -> None:
             phrases = PhraseSet.of_many(new_searches.withColumn("is_valid", text.is_valid_query("query_text")))
-            matches = find_token_matches(unnest_positions(stored_postings(collection.read())), phrases)
+            postings = stored_postings(collection.read())
+            matches = find_token_matches(unnest_positions(share_out(postings, *document_key(postings))), phrases)
             counts = count_hits(matches).withColumnRenamed("doc_count", "hit_count")
             self._table.append(phrases.answer_counts(counts), batch)
 
