@@ -53,14 +53,26 @@ def odd_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark) -> Iterator[None]:
-    """Make every table count as too large to broadcast, as it would be at scale."""
-    settings = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def use_settings(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings until the end of the test."""
+    before = spark.conf.getAll
+    changed = set()
+
+    def change(settings: Mapping[str, str]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
+    change({name: before[name] for name in changed & before.keys()})
+
+
+@pytest.fixture
+def without_broadcasts(use_settings) -> None:
+    """Make every table count as too large to broadcast, as it would be at scale."""
+    use_settings({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.odd_tables import spelled
 from tests.results import assert_rows
-from wordspan.operators import estimates
+from wordspan.operators import estimates, segments
 from wordspan.plans.analysis import queries as analysis
 from wordspan.plans.logs import queries as logs
 from wordspan.plans.search import queries as search
@@ -87,7 +87,9 @@ def test_latency_percentiles(spark, data_dir):
             assert min(abs(rank - share * len(times)) for rank in ranks) <= 0.005 * len(times) + 1
 
 
-def test_routing_never_skips_a_segment_that_could_answer(spark, data_dir):
+@pytest.mark.parametrize("blocks_per_page", [100, 1 << 16])
+def test_routing_never_skips_a_segment_that_could_answer(spark, data_dir, monkeypatch, blocks_per_page):
+    monkeypatch.setattr(segments, "_BLOCKS_PER_PAGE", blocks_per_page)
     held = defaultdict(set)
     for row in brute_force.table(data_dir, "index_entries"):
         held[row["segment_id"]].add(row["word"])

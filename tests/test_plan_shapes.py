@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.results import assert_rows
 from wordspan.jobs import search
 from wordspan.operators import index_lines, index_search, indexing, text_search
 from wordspan.operators.phrase_set import PhraseSet
@@ -51,6 +52,22 @@ def test_many_phrases_are_not_broadcast(spark, small_dir, files, plan_of):
     assert "Broadcast" not in plan_of(text_search.search_phrases(files, tables.saved_queries(spark, small_dir)))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hot_phrase_is_split_when_the_phrases_are_not_broadcast(spark, queries_of, plan_of, use_settings):
+    use_settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    documents = spark.range(300).selectExpr("string(id) AS doc_id", "repeat('the ', 100) AS body")
+    counts = text_search.count_hits(text_search.find_matches(documents, PhraseSet.of(queries_of("the", "the the"))))
+    assert_rows(counts, [("the", 300, 30_000), ("the the", 300, 29_700)])
+    assert plan_of(counts).count(") SortMergeJoin(skew=true)") == 2
+
+
 def test_wanted_words_reach_the_collection_scan(spark, small_dir, queries_of, plan_of):
     collection = archive.collection_copy(spark, small_dir)
     one = plan_of(index_search.search_phrase(indexing.stored_postings(collection.read()), "of the"))

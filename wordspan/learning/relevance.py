@@ -52,7 +52,7 @@ def pair_features(documents: DataFrame, queries: DataFrame, pairs: DataFrame) ->
     term_features = (
         phrases.uses.derive(terms.select("phrase", "word", bm25_idf(doc_count).alias("idf")))
         .join(pairs_with_phrase, "phrase")
-        .join(counts.hint("shuffle_hash"), ["doc_id", "word"], "left")
+        .join(counts.hint("merge"), ["doc_id", "word"], "left")
         .withColumn("saturation", bm25_saturation(mean_length))
         .groupBy("query_id", "doc_id")
         .agg(

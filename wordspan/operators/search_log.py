@@ -93,7 +93,7 @@ def _held_together(phrases: DataFrame, holdings: DataFrame) -> DataFrame:
     def witnessed(candidates: DataFrame) -> DataFrame:
         needs = candidates.selectExpr("phrase", "doc_id", "array_distinct(split(phrase, ' ')) AS words")
         needs = needs.selectExpr("phrase", "doc_id", "size(words) AS needed", "explode_outer(words) AS word")
-        met = needs.join(holdings.hint("shuffle_hash"), ["doc_id", "word"], "left_semi")
+        met = needs.join(holdings.hint("merge"), ["doc_id", "word"], "left_semi")
         return met.groupBy("phrase", "doc_id", "needed").count().where("count = needed").select("phrase")
 
     settled = materialize(witnessed(phrases.selectExpr("phrase", "rarest[0].richest_doc AS doc_id")))
@@ -102,7 +102,7 @@ def _held_together(phrases: DataFrame, holdings: DataFrame) -> DataFrame:
     candidates = (
         anchors.join(holdings, "word")
         .selectExpr("phrase", "doc_id", "second AS word")
-        .join(holdings.hint("shuffle_hash"), ["doc_id", "word"], "left_semi")
+        .join(holdings.hint("merge"), ["doc_id", "word"], "left_semi")
     )
     return settled.union(witnessed(candidates).distinct())
 
@@ -131,7 +131,7 @@ def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFram
     best_parts = materialize(
         in_order.where("phrase IS NOT NULL")
         .selectExpr("run", "phrase", "first", "explode(array(excerpt_no, excerpt_no + 1)) AS excerpt_no")
-        .join(excerpts.hint("shuffle_hash"), "excerpt_no")
+        .join(excerpts.hint("merge"), "excerpt_no")
         .selectExpr("phrase", "first", f"int(array_position({agreement} || array(false), false)) - 1 AS part_terms")
         .groupBy("phrase")
         .agg(F.expr("min(struct(-part_terms, first, part_terms)) AS best"))

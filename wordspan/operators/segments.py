@@ -11,9 +11,9 @@ from wordspan.operators.indexing import collect_postings, pool_postings, stored_
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup
 
-# A summary is a blocked Bloom filter: each word sets seven bits of one 64-bit block. With a block for
-# every two words or more, fewer than one unknown word in a thousand passes.
-_WORDS_PER_BLOCK = 2
+# A summary is a blocked Bloom filter: each word sets seven bits of one 64-bit block. With at most four words
+# per block it takes two to four bytes per word, and fewer than one unknown word in 200 passes.
+_WORDS_PER_BLOCK = 4
 _BITS_PER_WORD = 7
 _BLOCKS_PER_PAGE = 1 << 16
 _WORD_BLOCK = "pmod(xxhash64(word), block_count)"
@@ -54,12 +54,19 @@ def summarize_segments(index: DataFrame) -> DataFrame:
     words = index.select("segment_id", "word")
     block_count = f"shiftleft(1L, int(ceil(log2(greatest(count(*) / {_WORDS_PER_BLOCK}, 1)))))"
     sizes = Lookup.of(words.groupBy("segment_id").agg(F.expr(f"{block_count} AS block_count")))
+    marks = sizes.join(words, "segment_id").selectExpr(*sizes.rows.columns, _WORD_BLOCK, _WORD_BITS)
+    blanks = (
+        sizes.rows.selectExpr("*", f"explode(sequence(0, block_count - 1, {_BLOCKS_PER_PAGE})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCKS_PER_PAGE}, block_count) - 1))", "0L")
+        .drop("first")
+    )
     return (
-        sizes.join(words, "segment_id")
-        .groupBy("segment_id", "block_count", F.expr(f"{_WORD_BLOCK} AS block"))
-        .agg(F.expr(f"bit_or({_WORD_BITS}) AS bits"))
+        marks.union(blanks)
+        .toDF("segment_id", "block_count", "block", "bits")
+        .groupBy("segment_id", "block_count", "block")
+        .agg(F.expr("bit_or(bits) AS bits"))
         .groupBy("segment_id", "block_count", F.expr(f"block DIV {_BLOCKS_PER_PAGE} AS page"))
-        .agg(F.expr("sort_array(collect_list(struct(block, bits))) AS blocks"))
+        .agg(F.expr("sort_array(collect_list(struct(block, bits))).bits AS blocks"))
     )
 
 
@@ -75,7 +82,9 @@ def route_queries(summaries: DataFrame, queries: DataFrame) -> DataFrame:
             "phrase", "size(terms) AS needed", "block_count", f"{_WORD_BLOCK} AS block", f"{_WORD_BITS} AS mask"
         )
     )
-    blocks = summaries.selectExpr("segment_id", "block_count", "inline(blocks)")
-    passed = Lookup.of(probes).join(blocks, ["block_count", "block"]).where("bits & mask = mask")
+    blocks = summaries.selectExpr("*", "posexplode(blocks) AS (index, bits)").selectExpr(
+        "segment_id", "block_count", f"page * {_BLOCKS_PER_PAGE} + index AS block", "bits"
+    )
+    passed = term_sets.uses.derive(probes).join(blocks, ["block_count", "block"]).where("bits & mask = mask")
     visits = passed.groupBy("phrase", "needed", "segment_id").count().where("count = needed")
     return term_sets.answer(visits.select("phrase", "segment_id"))

@@ -26,7 +26,7 @@ def suggest_spelling(documents: DataFrame, searches: DataFrame) -> DataFrame:
     words = materialize(share_out(vocabulary(documents), "word"))
     asked = searches.select(F.explode(F.array_distinct(text.terms("query_text"))).alias("word"))
     unknown = materialize(
-        asked.groupBy("word").agg(F.expr("count(*) AS searches")).join(words.hint("shuffle_hash"), "word", "left_anti")
+        asked.groupBy("word").agg(F.expr("count(*) AS searches")).join(words.hint("merge"), "word", "left_anti")
     )
     crowded = Lookup.of(
         _thirds(words, MAX_EDITS).groupBy("signature", "letters").count().where("count > bigint(letters) * letters")

@@ -49,7 +49,7 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     offers = reach.withColumnRenamed("node", "component")
     for _ in range(_NEIGHBOURHOOD_LINKS):
         labels = offers.groupBy("receiver").agg(lowest).toDF("node", "component")
-        offers = reach.join(labels.hint("shuffle_hash"), "node")
+        offers = reach.join(labels.hint("merge"), "node")
     return labels
 
 

@@ -1,7 +1,7 @@
 """Joins against a table whose size is measured first.
 
 The table is broadcast only if it proves to be within ``spark.wordspan.broadcastBytes``. Beyond that the
-same joins run by shuffle, with hot keys salted or left to adaptive skew handling.
+same joins run by shuffle, with hot keys salted or split by adaptive execution.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordspan.functions.arrays import once
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
 
@@ -35,12 +36,21 @@ class Lookup:
         return cls(rows, fits_broadcast(rows.sparkSession, rows.agg(total_bytes(rows)).first()[0]))
 
     def derive(self, rows: DataFrame) -> "Lookup":
-        """Pass the verdict on to a table with at most one row, of like size, for each row of this one."""
-        return Lookup(rows, self.is_small)
+        """The lookup for a table with at most one row, of like size, for each row of this one.
+
+        If this one is small, so is that. Otherwise it is measured itself, which also stores it: Spark
+        splits a skewed join only if neither side comes straight out of an aggregate.
+        """
+        return Lookup(rows, is_small=True) if self.is_small else Lookup.of(rows)
 
     def join(self, frame: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
         """Join ``frame``, on the left, to this table."""
-        return frame.join(self.rows.hint("broadcast" if self.is_small else "merge"), on, how)
+        if self.is_small:
+            return frame.join(F.broadcast(self.rows), on, how)
+        joined = frame.join(self.rows.hint("merge"), on, how)
+        # Spark leaves a hot key unsplit if a later aggregate could reuse the join's partitioning. Passing the
+        # key through a generator hides that partitioning.
+        return joined.withColumn(on, once(F.col(on))) if isinstance(on, str) else joined
 
     def join_exploded(self, exploded: DataFrame, on: str, parents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Join rows exploded from ``parents`` to this table without shuffling a parent once per row.
