@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordspan.functions import text
 from wordspan.learning.regression import fit_predictor
 from wordspan.operators.evaluation import mean_grades
 from wordspan.operators.phrase_set import PhraseSet
+from wordspan.operators.text_search import find_matches
 from wordspan.operators.weighting import bm25_idf, bm25_saturation, corpus_size, term_counts
 from wordspan.scaling.ordering import rank_in_group
 from wordspan.scaling.workspace import materialize
@@ -14,7 +14,7 @@ from wordspan.scaling.workspace import materialize
 MIDDLE_GRADE = 1.5
 
 # What the model sees of a query and a document. ``coverage`` is the share of the query's terms that the
-# document holds, and ``matches`` counts the exact phrase in it.
+# document holds, ``density`` their share of its words, and ``matches`` counts the exact phrase in it.
 FEATURES = {
     "term_coverage": "coverage",
     "squared_coverage": "coverage * coverage",
@@ -23,7 +23,7 @@ FEATURES = {
     "relative_bm25": "bm25",
     "has_phrase": "matches > 0",
     "log_matches": "log1p(matches)",
-    "log_length": "log1p(length)",
+    "term_density": "density",
     "log_terms": "log1p(term_count)",
 }
 
@@ -49,6 +49,7 @@ def pair_features(documents: DataFrame, queries: DataFrame, pairs: DataFrame) ->
     terms = phrases.uses.rows.join(frequencies, "word", "left").fillna({"doc_frequency": 0})
     pairs_with_phrase = pairs.join(phrases.queries, "query_id")
 
+    # Sums are cut to nine decimals, so that equal documents tie whatever order their terms were added in.
     term_features = (
         phrases.uses.derive(terms.select("phrase", "word", bm25_idf(doc_count).alias("idf")))
         .join(pairs_with_phrase, "phrase")
@@ -57,17 +58,16 @@ def pair_features(documents: DataFrame, queries: DataFrame, pairs: DataFrame) ->
         .groupBy("query_id", "doc_id")
         .agg(
             F.expr("count(*) AS term_count"),
+            F.expr("sum(occurrences) / max(length) AS density"),
             F.expr("count(occurrences) / count(*) AS coverage"),
             F.expr("round(sum(IF(occurrences > 0, idf, 0)) / sum(idf), 9) AS idf_coverage"),
             F.expr("round(sum(idf * saturation) / sum(idf), 9) AS bm25"),
         )
     )
-    texts = documents.select(
-        "doc_id", text.normalize("body").alias("words"), F.size(text.terms("body")).alias("length")
-    )
+    matches = find_matches(documents, phrases).groupBy("doc_id", "phrase").agg(F.expr("count(*) AS matches"))
     return (
-        pairs_with_phrase.join(term_features, ["query_id", "doc_id"], "left")
-        .join(texts.hint("merge"), "doc_id")
-        .selectExpr("*", "IF(coverage = 1, regexp_count(' ' || words || ' ', ' ' || phrase || '(?= )'), 0) AS matches")
+        pairs_with_phrase.join(documents.select("doc_id"), "doc_id")
+        .join(matches.hint("merge"), ["doc_id", "phrase"], "left")
+        .join(term_features, ["query_id", "doc_id"], "left")
         .selectExpr(*pairs.columns, *(f"coalesce(double({value}), 0) AS {name}" for name, value in FEATURES.items()))
     )

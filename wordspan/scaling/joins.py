@@ -115,5 +115,6 @@ def share_out(frame: DataFrame, *key: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Into how many tasks the session cuts a full-sized stage."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Into how many tasks to cut a full-sized stage: the shuffle partitions if set, and at least the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", str(cores))))

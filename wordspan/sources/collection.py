@@ -81,8 +81,8 @@ class Collection:
         self._table.upsert(self._stored_form(self._sorted(index)))
 
     def _sorted(self, index: DataFrame) -> DataFrame:
-        """In word order, the minimum and maximum of each file let a lookup skip most of them."""
-        return index.orderBy(*self._segment, "word")
+        """Sorted files let a lookup skip most of each. Segments are also kept together, to make few files."""
+        return index.orderBy(schemas.SEGMENT, "word") if self.segmented else index.sortWithinPartitions("word")
 
     def _stored_form(self, index: DataFrame) -> DataFrame:
         return index if self.entry_names else to_index_documents(index)
