@@ -12,19 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
-from wordspan.functions.arrays import if_any
 from wordspan.operators.indexing import pool_postings, stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.schemas import document_key
 
-# Where ``terms``, all among ``words``, stand in a row: partial matches advance by one position per term.
-_PHRASE_STARTS = """aggregate(
-    slice(terms, 2, size(terms)),
-    lists[array_position(words, terms[0]) - 1],
-    (ends, term) -> IF(size(ends) = 0, ends, array_intersect(
-        lists[array_position(words, term) - 1], transform(ends, pos -> try_add(pos, 1)))),
-    ends -> sort_array(IF(size(terms) = 1, array_distinct(ends), transform(ends, pos -> pos - (size(terms) - 1)))))"""
+# All positions that the postings in ``held`` have for one word.
+_POOLED_POSITIONS = "flatten(filter(held, posting -> posting.word = {}).positions)"
 
 
 def lookup_words(index: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -58,13 +52,9 @@ def search_term(postings: DataFrame, term: str) -> DataFrame:
 
 def search_phrase(postings: DataFrame, phrase: str) -> DataFrame:
     """Every document that holds one phrase, with the ``positions`` where it starts."""
-    terms, key = text.terms_of(phrase), document_key(postings)
-    return (
-        _by_word(_held_by_document(lookup_words(postings, terms)), key)
-        .where(f"size(words) = {len(set(terms))}")
-        .withColumn("terms", F.split(F.lit(" ".join(terms)), " "))
-        .select(*key, if_any(F.expr(_PHRASE_STARTS)).alias("positions"))
-    )
+    terms = text.terms_of(phrase)
+    starts = _phrase_starts(f"split('{' '.join(terms)}', ' ')", _POOLED_POSITIONS)
+    return _held_by_document(lookup_words(postings, terms)).selectExpr(*document_key(postings), starts)
 
 
 def search_phrases(postings: DataFrame, queries: DataFrame) -> DataFrame:
@@ -81,7 +71,7 @@ def phrase_hits(postings: DataFrame, phrases: PhraseSet) -> DataFrame:
 def match_held(documents: DataFrame, phrases: PhraseSet, key: Sequence[str]) -> DataFrame:
     """:func:`phrase_hits` for postings already grouped by ``key`` into the array ``held``."""
     candidates = holding_all_terms(_by_word(documents, key), phrases, key)
-    return candidates.select("phrase", *key, if_any(F.expr(_PHRASE_STARTS)).alias("positions"))
+    return candidates.selectExpr("phrase", *key, _phrase_starts("terms", "lists[array_position(words, {}) - 1]"))
 
 
 def holding_all_terms(documents: DataFrame, phrases: PhraseSet, key: Sequence[str]) -> DataFrame:
@@ -119,7 +109,24 @@ def _held_by_document(postings: DataFrame) -> DataFrame:
 
 def _by_word(documents: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace ``held`` by its distinct ``words`` and their ``lists`` of positions, pooling any repeats."""
-    pooled = "transform(words, word -> flatten(filter(held, posting -> posting.word = word).positions))"
+    pooled = f"transform(words, word -> {_POOLED_POSITIONS.format('word')})"
     return documents.selectExpr("*", "array_distinct(held.word) AS words").selectExpr(
         *key, "words", f"IF(size(words) = size(held), held.positions, {pooled}) AS lists"
     )
+
+
+def _phrase_starts(terms: str, positions_of: str) -> str:
+    """SQL for a row with the ``positions`` where the array ``terms`` starts, or for no row if there are none.
+
+    ``positions_of`` is the SQL for one word's positions. Partial matches advance by one position per term.
+    """
+    return f"""explode(filter(array(aggregate(
+        slice({terms}, 2, size({terms})),
+        {positions_of.format(f"{terms}[0]")},
+        (ends, term) -> IF(size(ends) = 0,
+                           ends,
+                           array_intersect({positions_of.format("term")}, transform(ends, pos -> try_add(pos, 1)))),
+        ends -> sort_array(IF(size({terms}) = 1,
+                              array_distinct(ends),
+                              transform(ends, pos -> pos - (size({terms}) - 1))))
+    )), starts -> size(starts) > 0)) AS positions"""

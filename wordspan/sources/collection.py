@@ -68,9 +68,9 @@ class Collection:
         return self.spark.read.load(format=self.format, schema=self._schema, **self._connector_options)
 
     def replace(self, index: DataFrame, is_sorted: bool = False) -> None:
-        """Make the index the whole collection. Pass ``is_sorted`` if it is in word order already."""
+        """Make the index the whole collection. Pass ``is_sorted`` if its segments already lie together."""
         if self.format in FILE_FORMATS:
-            self._table.replace(self._stored_form(index if is_sorted else self._sorted(index)))
+            self._table.replace(self._stored_form(self._sorted(index, is_sorted)))
         else:
             self._stored_form(index).write.save(format=self.format, mode="overwrite", **self._connector_options)
 
@@ -80,9 +80,10 @@ class Collection:
             raise ValueError(f"The collection {self.location} has no segments.")
         self._table.upsert(self._stored_form(self._sorted(index)))
 
-    def _sorted(self, index: DataFrame) -> DataFrame:
-        """Sorted files let a lookup skip most of each. Segments are also kept together, to make few files."""
-        return index.orderBy(schemas.SEGMENT, "word") if self.segmented else index.sortWithinPartitions("word")
+    def _sorted(self, index: DataFrame, is_sorted: bool = False) -> DataFrame:
+        """Sorted files let a lookup skip most of each. Segments are also brought together, to make few files."""
+        sort = index.orderBy if self.segmented and not is_sorted else index.sortWithinPartitions
+        return sort(*self._segment, "word")
 
     def _stored_form(self, index: DataFrame) -> DataFrame:
         return index if self.entry_names else to_index_documents(index)
