@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wordspan.functions import line_format
 from wordspan.operators import indexing, layouts
 from wordspan.operators.segments import assign_segments
-from wordspan.operators.word_statistics import commonest_words
 from wordspan.scaling.workspace import materialize
 from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
@@ -67,10 +66,9 @@ def write_blocked_index(documents: DataFrame, location: str, block_size: int = 1
     return write_table(layouts.block_postings(_postings_to_sort(documents), block_size), location)
 
 
-def write_pair_index(documents: DataFrame, location: str, common_word_count: int = 20) -> DataFrame:
-    """Store the postings of the word pairs around the commonest words, and return them."""
-    pairs = layouts.word_pair_postings(documents, commonest_words(documents, common_word_count))
-    return write_table(pairs, location)
+def write_pair_index(documents: DataFrame, common_words: list[str], location: str) -> DataFrame:
+    """Store the postings of the word pairs around the common words, and return them."""
+    return write_table(layouts.word_pair_postings(documents, common_words), location)
 
 
 def _postings_to_sort(documents: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wordspan.jobs import build, search
 from wordspan.jobs.resumable_build import ResumableBuild
 from wordspan.operators import indexing, tokens
+from wordspan.operators.pair_search import search_with_pairs
+from wordspan.operators.word_statistics import commonest_words
 from wordspan.plans import scratch
 from wordspan.scaling.workspace import new_folder
 from wordspan.sources import tables, text_files
 
+PAIRED_WORDS = 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the corpus as a folder of files, and load the ``.txt`` files as one document each."""
@@ -92,7 +96,18 @@ def build_blocked_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_word_pair_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the postings of the word pairs around the twenty commonest words."""
-    return build.write_pair_index(tables.corpus(spark, data_dir), new_folder(spark, "pair-index"))
+    corpus = tables.corpus(spark, data_dir)
+    return build.write_pair_index(corpus, commonest_words(corpus, PAIRED_WORDS), new_folder(spark, "pair-index"))
+
+
+def search_word_pair_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the postings and the pair index, and answer the saved queries from the two together."""
+    corpus = tables.corpus(spark, data_dir)
+    common_words = commonest_words(corpus, PAIRED_WORDS)
+    pairs = build.write_pair_index(corpus, common_words, new_folder(spark, "pair-index"))
+    by_word = indexing.document_postings(corpus).sortWithinPartitions("word")
+    postings = tables.write_table(by_word, new_folder(spark, "postings"))
+    return search_with_pairs(postings, pairs, common_words, tables.saved_queries(spark, data_dir))
 
 
 def _exported_text_files(spark: SparkSession, data_dir: str) -> str:
@@ -102,4 +117,4 @@ def _exported_text_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _feed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokens.normalize_words(tables.read_spread(spark, data_dir, "token_feed"))
+    return tokens.normalize_words(tables.read_table(spark, data_dir, "token_feed"))
