@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests import odd_tables
 from wordspan import schemas
 from wordspan.scaling.joins import BROADCAST_SETTING
+from wordspan.scaling.workspace import SHARED_FOLDER_SETTING
 from wordspan.session import build_session
 
 TEST_SETTINGS = {
@@ -25,26 +26,33 @@ TEST_SETTINGS = {
 }
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("wordspan-tests", TEST_SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    shared = {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("wordspan-tests", TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -65,12 +65,14 @@ class Lookup:
 
 
 def total_bytes(frame: DataFrame) -> Column:
-    """An aggregate giving the size of a frame of scalars, strings and flat arrays as a hash table."""
+    """An aggregate giving the size of a frame of scalars, strings, flat arrays and flat structs as a hash table."""
     parts = [f"{_ROW_BYTES + _FIELD_BYTES * len(frame.columns)}L"]
     for name, kind in frame.dtypes:
         if kind.startswith("array"):
             parts.append(f"greatest(size(`{name}`), 0) * {_FIELD_BYTES}L")
-        if kind in ("string", "array<string>"):
+        if kind.startswith("struct"):
+            parts.append(f"{_FIELD_BYTES * (1 + len(frame.schema[name].dataType))}L")
+        if kind in ("string", "binary", "array<string>"):
             parts.append(f"octet_length(concat_ws('', `{name}`))")
     return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 

@@ -1,24 +1,32 @@
 """Intermediate results in the folder that all executors share, where they survive the loss of any."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "WORDSPAN_WORK_DIR"
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A session without separate executors may name one in the environment variable ``WORDSPAN_WORK_DIR`` instead.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="wordspan-")
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,9 +44,22 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through a Parquet table.
+    """Like :func:`materialize`, but through a compressed Parquet table.
 
     A checkpoint inherits the size estimate of its plan, which in a loop of joins grows without bound. A
-    written table has its true size, so Spark picks the right join in every pass.
+    written table has its true size, so Spark picks the right join in every pass. Nothing depends on the
+    shuffles behind the table, so Spark may free them at once and a loop holds only those of one pass.
     """
-    return write_table(frame, new_folder(frame.sparkSession, "stage"))
+    spark = frame.sparkSession
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        return write_table(frame, new_folder(spark, "stage"), compression="zstd")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

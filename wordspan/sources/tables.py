@@ -53,9 +53,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
-def write_table(frame: DataFrame, location: str) -> DataFrame:
+def write_table(frame: DataFrame, location: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table, failing if the location is taken, and return it as read back."""
-    frame.write.parquet(location)
+    frame.write.parquet(location, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
