@@ -33,6 +33,12 @@ def create_folder(spark: SparkSession, location: str) -> str:
     if system.exists(path):
         raise FileExistsError(f"{location} already exists.")
     system.mkdirs(path)
+    return uri(spark, location)
+
+
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path, for readers other than Spark's."""
+    system, path = _resolve(spark, location)
     return system.makeQualified(path).toUri().toString()
 
 
