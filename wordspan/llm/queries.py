@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordspan.llm import decontamination, language, mixing, sharding
+from wordspan.llm import decontamination, language, mixing, near_duplicates, neighbours, sharding, token_shards, warc
 from wordspan.llm.tables import read_table
+from wordspan.llm.vocabulary import load_vocabulary
 from wordspan.scaling.workspace import new_folder
 
 SHARDS = 8
@@ -33,6 +34,39 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, on two-word shingles, and whether it is the one to keep."""
+    similarity = near_duplicates.Similarity(shingle_words=2, threshold=0.8)
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest others for each whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files, read those back, and describe each page's record and full payload."""
+    location = new_folder(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), location, min_revisit_bytes=0)
+    records = warc.read_warc(spark, location).select(
+        F.col("page_id").cast("long"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        warc.payload_digest(F.col("payload")).alias("payload_digest"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    return warc.resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"]).selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn profiles from two thirds of the documents, and predict the language of all."""
     held_out = F.expr("crc32(binary(string(doc_id))) % 3 <=> 1")
@@ -41,6 +75,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(documents, profiles, carry=["doc_id", "held_out"])
 
 
+def materialize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token shards in training order, and list each stored sequence with its checksum."""
+    location = new_folder(spark, "tokens")
+    token_shards.write_token_shards(read_table(spark, data_dir, "documents"), location, load_vocabulary())
+    return token_shards.read_token_shards(spark, location).withColumn("data_crc32", F.crc32("data")).drop("data")
+
+
 def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, how many, and the highest containment of one."""
     documents = read_table(spark, data_dir, "documents")
