@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordspan.llm import decontamination, language, mixing, near_duplicates, neighbours, sharding, token_shards, warc
+from wordspan.llm import (
+    decontamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    sharding,
+    token_shards,
+    warc,
+)
+from wordspan.llm.license_rules import RULES
 from wordspan.llm.tables import read_table
 from wordspan.llm.vocabulary import load_vocabulary
 from wordspan.scaling.workspace import new_folder
 
 SHARDS = 8
 
+# The rules whose every match is reported, even where a more specific one suppresses it.
+BASE_LICENSE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each time that a document is drawn into the tempered mixture."""
@@ -17,6 +32,22 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "source", "epoch", "block_order")
 
 
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and how often and where the base phrases stand in it."""
+    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_LICENSE_PHRASES]
+    base = F.filter("detections", lambda found: found["rule"].isin(base_rules))
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("labels", base["label"])), ",").alias("labels"),
+        F.greatest("score", F.array_max(base["confidence"])).alias("score"),
+    )
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to stratified shards, and list what the files hold: size, checksum and place."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
@@ -93,3 +124,9 @@ def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(n_items, 0) AS n_items",
         "coalesce(containment, 0D) AS containment",
     )
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and toxicity. A source stands for a host, and its languages for the paths."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return quality.score_quality(documents, labels, host="source", path="lang")
