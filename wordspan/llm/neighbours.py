@@ -9,7 +9,7 @@ No task sees more than a bounded neighbourhood or beam at a time, and vectors ar
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from wordspan.scaling.workspace import stage
 _EDGES = "node long, neighbour long, score float"
 _FIRST_GROUPINGS = 6
 _FIRST_GROUP_NODES = 192
+_OFFERS_PER_MEETING = 8
 _ENTRY_NODES = 256
 _ENTRIES_PER_QUERY = 4
 _BELOW_ANY_COSINE = -2.0
@@ -46,7 +47,7 @@ class NeighbourIndex:
     entry_nodes: list[int]
 
 
-def build_index(vectors: DataFrame, degree: int = 32, passes: int = 4, seed: int = 0) -> NeighbourIndex:
+def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int = 0) -> NeighbourIndex:
     """Index all ``vec_id, embedding`` rows, linking each to ``degree`` neighbours in ``passes`` of NN-descent.
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite
@@ -59,18 +60,18 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 4, seed: int
     rows = stage(usable.where(F.size("vector") == dimensions).dropDuplicates(["vec_id", "node"]))
     nodes = stage(_encode(rows))
 
-    graph = stage(_keep_best(_introduce(_first_groups(nodes, dimensions, seed), degree // 2 + 1), nodes, degree))
+    graph = stage(_keep_best(_introduce(_first_groups(nodes, dimensions, seed)), nodes, degree))
     for _ in range(passes):
         groups = _neighbourhoods(graph, degree).select("members", "codes", "floors", "is_new")
         known = graph.selectExpr("node", "inline(edges)").withColumn("is_new", F.lit(False))
-        graph = stage(_keep_best(_introduce(groups, degree // 2 + 1).unionByName(known), nodes, degree))
+        graph = stage(_keep_best(_introduce(groups).unionByName(known), nodes, degree))
 
     entries = nodes.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
     neighbourhoods = stage(_neighbourhoods(graph, degree).select("owner", "members", "codes"))
     return NeighbourIndex(dimensions, rows, neighbourhoods, [row.node for row in entries])
 
 
-def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 256, skip_own: bool = True) -> DataFrame:
+def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 192, skip_own: bool = True) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each ``vec_id, embedding`` query.
 
     A query holds the ``beam`` nearest nodes that it has seen. It starts from a few entry nodes, and from its
@@ -86,9 +87,11 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 256, s
     rows = top_per_group(index.rows, ["node"], ["vec_id"], k + 1, "rank").drop("rank")
     targets = asked.dropDuplicates(["node"]).selectExpr("node AS query", "(vector, norm) AS target")
     scored = beams.join(targets, "query").join(stage(rows), "node").select("query", "vec_id", _cosine().alias("score"))
-    nearest = stage(top_per_group(scored, ["query"], _nearest_first(), k + 1, "rank"))
+    nearest_first = [F.desc("score"), "vec_id"]
+    nearest = stage(top_per_group(scored, ["query"], nearest_first, k + 1, "rank"))
     found = asked.selectExpr("vec_id AS query_id", "node AS query").join(nearest, "query")
-    return _ranked(found, k, skip_own)
+    others = found.where("query_id != vec_id") if skip_own else found
+    return top_per_group(others, ["query_id"], nearest_first, k, "rank").select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def _gather(members: DataFrame) -> DataFrame:
     return gathered.select("owner", *(F.col("all")[field].alias(name) for name, field in lists.items()))
 
 
-def _introduce(groups: DataFrame, offers: int) -> DataFrame:
+def _introduce(groups: DataFrame) -> DataFrame:
     """The local join: offer each member of a group its nearest fellow members.
 
     An offer must beat the member's floor, the worst neighbour that it has. Two members that were both there
@@ -167,7 +170,7 @@ def _introduce(groups: DataFrame, offers: int) -> DataFrame:
             scores = _cosines(codes, codes)
             np.fill_diagonal(scores, _BELOW_ANY_COSINE)
             scores[~(is_new[:, None] | is_new)] = _BELOW_ANY_COSINE
-            last_offer = np.sort(scores, axis=1)[:, -min(offers, len(members)), None]
+            last_offer = np.sort(scores, axis=1)[:, -min(_OFFERS_PER_MEETING, len(members)), None]
             takers, offered = np.nonzero((scores >= last_offer) & (scores > floors[:, None]))
             yield members[takers], members[offered], scores[takers, offered]
 
@@ -222,7 +225,7 @@ def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> Data
     return finished.distinct()
 
 
-def _map_to_edges(frame: DataFrame, edges_of) -> DataFrame:
+def _map_to_edges(frame: DataFrame, edges_of: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
     """Apply a function from a batch to triples of arrays: nodes, their neighbours and the scores."""
 
     def as_batch(triples: list[tuple]) -> pa.RecordBatch:
@@ -270,12 +273,3 @@ def _dot(left: Column, right: Column) -> Column:
 
 def _cosine() -> Column:
     return _dot(F.col("target.vector"), F.col("vector")) / (F.col("target.norm") * F.col("norm"))
-
-
-def _nearest_first() -> list[Column]:
-    return [F.desc("score"), F.col("vec_id")]
-
-
-def _ranked(found: DataFrame, k: int, skip_own: bool) -> DataFrame:
-    others = found.where("query_id != vec_id") if skip_own else found
-    return top_per_group(others, ["query_id"], _nearest_first(), k, "rank").select("query_id", "rank", "vec_id", "score")

@@ -1,8 +1,8 @@
 """A small document classifier for any number of yes-or-no labels.
 
-Each label has a logistic regression on the text's shape and on its strongest cue words for and against. A
-word's strength is the lower confidence bound of the label's rate among the labelled texts that have it, so a
-single telling word counts in a text of any length, and a word seen only a few times counts for little.
+Each label has a logistic regression on the text's shape and on its cue words for and against: the strongest
+few, and all together. A word's strength is the lower confidence bound of the label's rate among the labelled
+texts that have it, so a single telling word counts in a text of any length, and a rare word counts for little.
 """
 
 import math
@@ -19,7 +19,7 @@ from wordspan.scaling.workspace import stage
 
 _CUES_PER_SIDE = 3
 _CUE_STANDARD_ERRORS = 3.0
-_FEATURES = 1 + len(SHAPE_FEATURES) + 2 * _CUES_PER_SIDE
+_FEATURES = 1 + len(SHAPE_FEATURES) + 2 * (_CUES_PER_SIDE + 1)
 _RIDGE = 0.01
 _NEWTON_STEPS = 100
 
@@ -94,9 +94,10 @@ def _features(
 
     expected = np.array([[[rate], [1 - rate]] for rate in base_rates])
     strengths = (_wilson_lower_bound(counts, counts.sum(axis=1, keepdims=True)) - expected) / (1 - expected)
-    padded = np.concatenate([strengths, np.zeros((len(base_rates), 2, _CUES_PER_SIDE))], axis=2)
+    padded = np.concatenate([strengths.clip(0), np.zeros((len(base_rates), 2, _CUES_PER_SIDE))], axis=2)
     strongest = np.sort(padded, axis=2)[:, :, -_CUES_PER_SIDE:].reshape(len(base_rates), -1)
-    return np.hstack([np.tile(np.append(1.0, shape), (len(base_rates), 1)), strongest])
+    together = padded.sum(axis=2) / math.sqrt(len(words) + 1)
+    return np.hstack([np.tile(np.append(1.0, shape), (len(base_rates), 1)), strongest, together])
 
 
 def _wilson_lower_bound(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:

@@ -50,4 +50,4 @@ def describe(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         max(0, len(text) - len(zlib.compress(text, 1))) / size,
     ]
     buckets = np.fromiter(map(xxhash.xxh3_64_intdigest, set(words)), np.uint64) % np.uint64(WORD_BUCKETS)
-    return np.array(shape), np.unique(buckets.astype(np.int32), return_index=True)[0]
+    return np.array(shape), np.unique(buckets.astype(np.int32))
