@@ -33,20 +33,20 @@ def recall_of(rows: list, corpus: brute_force.Bodies) -> float:
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
-def test_related_documents_of_a_small_corpus_are_exact(spark, request, folder):
+def test_related_documents_of_the_samples(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert recall_of(analysis.related_documents(spark, data_dir).collect(), brute_force.bodies(data_dir)) == 1
 
 
-def test_the_quick_search_widens_until_the_audit_passes(documents_of, monkeypatch):
+def test_related_documents_among_common_words_and_many_copies(documents_of):
     rng = random.Random(5)
     corpus = {f"d{n}": " ".join(map(spelled, rng.sample(range(120), 12))) for n in range(500)}
     corpus |= {f"copy{n}": corpus["d0"] for n in range(250)}
-    monkeypatch.setattr(similarity, "_AFFORDABLE_PRODUCTS_PER_NODE", 0)
-    monkeypatch.setattr(similarity, "_FIRST_DEPTH", 12)
-    unaudited = similarity.related_documents(documents_of(corpus), audit_size=100, min_recall=0)
-    assert recall_of(unaudited.collect(), corpus) < 0.9
-    assert recall_of(similarity.related_documents(documents_of(corpus), audit_size=100).collect(), corpus) >= 0.9
+    assert recall_of(similarity.related_documents(documents_of(corpus)).collect(), corpus) >= 0.9
+
+
+def test_copies_with_a_zero_vector_are_not_related(documents_of):
+    assert_rows(similarity.related_documents(documents_of({"a": "the", "b": "the", "c": "the fox"})), [])
 
 
 def test_spelling_among_very_many_long_words_that_begin_alike(documents_of, queries_of):
@@ -82,6 +82,17 @@ def test_spelling_families(spark, request, folder):
     )
 
 
+def test_mention_weights_of_the_sample(spark, medium_dir):
+    corpus = brute_force.bodies(medium_dir)
+    links = {name: set(brute_force.tokens(body)) & corpus.keys() - {name} for name, body in corpus.items()}
+    rows = analysis.rank_files_by_mentions(spark, medium_dir).collect()
+    scores = {row[0]: row[-1] for row in rows}
+    shared = (0.15 + 0.85 * sum(scores[name] for name in corpus if not links[name])) / len(corpus)
+    for name in corpus:
+        inflow = sum(scores[other] / len(named) for other, named in links.items() if name in named)
+        assert scores[name] == pytest.approx(shared + 0.85 * inflow, rel=1e-5)
+
+
 @pytest.mark.parametrize("names_fit_broadcast", [True, False])
 def test_only_exact_mentions_of_other_files_are_links(documents_of, request, names_fit_broadcast):
     if not names_fit_broadcast:

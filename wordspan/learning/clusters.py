@@ -11,6 +11,7 @@ from wordspan.scaling.joins import Lookup, join_skewed
 from wordspan.scaling.workspace import materialize, stage
 
 _HASHED_DIMENSIONS = 1 << 15
+_MAX_PASSES = 100
 _SEED = 17
 
 
@@ -24,7 +25,7 @@ def cluster_documents(documents: DataFrame, cluster_count: int = 12, max_unsettl
     """
     vectors = materialize(unit_vectors(documents))
     clusters = _hashed_k_means(documents, cluster_count)
-    while True:
+    for _ in range(_MAX_PASSES):
         fit = stage(_compare_with_means(vectors, clusters, cluster_count))
         summary = fit.groupBy("cluster_id").agg(
             F.expr("count(*) AS size"),
@@ -41,6 +42,7 @@ def cluster_documents(documents: DataFrame, cluster_count: int = 12, max_unsettl
             return fit.drop("nearest")
         founders = [F.when(F.col("doc_id") == outlier.doc_id, free) for outlier, free in zip(outliers, empty)]
         clusters = fit.select("doc_id", F.coalesce(*founders, "cluster_id").alias("cluster_id"))
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes; allow a larger max_unsettled.")
 
 
 def _hashed_k_means(documents: DataFrame, cluster_count: int) -> DataFrame:

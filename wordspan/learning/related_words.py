@@ -2,124 +2,137 @@
 
 A word is described by which words stand near it more often than by chance (positive pointwise mutual
 information). A randomized SVD reduces those descriptions to short vectors, which removes most of their
-noise (Levy, Goldberg and Dagan, "Improving distributional similarity", 2015). Only the counting grows with
-the corpus. The model has a fixed largest size, and the same corpus always gives the same model.
+noise (Levy, Goldberg and Dagan, "Improving distributional similarity", 2015). All words take part on both
+sides, and their vectors stay in tables; only a matrix of dimensions by dimensions is ever gathered.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.tokens import with_words
-from wordspan.operators.word_statistics import commonest_words
+from wordspan.scaling.joins import Lookup, join_skewed, share_out
+from wordspan.scaling.ordering import number_rows
 from wordspan.scaling.workspace import materialize
 
 SCHEMA = "word string, related_rank int, related_word string, similarity double"
 
-_CONTEXT_WORDS = 4096
-_WORDS_PER_PRODUCT = 256
+# A context that is no likelier than chance still counts this little, so that no word's description is empty.
+_LEAST_AFFINITY = 1e-3
+_BUCKET_WORDS = 512
+_PLANES = 32
 _SEED = 17
 
 
 def learn_related_words(
-    documents: DataFrame,
-    limit: int = 5,
-    window: int = 4,
-    min_count: int = 10,
-    model_words: int = 100_000,
-    dimensions: int = 40,
+    documents: DataFrame, limit: int = 5, window: int = 4, dimensions: int = 32, groupings: int = 8
 ) -> DataFrame:
-    """``word, related_rank, related_word, similarity``: each word's closest others by cosine.
+    """``word, related_rank, related_word, similarity``: the closest others found for every word with a context.
 
-    The model covers the ``model_words`` commonest words that occur at least ``min_count`` times. A word's
-    context is the ``window`` positions on either side of it.
+    A word's context is the other words within ``window`` positions of it. Words are compared by cosine within
+    buckets of bounded size, formed anew in each of the ``groupings``; more of them find closer words.
     """
-    spark = documents.sparkSession
-    words = commonest_words(documents, model_words, min_count)
-    if len(words) < 2:
-        return spark.createDataFrame([], SCHEMA)
-    context_count = min(len(words), _CONTEXT_WORDS)
-    affinities = materialize(_affinities(_count_contexts(documents, words, window)))
-    transposed = affinities.selectExpr("column AS row", "row AS column", "value")
-
-    basis = np.random.default_rng(_SEED).standard_normal((context_count, dimensions))
-    sketch = _multiply(affinities, basis, len(words))
-    basis, _ = np.linalg.qr(_multiply(transposed, sketch, context_count))
-    return _nearest(spark, np.array(words, dtype=object), _multiply(affinities, basis, len(words)), limit)
-
-
-def _count_contexts(documents: DataFrame, words: list[str], window: int) -> DataFrame:
-    """How often word number ``column``, one of the commonest, stands near word number ``row``."""
-    numbers = documents.sparkSession.createDataFrame(pa.table({"word": words, "number": range(len(words))}))
+    affinities = materialize(_affinities(_count_contexts(documents, window)))
+    if affinities.isEmpty():
+        return documents.sparkSession.createDataFrame([], SCHEMA)
+    random_axes = [f"xxhash64(context, {axis}) / pow(2, 63)" for axis in range(dimensions)]
+    sketch = _sum_contexts(affinities, random_axes)
+    basis = _orthonormal(_multiply(affinities, sketch, dimensions), dimensions)
+    return _nearest(_multiply(affinities, basis, dimensions), dimensions, limit, groupings)
+
+
+def _count_contexts(documents: DataFrame, window: int) -> DataFrame:
+    """``word, context, count``: how often two different words stand near each other, both ways."""
     shifted = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(window + 1))
     following = ", ".join(f"`{step}`" for step in range(1, window + 1))
-    return (
+    pairs = (
         with_words(documents)
         .selectExpr(f"inline(arrays_zip({shifted}))")
-        .join(F.broadcast(numbers.toDF("0", "first")), "0")
-        .selectExpr("first", f"explode(array({following})) AS word")
-        .join(F.broadcast(numbers.toDF("word", "second")), "word")
+        .selectExpr("`0` AS first", f"explode(array({following})) AS second")
+        .where("first != '' AND second != '' AND first != second")
         .groupBy(F.expr("least(first, second) AS low"), F.expr("greatest(first, second) AS high"))
         .count()
-        .where(f"low < {_CONTEXT_WORDS} AND low != high")
-        .selectExpr("stack(2, low, high, high, low) AS (row, column)", "count")
-        .where(f"column < {_CONTEXT_WORDS}")
     )
+    return materialize(pairs).selectExpr("stack(2, low, high, high, low) AS (word, context)", "count")
 
 
 def _affinities(counts: DataFrame) -> DataFrame:
-    """The positive pointwise mutual information of each ``row`` and ``column``, as ``value``."""
-    counts = materialize(counts)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    rows, columns = (counts.groupBy(side).agg(F.sum("count").alias(f"{side}_total")) for side in ("row", "column"))
-    return (
-        counts.join(F.broadcast(rows), "row")
-        .join(F.broadcast(columns), "column")
-        .selectExpr("row", "column", f"ln(count / row_total * {total} / column_total) AS value")
-        .where("value > 0")
+    """The positive pointwise mutual information of each ``word`` and ``context``, as ``value``. It is symmetric."""
+    margins = Lookup.of(counts.groupBy("word").agg(F.expr("count(*) AS uses"), F.expr("sum(count) AS margin")))
+    total = margins.rows.agg(F.sum("margin")).first()[0] or 0
+    ratios = counts.selectExpr("word", "context", f"double(count) * {total} AS ratio")
+    for side, other in (("word", "context"), ("context", "word")):
+        joined = join_skewed(ratios, margins.derive(margins.rows.toDF(side, "uses", "margin")), side, "uses", other)
+        ratios = joined.selectExpr("word", "context", "ratio / margin AS ratio")
+    return share_out(ratios.selectExpr("word", "context", f"greatest(ln(ratio), {_LEAST_AFFINITY}D) AS value"), "word")
+
+
+def _sum_contexts(affinities: DataFrame, components: list[str]) -> DataFrame:
+    """``word, uses, vector``: each word's number of contexts, and the weighted sum of their components."""
+    sums = ", ".join(f"sum(value * {component})" for component in components)
+    return affinities.groupBy("word").agg(F.expr("count(*) AS uses"), F.expr(f"array({sums}) AS vector"))
+
+
+def _multiply(affinities: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+    contexts = Lookup.of(vectors.withColumnRenamed("word", "context"))
+    joined = join_skewed(affinities, contexts, "context", weight="uses", spread_by="word")
+    return materialize(_sum_contexts(joined, [f"vector[{axis}]" for axis in range(dimensions)]))
+
+
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Mix the vectors' components so that, as columns over all words, they are orthogonal and of length 1."""
+    products = (
+        vectors.selectExpr("vector", "posexplode(vector) AS (axis, component)")
+        .groupBy("axis")
+        .agg(*(F.expr(f"sum(component * vector[{axis}])") for axis in range(dimensions)))
     )
-
-
-def _multiply(sparse: DataFrame, dense: np.ndarray, row_count: int) -> np.ndarray:
-    """The product of a distributed ``row, column, value`` matrix and a small dense one."""
-    names = [f"x{index}" for index in range(dense.shape[1])]
-    factor = pa.table({"column": np.arange(len(dense)), **dict(zip(names, dense.T))})
-    sums = (
-        sparse.join(F.broadcast(sparse.sparkSession.createDataFrame(factor)), "column")
-        .groupBy("row")
-        .agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in names))
-        .toArrow()
+    squares, axes = np.linalg.eigh([row[1:] for row in sorted(products.collect())])
+    mixing = axes / np.sqrt(np.maximum(squares, squares.max() * 1e-12))
+
+    @F.arrow_udf("array<double>")
+    def mixed(column: pa.Array) -> pa.Array:
+        return pa.array(list(column.flatten().to_numpy().reshape(-1, dimensions) @ mixing), pa.list_(pa.float64()))
+
+    return vectors.withColumn("vector", mixed("vector"))
+
+
+def _nearest(vectors: DataFrame, dimensions: int, limit: int, groupings: int) -> DataFrame:
+    """Sort the words by their sides of random hyperplanes, cut that order into buckets, and compare within each."""
+    planes = np.random.default_rng(_SEED).standard_normal((dimensions, groupings * _PLANES))
+
+    @F.arrow_udf("array<bigint>")
+    def cells(column: pa.Array) -> pa.Array:
+        sides = column.flatten().to_numpy().reshape(-1, dimensions) @ planes > 0
+        return pa.array(list(sides.reshape(-1, groupings, _PLANES) @ (1 << np.arange(_PLANES))), pa.list_(pa.int64()))
+
+    def best_in_bucket(bucket: pa.Table) -> pa.Table:
+        words, units = bucket["word"].combine_chunks(), np.stack(bucket["vector"].to_numpy())
+        units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), np.finfo(float).tiny)
+        cosines = units @ units.T
+        np.fill_diagonal(cosines, -np.inf)
+        kept = min(limit, len(words) - 1)
+        best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
+        # Rounded, a pair has the same similarity in every bucket where it meets.
+        similarities = np.take_along_axis(cosines, best, axis=1).round(6)
+        offers = pa.StructArray.from_arrays([similarities.ravel(), words.take(best.ravel())], ["similarity", "word"])
+        return pa.table({"word": words, "offers": pa.ListArray.from_arrays(range(0, len(offers) + 1, kept), offers)})
+
+    word_count = vectors.count()
+    buckets = math.ceil(word_count / max(_BUCKET_WORDS, 2 * limit + 2))
+    placed = materialize(vectors.select("word", "vector", cells("vector").alias("cells")))
+    in_order = number_rows(
+        placed.selectExpr("word", "vector", "posexplode(cells) AS (grouping, cell)"), ["grouping", "cell", "word"], "place"
+    )
+    return (
+        share_out(in_order.selectExpr("word", "vector", f"place * {buckets} DIV {word_count} AS bucket"), "bucket")
+        .groupBy("bucket")
+        .applyInArrow(best_in_bucket, "word string, offers array<struct<similarity:double, word:string>>")
+        .groupBy("word")
+        .agg(F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(offers))), false), 1, {limit}) AS best"))
+        .selectExpr("word", "posexplode(best) AS (place, offer)")
+        .selectExpr("word", "place + 1 AS related_rank", "offer.word AS related_word", "offer.similarity")
     )
-    product = np.zeros((row_count, len(names)))
-    product[sums["row"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in names])
-    return product
-
-
-def _nearest(spark: SparkSession, words: np.ndarray, vectors: np.ndarray, limit: int) -> DataFrame:
-    """Each task scores some of the words against the broadcast model and keeps the best."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    known = lengths > 0
-    model = spark.sparkContext.broadcast((words[known], (vectors[known] / lengths[known, None]).astype(np.float32)))
-
-    def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, units = model.value
-        for batch in batches:
-            for numbers in np.array_split(batch["id"].to_numpy(), 1 + len(batch) // _WORDS_PER_PRODUCT):
-                rows, taken = np.arange(len(numbers)), numbers
-                cosines = units[numbers] @ units.T
-                for rank in range(1, min(limit + 1, len(names))):
-                    cosines[rows, taken] = -np.inf
-                    taken = cosines.argmax(axis=1)
-                    yield pa.record_batch(
-                        {
-                            "word": names[numbers],
-                            "related_rank": np.full(len(rows), rank, np.int32),
-                            "related_word": names[taken],
-                            "similarity": cosines[rows, taken].clip(-1, 1).astype(np.float64),
-                        }
-                    )
-
-    return spark.range(int(known.sum())).mapInArrow(best_matches, SCHEMA)

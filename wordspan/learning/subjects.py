@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +10,11 @@ from wordspan.functions import text
 from wordspan.scaling.workspace import materialize
 
 
-def predict_subjects(filed: DataFrame, documents: DataFrame, vocabulary_size: int = 20_000) -> DataFrame:
+def predict_subjects(filed: DataFrame, documents: DataFrame, word_buckets: int = 1 << 17) -> DataFrame:
     """Replace the ``body`` of ``documents`` by a ``predicted_subject``, learned from those ``filed``.
 
-    The model is naive Bayes on which of the most widespread words a document has. It trains in one pass, is
-    not thrown by some misfiled documents, and gives a book no more say in a word than a note.
+    The model is naive Bayes on which words a document has, all of them hashed into ``word_buckets``. It trains in
+    one pass, is not thrown by some misfiled documents, and gives a book no more say in a word than a note.
     """
     kept = documents.drop("body").columns
     training = materialize(_with_terms(filed.where("subject IS NOT NULL")).select("subject", "terms"))
@@ -23,8 +23,8 @@ def predict_subjects(filed: DataFrame, documents: DataFrame, vocabulary_size: in
     subjects = StringIndexer(inputCol="subject", outputCol="label").fit(training)
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size),
-            NaiveBayes(),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=word_buckets, binary=True),
+            NaiveBayes(modelType="complement"),
             IndexToString(inputCol="prediction", outputCol="predicted_subject", labels=subjects.labels),
         ]
     ).fit(subjects.transform(training))
@@ -32,5 +32,4 @@ def predict_subjects(filed: DataFrame, documents: DataFrame, vocabulary_size: in
 
 
 def _with_terms(documents: DataFrame) -> DataFrame:
-    """Each document's distinct terms. All get the empty word, so that the vocabulary is never empty."""
-    return documents.withColumn("terms", F.array_union(text.words("body"), F.array(F.lit("")))).drop("body")
+    return documents.withColumn("terms", text.terms("body")).drop("body")

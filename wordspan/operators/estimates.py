@@ -18,8 +18,6 @@ _COUNTERS_PER_REPORTED_PHRASE = 28
 _READ_OUT_PER_REPORTED_PHRASE = 8
 _MERGE_GROUPS = 64
 
-# A sample of this many documents keeps three standard errors within 10% of a count plus 0.1% of the corpus.
-_SAMPLE_DOCUMENTS = 22_500
 _SAMPLE_RESOLUTION = 1 << 40
 
 
@@ -72,18 +70,32 @@ def approx_common_phrases(documents: DataFrame, length: int = 3, one_in: int = 5
     )
 
 
+def sample_share(file_count: int, relative_error: float, corpus_error: float, standard_errors: float) -> float:
+    """The share of the documents to search so that so many standard errors stay within the allowed error.
+
+    A count c estimated from a share p has the variance ``c * (1 - p) / p``, and may be off by ``relative_error
+    * c + corpus_error * file_count``, less one document because counts are whole. The tightest c decides.
+    """
+    slack = max(corpus_error * file_count - 1, 0)
+    return 1 / (1 + 4 * relative_error * slack / standard_errors**2)
+
+
 def estimate_hit_counts(
-    documents: DataFrame, queries: DataFrame, sample_size: int = _SAMPLE_DOCUMENTS
+    documents: DataFrame,
+    queries: DataFrame,
+    relative_error: float = 0.1,
+    corpus_error: float = 0.001,
+    standard_errors: float = 3.0,
 ) -> DataFrame:
-    """Each query's ``doc_estimate`` out of ``file_count``, from a search of a sample of the documents.
+    """Each query's ``doc_estimate`` out of ``file_count``, from a search of a :func:`sample_share` of the documents.
 
-    The sample approaches ``sample_size`` however large the corpus grows. It is drawn by a hash of the ids,
-    so it is the same in every run. A phrase that occurs nowhere gets 0.
+    With the default errors the sample approaches 22,500 documents however large the corpus grows. It is drawn
+    by a hash of the ids, so it is the same in every run. A phrase that occurs nowhere gets 0.
     """
     file_count = documents.count()
-    share = 1.0 if file_count <= sample_size // 2 else sample_size / (sample_size + file_count)
+    share = sample_share(file_count, relative_error, corpus_error, standard_errors)
     sample = documents.where(f"pmod(xxhash64(doc_id), {_SAMPLE_RESOLUTION}) < {int(share * _SAMPLE_RESOLUTION)}")
-    sampled = file_count if share == 1.0 else sample.count()
+    sampled = sample.count()
     phrases = PhraseSet.of(queries)
     estimates = count_hits(find_matches(sample, phrases)).selectExpr(
         "phrase", f"bigint(rint(doc_count / {max(sampled, 1)} * {file_count})) AS doc_estimate"
