@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.results import assert_rows
 from wordspan.jobs import search
-from wordspan.operators import index_lines, index_search, indexing, text_search
+from wordspan.operators import evaluation, index_lines, index_search, indexing, inspection, result_pages, text_search
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.plans import archive
 from wordspan.plans.search import queries as search_queries
@@ -85,3 +85,22 @@ def test_lines_are_filtered_first_and_parsed_once(spark, small_dir, plan_of):
 
 def test_top_hits_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "10, Partial" in plan_of(search_queries.top_phrase_hits(spark, small_dir))
+
+
+def test_snippets_shuffle_only_the_bodies_that_have_a_hit(files, queries_of, plan_of):
+    plan = plan_of(result_pages.hit_snippets(files, queries_of("of the")))
+    (shuffle_of_bodies,) = re.finditer(r"\) Exchange\nInput.*body", plan)
+    assert plan.index("LeftSemi", plan.index(") BroadcastHashJoin")) < shuffle_of_bodies.start()
+
+
+def test_evaluation_shuffles_no_text(spark, small_dir, files, plan_of):
+    labels = tables.read_table(spark, small_dir, "relevance_labels")
+    plan = plan_of(evaluation.evaluate_search(files, tables.saved_queries(spark, small_dir), labels))
+    (shuffled_columns,) = re.findall(r"\) Exchange\nInput.*", plan)
+    assert not re.search("body|words", shuffled_columns)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_audit_shuffles_no_single_positions(spark, small_dir, plan_of):
+    plan = plan_of(inspection.audit_collection(tables.read_table(spark, small_dir, "index_entries")))
+    assert shuffles(plan) == 2 and not re.search(r"\) Exchange\nInput.*pos#", plan)

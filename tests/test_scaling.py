@@ -79,3 +79,14 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.new_folder(named, "index").startswith("hdfs:///shared/wordspan-index-")
+
+
+def test_only_a_single_machine_takes_its_folder_from_the_environment(monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    monkeypatch.setenv(workspace.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert workspace.shared_folder(session("local[4]")) == "/scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(session("local-cluster[2,1,1024]"))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
+from wordspan.functions.arrays import once
+from wordspan.scaling.joins import Lookup
 
 RELEVANT_GRADE = 2
 
@@ -16,20 +18,26 @@ def mean_grades(labels: DataFrame) -> DataFrame:
 def evaluate_search(documents: DataFrame, queries: DataFrame, labels: DataFrame) -> DataFrame:
     """Precision and recall of the search modes ``phrase`` and ``all_terms``, per query.
 
-    Only judged documents count, so each judged pair is tested directly and no search is run.
+    Only judged documents count, so each judged pair is tested directly and no search is run. The judgments
+    come to the documents as one row each, and only judged documents are normalized.
     """
-    texts = documents.select("doc_id", text.normalize("body").alias("words")).selectExpr(
-        "doc_id",
-        "' ' || words || ' ' AS words",
-        "' ' || concat_ws(' ', array_distinct(split(words, ' '))) || ' ' AS distinct_words",
+    phrases = queries.select("query_id", text.phrase("query_text").alias("phrase"))
+    judged = Lookup.of(
+        mean_grades(labels)
+        .join(phrases, "query_id")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(query_id, mean_grade, phrase)) AS judgments"))
+        .select("doc_id", "judgments.query_id", "judgments.mean_grade", "judgments.phrase")
     )
-    has_all_terms = F.expr("size(terms) > 0 AND forall(terms, term -> contains(distinct_words, ' ' || term || ' '))")
+    distinct_words = F.expr("' ' || concat_ws(' ', array_distinct(split(words, ' '))) || ' '")
+    has_all_terms = F.expr("phrase != '' AND forall(split(phrase, ' '), t -> contains(distinct_words, ' ' || t || ' '))")
     outcomes = (
-        mean_grades(labels)
-        .join(queries.select("query_id", text.terms("query_text").alias("terms")), "query_id")
-        .join(texts.hint("merge"), "doc_id")
+        judged.join(documents, "doc_id")
+        .withColumn("words", once(F.concat(F.lit(" "), text.normalize("body"), F.lit(" "))))
+        .withColumn("distinct_words", once(distinct_words))
+        .selectExpr("words", "distinct_words", "inline(arrays_zip(query_id, mean_grade, phrase))")
         .withColumn("has_all_terms", has_all_terms)
-        .selectExpr("*", "has_all_terms AND contains(words, ' ' || array_join(terms, ' ') || ' ') AS has_phrase")
+        .selectExpr("*", "has_all_terms AND contains(words, ' ' || phrase || ' ') AS has_phrase")
         .selectExpr(
             "query_id",
             f"mean_grade >= {RELEVANT_GRADE} AS is_relevant",

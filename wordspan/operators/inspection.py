@@ -33,10 +33,13 @@ def audit_collection(index: DataFrame) -> DataFrame:
         )
         .selectExpr("segment_id", "word", f"explode(array_compact(array({found}))) AS fault")
     )
-    place = ["segment_id", "doc_id", "pos"]
-    claims = unnest_positions(stored_postings(index)).distinct()
-    contested = claims.groupBy(*place).count().where("count > 1")
-    clashes = claims.join(contested, place).selectExpr("segment_id", "word", "'position_clash' AS fault")
+    clashes = (
+        unnest_positions(share_out(stored_postings(index), "segment_id", "doc_id"))
+        .groupBy("segment_id", "doc_id", "pos")
+        .agg(F.expr("collect_set(word) AS words"))
+        .where("size(words) > 1")
+        .selectExpr("segment_id", "explode(words) AS word", "'position_clash' AS fault")
+    )
     return own_faults.unionByName(clashes.distinct())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
-from wordspan.scaling.joins import Lookup, fits_broadcast, total_bytes
+from wordspan.scaling.joins import Lookup, fits_broadcast, row_bytes, total_bytes
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
 
@@ -42,9 +42,10 @@ class PhraseSet:
         """
         spark = queries.sparkSession
         phrased = _with_phrase(queries, phrase)
-        listed = phrased.select("phrase").take(SHORT_LIST + 1)
+        listed = phrased.select("phrase", row_bytes(phrased).alias("size")).take(SHORT_LIST + 1)
         askers = Counter(row.phrase for row in listed if row.phrase)
         size = sum(len(spelled.split()) * (len(spelled) + _USE_BYTES) for spelled in askers)
+        size = max(size, sum(row.size for row in listed))
         if len(listed) > SHORT_LIST or not askers or not fits_broadcast(spark, size):
             return cls.of_many(queries, phrase)
         rows = spark.createDataFrame(pa.table({"phrase": list(askers), "askers": list(askers.values())}))
@@ -59,9 +60,9 @@ class PhraseSet:
         ``summaries`` are further aggregates over each phrase's queries, to be kept in ``table``.
         """
         phrased = _with_phrase(queries, phrase)
-        rows = materialize(phrased.groupBy("phrase").agg(F.expr("count(*) AS askers"), *summaries))
-        size, longest = rows.agg(total_bytes(rows), F.expr("max(size(split(phrase, ' ')))")).first()
-        table = Lookup(_with_terms(rows.where("phrase != ''")), fits_broadcast(rows.sparkSession, size))
+        rows = _with_terms(materialize(phrased.groupBy("phrase").agg(F.expr("count(*) AS askers"), *summaries)))
+        size, longest = rows.agg(total_bytes(rows), F.expr("max(size(terms))")).first()
+        table = Lookup(rows.where("phrase != ''"), fits_broadcast(rows.sparkSession, size))
         return cls(phrased, table, longest or 1)
 
     @cached_property

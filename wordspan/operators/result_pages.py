@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordspan.functions import text
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.text_search import find_matches
+from wordspan.scaling.joins import Lookup
 from wordspan.scaling.ordering import top_per_group
 from wordspan.scaling.workspace import materialize
 
@@ -73,12 +74,13 @@ def hit_snippets(documents: DataFrame, queries: DataFrame, context: int = 5) ->
     measured, and the measures are summed, so a book with many matches is read once and not once for each.
     """
     phrases = PhraseSet.of(queries)
-    matches = (
+    matches = materialize(
         find_matches(documents, phrases)
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(pos, length, phrase))) AS matches"))
     )
-    texts = matches.join(documents.hint("merge"), "doc_id").select(
+    matched = Lookup.of(matches.select("doc_id")).join(documents, "doc_id", "left_semi")
+    texts = matches.join(matched.hint("merge"), "doc_id").select(
         "doc_id", "matches", text.tokens("body").alias("tokens"), F.split("body", _BEFORE_TOKEN).alias("pieces")
     )
     previous = "coalesce(get(matches, i - 1).pos, 0)"

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
+from wordspan.functions.arrays import once
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.text_search import count_hits, find_matches
 from wordspan.scaling.joins import Lookup
@@ -50,12 +51,9 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """
     phrases = PhraseSet.of_many(searches)
     found = phrases.table.derive(find_matches(documents, phrases).select("phrase").distinct())
-    holdings = materialize(
-        phrases.keep_wanted(
-            documents.select("doc_id", F.array_distinct(text.terms("body")).alias("words"))
-            .selectExpr("*", "size(words) AS richness")
-            .selectExpr("doc_id", "richness", "explode_outer(words) AS word")
-        )
+    word_sets = documents.select("doc_id", F.array_distinct(text.terms("body")).alias("words"))
+    holdings = phrases.keep_wanted(
+        word_sets.selectExpr("*", "size(words) AS richness").selectExpr("doc_id", "richness", "explode_outer(words) AS word")
     )
     dictionary = holdings.groupBy("word").agg(
         F.expr("count(*) AS frequency"), F.expr("max_by(doc_id, richness) AS richest_doc")
@@ -67,7 +65,7 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
         .groupBy("phrase", "askers")
         .agg(F.expr("slice(sort_array(collect_list(struct(frequency, word, richest_doc))), 1, 2) AS rarest"))
     )
-    together = _held_together(misses.where("rarest[0].frequency > 0"), holdings.select("doc_id", "word"))
+    together = _held_together(misses.where("rarest[0].frequency > 0"), word_sets)
     return (
         phrases.table.derive(together.selectExpr("phrase", "true AS is_together"))
         .join(misses, "phrase", "left")
@@ -83,28 +81,30 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _held_together(phrases: DataFrame, holdings: DataFrame) -> DataFrame:
+def _held_together(phrases: DataFrame, word_sets: DataFrame) -> DataFrame:
     """The phrases all of whose terms some one document holds.
 
-    One witness is enough. For a phrase of common words the richest document with its rarest term nearly
-    always is one, so only the other phrases go through all the documents that hold their rarest term.
+    Distinct term sets go to the documents and are tested there. One witness is enough, and for common words the
+    richest document with the rarest term nearly always is one. Only the other sets meet every holder of that term.
     """
-
-    def witnessed(candidates: DataFrame) -> DataFrame:
-        needs = candidates.selectExpr("phrase", "doc_id", "array_distinct(split(phrase, ' ')) AS words")
-        needs = needs.selectExpr("phrase", "doc_id", "size(words) AS needed", "explode_outer(words) AS word")
-        met = needs.join(holdings.hint("merge"), ["doc_id", "word"], "left_semi")
-        return met.groupBy("phrase", "doc_id", "needed").count().where("count = needed").select("phrase")
-
-    settled = materialize(witnessed(phrases.selectExpr("phrase", "rarest[0].richest_doc AS doc_id")))
-    unsettled = phrases.join(settled, "phrase", "left_anti")
-    anchors = Lookup.of(unsettled.selectExpr("phrase", "rarest[0].word AS word", "get(rarest, 1).word AS second"))
-    candidates = (
-        anchors.join(holdings, "word")
-        .selectExpr("phrase", "doc_id", "second AS word")
-        .join(holdings.hint("merge"), ["doc_id", "word"], "left_semi")
+    phrases = phrases.withColumn("terms", F.expr("sort_array(array_distinct(split(phrase, ' ')))"))
+    term_sets = phrases.select("terms", "rarest").dropDuplicates(["terms"])
+    holds_all = "size(array_except(terms, words)) = 0"
+
+    likeliest = Lookup.of(term_sets.selectExpr("terms", "rarest[0].richest_doc AS doc_id"))
+    computed = word_sets.withColumn("words", once(F.col("words")))
+    settled = materialize(likeliest.join(computed, "doc_id").where(holds_all).select("terms"))
+    unsettled = Lookup.of(
+        term_sets.join(settled, "terms", "left_anti").selectExpr(
+            "terms", "rarest[0].word AS word", "get(rarest, 1).word AS second"
+        )
+    )
+    witnessed = (
+        unsettled.join_exploded(computed.selectExpr("*", "explode_outer(words) AS word"), "word", computed, ["doc_id"])
+        .where(f"array_contains(words, second) AND {holds_all}")
+        .select("terms")
     )
-    return settled.union(witnessed(candidates).distinct())
+    return phrases.join(settled.union(witnessed).distinct(), "terms").select("phrase")
 
 
 def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordspan.scaling.joins import Lookup
+from wordspan.scaling.joins import Lookup, splittable
 from wordspan.scaling.workspace import materialize, stage
 
 _NEIGHBOURHOOD_LINKS = 4
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     merges: list[DataFrame] = []
-    links = materialize(_both_ways(links))
+    links = stage(_both_ways(links))
     while not links.isEmpty():
         merge = stage(_lowest_nearby(links, seed=len(merges)))
         merges.append(merge)
@@ -49,7 +49,7 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     offers = reach.withColumnRenamed("node", "component")
     for _ in range(_NEIGHBOURHOOD_LINKS):
         labels = offers.groupBy("receiver").agg(lowest).toDF("node", "component")
-        offers = reach.join(labels.hint("merge"), "node")
+        offers = reach.join(splittable(labels, "node").hint("merge"), "node")
     return labels
 
 

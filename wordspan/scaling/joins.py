@@ -15,7 +15,7 @@ from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
 
 BROADCAST_SETTING = "spark.wordspan.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_BYTES = 24
 _FIELD_BYTES = 8
@@ -48,9 +48,7 @@ class Lookup:
         if self.is_small:
             return frame.join(F.broadcast(self.rows), on, how)
         joined = frame.join(self.rows.hint("merge"), on, how)
-        # Spark leaves a hot key unsplit if a later aggregate could reuse the join's partitioning. Passing the
-        # key through a generator hides that partitioning.
-        return joined.withColumn(on, once(F.col(on))) if isinstance(on, str) else joined
+        return splittable(joined, on) if isinstance(on, str) else joined
 
     def join_exploded(self, exploded: DataFrame, on: str, parents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Join rows exploded from ``parents`` to this table without shuffling a parent once per row.
@@ -64,8 +62,22 @@ class Lookup:
         return found.drop(*other_columns(parents, *key)).join(parents.hint("merge"), list(key))
 
 
+def splittable(frame: DataFrame, key: str) -> DataFrame:
+    """The same rows, with their partitioning by ``key`` hidden from the planner.
+
+    Spark leaves a join's hot key unsplit if an aggregate just before or after it shares the join's partitioning.
+    Passing the key through a generator puts a shuffle between the two.
+    """
+    return frame.withColumn(key, once(F.col(key)))
+
+
 def total_bytes(frame: DataFrame) -> Column:
-    """An aggregate giving the size of a frame of scalars, strings, flat arrays and flat structs as a hash table."""
+    """An aggregate giving the size of the frame as a hash table."""
+    return F.coalesce(F.sum(row_bytes(frame)), F.lit(0))
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """The size in a hash table of one row of scalars, strings, flat arrays and flat structs."""
     parts = [f"{_ROW_BYTES + _FIELD_BYTES * len(frame.columns)}L"]
     for name, kind in frame.dtypes:
         if kind.startswith("array"):
@@ -74,7 +86,7 @@ def total_bytes(frame: DataFrame) -> Column:
             parts.append(f"{_FIELD_BYTES * (1 + len(frame.schema[name].dataType))}L")
         if kind in ("string", "binary", "array<string>"):
             parts.append(f"octet_length(concat_ws('', `{name}`))")
-    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
+    return F.expr(" + ".join(parts))
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
