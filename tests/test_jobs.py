@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import brute_force
+from tests.odd_tables import as_arrow, at
 from tests.results import assert_matches_sql, assert_rows, rows_of
 from wordspan import cli
 from wordspan.jobs import build, maintenance, migration, search
 from wordspan.jobs.resumable_build import ResumableBuild, UnfinishedBuildError
 from wordspan.operators import indexing
 from wordspan.plans import archive, scratch
+from wordspan.plans.build import queries as build_queries
 from wordspan.sources import filesystem, tables
 from wordspan.sources.collection import Collection
 from wordspan.sources.text_index import TextIndex
@@ -54,13 +57,54 @@ def test_build_leaves_the_collection_alone_if_the_text_index_exists(spark, docum
     assert not files_under(tmp_path)
 
 
-def test_segments_bound_the_entries_and_give_the_same_answers(spark, small_dir):
+def test_segments_give_the_same_answers(spark, small_dir):
+    hits = build_queries.index_and_search(spark, small_dir, segment_bytes=10_000)
+    assert_matches_sql(hits, "index_and_search", small_dir)
+
+
+def test_segments_and_blocks_bound_the_records_of_a_skewed_corpus(spark):
+    corpus = spark.range(3000).selectExpr("string(id) AS doc_id", "repeat('the ', 50) AS body")
     text_index, collection = scratch.text_index(spark, segmented=True), scratch.collection(spark, segmented=True)
-    corpus, quarantine = tables.corpus(spark, small_dir), scratch.quarantine(spark)
-    build.index_documents(corpus, text_index, collection, quarantine, documents_per_segment=12)
-    assert collection.read().where("size(postings) > 24").isEmpty()
-    hits = search.search_both_stores(text_index, collection, tables.saved_queries(spark, small_dir))
-    assert_matches_sql(hits.drop("segment_id"), "index_and_search", small_dir)
+    build.index_documents(corpus, text_index, collection, scratch.quarantine(spark), segment_bytes=50_000)
+    assert text_index.read_lines().where("length(line_text) > 65000").isEmpty()
+    blocks = scratch.block_collection(spark)
+    build.write_block_collection(corpus, blocks)
+    assert_rows(blocks.read().selectExpr("max(size(postings))", "sum(size(postings))"), [(128, 3000)])
+    assert_rows(collection.read().selectExpr("sum(doc_frequency)"), [(3000,)])
+
+
+def test_a_folder_is_indexed_and_a_mistyped_pattern_changes_nothing(spark, tmp_path):
+    books = tmp_path / "books"
+    books.mkdir()
+    (books / "a.txt").write_text("fox")
+    collection, quarantine = Collection(spark, str(tmp_path / "words")), scratch.quarantine(spark)
+    build.index_files(str(books), TextIndex(spark, str(tmp_path / "first")), collection, quarantine)
+    built = files_under(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        build.index_files(f"{books}/*.text", TextIndex(spark, str(tmp_path / "second")), collection, quarantine)
+    assert files_under(tmp_path) == built
+    assert_rows(collection.read(), [("fox", 1, [("a.txt", [0])])])
+
+
+def test_stale_documents_are_found_from_the_index_and_the_folder_alone(spark, documents_of, tmp_path):
+    text_index, books = TextIndex(spark, str(tmp_path / "text")), tmp_path / "books"
+    text_index.write(indexing.build_index(documents_of({"same": "red fox", "swapped": "a b c", "gone": "owl"})))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        maintenance.find_stale_documents(text_index, f"{books}/*.txt")
+    with pytest.raises(FileNotFoundError):
+        maintenance.find_stale_documents(text_index, str(books))
+
+    books.mkdir()
+    for name, body in {"same": "Red, FOX!\n", "swapped": "a c b", "new": " 1", "a,b": "unwritable"}.items():
+        (books / name).write_text(body)
+    before = files_under(tmp_path)
+    assert_rows(
+        maintenance.find_stale_documents(text_index, str(books)),
+        [("gone", "orphaned", 1, 0, 0), ("new", "unindexed", 0, 2, 0), ("swapped", "outdated", 3, 3, 1)],
+    )
+    assert files_under(tmp_path) == before
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        maintenance.find_stale_documents(TextIndex(spark, str(tmp_path / "absent")), str(books))
 
 
 def test_import_quarantines_every_bad_line_with_its_reason(spark, odd_dir):
@@ -141,6 +185,19 @@ def test_applying_changes_again_leaves_the_same_corpus(spark, odd_dir, tmp_path,
     assert_matches_sql(corpus.read(), "apply_file_changes", odd_dir)
 
 
+def test_a_file_restored_in_a_later_run_keeps_its_provider(spark, tmp_path):
+    def table(name: str, *rows: tuple):
+        return spark.createDataFrame(as_arrow(list(rows), tables.TABLE_SCHEMAS[name]))
+
+    corpus = maintenance.corpus_table(spark, str(tmp_path))
+    corpus.replace(table("corpus_files", ("a", "old", "press", "law", at(0))))
+    maintenance.apply_file_changes(corpus, table("file_changes", (1, "a", True, None, at(1), at(1))))
+    corpus.records.compact()
+    assert_rows(corpus.read(), [])
+    maintenance.apply_file_changes(corpus, table("file_changes", (2, "a", False, "new", at(2), at(2))))
+    assert_rows(corpus.read(), [("a", "new", "press", "law", at(2), 2)])
+
+
 def test_updating_again_leaves_the_same_index(spark, odd_dir, tmp_path, monkeypatch):
     postings = maintenance.postings_table(spark, str(tmp_path))
     postings.replace(indexing.document_postings(tables.corpus(spark, odd_dir)))
@@ -171,12 +228,25 @@ def test_a_purged_phrase_is_gone_and_purging_again_changes_nothing(spark, odd_di
     assert_rows(collection.read(), purged)
 
 
+def test_replaced_files_are_removed_only_by_the_run_that_wrote_them(spark, documents_of, tmp_path):
+    def words_on_disk() -> set[str]:
+        return {row._id for row in spark.read.parquet(str(tmp_path)).collect()}
+
+    collection = Collection(spark, str(tmp_path))
+    maintenance.rebuild_collection(collection, documents_of({"a": "earlier"}))
+    assert maintenance.rebuild_collection(collection, documents_of({"a": "red fox", "b": "owl", "c": "elk"})) == []
+    assert maintenance.purge_documents(collection, "red fox") == []
+    assert words_on_disk() == {"owl", "elk"}
+    assert maintenance.purge_documents(Collection(spark, str(tmp_path)), "owl") == [f"{tmp_path}/layer=2"]
+    assert words_on_disk() == {"owl", "elk"}
+
+
 def test_command_line_from_files_to_answers(spark, tmp_path, capsys):
     (tmp_path / "a.txt").write_text("The red fox")
     (tmp_path / "b.md").write_text("red fox")
     stores = ["--text-index", f"{tmp_path}/text", "--collection", f"{tmp_path}/collection"]
     cli.main(["build", f"{tmp_path}/*.txt", *stores, "--quarantine", f"{tmp_path}/quarantine"])
     cli.main(["search", *stores[:2], "--phrase", "Red fox!", "--output", f"{tmp_path}/hits"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/hits"), [(1, "a.txt", [1])])
+    assert_rows(spark.read.parquet(f"{tmp_path}/hits"), [(1, 0, "a.txt", [1])])
     cli.main(["compare", *stores, "--phrase", "fox"])
     assert capsys.readouterr().out.count("(a.txt, [2])") == 2

@@ -17,7 +17,9 @@ JOINING_QUERIES = [
     "changed_hits",
     "explain_misses",
     "facet_hits",
+    "hit_snippets",
     "longest_partial_match",
+    "search_blocked_index",
     "search_boolean",
     "search_collection",
     "search_phrase_with_gaps",

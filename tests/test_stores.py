@@ -44,9 +44,10 @@ def pairs(spark):
 def test_text_index_is_in_word_order_across_its_files(spark, index, tmp_path):
     store = TextIndex(spark, str(tmp_path / "text"))
     store.write(index)
-    files = sorted(tmp_path.rglob("part-*.txt"))
+    files = sorted(tmp_path.glob("text/part-*.txt"))
     assert len(files) > 1
     assert [line for file in files for line in file.read_text().splitlines()] == LINES
+    assert sorted(spark.sparkContext.textFile(store.location).collect()) == LINES
     assert_rows(index_lines.read_entries(store.read_lines()), rows_of(index))
 
 
@@ -60,6 +61,14 @@ def test_text_index_is_replaced_only_when_told(spark, index, tmp_path):
     assert_rows(store.read_lines(), [("go, 1, [(d5, [0, 1, 2])]",)])
 
 
+def test_a_word_that_starts_with_a_byte_order_mark_survives(spark, index, tmp_path):
+    marked = index.withColumn("word", F.concat(F.lit("\ufeff"), "word"))
+    store = TextIndex(spark, str(tmp_path / "text"))
+    store.write(marked)
+    assert_rows(store.read(), rows_of(marked))
+    assert_rows(store.read_lines(), [(f"\ufeff{line}",) for line in LINES])
+
+
 def test_plain_folder_of_lines_is_a_text_index(spark, index, tmp_path):
     (tmp_path / "part-00000").write_text("\n".join(LINES))
     assert_rows(index_lines.read_entries(TextIndex(spark, str(tmp_path)).read_lines()), rows_of(index))
@@ -91,6 +100,17 @@ def test_database_collection_goes_through_its_connector(spark, index, monkeypatc
     assert calls == [{**target, "mode": "overwrite"}, {**target, "schema": STORED_DOCUMENT}]
 
 
+def test_a_database_holds_segments_under_a_compound_key(spark, index, monkeypatch):
+    saved = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **_: saved.append(writer._df))
+    monkeypatch.setattr(DataFrameReader, "load", lambda *_, **__: saved[0])
+    segments = index.selectExpr("explode(array(0L, 1L)) AS segment_id", "*")
+    store = Collection(spark, "library.words", "mongodb", segmented=True)
+    store.replace(segments)
+    assert saved[0].select("_id.word", "_id.segmentId").distinct().count() == 2 * len(LINES)
+    assert_rows(store.read(), rows_of(segments))
+
+
 def test_upsert_replaces_all_rows_of_a_key(table, pairs):
     table.replace(pairs("('a', 1), ('a', 2), ('b', 3), ('c', 4), (NULL, 5)"))
     table.upsert(pairs("('a', 6), (NULL, 7), ('d', 8)"), removed_keys=pairs("('b', 0), ('unknown', 0)"))
@@ -111,6 +131,16 @@ def test_a_batch_is_appended_once(table, pairs):
     assert_rows(table.read(), [("a", 1), ("a", 2)])
 
 
+def test_compacted_batches_keep_their_numbers_and_free_their_folders(table, pairs):
+    for batch in [*range(6), 1, 5]:
+        table.append(pairs(f"('a', {batch})"), batch)
+        table.compact(max_layers=2)
+    assert_rows(table.read(), [("a", batch) for batch in range(6)])
+    assert table.appended_batches() == set(range(6))
+    assert len(table.obsolete_folders()) == 3 and table.remove_own_obsolete() == []
+    assert sorted(folder.name for folder in Path(table.location).iterdir()) == ["layer=3", "layer=7"]
+
+
 def test_an_unfinished_write_is_invisible(table, pairs):
     pairs("('half-written', 0)").write.parquet(f"{table.location}/layer=0")
     with pytest.raises(FileNotFoundError):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.jobs import build, search
 from wordspan.plans.catalog import all_queries
+from wordspan.scaling.workspace import SHARED_FOLDER_SETTING
 from wordspan.session import build_session
 from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
@@ -16,7 +17,8 @@ from wordspan.sources.text_index import TextIndex
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command; its result goes to ``--output``, or else its first rows to the terminal."""
     arguments = _parser().parse_args(argv)
-    result = arguments.run(build_session(), arguments)
+    settings = {SHARED_FOLDER_SETTING: arguments.work_dir} if arguments.work_dir else {}
+    result = arguments.run(build_session(settings=settings), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -26,8 +28,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Index text files into both stores, and list the files that were set aside."""
     quarantine = Quarantine(spark, arguments.quarantine)
-    text_index = TextIndex(spark, arguments.text_index)
-    build.index_files(arguments.pattern, text_index, _collection(spark, arguments), quarantine)
+    text_index = TextIndex(spark, arguments.text_index, arguments.segmented)
+    collection = _collection(spark, arguments)
+    build.index_files(arguments.pattern, text_index, collection, quarantine, arguments.segment_bytes)
     return quarantine.read()
 
 
@@ -67,12 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        added.add_argument("--work-dir", help=f"a shared folder for intermediate results ({SHARED_FOLDER_SETTING})")
         added.add_argument("--output", help="write the whole result here as Parquet")
         added.add_argument("--rows", type=int, default=20, help="how many rows to print without --output")
         return added
 
     building, searching, comparing = command("build", _build), command("search", _search), command("compare", _compare)
-    building.add_argument("pattern", help="the files to index, such as 'books/*.txt'")
+    building.add_argument("pattern", help="the folder or files to index, such as 'books/*.txt'")
+    building.add_argument("--segment-bytes", type=int, default=build.SEGMENT_BYTES, help="the text in one segment")
     building.add_argument("--quarantine", required=True, help="where to record the files that are set aside")
     for each in (building, searching, comparing):
         needs_both = each is not searching
@@ -80,7 +85,12 @@ def _parser() -> argparse.ArgumentParser:
         stores.add_argument("--text-index", required=needs_both, help="the folder of the text store")
         stores.add_argument("--collection", required=needs_both, help="a folder, or database.collection")
         each.add_argument("--format", default="parquet", help="the collection's file format or connector")
-        each.add_argument("--segmented", action="store_true", help="the stores have a folder per segment")
+        each.add_argument(
+            "--segmented",
+            action=argparse.BooleanOptionalAction,
+            default=True,
+            help="stores have a record per segment and word, which bounds its size; otherwise one per word",
+        )
     for each in (searching, comparing):
         asked = each.add_mutually_exclusive_group(required=True)
         asked.add_argument("--phrase", action="append", help="a word or phrase; may be repeated")

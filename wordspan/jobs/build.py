@@ -7,16 +7,32 @@ from wordspan.functions import line_format
 from wordspan.operators import indexing, layouts
 from wordspan.operators.segments import assign_segments
 from wordspan.scaling.workspace import materialize
-from wordspan.sources.collection import Collection
+from wordspan.sources.collection import BlockCollection, Collection
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.tables import write_table
 from wordspan.sources.text_files import read_corpus
 from wordspan.sources.text_index import TextIndex
 
+# A word that is an eighth of all tokens then makes records of a few MB, well under a database's usual 16 MB.
+SEGMENT_BYTES = 32 * 1024 * 1024
 
-def index_files(pattern: str, text_index: TextIndex, collection: Collection, quarantine: Quarantine) -> None:
-    """Index the text files that match the pattern into both stores; see :func:`index_documents`."""
-    index_documents(read_corpus(text_index.spark, pattern), text_index, collection, quarantine)
+
+def index_files(
+    pattern: str,
+    text_index: TextIndex,
+    collection: Collection,
+    quarantine: Quarantine,
+    segment_bytes: int = SEGMENT_BYTES,
+    allow_empty: bool = False,
+) -> None:
+    """Index the text files of a folder or pattern into both stores; see :func:`index_documents`.
+
+    Finding no file with content is an error, unless ``allow_empty``: a typing slip must not empty a collection.
+    """
+    documents = read_corpus(text_index.spark, pattern)
+    if not allow_empty and documents.isEmpty():
+        raise FileNotFoundError(f"No file with content matches {pattern}.")
+    index_documents(documents, text_index, collection, quarantine, segment_bytes)
 
 
 def index_documents(
@@ -24,26 +40,26 @@ def index_documents(
     text_index: TextIndex,
     collection: Collection,
     quarantine: Quarantine,
-    documents_per_segment: int = 100_000,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> None:
     """Build the index once, write it as a new text index, and replace the collection with it.
 
     If the text index exists, the job fails before it touches anything. Documents whose names a line cannot
     carry are quarantined and left out of both stores, so that the two always agree.
 
-    An unsegmented store holds all postings of a word in one record. For a corpus too large for that, pass
-    segmented stores: a record then covers about ``documents_per_segment`` documents at most.
+    In segmented stores a record covers about ``segment_bytes`` of text, however large the corpus is. An
+    unsegmented store holds all postings of a word in one record, and suits a corpus of a few GB at most.
     """
     if text_index.segmented != collection.segmented:
         raise ValueError("Either both stores are segmented or neither is.")
     text_index.require_absent()
     if text_index.segmented:
-        documents = assign_segments(documents, documents_per_segment)
+        documents = assign_segments(documents, segment_bytes)
     is_writable = line_format.can_write_doc_id("doc_id")
     quarantine.add(documents.where(~is_writable), "doc_id", F.lit("unwritable_doc_id"))
-    index = materialize(indexing.sort_index(indexing.build_index(documents.where(is_writable))))
-    text_index.write(index, is_sorted=True)
-    collection.replace(index, is_sorted=True)
+    index = materialize(indexing.build_index(documents.where(is_writable)))
+    text_index.write(index)
+    collection.replace(index)
 
 
 def read_both_stores(text_index: TextIndex, collection: Collection) -> DataFrame:
@@ -66,6 +82,11 @@ def write_blocked_index(documents: DataFrame, location: str, block_size: int = 1
     return write_table(layouts.block_postings(_postings_to_sort(documents), block_size), location)
 
 
+def write_block_collection(documents: DataFrame, collection: BlockCollection, block_size: int = 128) -> None:
+    """Replace the collection by the index in blocks of at most ``block_size`` postings."""
+    collection.replace(layouts.block_postings(_postings_to_sort(documents), block_size))
+
+
 def write_pair_index(documents: DataFrame, common_words: list[str], location: str) -> DataFrame:
     """Store the postings of the word pairs around the common words, and return them."""
     return write_table(layouts.word_pair_postings(documents, common_words), location)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators import comparison, index_lines
+from wordspan.operators.block_search import blocks_to_visit
 from wordspan.operators.index_search import narrow_to_rarest, phrase_hits, search_phrase
 from wordspan.operators.indexing import stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import materialize
-from wordspan.sources.collection import Collection
+from wordspan.sources.collection import BlockCollection, Collection
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_index import TextIndex
 
@@ -48,6 +49,12 @@ def search_collection(collection: Collection, queries: DataFrame) -> DataFrame:
     return hits
 
 
+def search_block_collection(collection: BlockCollection, queries: DataFrame) -> DataFrame:
+    """The queries' hits in a collection of blocks, from only the blocks that could hold one."""
+    phrases = PhraseSet.of(queries)
+    return phrases.answer(phrase_hits(stored_postings(blocks_to_visit(collection.read(), phrases)), phrases))
+
+
 def search_each(indexes: list[DataFrame], queries: DataFrame) -> list[DataFrame]:
     """The queries' hits in each of several indexes, preparing the queries once."""
     phrases = PhraseSet.of(queries)

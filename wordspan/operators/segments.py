@@ -22,13 +22,13 @@ _WORD_BITS = " | ".join(
 )
 
 
-def assign_segments(documents: DataFrame, documents_per_segment: int) -> DataFrame:
-    """Give the documents a ``segment_id``, by a hash of their names, in segments of about the given size.
+def assign_segments(documents: DataFrame, segment_bytes: int) -> DataFrame:
+    """Give the documents a ``segment_id``, by a hash of their names, in segments of about that much text.
 
     An index built from them has one entry per segment and word, so no entry outgrows its segment.
     """
-    segment_count = max(1, math.ceil(documents.count() / documents_per_segment))
-    return documents.selectExpr(f"pmod(xxhash64(doc_id), {segment_count}) AS segment_id", "*")
+    size = documents.agg(F.sum(F.octet_length("doc_id") + F.octet_length("body"))).first()[0] or 1
+    return documents.selectExpr(f"pmod(xxhash64(doc_id), {math.ceil(size / segment_bytes)}) AS segment_id", "*")
 
 
 def newest_postings(index: DataFrame) -> DataFrame:
@@ -85,6 +85,6 @@ def route_queries(summaries: DataFrame, queries: DataFrame) -> DataFrame:
     blocks = summaries.selectExpr("*", "posexplode(blocks) AS (index, bits)").selectExpr(
         "segment_id", "block_count", f"page * {_BLOCKS_PER_PAGE} + index AS block", "bits"
     )
-    passed = term_sets.uses.derive(probes).join(blocks, ["block_count", "block"]).where("bits & mask = mask")
+    passed = Lookup.of(probes).join(blocks, ["block_count", "block"]).where("bits & mask = mask")
     visits = passed.groupBy("phrase", "needed", "segment_id").count().where("count = needed")
     return term_sets.answer(visits.select("phrase", "segment_id"))

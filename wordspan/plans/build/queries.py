@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.jobs import build, search
 from wordspan.jobs.resumable_build import ResumableBuild
-from wordspan.operators import indexing, tokens
+from wordspan.operators import indexing, layouts, tokens
 from wordspan.operators.pair_search import search_with_pairs
 from wordspan.operators.word_statistics import commonest_words
 from wordspan.plans import scratch
-from wordspan.scaling.workspace import new_folder
+from wordspan.scaling.workspace import materialize, new_folder
 from wordspan.sources import tables, text_files
 
 PAIRED_WORDS = 20
@@ -16,28 +16,27 @@ PAIRED_WORDS = 20
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the corpus as a folder of files, and load the ``.txt`` files as one document each."""
-    return text_files.read_corpus(spark, _exported_text_files(spark, data_dir))
+    return text_files.read_corpus(spark, scratch.text_files(tables.corpus(spark, data_dir)))
 
 
 def build_and_store_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the corpus's ``.txt`` files into both stores, and show each word as both stores hold it."""
     text_index, collection = scratch.text_index(spark), scratch.collection(spark)
-    build.index_files(_exported_text_files(spark, data_dir), text_index, collection, scratch.quarantine(spark))
+    pattern = scratch.text_files(tables.corpus(spark, data_dir))
+    build.index_files(pattern, text_index, collection, scratch.quarantine(spark), allow_empty=True)
     return build.read_both_stores(text_index, collection)
 
 
-def index_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the corpus into both stores, and answer the saved queries from each."""
-    text_index, collection = scratch.text_index(spark), scratch.collection(spark)
-    build.index_documents(tables.corpus(spark, data_dir), text_index, collection, scratch.quarantine(spark))
-    return search.search_both_stores(text_index, collection, tables.saved_queries(spark, data_dir))
+def index_and_search(spark: SparkSession, data_dir: str, segment_bytes: int = build.SEGMENT_BYTES) -> DataFrame:
+    """Index the corpus into both stores, in segments that bound every record, and answer the saved queries."""
+    stores = scratch.text_index(spark, segmented=True), scratch.collection(spark, segmented=True)
+    build.index_documents(tables.corpus(spark, data_dir), *stores, scratch.quarantine(spark), segment_bytes)
+    return search.search_both_stores(*stores, tables.saved_queries(spark, data_dir)).drop("segment_id")
 
 
 def index_and_search_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same answers from stores built in segments of 5,000 files, so that no record grows with the corpus."""
-    stores = scratch.text_index(spark, segmented=True), scratch.collection(spark, segmented=True)
-    build.index_documents(tables.corpus(spark, data_dir), *stores, scratch.quarantine(spark), 5000)
-    return search.search_both_stores(*stores, tables.saved_queries(spark, data_dir)).drop("segment_id")
+    """:func:`index_and_search` in segments of 2 MiB, for stores whose records may not pass 1 MB."""
+    return index_and_search(spark, data_dir, segment_bytes=2 * 1024 * 1024)
 
 
 def resume_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,8 @@ def collect_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the token feed: each word's posting list in document order."""
-    return indexing.collect_postings(collect_positions(spark, data_dir))
+    """The index of the token feed: each word's posting list in document order, in blocks of 128."""
+    return layouts.block_postings(materialize(collect_positions(spark, data_dir)))
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +93,13 @@ def build_blocked_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.write_blocked_index(tables.corpus(spark, data_dir), new_folder(spark, "blocked-index"))
 
 
+def search_blocked_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corpus's index in blocks, and answer the saved queries from just the blocks that they need."""
+    collection = scratch.block_collection(spark)
+    build.write_block_collection(tables.corpus(spark, data_dir), collection)
+    return search.search_block_collection(collection, tables.saved_queries(spark, data_dir))
+
+
 def build_word_pair_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the postings of the word pairs around the twenty commonest words."""
     corpus = tables.corpus(spark, data_dir)
@@ -110,11 +116,5 @@ def search_word_pair_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_with_pairs(postings, pairs, common_words, tables.saved_queries(spark, data_dir))
 
 
-def _exported_text_files(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "files")
-    text_files.write_corpus(tables.corpus(spark, data_dir), folder)
-    return f"{folder}/*.txt"
-
-
 def _feed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.normalize_words(tables.read_table(spark, data_dir, "token_feed"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordspan.functions import line_format
 from wordspan.jobs import maintenance
 from wordspan.operators import changes, indexing
 from wordspan.plans import archive, scratch
-from wordspan.scaling.workspace import new_folder
-from wordspan.sources import tables
+from wordspan.scaling.workspace import materialize, new_folder
+from wordspan.sources import tables, text_files
 
 
 def apply_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,15 @@ def changed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.changed_hits(corpus, _changes(spark, data_dir), queries)
 
 
+def find_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus's ``.txt`` files as text lines, and check that index against a folder of the changed files."""
+    corpus, text_index = tables.corpus(spark, data_dir), scratch.text_index(spark)
+    indexed = text_files.read_corpus(spark, scratch.text_files(corpus))
+    text_index.write(materialize(indexing.build_index(indexed.where(line_format.can_write_doc_id("doc_id")))))
+    changed = scratch.text_files(changes.apply_changes(corpus, _changes(spark, data_dir)))
+    return maintenance.find_stale_documents(text_index, changed)
+
+
 def merge_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All segments of the collection compacted into one index of each document's newest version."""
     return maintenance.merge_segments(archive.entries(spark, data_dir), new_folder(spark, "merged-index"))

@@ -1,10 +1,11 @@
 """Empty stores in the shared folder, for queries that are not told where to write."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.scaling.workspace import new_folder
-from wordspan.sources.collection import Collection
+from wordspan.sources.collection import BlockCollection, Collection
 from wordspan.sources.quarantine import Quarantine
+from wordspan.sources.text_files import write_corpus
 from wordspan.sources.text_index import TextIndex
 
 
@@ -18,6 +19,18 @@ def collection(spark: SparkSession, segmented: bool = False, format: str = "parq
     return Collection(spark, new_folder(spark, "collection"), format, segmented)
 
 
+def block_collection(spark: SparkSession, format: str = "parquet") -> BlockCollection:
+    """A collection of blocks that does not exist yet."""
+    return BlockCollection(spark, new_folder(spark, "blocks"), format)
+
+
+def text_files(documents: DataFrame) -> str:
+    """Export the documents to a new folder, and give the pattern of its ``.txt`` files."""
+    folder = new_folder(documents.sparkSession, "files")
+    write_corpus(documents, folder)
+    return f"{folder}/*.txt"
+
+
 def quarantine(spark: SparkSession) -> Quarantine:
     """An empty quarantine."""
     return Quarantine(spark, new_folder(spark, "quarantine"))

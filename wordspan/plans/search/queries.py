@@ -19,8 +19,8 @@ def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One printable line per ``benchmark`` passage, saying where the ``documents`` table has it."""
-    return comparison.search_report(_passages(spark, data_dir), result=search_phrases(spark, data_dir))
+    """Where the ``documents`` table has each ``benchmark`` passage, in printable pages of up to 100 hits."""
+    return comparison.paged_report(_passages(spark, data_dir), search_phrases(spark, data_dir))
 
 
 def match_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:

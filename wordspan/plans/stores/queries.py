@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.functions import line_format
-from wordspan.jobs import migration, search
+from wordspan.jobs import build, migration, search
 from wordspan.operators import comparison, index_lines, index_search, indexing, inspection, segments
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.plans import archive, scratch
@@ -75,9 +75,9 @@ def to_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_index_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the corpus's index as JSON documents, ready for a database import, and give them as read back."""
-    store = scratch.collection(spark, format="json")
-    store.replace(indexing.build_index(tables.corpus(spark, data_dir)))
+    """Store the corpus's index as JSON documents of bounded size for a database import, and read them back."""
+    store = scratch.block_collection(spark, format="json")
+    build.write_block_collection(tables.corpus(spark, data_dir), store)
     return store.read_documents()
 
 

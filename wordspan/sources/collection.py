@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,11 @@ from wordspan.sources.layered_table import LayeredTable
 # The field names of a stored document.
 STORED_POSTINGS = "array<struct<docId:string, positions:array<int>>>"
 STORED_DOCUMENT = f"_id string, docFrequency int, postings {STORED_POSTINGS}"
+STORED_SEGMENT_DOCUMENT = f"_id struct<word:string, segmentId:bigint>, docFrequency int, postings {STORED_POSTINGS}"
+STORED_BLOCK = (
+    "_id struct<word:string, blockNo:int>, firstDocId string, lastDocId string,"
+    f" docFrequency int, postings {STORED_POSTINGS}"
+)
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
@@ -41,8 +47,9 @@ class Collection:
 
     For the file formats ``location`` is a folder, and a ``segmented`` collection has a subfolder per
     segment. Any other format names a Spark connector, such as ``mongodb``; ``location`` is then
-    ``database.collection`` and ``options`` carry the connection settings. Set ``entry_names`` for a store
-    whose fields are called ``word, doc_frequency, doc_id`` and not ``_id, docFrequency, docId``.
+    ``database.collection``, ``options`` carry the connection settings, and the ``_id`` of a segmented collection
+    is ``{word, segmentId}``. Set ``entry_names`` for a store whose fields are called ``word, doc_frequency,
+    doc_id`` and not ``_id, docFrequency, docId``.
     """
 
     spark: SparkSession
@@ -52,41 +59,50 @@ class Collection:
     entry_names: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        if self.segmented and self.format not in FILE_FORMATS:
-            raise ValueError("A database collection is keyed by word alone, so it holds one segment only.")
-
     def read(self) -> DataFrame:
         """The stored index. A filter on ``word`` is pushed to the store as a filter on its key."""
         stored = self.read_documents()
+        if self._has_compound_key:
+            stored = stored.selectExpr("_id.segmentId AS segment_id", "_id.word AS _id", "docFrequency", "postings")
         return stored if self.entry_names else from_index_documents(stored)
 
     def read_documents(self) -> DataFrame:
         """The documents as stored, read with a stated schema. Plain files from another tool are read too."""
         if self.format in FILE_FORMATS:
             return self._table.read_existing()
-        return self.spark.read.load(format=self.format, schema=self._schema, **self._connector_options)
+        return self.spark.read.load(format=self.format, schema=self._schema, **self._target)
 
     def replace(self, index: DataFrame, is_sorted: bool = False) -> None:
         """Make the index the whole collection. Pass ``is_sorted`` if its segments already lie together."""
         if self.format in FILE_FORMATS:
             self._table.replace(self._stored_form(self._sorted(index, is_sorted)))
         else:
-            self._stored_form(index).write.save(format=self.format, mode="overwrite", **self._connector_options)
+            self._stored_form(index).write.save(format=self.format, mode="overwrite", **self._target)
 
     def replace_segments(self, index: DataFrame) -> None:
         """Replace or add the segments that the index has. The files of other segments are not touched."""
-        if not self.segmented:
-            raise ValueError(f"The collection {self.location} has no segments.")
+        if not self.segmented or self.format not in FILE_FORMATS:
+            raise ValueError(f"The collection {self.location} has no segment folders.")
         self._table.upsert(self._stored_form(self._sorted(index)))
 
+    def remove_replaced(self) -> list[str]:
+        """Remove the replaced files that were written through this object, and return the folders of the others."""
+        return self._table.remove_own_obsolete() if self.format in FILE_FORMATS else []
+
     def _sorted(self, index: DataFrame, is_sorted: bool = False) -> DataFrame:
         """Sorted files let a lookup skip most of each. Segments are also brought together, to make few files."""
         sort = index.orderBy if self.segmented and not is_sorted else index.sortWithinPartitions
         return sort(*self._segment, "word")
 
     def _stored_form(self, index: DataFrame) -> DataFrame:
-        return index if self.entry_names else to_index_documents(index)
+        stored = index if self.entry_names else to_index_documents(index)
+        if self._has_compound_key:
+            return stored.selectExpr("struct(_id AS word, segment_id AS segmentId) AS _id", "docFrequency", "postings")
+        return stored
+
+    @property
+    def _has_compound_key(self) -> bool:
+        return self.segmented and not self.entry_names and self.format not in FILE_FORMATS
 
     @property
     def _segment(self) -> list[str]:
@@ -94,15 +110,67 @@ class Collection:
 
     @property
     def _schema(self) -> str:
+        if self._has_compound_key:
+            return STORED_SEGMENT_DOCUMENT
         fields = schemas.INDEX if self.entry_names else STORED_DOCUMENT
         return f"segment_id bigint, {fields}" if self.segmented else fields
 
-    @property
+    @cached_property
     def _table(self) -> LayeredTable:
         segment = self._segment
         return LayeredTable(self.spark, self.location, self._schema, segment, segment, self.format, self.options)
 
     @property
-    def _connector_options(self) -> dict[str, str]:
-        database, _, collection = self.location.partition(".")
-        return {"database": database, "collection": collection, **self.options}
+    def _target(self) -> dict[str, str]:
+        return _connector_options(self.location, self.options)
+
+
+@dataclass(frozen=True)
+class BlockCollection:
+    """A blocked index as one document per word and block number, in files or a database like a :class:`Collection`."""
+
+    spark: SparkSession
+    location: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def replace(self, blocks: DataFrame) -> None:
+        """Make the blocks the whole collection."""
+        stored = blocks.selectExpr(
+            "struct(word, block_no AS blockNo) AS _id",
+            "first_doc_id AS firstDocId",
+            "last_doc_id AS lastDocId",
+            "doc_frequency AS docFrequency",
+            f"CAST(postings AS {STORED_POSTINGS}) AS postings",
+        )
+        if self.format in FILE_FORMATS:
+            self._table.replace(stored)
+        else:
+            stored.write.save(format=self.format, mode="overwrite", **_connector_options(self.location, self.options))
+
+    def read_documents(self) -> DataFrame:
+        """The documents as stored, read with a stated schema."""
+        if self.format in FILE_FORMATS:
+            return self._table.read_existing()
+        target = _connector_options(self.location, self.options)
+        return self.spark.read.load(format=self.format, schema=STORED_BLOCK, **target)
+
+    def read(self) -> DataFrame:
+        """The stored blocks. A filter on ``word`` is pushed to the store as a filter on its key."""
+        return self.read_documents().selectExpr(
+            "_id.word AS word",
+            "_id.blockNo AS block_no",
+            "firstDocId AS first_doc_id",
+            "lastDocId AS last_doc_id",
+            "docFrequency AS doc_frequency",
+            f"CAST(postings AS {schemas.POSTING_LIST}) AS postings",
+        )
+
+    @property
+    def _table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.location, STORED_BLOCK, format=self.format, options=self.options)
+
+
+def _connector_options(location: str, options: Mapping[str, str]) -> dict[str, str]:
+    database, _, collection = location.partition(".")
+    return {"database": database, "collection": collection, **options}

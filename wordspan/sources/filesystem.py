@@ -1,4 +1,4 @@
-"""The few file operations that stores need, on any file system that Spark can read. None deletes."""
+"""The few file operations that stores need, on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is there."""
+    system, path = _resolve(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isDirectory()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the pattern."""
     system, path = _resolve(spark, pattern)
@@ -42,6 +48,28 @@ def uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toString()
 
 
+class OwnFolders:
+    """The folders that one object has made in this run. They are the only ones that the library removes."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Record a folder that did not exist until the caller wrote it."""
+        self._made.add(folder)
+
+    def remove_among(self, spark: SparkSession, folders: list[str]) -> list[str]:
+        """Remove those of the folders that are recorded here, and return the others."""
+        remaining = []
+        for folder in folders:
+            system, path = _resolve(spark, folder)
+            if folder in self._made and system.delete(path, True):
+                self._made.remove(folder)
+            else:
+                remaining.append(folder)
+        return remaining
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,13 +1,14 @@
 """A folder of ordinary Spark writes that can be replaced, appended to and upserted safely.
 
 Every write goes to a new ``layer=N`` folder and counts only once its marker file exists. A job that stops
-half-way therefore changes nothing, and a job may replace the very table that it reads. Nothing is ever
-deleted: :meth:`LayeredTable.obsolete_folders` lists what a retention policy may remove. A table takes one
-writer at a time.
+half-way therefore changes nothing, and a job may replace the very table that it reads. A table object removes
+only superseded layers that it wrote itself; :meth:`LayeredTable.obsolete_folders` lists what is left for a
+retention policy. A table takes one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,14 @@ class _Layer(NamedTuple):
     number: int
     kind: str
 
+    @property
+    def batches(self) -> range:
+        """The batches that an appended layer holds: ``append-7`` one, and ``append-0-63`` a run of them."""
+        if not self.kind.startswith(_APPEND):
+            return range(0)
+        numbers = self.kind.removeprefix(_APPEND).split("-")
+        return range(int(numbers[0]), int(numbers[-1]) + 1)
+
 
 @dataclass(frozen=True)
 class LayeredTable:
@@ -36,6 +45,7 @@ class LayeredTable:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _own: filesystem.OwnFolders = field(default_factory=filesystem.OwnFolders, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -43,27 +53,13 @@ class LayeredTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write has finished."""
-        layers = self._live()
-        if not layers:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        upserts = [layer.number for layer in layers if layer.kind == _UPSERT]
-        rows = (
-            self.spark.read.format(self.format)
-            .schema(f"{self.schema}, is_removed boolean, layer int" if upserts else self.schema)
-            .options(basePath=self.location, **self.options)
-            .load([self._folder(layer.number) for layer in layers])
-        )
-        if upserts and len(layers) > 1:
-            rows = self._without_replaced(rows, upserts)
-        if upserts:
-            rows = rows.where("is_removed IS NULL")
-        return rows.drop("layer", "is_removed")
+        return self._read(self._live())
 
     def read_existing(self) -> DataFrame:
         """The current rows of a table that must be there. Plain files from another tool are read too."""
         if self.exists():
             return self.read()
-        if self._started():
+        if self._started() or filesystem.exists(self.spark, f"{self.location}/_temporary"):
             raise FileNotFoundError(f"No write to {self.location} has finished.")
         return self.spark.read.load(self.location, self.format, self.schema, **self.options)
 
@@ -73,7 +69,7 @@ class LayeredTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless a batch with this number was added before."""
-        if batch not in self.appended_batches():
+        if not any(batch in layer.batches for layer in self._committed()):
             self._write(rows, f"{_APPEND}{batch}")
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
@@ -88,18 +84,36 @@ class LayeredTable:
 
     def appended_batches(self) -> set[int]:
         """The numbers of the batches added so far."""
-        kinds = (layer.kind for layer in self._committed())
-        return {int(kind.removeprefix(_APPEND)) for kind in kinds if kind.startswith(_APPEND)}
+        return {batch for layer in self._committed() for batch in layer.batches}
 
     def partitions(self) -> set[str]:
         """The values of the first partition column that have a folder."""
-        patterns = (f"{self._folder(layer.number)}/{self.partition_by[0]}=*" for layer in self._live())
+        folders = [self._folder(layer.number) for layer in self._live()] or [self.location]
+        patterns = (f"{folder}/{self.partition_by[0]}=*" for folder in folders)
         return {path.rsplit("=", 1)[1] for pattern in patterns for path in filesystem.glob(self.spark, pattern)}
 
     def compact(self, max_layers: int = 1) -> None:
-        """Rewrite the table as one layer if readers have more than ``max_layers`` to merge."""
-        if len(self._live()) > max_layers:
-            self.replace(self.read())
+        """Merge layers once more than ``max_layers`` have gathered since the last time.
+
+        Consecutive appended batches become one layer that keeps their numbers, so each row is rewritten once.
+        A table without batches is rewritten whole. The merged layers stay until the next time, for readers that
+        have them open.
+        """
+        live = self._live()
+        if not any(layer.batches for layer in live):
+            if len(live) > max_layers:
+                self.remove_own_obsolete()
+                self.replace(self.read())
+            return
+        single = {layer.batches[0]: layer for layer in live if len(layer.batches) == 1}
+        run = list(takewhile(single.__contains__, count(max(single, default=0), -1)))
+        if len(run) > max_layers:
+            self.remove_own_obsolete()
+            self._write(self._read([single[batch] for batch in run]), f"{_APPEND}{run[-1]}-{run[0]}")
+
+    def remove_own_obsolete(self) -> list[str]:
+        """Remove the obsolete folders that this object wrote, and return those that remain."""
+        return self._own.remove_among(self.spark, self.obsolete_folders())
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes, which no new reader will open."""
@@ -107,6 +121,22 @@ class LayeredTable:
         newest = max(live, default=-1)
         return [self._folder(number) for number in self._started() if number < newest and number not in live]
 
+    def _read(self, layers: list[_Layer]) -> DataFrame:
+        if not layers:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        upserts = [layer.number for layer in layers if layer.kind == _UPSERT]
+        rows = (
+            self.spark.read.format(self.format)
+            .schema(f"{self.schema}, is_removed boolean, layer int" if upserts else self.schema)
+            .options(basePath=self.location, **self.options)
+            .load([self._folder(layer.number) for layer in layers])
+        )
+        if upserts and len(layers) > 1:
+            rows = self._without_replaced(rows, upserts)
+        if upserts:
+            rows = rows.where("is_removed IS NULL")
+        return rows.drop("layer", "is_removed")
+
     def _without_replaced(self, rows: DataFrame, upserts: list[int]) -> DataFrame:
         newest = rows.where(F.col("layer").isin(upserts)).groupBy(*self.key).agg(F.max("layer"))
         newest = Lookup.of(newest.toDF(*(f"newest_{name}" for name in [*self.key, "layer"])))
@@ -116,6 +146,7 @@ class LayeredTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         folder = self._folder(max(self._started(), default=-1) + 1)
         rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **self.options)
+        self._own.add(folder)
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}{kind}")
 
     def _folder(self, number: int | str) -> str:
@@ -132,4 +163,9 @@ class LayeredTable:
     def _live(self) -> list[_Layer]:
         layers = self._committed()
         start = max((layer.number for layer in layers if layer.kind == _BASE), default=0)
-        return [layer for layer in layers if layer.number >= start]
+        merged = [layer.batches for layer in layers if len(layer.batches) > 1]
+        return [
+            layer
+            for layer in layers
+            if layer.number >= start and not (len(layer.batches) == 1 and any(layer.batches[0] in run for run in merged))
+        ]

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from wordspan.scaling.joins import task_count
 from wordspan.sources import filesystem
 
+_WILDCARDS = frozenset("*?[{")
 _HIDDEN_NAME = r"\A[._]"
 _NOT_A_FILE_NAME = r"[/:\x00]|\A\.{0,2}\z"
 
 
 def read_corpus(spark: SparkSession, pattern: str, full_paths: bool = False) -> DataFrame:
-    """Read each file matching ``folder/name-pattern`` whole, as ``doc_id, body``.
+    """Read each file of a folder, or each that matches ``folder/name-pattern``, whole, as ``doc_id, body``.
 
     A document is named by its file's base name; pass ``full_paths`` if the pattern spans folders whose
     files may share names. Bodies keep their line ends and byte order marks. Empty files, and names
-    starting with ``.`` or ``_``, give no row.
+    starting with ``.`` or ``_``, give no row. A folder that does not exist is an error.
     """
+    if _WILDCARDS.isdisjoint(pattern) and not filesystem.exists(spark, pattern):
+        raise FileNotFoundError(f"{pattern} does not exist.")
     # Matching names during the listing spares a separate status call for each of millions of files.
-    folder, _, names = pattern.rpartition("/")
+    folder, _, names = (f"{pattern}/*" if filesystem.is_folder(spark, pattern) else pattern).rpartition("/")
     files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder or ".")
     # Spark would start a task for every few dozen files, however small they are.
     files = files.coalesce(task_count(spark))
