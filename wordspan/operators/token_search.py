@@ -7,7 +7,7 @@ document that holds its anchor would cost the product of the two numbers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.index_search import match_held
@@ -34,7 +34,7 @@ def find_token_matches(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:
     return match_readings(materialize(group_readings(tokens, phrases)), phrases, key).drop("offset")
 
 
-def group_readings(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:
+def group_readings(tokens: DataFrame, phrases: PhraseSet, *also_by: Column) -> DataFrame:
     """Per document and passage ``offset``, the ``readings`` that some phrase could use. Works on streams."""
     overlap = phrases.longest - 1
     stride = passage_stride(overlap)
@@ -43,7 +43,7 @@ def group_readings(tokens: DataFrame, phrases: PhraseSet) -> DataFrame:
     return (
         phrases.keep_wanted(tokens)
         .selectExpr("*", f"explode({offsets}) AS offset")
-        .groupBy(*document_key(tokens), "offset")
+        .groupBy(*document_key(tokens), "offset", *also_by)
         .agg(F.expr("sort_array(collect_set(struct(int(pos - offset) AS index, word))) AS readings"))
     )
 

@@ -1,6 +1,7 @@
 """A live index, kept from a stream of saves and deletions."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +46,7 @@ class LiveIndex:
         """The current postings, each with the ``change_id`` that it comes from."""
         return self._table.read().where("NOT is_version").select("word", "doc_id", "positions", "change_id")
 
-    @property
+    @cached_property
     def _table(self) -> LayeredTable:
         schema = f"{schemas.POSTINGS}, changed_at timestamp, change_id bigint, is_version boolean"
         return LayeredTable(self.spark, self.location, schema, key=["doc_id"], partition_by=["is_version"])

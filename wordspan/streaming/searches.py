@@ -5,6 +5,7 @@ A search counts once however often it is delivered, and none is dropped for bein
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,11 @@ class SearchAnswers:
         """Answer each batch of searches from the collection as it is stored at that time."""
 
         def append_answers(new_searches: DataFrame, batch: int) -> None:
-            phrases = PhraseSet.of_many(new_searches.withColumn("is_valid", text.is_valid_query("query_text")))
-            postings = stored_postings(collection.read())
+            phrases = PhraseSet.of(new_searches.withColumn("is_valid", text.is_valid_query("query_text")))
+            postings = stored_postings(phrases.keep_wanted(collection.read()))
             matches = find_token_matches(unnest_positions(share_out(postings, *document_key(postings))), phrases)
             counts = count_hits(matches).withColumnRenamed("doc_count", "hit_count")
-            self._table.append(phrases.answer_counts(counts), batch)
+            sinks.append(self._table, phrases.answer_counts(counts), batch)
 
         distinct = sinks.without_repeats(searches, "search_id", self.remember_for).select("search_id", "query_text")
         return sinks.start_batches(distinct, self._table, append_answers, every)
@@ -49,7 +50,7 @@ class SearchAnswers:
         """The answers so far; ``hit_count`` counts the matching documents of all segments."""
         return self._table.read()
 
-    @property
+    @cached_property
     def _table(self) -> LayeredTable:
         schema = "search_id bigint, is_valid boolean, hit_count bigint, match_count bigint"
         return LayeredTable(self.spark, self.location, schema)
@@ -82,7 +83,7 @@ class StoreTimings:
         """The hours so far. Only finite, non-negative times count as timed."""
         return self._table.read()
 
-    @property
+    @cached_property
     def _table(self) -> LayeredTable:
         schema = (
             "hour_start timestamp, store string, searches bigint, timed_searches bigint,"
@@ -118,7 +119,7 @@ class DailyPhrases:
         best = top_per_group(self.read(), ["search_day"], [F.desc("searches"), "phrase"], limit, "phrase_rank")
         return best.select("search_day", "phrase_rank", "phrase", "searches")
 
-    @property
+    @cached_property
     def _table(self) -> LayeredTable:
         schema = "search_day date, phrase string, searches bigint"
         return LayeredTable(self.spark, self.location, schema, key=["search_day", "phrase"])

@@ -1,8 +1,10 @@
 """Standing phrase queries, matched against text as it arrives."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordspan.operators.phrase_set import PhraseSet
@@ -31,7 +33,7 @@ class PhraseAlerts:
 
         def append_alerts(saves: DataFrame, batch: int) -> None:
             hits = as_hits(find_matches(saves, phrases, ["change_id"]), save)
-            self._table.append(phrases.answer(hits), batch)
+            sinks.append(self._table, phrases.answer(hits), batch)
 
         saves = sinks.without_repeats(changes.where("NOT is_deleted"), "change_id", self.remember_for)
         return sinks.start_batches(saves.select(*save, "body"), self._table, append_alerts, every)
@@ -40,7 +42,7 @@ class PhraseAlerts:
         """The alerts so far."""
         return self._table.read()
 
-    @property
+    @cached_property
     def _table(self) -> LayeredTable:
         schema = "change_id bigint, query_id bigint, doc_id string, changed_at timestamp, positions array<int>"
         return LayeredTable(self.spark, self.location, schema)
@@ -53,26 +55,41 @@ class TokenMatches:
     The stream's state holds the tokens that some query could use, per document and passage. A batch
     searches only the passages that it added to. The state depends on the queries, so other queries need
     another location.
+
+    By default that state is kept for ever, so that no late token is lost. With ``remember_seconds`` it is
+    kept in overlapping periods that expire, and a match is found if its tokens arrive within that time of one
+    another. Arrival is the stream's ``received_at`` column if it has one, and else the clock.
     """
 
     spark: SparkSession
     location: str
+    remember_seconds: int | None = None
 
     def start(self, tokens: DataFrame, queries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Read a stream of ``doc_id, pos, token`` and store each match when its last token has come."""
         phrases = PhraseSet.of(queries)
 
         def store_matches(passages: DataFrame, _: int) -> None:
-            sinks.upsert(self._table, phrases.answer(match_readings(passages, phrases, ["doc_id"])))
+            sinks.upsert(self._table, phrases.answer(match_readings(passages, phrases, ["doc_id", "period"])))
 
-        passages = group_readings(normalize_words(tokens), phrases)
-        return sinks.start_batches(passages, self._table, store_matches, every)
+        return sinks.start_batches(self._passages(normalize_words(tokens), phrases), self._table, store_matches, every)
 
     def read(self) -> DataFrame:
         """``query_id, doc_id, pos`` for the matches so far, each once."""
-        return self._table.read().drop("offset")
-
-    @property
+        matches = self._table.read().drop("offset", "period")
+        return matches if self.remember_seconds is None else matches.distinct()
+
+    def _passages(self, words: DataFrame, phrases: PhraseSet) -> DataFrame:
+        if self.remember_seconds is None:
+            return group_readings(words, phrases).selectExpr("*", "0L AS period")
+        if "received_at" not in words.columns:
+            words = words.withColumn("received_at", F.current_timestamp())
+        step = f"{self.remember_seconds} seconds"
+        periods = F.window("received_at", f"{2 * self.remember_seconds} seconds", step)
+        passages = group_readings(words.withWatermark("received_at", step), phrases, periods)
+        return passages.withColumn("period", F.unix_seconds("window.start"))
+
+    @cached_property
     def _table(self) -> LayeredTable:
-        schema = "query_id bigint, doc_id string, pos int, offset bigint"
-        return LayeredTable(self.spark, self.location, schema, key=["doc_id", "offset"])
+        schema = "query_id bigint, doc_id string, pos int, offset bigint, period bigint"
+        return LayeredTable(self.spark, self.location, schema, key=["doc_id", "offset", "period"])
