@@ -41,8 +41,9 @@ def test_alternatives_and_exclusions(documents_of, queries_of):
 
 
 def test_the_tightest_window_wins_and_a_wide_one_is_no_hit(documents_of, queries_of):
-    documents = documents_of({"a": "red x x fox red fox", "b": "red" + " x" * 10 + " fox", "c": "red" + " x" * 11 + " fox"})
-    assert_rows(query_modes.search_proximity(documents, queries_of("red fox", "red red")), [(1, "a", 3, 4), (1, "b", 0, 11)])
+    documents = documents_of({"a": "red x x fox red fox", "b": f"red{' x' * 10} fox", "c": f"red{' x' * 11} fox"})
+    windows = query_modes.search_proximity(documents, queries_of("red fox", "red red"))
+    assert_rows(windows, [(1, "a", 3, 4), (1, "b", 0, 11)])
 
 
 def test_a_number_in_a_query_holds_a_place(documents_of, queries_of):
@@ -52,17 +53,20 @@ def test_a_number_in_a_query_holds_a_place(documents_of, queries_of):
 
 
 def test_wildcards_cover_whole_words(documents_of, queries_of):
-    hits = query_modes.search_wildcard(documents_of({"a": "re fox bred ox ready box"}), queries_of("re* *ox", "fox", "*"))
+    documents = documents_of({"a": "re fox bred ox ready box"})
+    hits = query_modes.search_wildcard(documents, queries_of("re* *ox", "fox", "*"))
     assert_rows(hits, [(1, "a", [0, 4])])
 
 
 def test_a_snippet_keeps_the_wording(documents_of, queries_of):
-    hits = result_pages.hit_snippets(documents_of({"a": " 1 2 3\n4 5 é\nRed,  fox! 7", "b": "owl"}), queries_of("red fox"))
+    documents = documents_of({"a": " 1 2 3\n4 5 é\nRed,  fox! 7", "b": "owl"})
+    hits = result_pages.hit_snippets(documents, queries_of("red fox"))
     assert_rows(hits, [(1, "a", 7, 13, 3, "2 3 4 5 é Red, fox! 7")])
 
 
 def test_bm25_prefers_the_shorter_document(documents_of, queries_of):
-    ranked = weighting.rank_bm25(documents_of({"a": "fox x y", "b": "fox", "c": "x y", "d": "1"}), queries_of("fox fox"))
+    documents = documents_of({"a": "fox x y", "b": "fox", "c": "x y", "d": "1"})
+    ranked = weighting.rank_bm25(documents, queries_of("fox fox"))
     idf = math.log(1 + 1.5 / 2.5)
     assert_rows(ranked, [(1, 1, "b", idf * 2.2 / 1.75), (1, 2, "a", idf * 2.2 / 2.65)])
 
@@ -70,7 +74,8 @@ def test_bm25_prefers_the_shorter_document(documents_of, queries_of):
 def test_a_search_sees_the_corpus_of_its_moment(documents_of, table):
     log = table("file_changes", (1, "a", True, None, at(1), at(9)), (2, "a", False, "fox fox", at(3), at(3)))
     searches = table("search_log", *((hour, "fox", None, None, at(hour), at(hour)) for hour in range(4)))
-    found = changes.search_as_of(documents_of({"a": "fox"}), log, searches.select("search_id", "query_text", "searched_at"))
+    asked = searches.select("search_id", "query_text", "searched_at")
+    found = changes.search_as_of(documents_of({"a": "fox"}), log, asked)
     assert_rows(found, [(0, 1, 1), (1, 0, 0), (2, 0, 0), (3, 1, 2)])
 
 
@@ -93,7 +98,8 @@ def test_the_leftmost_longest_part_is_offered(documents_of, queries_of):
 
 
 def test_only_the_longest_frequent_phrase_is_listed(documents_of):
-    documents = documents_of({"a": "one two three x", "b": "one two three one two three", "c": "y one two three", "d": "one two"})
+    shared = "one two three"
+    documents = documents_of({"a": f"{shared} x", "b": f"{shared} {shared}", "c": f"y {shared}", "d": "one two"})
     assert_rows(shared_phrases.frequent_phrases(documents), [("one two three", 3, 3, 4)])
 
 

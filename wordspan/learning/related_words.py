@@ -125,7 +125,9 @@ def _nearest(vectors: DataFrame, dimensions: int, limit: int, groupings: int) ->
     buckets = math.ceil(word_count / max(_BUCKET_WORDS, 2 * limit + 2))
     placed = materialize(vectors.select("word", "vector", cells("vector").alias("cells")))
     in_order = number_rows(
-        placed.selectExpr("word", "vector", "posexplode(cells) AS (grouping, cell)"), ["grouping", "cell", "word"], "place"
+        placed.selectExpr("word", "vector", "posexplode(cells) AS (grouping, cell)"),
+        ["grouping", "cell", "word"],
+        "place",
     )
     return (
         share_out(in_order.selectExpr("word", "vector", f"place * {buckets} DIV {word_count} AS bucket"), "bucket")

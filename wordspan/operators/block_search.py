@@ -27,7 +27,9 @@ def blocks_to_visit(blocks: DataFrame, phrases: PhraseSet) -> DataFrame:
     )
     probes = needs.join(blocks, "word").selectExpr("term AS word", "explode(postings.doc_id) AS doc_id").distinct()
 
-    starts = ranges.selectExpr("word", "first_doc_id AS doc_id", "false AS is_probe", "1 AS block", "block_no", "last_doc_id")
+    starts = ranges.selectExpr(
+        "word", "first_doc_id AS doc_id", "false AS is_probe", "1 AS block", "block_no", "last_doc_id"
+    )
     both = starts.unionByName(probes.selectExpr("*", "true AS is_probe", "0 AS block"), allowMissingColumns=True)
     in_order = running_totals(materialize(both), ["word", "doc_id", "is_probe"], ["block"])
     first_probes = in_order.where("is_probe").groupBy("word", "block").agg(F.expr("min(doc_id) AS first_probe"))

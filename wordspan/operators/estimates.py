@@ -16,7 +16,7 @@ _REGISTER_BITS = 14
 # reported, 28 counters keep that error within an eighth of the threshold, and so does reading out 8 items.
 _COUNTERS_PER_REPORTED_PHRASE = 28
 _READ_OUT_PER_REPORTED_PHRASE = 8
-_MERGE_GROUPS = 64
+_SKETCHES_PER_MERGE = 16
 
 _SAMPLE_RESOLUTION = 1 << 40
 
@@ -52,13 +52,13 @@ def approx_common_phrases(documents: DataFrame, length: int = 3, one_in: int = 5
     """The phrases of ``length`` words that make up at least one in ``one_in`` of all such phrases.
 
     None of them is missed, none rarer than half of that is reported, and ``occurrence_estimate`` is off by
-    at most a quarter of that. Each task keeps one sketch of fixed size. The sketches are merged in groups,
-    and the groups' leading phrases are added up.
+    at most a quarter of that. Each task keeps one sketch of fixed size. The sketches are merged in groups
+    of fixed size, and the groups' leading phrases are added up.
     """
     read_out, counters = one_in * _READ_OUT_PER_REPORTED_PHRASE, one_in * _COUNTERS_PER_REPORTED_PHRASE
     groups = materialize(
         word_ngrams(documents, length)
-        .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"))
+        .groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge_group"))
         .agg(F.expr(f"approx_top_k(phrase, {read_out}, {counters}) AS leaders"), F.expr("count(*) AS seen"))
     )
     total = groups.agg(F.sum("seen")).first()[0] or 0

@@ -30,7 +30,9 @@ def evaluate_search(documents: DataFrame, queries: DataFrame, labels: DataFrame)
         .select("doc_id", "judgments.query_id", "judgments.mean_grade", "judgments.phrase")
     )
     distinct_words = F.expr("' ' || concat_ws(' ', array_distinct(split(words, ' '))) || ' '")
-    has_all_terms = F.expr("phrase != '' AND forall(split(phrase, ' '), t -> contains(distinct_words, ' ' || t || ' '))")
+    has_all_terms = F.expr(
+        "phrase != '' AND forall(split(phrase, ' '), term -> contains(distinct_words, ' ' || term || ' '))"
+    )
     outcomes = (
         judged.join(documents, "doc_id")
         .withColumn("words", once(F.concat(F.lit(" "), text.normalize("body"), F.lit(" "))))

@@ -53,7 +53,8 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
     found = phrases.table.derive(find_matches(documents, phrases).select("phrase").distinct())
     word_sets = documents.select("doc_id", F.array_distinct(text.terms("body")).alias("words"))
     holdings = phrases.keep_wanted(
-        word_sets.selectExpr("*", "size(words) AS richness").selectExpr("doc_id", "richness", "explode_outer(words) AS word")
+        word_sets.selectExpr("*", "size(words) AS richness")
+        .selectExpr("doc_id", "richness", "explode_outer(words) AS word")
     )
     dictionary = holdings.groupBy("word").agg(
         F.expr("count(*) AS frequency"), F.expr("max_by(doc_id, richness) AS richest_doc")

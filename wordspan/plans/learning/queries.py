@@ -36,7 +36,7 @@ def predict_search_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each word that is common enough to learn from, the five words used most like it."""
+    """For each word that stands near any other, five words that are used like it."""
     return related_words.learn_related_words(tables.corpus(spark, data_dir))
 
 

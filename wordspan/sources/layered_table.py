@@ -163,9 +163,6 @@ class LayeredTable:
     def _live(self) -> list[_Layer]:
         layers = self._committed()
         start = max((layer.number for layer in layers if layer.kind == _BASE), default=0)
-        merged = [layer.batches for layer in layers if len(layer.batches) > 1]
-        return [
-            layer
-            for layer in layers
-            if layer.number >= start and not (len(layer.batches) == 1 and any(layer.batches[0] in run for run in merged))
-        ]
+        merged = {batch for layer in layers if len(layer.batches) > 1 for batch in layer.batches}
+        current = (layer for layer in layers if len(layer.batches) != 1 or layer.batches[0] not in merged)
+        return [layer for layer in current if layer.number >= start]
