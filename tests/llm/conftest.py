@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use inside, and one that needs quoting.
-CLASHING_NAMES = ["key", "Key_", "count", "size", "rank", "node", "words", "tokens", "plan", "source_key", "digest", "a.b"]
+CLASHING_NAMES = "key Key_ count size rank node words tokens plan source_key digest a.b".split()
 
 
 @pytest.fixture(scope="session")

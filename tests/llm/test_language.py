@@ -53,7 +53,8 @@ def test_held_out_accuracy(spark, medium_dir):
 
 def test_odd_rows(table_of):
     rows = [(1, None), (2, ""), (3, "12 ?! ½"), (None, "ab"), (4, "ab"), (4, "ab"), (5, "漢")]
-    found = identify_language(table_of(rows), {"second": ["a"], "first": ["a"]}).selectExpr("*", "score > 0").drop("score")
+    tied = {"second": ["a"], "first": ["a"]}
+    found = identify_language(table_of(rows), tied).selectExpr("doc_id", "lang_pred", "score > 0")
     assert_rows(
         found,
         [*((n, "und", False) for n in (1, 2, 3)), *((n, "first", True) for n in (None, 4, 4)), (5, "first", False)],

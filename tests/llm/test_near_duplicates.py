@@ -50,7 +50,7 @@ def test_no_link_is_lost_in_a_bucket_whose_hub_resembles_nothing(table_of, tangl
 
 
 def test_a_pair_right_on_the_threshold_is_linked(table_of):
-    texts = {1: "a b c d e", 2: "A  b\tc\x0bd\re f", 3: "p q r s", 4: "p q r s t", 5: "É", 6: "é", 7: " é\n", 8: "a\xa0b"}
+    texts = dict(enumerate(["a b c d e", "A  b\tc\x0bd\re f", "p q r s", "p q r s t", "É", "é", " é\n", "a\xa0b"], 1))
     found = find_near_duplicates(table_of(texts.items()), Similarity(2))
     assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(2, 1), (7, 6)])
 

@@ -54,7 +54,8 @@ def test_a_doubtful_text_follows_its_site_and_a_clear_one_does_not(table_of, wit
         documents.append((n, " ".join(words), f"https://www.{'spam' if n % 2 else 'fine'}.example/news/{n}"))
         labels.append((n, int(is_good), None))
     doubtful = " ".join(random_words(rng, 30, 200))
-    probes = [(doubtful, "fine"), (doubtful, "spam"), (f"{doubtful} jackpot", "fine"), (f"{doubtful} insightful", "spam")]
+    cases = [("", "fine"), ("", "spam"), ("jackpot", "fine"), ("insightful", "spam")]
+    probes = [(f"{doubtful} {cue}", host) for cue, host in cases]
     documents += [(-n, text, f"http://{host}.EXAMPLE/other/1") for n, (text, host) in enumerate(probes, 1)]
     scores = score_quality(table_of(documents, DOCUMENTS), table_of(labels, LABELS), *site_of("url"))
     assert_rows(scores.where("doc_id < 0").select("doc_id", "keep"), [(-1, True), (-2, False), (-3, False), (-4, True)])

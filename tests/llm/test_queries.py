@@ -38,19 +38,22 @@ def test_base_license_phrases_are_all_counted_even_where_suppressed(spark, table
     expected = []
     for doc_id, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        starts = {i: BASE_LABELS.get(" ".join(words[i : i + 4])) or BASE_LABELS.get(" ".join(words[i : i + 3])) for i in range(len(words))}
-        places = [start for start, label in starts.items() if label]
+        runs = ((start, " ".join(words[start : start + n])) for start in range(len(words)) for n in (3, 4))
+        starts = {start: BASE_LABELS[run] for start, run in runs if run in BASE_LABELS}
+        places = list(starts)
         labels = ",".join(sorted({starts[place] for place in places}))
         expected.append((doc_id, len(words), len(places), min(places, default=None), max(places, default=None), labels))
     found = queries.scan_licenses(spark, str(tmp_path))
     assert_rows(found.drop("labels", "score"), expected)
-    assert_rows(found.where("doc_id < 4").select("labels"), [("",), ("cc-by-nc,cc-by-nc-sa",), ("apache-2,mit",), ("",)])
+    assert_rows(found.where("doc_id IN (1, 2)").select("labels"), [("cc-by-nc,cc-by-nc-sa",), ("apache-2,mit",)])
+    assert_rows(found.where("doc_id IN (0, 3)").select("labels"), [("",), ("",)])
 
 
 def test_shards_hold_every_text(spark, small_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in brute_force.table(small_dir, "documents")}
     found = queries.shard_documents(spark, small_dir)
-    assert_rows(found.select("doc_id", "size", "text_crc32"), [(n, len(t) + 1, zlib.crc32(t)) for n, t in texts.items()])
+    digests = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert_rows(found.select("doc_id", "size", "text_crc32"), digests)
     assert_rows(found.select("shard", "slot"), [(n % 8, n // 8) for n in range(len(texts))])
 
 

@@ -65,7 +65,8 @@ def test_the_files_hold_the_whole_stream_in_training_order(spark, table_of, byte
     everything = read_token_shards(spark, str(tmp_path / "tokens"))
     assert b"".join(row.data for row in sorted(everything.collect())) == data
     for first in (300, layout.sequences):
-        assert_rows(read_token_shards(spark, str(tmp_path / "tokens"), first), rows_of(everything.where(f"slot >= {first}")))
+        resumed = read_token_shards(spark, str(tmp_path / "tokens"), first)
+        assert_rows(resumed, rows_of(everything.where(f"slot >= {first}")))
 
 
 def test_an_empty_table(spark, table_of, byte_vocabulary, tmp_path):

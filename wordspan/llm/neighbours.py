@@ -200,7 +200,8 @@ def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> Data
     finished = active.selectExpr("query", "explode(frontier) AS node")
 
     def visits(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for query, code, floor, members, codes in zip(*map(_values, batch.columns[:3]), *map(_lists, batch.columns[3:])):
+        columns = [*map(_values, batch.columns[:3]), *map(_lists, batch.columns[3:])]
+        for query, code, floor, members, codes in zip(*columns):
             (scores,) = _cosines(code[None], codes)
             nearer = scores > floor
             yield np.full(nearer.sum(), query), members[nearer], scores[nearer]
@@ -214,7 +215,8 @@ def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> Data
             .groupBy(F.col("node").alias("query"))
             .agg(F.expr("collect_list(struct(score, neighbour)) AS seen"))
         )
-        widened = F.slice(F.sort_array(F.array_distinct(F.concat("beam", F.coalesce("seen", no_edges))), False), 1, width)
+        known = F.array_distinct(F.concat("beam", F.coalesce("seen", no_edges)))
+        widened = F.slice(F.sort_array(known, asc=False), 1, width)
         state = stage(
             active.join(seen, "query", "left")
             .withColumn("next", once(widened))

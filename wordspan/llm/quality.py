@@ -114,7 +114,7 @@ def site_priors(rows: DataFrame, evidence: Mapping[str, Column]) -> DataFrame:
         corpus_rate = (total + 1 - own) / (count + 1)
         host_rate = (host_weight * corpus_rate + F.col(f"host_{name}_sum") - own) / (host_weight + F.col("host_n") - 1)
         priors[name] = (path_weight * host_rate + F.col(f"{name}_sum") - own) / (path_weight + F.col("n") - 1)
-    return sites.join(rows, ["host", "path"]).select(*rows.columns, *(rate.alias(name) for name, rate in priors.items()))
+    return sites.join(rows, ["host", "path"]).withColumns(priors).select(*rows.columns, *priors)
 
 
 def _prior_weight(between: float, variance: float, degrees: float, effective_rows: float) -> float:
@@ -157,7 +157,8 @@ def _judged(
     for name, base_rate, weights in zip(names, classifier.base_rates, classifier.weights):
         prior = F.least(F.greatest(f"{name}_site", F.lit(_CERTAINTY)), F.lit(1 - _CERTAINTY))
         posterior = _probability(log_odds[name] - math.log(base_rate / (1 - base_rate)) + F.log(prior / (1 - prior)))
-        columns += [posterior.alias(f"{name}_score"), _probability(log_odds[name]).alias(f"{name}_text"), f"{name}_site"]
+        alone = _probability(log_odds[name])
+        columns += [posterior.alias(f"{name}_score"), alone.alias(f"{name}_text"), f"{name}_site"]
         if weights[1:].any():
             passed.append((posterior if criteria[name] else 1 - posterior) >= threshold)
     return pooled.select("key", "doc_id", reduce(and_, passed).alias("keep"), *columns)

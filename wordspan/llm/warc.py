@@ -107,7 +107,10 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 4 << 20, st
     the records up to the damage. Empty files and folders hold no records.
     """
     files = stage(
-        spark.read.format("binaryFile").load(location).selectExpr("_metadata.file_path AS file", "length").where("length > 0")
+        spark.read.format("binaryFile")
+        .load(location)
+        .selectExpr("_metadata.file_path AS file", "length")
+        .where("length > 0")
     )
     splits = files.selectExpr("file", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
 
@@ -119,7 +122,8 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 4 << 20, st
         for file, entry in rows:
             yield from _records(file, entry, (entry // split_bytes + 1) * split_bytes, strict)
 
-    candidates = map_rows(share_out(splits, "file", "start"), propose, "file string, offset long, successor long, exit long")
+    links = "file string, offset long, successor long, exit long"
+    candidates = map_rows(share_out(splits, "file", "start"), propose, links)
     most_splits = -(-(files.agg(F.max("length")).first()[0] or 1) // split_bytes)
     entries = _reachable_entries(files, stage(candidates), jumps=(most_splits - 1).bit_length())
     columns = ", ".join(f"{name} string" for name in [*_HEADER_COLUMNS, "page_id"])

@@ -71,7 +71,9 @@ def _parse_member(read: Reader, offset: int, with_block: bool) -> Record | None:
     if successor is None or header is None:
         return None
     fields, start, end = header
-    return Record(fields, data[start:end] if with_block else None, successor) if end + len(_BLANK_LINE) == size else None
+    if end + len(_BLANK_LINE) != size:
+        return None
+    return Record(fields, data[start:end] if with_block else None, successor)
 
 
 def _inflate(read: Reader, offset: int) -> Iterator[tuple[bytes, int | None]]:
