@@ -2,6 +2,11 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables ``labels`` and ``benchmark``.
 All but the last return the columns of ``documents``.
+
+Odd rows fare as the operators' docstrings say. In short: the first stage drops null and empty texts, and the
+second keeps one of a repeated row. Null ids, languages and sources pass, texts of any length are read whole,
+and an empty table stays empty. Extra columns are carried along, except for the names that the last two stages
+use themselves: ``epoch``, ``block_order``, ``shard`` and ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests import brute_force
-from tests.llm.texts import near_duplicate_rows
+from tests.llm.texts import near_duplicate_rows, random_words
 from tests.results import assert_rows
 from wordspan.llm import queries
 from wordspan.llm.expected import expected_sql
@@ -80,7 +81,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_dir):
     assert ids(placed) == ids(mixed) and len({(row.shard, row.slot) for row in placed}) == len(placed)
 
 
-def test_the_pipeline_runs_from_a_folder(spark, small_dir):
-    placed = corpus_pipeline.run(spark, small_dir)
-    assert placed.columns == [*read_table(spark, small_dir, "documents").columns, "shard", "slot"]
-    assert {row.shard for row in placed.collect()} == set(range(corpus_pipeline.SHARDS))
+def test_odd_rows_pass_through_the_pipeline(spark, table_of, small_dir):
+    rows = [tuple(row.values()) for row in brute_force.table(small_dir, "documents")]
+    rng = random.Random(2)
+    texts = [" ".join(random_words(rng, count)) for count in (50, 50, 50, 100_000)]
+    odd = [(-1, None), (-2, ""), (None, texts[0]), (-3, texts[1]), (-3, texts[1]), (-4, texts[2]), (-5, texts[3])]
+    docs = table_of(rows + [(*row, None, None, None) for row in odd], TABLE_SCHEMAS["documents"])
+    docs = docs.withColumn("source", F.lit(None).cast("string"))
+    columns = docs.columns
+    for _, apply in corpus_pipeline.STAGES:
+        docs = stage(apply(spark, docs, small_dir))
+    assert docs.columns == [*columns, "shard", "slot"]
+    assert_rows(docs.where("lang IS NULL").select("doc_id"), [(None,), (-3,), (-4,), (-5,)])
+
+
+def test_the_pipeline_runs_on_a_folder_of_empty_tables(spark, table_of, tmp_path):
+    for name, schema in TABLE_SCHEMAS.items():
+        table_of([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path))
+    assert placed.columns == [*read_table(spark, str(tmp_path), "documents").columns, "shard", "slot"]
+    assert placed.isEmpty()

@@ -1,0 +1,29 @@
+"""A blocked Bloom filter in built-in expressions, to thin out a large table before it is joined."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Each value sets five bits of one 64-bit block. With a block per value, fewer than 1 in 10,000 others pass.
+_BITS_PER_VALUE = 5
+_BLOCKS_PER_PAGE = 1024
+
+# 32 MiB. More values than blocks only let more others pass.
+_MAX_PAGES = 4096
+
+
+def keep_likely_members(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    """All rows whose 64-bit hash in ``column`` is among the members', and a few others. They are not shuffled."""
+    blocks = min(members.count() // _BLOCKS_PER_PAGE + 1, _MAX_PAGES) * _BLOCKS_PER_PAGE
+    block = f"pmod({column}, {blocks})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({column}, {22 + 6 * n}) & 63))" for n in range(_BITS_PER_VALUE))
+    pages = (
+        members.selectExpr(f"{block} AS block", f"{mask} AS bits")
+        .union(rows.sparkSession.range(blocks).selectExpr("id", "0L"))
+        .groupBy("block")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(F.expr(f"block div {_BLOCKS_PER_PAGE} AS bloom_page"))
+        .agg(F.expr("sort_array(collect_list((block, bits))).bits AS bloom_bits"))
+    )
+    stored = f"bloom_bits[int({block} % {_BLOCKS_PER_PAGE})]"
+    is_set = F.expr(f"bloom_page = {block} div {_BLOCKS_PER_PAGE} AND ~{stored} & ({mask}) = 0")
+    return rows.join(F.broadcast(pages), is_set, "left_semi")

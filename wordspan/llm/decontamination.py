@@ -3,33 +3,31 @@
 The containment of an item in a document is the share of the item's distinct word shingles that the document
 has too. Unlike Jaccard similarity it does not fade as the document grows.
 
-1. An item's MinHash sketch, its lowest shingle hashes, is a uniform sample of its shingles. The share of the
-   sketch found in a document estimates the containment (Broder, "On the resemblance and containment of
-   documents", 1997).
-2. Items are partitioned by size, in powers of two. Each partition has the shortest sketch that is safe for
-   its largest item, the hash ceiling under which its sketches lie, and the size of the smallest document
-   that could hold one of its items.
+1. An item's MinHash sketch, its lowest shingle hashes, is a sample of its shingles. The share of the sketch
+   found in a document estimates the containment (Broder, "On the resemblance and containment of documents",
+   1997). Shingles that several items share, such as a question template, are sampled last.
+2. Items are partitioned by size, in powers of two. Each partition has the shortest sketch that cannot miss its
+   largest item, the hash ceiling under which its sketches lie, and the size of the smallest document that
+   could hold one of its items.
 3. A document is sketched down to the ceiling of the partitions that it is large enough for. Items that share
-   a few sketch values with it are its candidates.
-4. Only documents with candidates are read again, and compared with them on the shingles themselves.
+   enough sketch values with it are its candidates. A Bloom filter of bounded size discards nearly all other
+   values in place, so little is shuffled even for a benchmark that is too large to broadcast.
+4. Only documents with candidates are compared with them, on the shingles themselves.
 
 Only built-in expressions are used.
 """
 
-import math
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions.arrays import once
+from wordspan.llm.bloom import keep_likely_members
 from wordspan.llm.rows import row_key, without_keys
-from wordspan.scaling.joins import Lookup
+from wordspan.scaling.joins import Lookup, splittable
 from wordspan.scaling.workspace import stage
 
-_CANDIDATE_HITS = 3
-_MISS_PROBABILITY = 1e-9
-_SIZE_PARTITIONS = 32
+# A sketch has this many more values than a contained item of its partition can lack.
+_SPARE_VALUES = 3
 
 
 def find_contamination(
@@ -38,8 +36,7 @@ def find_contamination(
     """The ``item_id, text`` items that ``doc_id, text`` documents contain to at least ``threshold``.
 
     Returns ``doc_id, item_id, shared_shingles, item_shingles, containment``. Words are runs of letters and
-    digits in lower case, so neither punctuation nor line breaks hide an item. Every returned pair is exact.
-    A pair is missed with a probability under 1e-9, and never if the item stands in the document unchanged.
+    digits in lower case, so neither punctuation nor line breaks hide an item. The result is exact.
 
     An item shorter than ``shingle_words`` is searched for as one sequence. Items under ``min_item_words``,
     which any text may hold by chance, match nothing; nor do null and empty texts. Repeated rows count once,
@@ -56,19 +53,6 @@ def decontaminate(
     return without_keys(documents, row_key("text"), found.select("key"))
 
 
-def sketch_size(largest_item: int, threshold: float) -> int:
-    """How many MinHash values make a contained item of at most that many shingles a candidate."""
-    certain = math.ceil((1 - threshold) * largest_item) + _CANDIDATE_HITS
-
-    def miss_probability(size: int) -> float:
-        return sum(
-            math.comb(size, hits) * threshold**hits * (1 - threshold) ** (size - hits)
-            for hits in range(_CANDIDATE_HITS)
-        )
-
-    return next(n for n in count(_CANDIDATE_HITS) if n >= certain or miss_probability(n) <= _MISS_PROBABILITY)
-
-
 def _contained_items(
     documents: DataFrame, items: DataFrame, threshold: float, shingle_words: int, min_item_words: int
 ) -> DataFrame:
@@ -104,34 +88,43 @@ def _contained_items(
 
 def _sketch_items(items: DataFrame, threshold: float) -> DataFrame:
     """``item, width, shingles, item_shingles, partition, sketch`` for items with distinct words."""
-    sizes = F.lit([sketch_size(2**partition, threshold) for partition in range(_SIZE_PARTITIONS)])
-    hashes = F.sort_array(F.array_distinct(F.transform(_shingle_starts(), lambda start: F.xxhash64(_shingle(start)))))
+    hashes = F.array_distinct(F.transform(_shingle_starts(), lambda start: F.xxhash64(_shingle(start))))
+    shingled = stage(items.select("item", "width", _shingles().alias("shingles"), hashes.alias("hashes")))
+    uses = shingled.select("item", F.explode("hashes").alias("hash"))
+    in_sampling_order = (
+        uses.join(splittable(uses.groupBy("hash").count(), "hash").hint("merge"), "hash")
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list((count, hash))).hash AS hashes"))
+    )
+    sketch_size = F.ceil(F.pow(2, "partition") * (1 - threshold)).cast("int") + _SPARE_VALUES
     return (
-        items.select("item", "width", "words", once(_shingles()).alias("shingles"))
+        shingled.drop("hashes")
+        .join(in_sampling_order, "item")
         .withColumn("item_shingles", F.size("shingles"))
-        .withColumn("partition", F.ceil(F.log2("item_shingles")).cast("int"))
-        .withColumn("sketch", F.slice(hashes, 1, sizes[F.col("partition")]))
-        .drop("words")
+        .withColumn("partition", F.ceil(F.log2("item_shingles")))
+        .withColumn("sketch", F.slice("hashes", 1, sketch_size))
+        .drop("hashes")
     )
 
 
 def _candidates(texts: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
     """``key, width, items``: for each document and shingle width, the items that it may contain."""
-    sketched = sketched.withColumn("least_shared", F.greatest(F.floor(F.col("item_shingles") * threshold), F.lit(1)))
-    index = Lookup.of(sketched.select("item", "least_shared", F.explode("sketch").alias("hash")))
+    least_shared = F.greatest(F.floor(F.col("item_shingles") * threshold), F.lit(1))
+    sketched = sketched.withColumn("least_shared", least_shared)
+    least_hits = "size(sketch) - (item_shingles - least_shared) AS least_hits"
+    index = Lookup.of(sketched.selectExpr("item", least_hits, "explode(sketch) AS hash"))
     return (
-        index.join(_sketch_documents(texts, sketched), "hash")
-        .where("places >= least_shared")
-        .groupBy("key", "width", "item", "least_shared")
+        index.join(keep_likely_members(_sketch_documents(texts, sketched), index.rows, "hash"), "hash")
+        .groupBy("key", "width", "item", "least_hits")
         .agg(F.count_distinct("hash").alias("hits"))
-        .where(F.col("hits") >= F.least("least_shared", F.lit(_CANDIDATE_HITS)))
+        .where("hits >= least_hits")
         .groupBy("key", "width")
         .agg(F.collect_list("item").alias("items"))
     )
 
 
 def _sketch_documents(texts: DataFrame, sketched: DataFrame) -> DataFrame:
-    """``key, width, places, hash``: a document's hashes under the ceiling of the partitions that fit in it."""
+    """``key, width, hash``: a document's hashes under the ceiling of the partitions that fit in it."""
     # At most 32 rows for each shingle width.
     bounds = sketched.groupBy("width", "partition").agg(F.min("least_shared"), F.max(F.array_max("sketch"))).collect()
     widths = F.lit(sorted({row.width for row in bounds})).cast("array<int>")
@@ -148,7 +141,7 @@ def _sketch_documents(texts: DataFrame, sketched: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(_shingle_starts()))
         .withColumn("hash", once(F.xxhash64(_shingle(F.col("start")))))
         .where("hash <= ceiling")
-        .select("key", "width", "places", "hash")
+        .select("key", "width", "hash")
     )
 
 
