@@ -25,7 +25,7 @@ from wordspan.llm.batches import map_texts
 from wordspan.llm.minhash import MinHasher, shingle_set
 from wordspan.llm.rows import one_per_key, row_key, without_keys
 from wordspan.scaling.graphs import connected_components
-from wordspan.scaling.joins import Lookup
+from wordspan.scaling.joins import Lookup, splittable
 from wordspan.scaling.workspace import stage
 
 
@@ -81,11 +81,9 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     labels = _label_nodes(nodes, texts, similarity)
 
-    smallest = stage(labels.groupBy("component").agg(F.min("node").alias("smallest")))
-    components = stage(
-        nodes.join(labels.join(smallest, "component"), "node", "left").selectExpr(
-            "fingerprint", "coalesce(smallest, node) AS smallest"
-        )
+    smallest = splittable(labels.groupBy("component").agg(F.min("node").alias("smallest")), "component")
+    components = nodes.join(labels.join(smallest, "component"), "node", "left").selectExpr(
+        "fingerprint", "coalesce(smallest, node) AS smallest"
     )
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
     return signed.join(components, "fingerprint", "left").select(
@@ -108,34 +106,28 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, component`` for every linked node.
-
-    Aggregates are staged before they are joined back, because only then can Spark split a hot bucket.
-    """
+    """``node, component`` for every linked node."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared_buckets = stage(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = stage(members.join(shared_buckets, "bucket"))
+    shared_buckets = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = stage(members.join(splittable(shared_buckets, "bucket").hint("merge"), "bucket"))
     # Where texts share a passage, the shortest adds least to it and so is the closest to all the others.
-    hubs = stage(members.groupBy("bucket").agg(F.expr("min((size, node)).node AS hub")))
-    spokes = members.join(hubs, "bucket").where("node != hub")
+    hubs = members.groupBy("bucket").agg(F.expr("min((size, node)).node AS hub"))
+    spokes = members.join(splittable(hubs, "bucket"), "bucket").where("node != hub")
 
     sets = stage(_shingle_sets(texts, members.select("node").distinct(), similarity))
-    links = stage(_confirm(spokes, sets, similarity))
-    labels = stage(connected_components(links))
+    stars = spokes.selectExpr("hub", "node", "hub AS source", "node AS target")
+    labels = stage(connected_components(_confirm(stars, sets, similarity)))
 
-    unsettled = stage(_in_mixed_groups(stage(_labelled(spokes, labels)), "bucket").select("node", "component").distinct())
-    if unsettled.isEmpty():
-        return labels
-    prefixes = stage(_prefixes(sets.join(unsettled, "node"), similarity))
+    unsettled = _in_mixed_groups(stage(_labelled(spokes, labels)), "bucket").select("node", "component").distinct()
+    prefixes = stage(_prefixes(sets.join(stage(unsettled), "node"), similarity))
     for propose in (_star_pairs, _remaining_pairs):
         prefixes = stage(_in_mixed_groups(prefixes, "shingle"))
         if prefixes.isEmpty():
             break
-        found = stage(_confirm(propose(prefixes), sets, similarity))
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = stage(connected_components(links))
-            prefixes = _labelled(prefixes.drop("component"), labels)
+        merges = stage(connected_components(_confirm(propose(prefixes), sets, similarity)))
+        if not merges.isEmpty():
+            labels = stage(_merged(labels, merges).union(merges).distinct())
+            prefixes = _merged(prefixes, merges)
     return labels
 
 
@@ -150,16 +142,15 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``hub, node`` pairs that are similar enough on their full sets, as ``source, target`` links."""
+    """The components ``source, target`` of those ``hub, node`` pairs that are similar enough on their full sets."""
     part, whole = similarity.ratio
     return (
-        pairs.select("hub", "node")
-        .distinct()
+        pairs.distinct()
         .join(sets.toDF("hub", "hub_shingles").hint("merge"), "hub")
         .join(sets.hint("merge"), "node")
         .withColumn("shared", once(F.size(F.array_intersect("hub_shingles", "shingles"))))
         .where(f"shared * {whole}L >= (size(hub_shingles) + size(shingles) - shared) * {part}L")
-        .selectExpr("hub AS source", "node AS target")
+        .select("source", "target")
     )
 
 
@@ -167,11 +158,17 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move the rows to the components that their own have been merged into."""
+    joined = rows.join(merges.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).select(*rows.columns)
+
+
 def _mixed_groups(rows: DataFrame, group: str) -> DataFrame:
     """The groups whose rows lie in more than one component, with their number of rows as ``frequency``."""
     is_mixed = F.min("component") != F.max("component")
     counted = rows.groupBy(group).agg(F.count("*").alias("frequency"), is_mixed.alias("is_mixed"))
-    return stage(counted.where("is_mixed").drop("is_mixed"))
+    return splittable(counted.where("is_mixed").drop("is_mixed"), group).hint("merge")
 
 
 def _in_mixed_groups(rows: DataFrame, group: str) -> DataFrame:
@@ -201,7 +198,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _star_pairs(prefixes: DataFrame) -> DataFrame:
     """One more star for each shingle, around the node with the most room to spare."""
     hub = F.expr("max(struct(reach - size AS room, node, component, size, reach)) AS hub")
-    return _possible_pairs(stage(prefixes.groupBy("shingle").agg(hub).select("shingle", "hub.*")), prefixes)
+    hubs = splittable(prefixes.groupBy("shingle").agg(hub), "shingle")
+    return _possible_pairs(hubs.select("shingle", "hub.*"), prefixes)
 
 
 def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
@@ -217,9 +215,10 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     groups = components.groupBy("shingle").agg(
         F.expr("max((nodes, component)).component AS largest"), F.min("smallest_lead").alias("smallest_lead")
     )
-    rows = stage(prefixes.join(stage(groups), "shingle").where("reach >= smallest_lead"))
+    rows = stage(prefixes.join(splittable(groups, "shingle"), "shingle").where("reach >= smallest_lead"))
     inside, outside = rows.where("component = largest"), rows.where("component != largest")
-    return _possible_pairs(outside.where(leads), rows).union(_possible_pairs(outside.where(~leads), inside.where(leads)))
+    led_from_outside = _possible_pairs(outside.where(leads), rows)
+    return led_from_outside.union(_possible_pairs(outside.where(~leads), inside.where(leads)))
 
 
 def _possible_pairs(hubs: DataFrame, others: DataFrame) -> DataFrame:
@@ -227,5 +226,5 @@ def _possible_pairs(hubs: DataFrame, others: DataFrame) -> DataFrame:
         hubs.select("shingle", F.struct("node", "component", "size", "reach").alias("hub"))
         .join(others, "shingle")
         .where("hub.component != component AND hub.size <= reach AND size <= hub.reach")
-        .selectExpr("hub.node AS hub", "node")
+        .selectExpr("hub.node AS hub", "node", "hub.component AS source", "component AS target")
     )
