@@ -12,8 +12,9 @@ import tiktoken
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies cut a text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text into pieces before merging. The group keeps the common cases out
+# of the backtracking matcher that the lookahead needs.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 _CHUNK_CHARACTERS = 16_384
 _UP_TO_LAST_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
