@@ -8,9 +8,12 @@ texts that have it, so a single telling word counts in a text of any length, and
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.llm.batches import map_rows, map_texts
@@ -28,23 +31,24 @@ _NEWTON_STEPS = 100
 class TextClassifier:
     """For each label, its share among the training texts and its regression weights.
 
-    ``word_counts`` has a column per word bucket, sorted: the bucket, and for each label its number of texts
-    with and without that label. Its size is bounded by the number of buckets.
+    ``cues`` are the sorted word buckets that speak for or against any label, and ``strengths`` has a row for
+    each: for and against the first label, then the next. The number of buckets bounds both.
     """
 
-    labels: Sequence[str]
     base_rates: Sequence[float]
     weights: np.ndarray
-    word_counts: np.ndarray
+    cues: np.ndarray
+    strengths: np.ndarray
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``has_words`` and ``log_odds``, an array with a value for each label."""
-        word_counts, weights = texts.sparkSession.sparkContext.broadcast(self.word_counts), self.weights
-        base_rates = self.base_rates
+        model = texts.sparkSession.sparkContext.broadcast((self.weights, self.cues, self.strengths))
 
         def log_odds(text: bytes) -> tuple:
+            weights, cues, strengths = model.value
             shape, words = describe(text)
-            return len(words) > 0, (_features(shape, words, word_counts.value, base_rates) * weights).sum(axis=1)
+            features = _features(shape, len(words), strengths[_places(cues, words)])
+            return len(words) > 0, (features * weights).sum(axis=1)
 
         return map_texts(texts, log_odds, "has_words boolean, log_odds array<double>")
 
@@ -62,48 +66,70 @@ def fit_classifier(examples: DataFrame, labels: Sequence[str], max_examples: int
 
     sides = [F.count_if(F.col("answers")[number] == side) for number in range(len(labels)) for side in (True, False)]
     totals = np.reshape(described.agg(*sides).first(), (-1, 2))
-    base_rates = ((totals[:, 0] + 1) / (totals.sum(axis=1) + 2)).tolist()
-    counted = described.select("answers", F.explode("words").alias("word")).groupBy("word").agg(*sides)
-    columns = [f"column_{number}" for number in range(len(counted.columns))]
-    table = counted.toDF(*columns).select(*(F.col(name).cast("int") for name in columns)).toArrow().sort_by(columns[0])
-    word_counts = np.stack([column.to_numpy() for column in table.columns])
-    shared_counts = examples.sparkSession.sparkContext.broadcast(word_counts)
+    expected = ((totals + 1) / (totals.sum(axis=1, keepdims=True) + 2)).ravel()
+    counted = described.select("answers", F.explode("words").alias("word")).groupBy("word").agg(F.array(*sides))
+    cues, counts = _cue_counts(counted.toDF("word", "counts"), expected)
+    shared = examples.sparkSession.sparkContext.broadcast((cues, counts))
 
     def features(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """A text's own answers are taken out of the counts, as if it were new."""
+        all_cues, all_counts = shared.value
         for key, known, shape, words in rows:
-            own = np.array([answer is side for answer in known for side in (True, False)])
-            values = _features(np.array(shape), np.array(words, np.int32), shared_counts.value, base_rates, own)
+            own = [answer is side for answer in known for side in (True, False)]
+            others = all_counts[_places(all_cues, np.array(words, np.int32))] - own
+            values = _features(np.array(shape), len(words), _strengths(others, expected))
             yield key, [math.nan if answer is None else float(answer) for answer in known], values.ravel()
 
     featured = map_rows(described, features, "key long, answers array<double>, features array<double>")
     sample = stage(featured.orderBy("key").limit(max_examples)).toArrow().sort_by("key")
-    targets = sample["answers"].combine_chunks().flatten().to_numpy().reshape(-1, len(labels))
-    inputs = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(labels), _FEATURES)
+    targets, inputs = _matrix(sample["answers"], len(labels)), _matrix(sample["features"], len(labels), _FEATURES)
+    base_rates = expected[::2].tolist()
     weights = [_logistic_regression(inputs[:, n], targets[:, n], base_rates[n]) for n in range(len(labels))]
-    return TextClassifier(list(labels), base_rates, np.array(weights), word_counts)
-
-
-def _features(
-    shape: np.ndarray, words: np.ndarray, word_counts: np.ndarray, base_rates: Sequence[float], own: np.ndarray | int = 0
-) -> np.ndarray:
-    """A row for each label. A training text's ``own`` answers are taken out of the counts, as if it were new."""
-    places = np.searchsorted(word_counts[0], words)
-    places = places[places < word_counts.shape[1]]
-    places = places[word_counts[0, places] == words[: len(places)]]
-    counts = (word_counts[1:, places] - np.reshape(own, (-1, 1))).reshape(len(base_rates), 2, len(places))
-
-    expected = np.array([[[rate], [1 - rate]] for rate in base_rates])
-    strengths = (_wilson_lower_bound(counts, counts.sum(axis=1, keepdims=True)) - expected) / (1 - expected)
-    padded = np.concatenate([strengths.clip(0), np.zeros((len(base_rates), 2, _CUES_PER_SIDE))], axis=2)
-    strongest = np.sort(padded, axis=2)[:, :, -_CUES_PER_SIDE:].reshape(len(base_rates), -1)
-    together = padded.sum(axis=2) / math.sqrt(len(words) + 1)
-    return np.hstack([np.tile(np.append(1.0, shape), (len(base_rates), 1)), strongest, together])
-
-
-def _wilson_lower_bound(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    z = _CUE_STANDARD_ERRORS
-    spread = z * np.sqrt(hits * (trials - hits) / np.maximum(trials, 1) + z * z / 4)
-    return (hits + z * z / 2 - spread) / (trials + z * z)
+    return TextClassifier(base_rates, np.array(weights), cues, _strengths(counts, expected))
+
+
+def _cue_counts(counted: DataFrame, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that have some strength, or would without one contrary text, and their counts for each side."""
+    counts = F.col("counts").cast("array<double>")
+    is_cue = [
+        _wilson_lower_bound(counts[side], F.greatest(counts[side ^ 1] - 1, F.lit(0.0))) > rate
+        for side, rate in enumerate(expected.tolist())
+    ]
+    table = counted.where(reduce(or_, is_cue)).toArrow().sort_by("word")
+    return table["word"].to_numpy(), _matrix(table["counts"], len(expected))
+
+
+def _places(cues: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where those of the sorted words that are cues stand among the cues."""
+    places = np.searchsorted(cues, words)
+    places = places[places < len(cues)]
+    return places[cues[places] == words[: len(places)]]
+
+
+def _strengths(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    contrary = counts[:, np.arange(len(expected)) ^ 1]
+    return np.maximum(_wilson_lower_bound(counts, contrary) - expected, 0) / (1 - expected)
+
+
+def _wilson_lower_bound(hits: np.ndarray | Column, misses: np.ndarray | Column) -> np.ndarray | Column:
+    z, trials = _CUE_STANDARD_ERRORS, hits + misses + 1e-9
+    return (hits + z * z / 2 - z * (hits * misses / trials + z * z / 4) ** 0.5) / (trials + z * z)
+
+
+def _features(shape: np.ndarray, word_count: int, strengths: np.ndarray) -> np.ndarray:
+    """A row for each label: the constant 1, the shape, and for each side its strongest cues and their total."""
+    sides = np.zeros((strengths.shape[1], _CUES_PER_SIDE + 1))
+    strongest = np.sort(strengths, axis=0)[: -_CUES_PER_SIDE - 1 : -1]
+    sides[:, : len(strongest)] = strongest.T
+    sides[:, -1] = strengths.sum(axis=0) / math.sqrt(word_count + 1)
+    features = np.ones((len(sides) // 2, _FEATURES))
+    features[:, 1 : 1 + len(shape)] = shape
+    features[:, 1 + len(shape) :] = sides.reshape(len(features), -1)
+    return features
+
+
+def _matrix(lists: pa.ChunkedArray, *shape: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, *shape)
 
 
 def _logistic_regression(inputs: np.ndarray, targets: np.ndarray, base_rate: float) -> np.ndarray:

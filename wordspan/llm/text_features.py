@@ -1,7 +1,7 @@
 """What the document classifier sees of a text: a few measures of its shape, and its words."""
 
+import math
 import string
-import zlib
 from operator import eq
 
 import numpy as np
@@ -14,19 +14,16 @@ SHAPE_FEATURES = (
     "wordless_token_share",
     "stutter_share",
     "repeated_line_share",
-    "redundancy",
+    "repeated_word_share",
 )
 
 WORD_BUCKETS = 1 << 22
 
-_UPPER, _LOWER, _DIGIT, _SYMBOL, _OTHER = range(5)
-_BYTE_CLASSES = np.full(256, _OTHER, np.uint8)
-_BYTE_CLASSES[list(string.ascii_uppercase.encode())] = _UPPER
-_BYTE_CLASSES[list(string.ascii_lowercase.encode())] = _LOWER
-_BYTE_CLASSES[list(string.digits.encode())] = _DIGIT
-_BYTE_CLASSES[list(set(string.punctuation.encode()) - set(b".,;:?'\"()-"))] = _SYMBOL
-
-_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_PUNCTUATION = string.punctuation.encode()
+_PUNCTUATION_AS_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+_SYMBOLS = set(string.punctuation) - set(".,;:?'\"()-")
+_CLASSES = [string.ascii_uppercase, string.ascii_lowercase, string.digits, _SYMBOLS]
+_BYTE_CLASSES = np.array([[chr(byte) in members for byte in range(256)] for members in _CLASSES], np.int64)
 
 # Added to the denominators, so that a text of a few words looks ordinary and not extreme.
 _NEUTRAL_BYTES = 30
@@ -35,19 +32,20 @@ _NEUTRAL_TOKENS = 5
 
 def describe(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The whole text's ``SHAPE_FEATURES``, each from 0 to 1, and the hash buckets of its distinct words."""
-    counts = np.bincount(_BYTE_CLASSES[np.frombuffer(text, np.uint8)], minlength=_OTHER + 1)
+    upper, lower, digits, symbols = (_BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)).tolist()
     lowered = text.decode(errors="replace").lower().encode()
-    tokens, words = lowered.split(), lowered.translate(_WITHOUT_PUNCTUATION).split()
-    lines = [line for line in lowered.splitlines() if line.strip()]
+    tokens, words = lowered.split(), lowered.translate(_PUNCTUATION_AS_SPACE).split()
+    distinct_words, lines = set(words), [line for line in lowered.splitlines() if line.strip()]
     size, token_count = len(text) + _NEUTRAL_BYTES, len(tokens) + _NEUTRAL_TOKENS
     shape = [
-        counts[_UPPER] / (counts[_UPPER] + counts[_LOWER] + _NEUTRAL_BYTES),
-        counts[_SYMBOL] / size,
-        counts[_DIGIT] / size,
-        (len(tokens) - len(lowered.translate(None, string.punctuation.encode()).split())) / token_count,
+        upper / (upper + lower + _NEUTRAL_BYTES),
+        symbols / size,
+        digits / size,
+        max(len(tokens) - len(words), 0) / token_count,
         sum(map(eq, tokens, tokens[1:])) / token_count,
         (len(lines) - len(set(lines))) / (len(lines) + _NEUTRAL_TOKENS),
-        max(0, len(text) - len(zlib.compress(text, 1))) / size,
+        # On a logarithmic scale, the share of new words hardly depends on a text's length (Heaps' law).
+        1 - math.log(len(distinct_words) + _NEUTRAL_TOKENS, len(words) + _NEUTRAL_TOKENS),
     ]
-    buckets = np.fromiter(map(xxhash.xxh3_64_intdigest, set(words)), np.uint64) % np.uint64(WORD_BUCKETS)
-    return np.array(shape), np.unique(buckets.astype(np.int32))
+    buckets = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, distinct_words), np.int64) % WORD_BUCKETS)
+    return np.array(shape), buckets[np.diff(buckets, prepend=-1) > 0].astype(np.int32)
