@@ -65,7 +65,8 @@ def fit_classifier(examples: DataFrame, labels: Sequence[str], max_examples: int
     described = stage(map_texts(keyed, describe, "shape array<double>, words array<int>").dropDuplicates(["key"]))
 
     sides = [F.count_if(F.col("answers")[number] == side) for number in range(len(labels)) for side in (True, False)]
-    totals = np.reshape(described.agg(*sides).first(), (-1, 2))
+    example_count, *side_counts = described.agg(F.count("*"), *sides).first()
+    totals = np.reshape(side_counts, (-1, 2))
     expected = ((totals + 1) / (totals.sum(axis=1, keepdims=True) + 2)).ravel()
     counted = described.select("answers", F.explode("words").alias("word")).groupBy("word").agg(F.array(*sides))
     cues, counts = _cue_counts(counted.toDF("word", "counts"), expected)
@@ -80,8 +81,9 @@ def fit_classifier(examples: DataFrame, labels: Sequence[str], max_examples: int
             values = _features(np.array(shape), len(words), _strengths(others, expected))
             yield key, [math.nan if answer is None else float(answer) for answer in known], values.ravel()
 
-    featured = map_rows(described, features, "key long, answers array<double>, features array<double>")
-    sample = stage(featured.orderBy("key").limit(max_examples)).toArrow().sort_by("key")
+    chosen = described.where(F.pmod("key", F.lit(max(example_count, 1))) < max_examples)
+    featured = map_rows(chosen, features, "key long, answers array<double>, features array<double>")
+    sample = featured.toArrow().sort_by("key")[:max_examples]
     targets, inputs = _matrix(sample["answers"], len(labels)), _matrix(sample["features"], len(labels), _FEATURES)
     base_rates = expected[::2].tolist()
     weights = [_logistic_regression(inputs[:, n], targets[:, n], base_rates[n]) for n in range(len(labels))]
