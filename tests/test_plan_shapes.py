@@ -80,7 +80,7 @@ def test_lines_are_filtered_first_and_parsed_once(spark, small_dir, plan_of):
     entries = index_lines.read_entries(tables.read_table(spark, small_dir, "index_lines"))
     plan = plan_of(index_search.lookup_words(entries, ["red", "fox"]))
     assert plan.index("IN (red,fox)") < plan.index("regexp_extract_all")
-    assert plan.count("zip_with") == 1
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_top_hits_are_cut_before_the_shuffle(spark, small_dir, plan_of):

@@ -54,7 +54,8 @@ def search_phrase(postings: DataFrame, phrase: str) -> DataFrame:
     """Every document that holds one phrase, with the ``positions`` where it starts."""
     terms = text.terms_of(phrase)
     starts = _phrase_starts(f"split('{' '.join(terms)}', ' ')", _POOLED_POSITIONS)
-    return _held_by_document(lookup_words(postings, terms)).selectExpr(*document_key(postings), starts)
+    candidates = _held_by_document(lookup_words(postings, terms)).where(f"size(held) >= {len(set(terms))}")
+    return candidates.selectExpr(*document_key(postings), starts)
 
 
 def search_phrases(postings: DataFrame, queries: DataFrame) -> DataFrame:

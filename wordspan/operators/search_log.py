@@ -89,20 +89,21 @@ def _held_together(phrases: DataFrame, word_sets: DataFrame) -> DataFrame:
     richest document with the rarest term nearly always is one. Only the other sets meet every holder of that term.
     """
     phrases = phrases.withColumn("terms", F.expr("sort_array(array_distinct(split(phrase, ' ')))"))
-    term_sets = phrases.select("terms", "rarest").dropDuplicates(["terms"])
-    holds_all = "size(array_except(terms, words)) = 0"
-
-    likeliest = Lookup.of(term_sets.selectExpr("terms", "rarest[0].richest_doc AS doc_id"))
+    term_sets = materialize(phrases.select("terms", "rarest").dropDuplicates(["terms"]))
     computed = word_sets.withColumn("words", once(F.col("words")))
-    settled = materialize(likeliest.join(computed, "doc_id").where(holds_all).select("terms"))
+    holdings = computed.selectExpr("*", "explode_outer(words) AS word")
+
+    needs = Lookup.of(term_sets.selectExpr("rarest[0].richest_doc AS doc_id", "explode(terms) AS word", "terms"))
+    met = needs.join(holdings.drop("words"), ["doc_id", "word"]).groupBy("terms").count()
+    settled = materialize(met.where("count = size(terms)").select("terms"))
     unsettled = Lookup.of(
         term_sets.join(settled, "terms", "left_anti").selectExpr(
             "terms", "rarest[0].word AS word", "get(rarest, 1).word AS second"
         )
     )
     witnessed = (
-        unsettled.join_exploded(computed.selectExpr("*", "explode_outer(words) AS word"), "word", computed, ["doc_id"])
-        .where(f"array_contains(words, second) AND {holds_all}")
+        unsettled.join_exploded(holdings, "word", computed, ["doc_id"])
+        .where("array_contains(words, second) AND forall(terms, term -> array_contains(words, term))")
         .select("terms")
     )
     return phrases.join(settled.union(witnessed).distinct(), "terms").select("phrase")
