@@ -19,6 +19,8 @@ TEST_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
+    # They also gain from writing no marker files.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # Tiny inputs must still land in several partitions, or the seams between them would go untested.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     # Far from UTC and not a whole hour from it, so that a result which depends on the zone shows.
