@@ -12,7 +12,11 @@ from wordspan.sources.tables import write_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "WORDSPAN_WORK_DIR"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers, and the buffers that feed them, keep the memory of the largest batch that they have seen.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,15 +55,18 @@ def stage(frame: DataFrame) -> DataFrame:
     shuffles behind the table, so Spark may free them at once and a loop holds only those of one pass.
     """
     spark = frame.sparkSession
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with _staging_settings(spark):
         return write_table(frame, new_folder(spark, "stage"), compression="zstd")
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those settings that the session leaves open, and withdraw them afterwards."""
+    open_settings = [name for name in _STAGING_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STAGING_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in open_settings:
+            spark.conf.unset(name)
