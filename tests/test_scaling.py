@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.results import assert_rows
 from wordspan.scaling import graphs, ordering, workspace
-from wordspan.scaling.joins import Lookup, join_skewed
+from wordspan.scaling.joins import BROADCAST_SETTING, Lookup, join_skewed
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
@@ -21,6 +21,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
     assert not Lookup.of(table).is_small
 
 
+def test_a_large_table_is_cut_into_pieces_that_each_fit_a_broadcast(spark, use_settings):
+    use_settings({BROADCAST_SETTING: "16000"})
+    pieces = Lookup.pieces(spark.range(1000), "id")
+    assert len(pieces) == 3 and all(piece.is_small for piece in pieces)
+    assert sorted(row.id for piece in pieces for row in piece.rows.collect()) == list(range(1000))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")

@@ -21,6 +21,7 @@ from wordspan.operators import (
     weighting,
 )
 from wordspan.operators.phrase_set import PhraseSet
+from wordspan.scaling.joins import BROADCAST_SETTING
 from wordspan.sources.tables import TABLE_SCHEMAS
 
 
@@ -91,6 +92,20 @@ def test_the_three_reasons_for_a_miss(documents_of, queries_of):
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000, 1 << 20], ids=["shuffled", "in pieces", "whole"])
+def test_every_term_of_a_long_miss_must_be_in_one_document(documents_of, queries_of, use_settings, broadcast_bytes):
+    use_settings({BROADCAST_SETTING: str(broadcast_bytes)})
+    common = [f"w{letter}" for letter in "abcdefghijk"]
+    # The richest document of each rare word lacks a common one. Only "rarewk" has a poorer one that lacks none.
+    bodies = {word: " ".join([f"rare{word}", *(w for w in common if w != word), "and more"]) for word in common}
+    bodies["whole"] = " ".join(["rarewk", *common])
+    searches = queries_of(*(" ".join([*common, f"rare{word}"]) for word in common))
+    assert_rows(
+        search_log.explain_misses(documents_of(bodies), searches).select("rarest_term", "reason"),
+        [(f"rare{word}", "not_adjacent" if word == "wk" else "never_together") for word in common],
+    )
+
+
 def test_the_leftmost_longest_part_is_offered(documents_of, queries_of):
     documents = documents_of({"a": "red fox", "b": "old owl", "c": "old owl"})
     parts = search_log.longest_partial_match(documents, queries_of("a red fox old owl", "red fox", "elk"))

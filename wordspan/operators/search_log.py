@@ -1,5 +1,7 @@
 """Learning from logged searches: what they find, why they miss, and how long they take."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ _PERCENTILE_ACCURACY = 2000
 
 _SEED_TERMS = 4
 
+# Scanning a document's words for this many terms is cheaper than hashing the words once.
+_SCANNED_TERMS = 8
+
 
 def usable_time() -> Column:
     """``elapsed_ms`` if it is finite and not negative, else null."""
@@ -50,61 +55,59 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """
     phrases = PhraseSet.of_many(searches)
     found = phrases.table.derive(find_matches(documents, phrases).select("phrase").distinct())
-    holdings = materialize(
-        phrases.keep_wanted(
-            documents.select("doc_id", F.array_distinct(text.terms("body")).alias("words"))
-            .selectExpr("*", "size(words) AS richness")
-            .selectExpr("doc_id", "richness", "explode_outer(words) AS word")
-        )
-    )
-    dictionary = holdings.groupBy("word").agg(
-        F.expr("count(*) AS frequency"), F.expr("max_by(doc_id, richness) AS richest_doc")
+    word_sets = materialize(documents.select("doc_id", F.array_distinct(text.terms("body")).alias("words")))
+    dictionary = (
+        phrases.keep_wanted(word_sets.selectExpr("doc_id", "size(words) AS richness", "explode_outer(words) AS word"))
+        .groupBy("word")
+        .agg(F.expr("count(*) AS frequency"), F.expr("max_by(xxhash64(doc_id), richness) AS witness"))
     )
     misses = materialize(
         phrases.vocabulary.derive(dictionary)
         .join(found.join(phrases.word_uses(), "phrase", "left_anti"), "word", "left")
         .fillna({"frequency": 0})
         .groupBy("phrase", "askers")
-        .agg(F.expr("slice(sort_array(collect_list(struct(frequency, word, richest_doc))), 1, 2) AS rarest"))
+        .agg(F.expr("sort_array(collect_list(struct(frequency, word, witness))) AS by_rarity"))
+        .selectExpr("phrase", "askers", "concat_ws(' ', by_rarity.word) AS term_set", "by_rarity[0] AS rarest")
     )
-    together = _held_together(misses.where("rarest[0].frequency > 0"), holdings.select("doc_id", "word"))
+    known = misses.where("rarest.frequency > 0").select("term_set", "rarest.witness").distinct()
+    together = _held_together(phrases.table.derive(known.selectExpr("*", "split(term_set, ' ') AS terms")), word_sets)
     return (
-        phrases.table.derive(together.selectExpr("phrase", "true AS is_together"))
-        .join(misses, "phrase", "left")
+        phrases.table.derive(together.selectExpr("term_set", "true AS is_together"))
+        .join(misses, "term_set", "left")
         .selectExpr(
             "phrase",
             "askers AS searches",
-            """CASE WHEN rarest[0].frequency = 0 THEN 'unknown_term'
+            """CASE WHEN rarest.frequency = 0 THEN 'unknown_term'
                     WHEN is_together THEN 'not_adjacent'
                     ELSE 'never_together' END AS reason""",
-            "rarest[0].word AS rarest_term",
-            "int(rarest[0].frequency) AS rarest_frequency",
+            "rarest.word AS rarest_term",
+            "int(rarest.frequency) AS rarest_frequency",
         )
     )
 
 
-def _held_together(phrases: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The phrases all of whose terms some one document holds.
+def _held_together(term_sets: Lookup, word_sets: DataFrame) -> DataFrame:
+    """Each ``term_set`` all of whose ``terms``, listed rarest first, are among the ``words`` of some one document.
 
-    One witness is enough. For a phrase of common words the richest document with its rarest term nearly
-    always is one, so only the other phrases go through all the documents that hold their rarest term.
+    One witness is enough. For a set of common words the richest document with its rarest term nearly always
+    is one. The other sets are brought to the documents, in pieces that fit a broadcast, and tested in place
+    wherever their rarest term stands. So no pair of a set and a document is shuffled.
     """
-
-    def witnessed(candidates: DataFrame) -> DataFrame:
-        needs = candidates.selectExpr("phrase", "doc_id", "array_distinct(split(phrase, ' ')) AS words")
-        needs = needs.selectExpr("phrase", "doc_id", "size(words) AS needed", "explode_outer(words) AS word")
-        met = needs.join(holdings.hint("merge"), ["doc_id", "word"], "left_semi")
-        return met.groupBy("phrase", "doc_id", "needed").count().where("count = needed").select("phrase")
-
-    settled = materialize(witnessed(phrases.selectExpr("phrase", "rarest[0].richest_doc AS doc_id")))
-    unsettled = phrases.join(settled, "phrase", "left_anti")
-    anchors = Lookup.of(unsettled.selectExpr("phrase", "rarest[0].word AS word", "get(rarest, 1).word AS second"))
-    candidates = (
-        anchors.join(holdings, "word")
-        .selectExpr("phrase", "doc_id", "second AS word")
-        .join(holdings.hint("merge"), ["doc_id", "word"], "left_semi")
+    one_by_one = [
+        f"(size(terms) <= {place} OR array_contains(words, get(terms, {place})))" for place in range(1, _SCANNED_TERMS)
+    ]
+    the_rest = f"(size(terms) <= {_SCANNED_TERMS} OR size(array_except(terms, words)) = 0)"
+    holds_other_terms = " AND ".join([*one_by_one, the_rest])
+
+    tried = term_sets.join(word_sets.selectExpr("xxhash64(doc_id) AS witness", "words"), "witness")
+    settled = materialize(tried.where(f"{holds_other_terms} AND array_contains(words, terms[0])").select("term_set"))
+    unsettled = term_sets.derive(settled).join(term_sets.rows, "term_set", "left_anti")
+    anchors = word_sets.selectExpr("*", "explode_outer(words) AS anchor")
+    held = (
+        piece.join_exploded(anchors, "anchor", word_sets, ["doc_id"]).where(holds_other_terms).select("term_set")
+        for piece in Lookup.pieces(unsettled.selectExpr("term_set", "terms", "terms[0] AS anchor"), "term_set")
     )
-    return settled.union(witnessed(candidates).distinct())
+    return reduce(DataFrame.union, held, settled).distinct()
 
 
 def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The table is broadcast only if it proves to be within ``spark.wordspan.broadcast
 same joins run by shuffle, with hot keys salted or split by adaptive execution.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_BYTES = 24
 _FIELD_BYTES = 8
 _SALTED_SHARES_PER_PARTITION = 4
+_PIECE_FILL = 0.8
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,20 @@ class Lookup:
         rows = materialize(table)
         return cls(rows, fits_broadcast(rows.sparkSession, rows.agg(total_bytes(rows)).first()[0]))
 
+    @classmethod
+    def pieces(cls, table: DataFrame, key: str) -> list["Lookup"]:
+        """Cut the table by a hash of ``key`` into parts that should each fit a broadcast, and measure each.
+
+        This is for a join whose pairs far outnumber both sides, where reading the other side once per part
+        costs less than shuffling the pairs. A table stays whole if broadcasts are turned off.
+        """
+        rows = materialize(table)
+        size, limit = rows.agg(total_bytes(rows)).first()[0], _broadcast_limit(rows.sparkSession)
+        if size <= limit or limit <= 0:
+            return [cls(rows, size <= limit)]
+        count = math.ceil(size / (limit * _PIECE_FILL))
+        return [cls.of(rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == number)) for number in range(count)]
+
     def derive(self, rows: DataFrame) -> "Lookup":
         """The lookup for a table with at most one row, of like size, for each row of this one.
 
@@ -91,7 +107,11 @@ def row_bytes(frame: DataFrame) -> Column:
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a table of that many bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def join_skewed(frame: DataFrame, table: Lookup, on: str, weight: str, spread_by: str) -> DataFrame:
