@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame
 
 from tests.results import assert_rows
 from wordspan.jobs import search
-from wordspan.operators import evaluation, index_lines, index_search, indexing, inspection, result_pages, text_search
+from wordspan.operators import (
+    evaluation,
+    index_lines,
+    index_search,
+    indexing,
+    inspection,
+    result_pages,
+    search_log,
+    text_search,
+)
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.plans import archive
 from wordspan.plans.search import queries as search_queries
@@ -100,6 +109,20 @@ def test_evaluation_shuffles_no_text(spark, small_dir, files, plan_of):
     assert not re.search("body|words", shuffled_columns)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_bodies_are_thinned_out_even_when_their_ids_cannot_be_broadcast(spark, small_dir, files, plan_of):
+    queries, labels = tables.saved_queries(spark, small_dir), tables.read_table(spark, small_dir, "relevance_labels")
+    for result in result_pages.hit_snippets(files, queries), evaluation.evaluate_search(files, queries, labels):
+        plan = plan_of(result)
+        assert plan.index("Join condition: ((~bloom_bits") < re.search(r"\) Exchange\nInput.*body", plan).start()
+
+
+def test_term_sets_meet_the_documents_without_a_shuffle(spark, small_dir, files, plan_of):
+    plan = plan_of(search_log.explain_misses(files, tables.searches(spark, small_dir)))
+    assert "array_contains(words" in plan
+    assert not re.search(r"\) Exchange\nInput.*(doc_id|words)", plan)
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_the_audit_shuffles_no_single_positions(spark, small_dir, plan_of):
     plan = plan_of(inspection.audit_collection(tables.read_table(spark, small_dir, "index_entries")))

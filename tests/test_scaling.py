@@ -9,10 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.results import assert_rows
+from tests.results import assert_rows, rows_of
 from wordspan.scaling import graphs, ordering, workspace
+from wordspan.scaling.bloom import BloomFilter
 from wordspan.scaling.joins import BROADCAST_SETTING, Lookup, join_skewed
 
+JOIN_KINDS = ["inner", "left", "left_semi", "left_anti"]
+
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
     table = spark.range(100)
@@ -28,6 +31,23 @@ def test_a_large_table_is_cut_into_pieces_that_each_fit_a_broadcast(spark, use_s
     assert sorted(row.id for piece in pieces for row in piece.rows.collect()) == list(range(1000))
 
 
+def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
+    rows, hashed = spark.range(400_000), F.xxhash64("id")
+    bloom = BloomFilter.of(rows.where("id < 30000"), hashed)
+    kept = bloom.likely_members(rows, hashed)
+    members, others = kept.selectExpr("count_if(id < 30000)", "count_if(id >= 30000)").first()
+    assert members == 30_000 and others < 400
+    assert bloom.certain_others(rows, hashed).count() == 400_000 - members - others
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("how, key_type", [*((how, "long") for how in JOIN_KINDS), ("inner", "int")])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, how, key_type):
+    rows = spark.range(300).selectExpr("id AS bloom_bits", "nullif(id % 100, 7) AS key", "'text' AS `a.b`")
+    table = spark.range(0, 200, 9).selectExpr(f"CAST(nullif(id, 9) AS {key_type}) AS key", "-id AS value")
+    assert_rows(Lookup.of(table).join_sparse(rows, "key", how), rows_of(rows.join(table, "key", how)))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")

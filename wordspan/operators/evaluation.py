@@ -34,7 +34,7 @@ def evaluate_search(documents: DataFrame, queries: DataFrame, labels: DataFrame)
         "phrase != '' AND forall(split(phrase, ' '), term -> contains(distinct_words, ' ' || term || ' '))"
     )
     outcomes = (
-        judged.join(documents, "doc_id")
+        judged.join_sparse(documents, "doc_id")
         .withColumn("words", once(F.concat(F.lit(" "), text.normalize("body"), F.lit(" "))))
         .withColumn("distinct_words", once(distinct_words))
         .selectExpr("words", "distinct_words", "inline(arrays_zip(query_id, mean_grade, phrase))")

@@ -79,7 +79,7 @@ def hit_snippets(documents: DataFrame, queries: DataFrame, context: int = 5) ->
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(pos, length, phrase))) AS matches"))
     )
-    matched = Lookup.of(matches.select("doc_id")).join(documents, "doc_id", "left_semi")
+    matched = Lookup.of(matches.select("doc_id")).join_sparse(documents, "doc_id", "left_semi")
     texts = matches.join(matched.hint("merge"), "doc_id").select(
         "doc_id", "matches", text.tokens("body").alias("tokens"), F.split("body", _BEFORE_TOKEN).alias("pieces")
     )

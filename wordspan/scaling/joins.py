@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspan.functions.arrays import once
+from wordspan.scaling.bloom import BloomFilter
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
 
@@ -66,6 +67,24 @@ class Lookup:
         joined = frame.join(self.rows.hint("merge"), on, how)
         return splittable(joined, on) if isinstance(on, str) else joined
 
+    def join_sparse(self, frame: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """:meth:`join` for wide rows, such as texts, most of which have no partner in this table.
+
+        Where the table is too large to broadcast, a Bloom filter of its keys is, and only the rows that pass
+        it are shuffled. The joins ``left`` and ``left_anti`` read the frame a second time for the others.
+        """
+        if self.is_small or dict(frame.dtypes)[on] != dict(self.rows.dtypes)[on]:
+            return self.join(frame, on, how)
+        hashed = F.xxhash64(on)
+        keys = BloomFilter.of(self.rows, hashed)
+        if keys.is_crowded:
+            return self.join(frame, on, how)
+        keys = keys.stored()
+        joined = self.join(keys.likely_members(frame, hashed), on, how)
+        if how in ("left", "left_anti"):
+            return joined.unionByName(keys.certain_others(frame, hashed), allowMissingColumns=True)
+        return joined
+
     def join_exploded(self, exploded: DataFrame, on: str, parents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Join rows exploded from ``parents`` to this table without shuffling a parent once per row.
 
