@@ -11,7 +11,8 @@ from wordspan.scaling.workspace import SHARED_FOLDER_SETTING
 from wordspan.session import build_session
 
 TEST_SETTINGS = {
-    "spark.master": "local[*]",
+    # A failed task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[*, 2]",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
