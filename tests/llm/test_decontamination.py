@@ -4,7 +4,6 @@ import pytest
 
 from tests.llm.texts import random_words, shingles
 from tests.results import assert_rows
-from wordspan.llm.bloom import keep_likely_members
 from wordspan.llm.decontamination import decontaminate, find_contamination
 
 ITEMS = "item_id bigint, text string"
@@ -37,13 +36,6 @@ def test_pairs_equal_those_of_comparing_everything(table_of, request, threshold,
     assert_rows(find_contamination(*tables, threshold), expected)
 
 
-def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
-    rows = spark.range(400_000).selectExpr("id", "xxhash64(id) AS hash")
-    kept = keep_likely_members(rows, rows.where("id < 30000"), "hash")
-    members, others = kept.selectExpr("count_if(id < 30000)", "count_if(id >= 30000)").first()
-    assert members == 30_000 and others < 400
-
-
 def test_odd_rows(table_of):
     # A made-up benchmark question.
     question = "Which café sells 3 blue plums a day?"

@@ -81,7 +81,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, medium_dir):
     assert ids(placed) == ids(mixed) and len({(row.shard, row.slot) for row in placed}) == len(placed)
 
 
-def test_odd_rows_pass_through_the_pipeline(spark, table_of, small_dir):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_odd_rows_pass_through_the_pipeline(spark, table_of, small_dir, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
     rows = [tuple(row.values()) for row in brute_force.table(small_dir, "documents")]
     rng = random.Random(2)
     texts = [" ".join(random_words(rng, count)) for count in (50, 50, 50, 100_000)]

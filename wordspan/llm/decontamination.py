@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions.arrays import once
-from wordspan.llm.bloom import keep_likely_members
 from wordspan.llm.rows import row_key, without_keys
+from wordspan.scaling.bloom import BloomFilter
 from wordspan.scaling.joins import Lookup, splittable
 from wordspan.scaling.workspace import stage
 
@@ -68,7 +68,7 @@ def _contained_items(
     candidates = Lookup.of(_candidates(texts, sketched, threshold))
 
     suspects = (
-        candidates.join(texts, "key")
+        candidates.join_sparse(texts, "key")
         .withColumn("words", once(_words()))
         .select("key", "doc_id", "items", once(_shingles()).alias("document_shingles"))
         .select("key", "doc_id", "document_shingles", F.explode("items").alias("item"))
@@ -113,8 +113,9 @@ def _candidates(texts: DataFrame, sketched: DataFrame, threshold: float) -> Data
     sketched = sketched.withColumn("least_shared", least_shared)
     least_hits = "size(sketch) - (item_shingles - least_shared) AS least_hits"
     index = Lookup.of(sketched.selectExpr("item", least_hits, "explode(sketch) AS hash"))
+    likely = BloomFilter.of(index.rows, F.col("hash")).likely_members(_sketch_documents(texts, sketched), F.col("hash"))
     return (
-        index.join(keep_likely_members(_sketch_documents(texts, sketched), index.rows, "hash"), "hash")
+        index.join(likely, "hash")
         .groupBy("key", "width", "item", "least_hits")
         .agg(F.count_distinct("hash").alias("hits"))
         .where("hits >= least_hits")

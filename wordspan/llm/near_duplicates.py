@@ -137,7 +137,7 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -
     def shingles(text: bytes) -> tuple:
         return (shingle_set(text, similarity.shingle_words, similarity.seed).view(np.int64),)
 
-    chosen = Lookup.of(wanted).join(texts.withColumnRenamed("doc_id", "node"), "node", "left_semi")
+    chosen = Lookup.of(wanted).join_sparse(texts.withColumnRenamed("doc_id", "node"), "node", "left_semi")
     return map_texts(chosen.dropDuplicates(["key"]).select("node", "text"), shingles, "shingles array<long>")
 
 

@@ -147,7 +147,7 @@ def _judged(
     )
     majority = [F.round(F.avg(F.col(name).cast("int"))).alias(name) for name in names]
     answers = Lookup.of(labels.groupBy("doc_id").agg(*majority))
-    classifier = fit_classifier(answers.join(rows, "doc_id"), names, max_examples)
+    classifier = fit_classifier(answers.join_sparse(rows, "doc_id"), names, max_examples)
     scored = stage(answers.join(classifier.score(rows), "doc_id", "left"))
 
     log_odds = {name: F.col("log_odds")[number] for number, name in enumerate(names)}

@@ -26,7 +26,8 @@ def row_key(*content: Column | str) -> Column:
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is not in the one-column table ``unwanted``."""
     name = spare_name(rows, "key")
-    return Lookup.of(unwanted.toDF(name).distinct()).join(rows.withColumn(name, key), name, "left_anti").drop(name)
+    lookup = Lookup.of(unwanted.toDF(name).distinct())
+    return lookup.join_sparse(rows.withColumn(name, key), name, "left_anti").drop(name)
 
 
 def one_per_key(rows: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
@@ -36,5 +37,5 @@ def one_per_key(rows: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
     if lookup.rows.isEmpty():
         return rows
     keyed = rows.withColumn(name, key)
-    reduced = lookup.join(keyed, name, "left_semi").dropDuplicates([name])
-    return lookup.join(keyed, name, "left_anti").union(reduced).drop(name)
+    reduced = lookup.join_sparse(keyed, name, "left_semi").dropDuplicates([name])
+    return lookup.join_sparse(keyed, name, "left_anti").union(reduced).drop(name)

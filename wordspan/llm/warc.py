@@ -76,7 +76,7 @@ def write_warc(
         .where("pages > 1")
     )
     revisited = F.expr("CASE WHEN NOT first_id <=> page_id THEN string(first_id) END")
-    records = originals.join(payloads, "digest", "left").select(
+    records = originals.join_sparse(payloads, "digest", "left").select(
         F.col("page_id").cast("string"),
         F.col("url").cast("binary"),
         "digest",
