@@ -76,6 +76,19 @@ def test_one_phrase_after_another_from_each_store(spark, documents_of, rarest_fi
             assert_rows(searcher.search(phrase), ANSWERS[phrase])
 
 
+@pytest.mark.parametrize("segmented", [False, True])
+def test_a_resident_store_is_searched_without_a_shuffle(spark, documents_of, capsys, segmented):
+    stores = scratch.text_index(spark, segmented=segmented), scratch.collection(spark, segmented=segmented)
+    build.index_documents(documents_of(CORPUS), *stores, scratch.quarantine(spark))
+    with search.Searcher(stores[0]).resident() as searcher:
+        for phrase, expected in ANSWERS.items():
+            assert_rows(searcher.search(phrase).drop("segment_id"), expected)
+        searcher.search("red fox").explain()
+    above_cache, cache, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert cache and "Exchange" not in above_cache
+    assert_rows(searcher.search("red fox").drop("segment_id"), ANSWERS["red fox"])
+
+
 def test_blocks_are_searched_like_any_index(documents_of):
     blocks = layouts.block_postings(indexing.document_postings(documents_of(CORPUS)), block_size=2)
     assert_rows(index_search.search_phrase(indexing.stored_postings(blocks), "red fox"), ANSWERS["red fox"])

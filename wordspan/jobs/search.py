@@ -1,5 +1,8 @@
 """Answering queries from the stores."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +12,9 @@ from wordspan.operators.block_search import blocks_to_visit
 from wordspan.operators.index_search import narrow_to_rarest, phrase_hits, search_phrase
 from wordspan.operators.indexing import stored_postings
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.scaling.joins import Lookup
+from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.workspace import materialize
+from wordspan.schemas import document_key
 from wordspan.sources.collection import BlockCollection, Collection
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_index import TextIndex
@@ -26,12 +30,31 @@ class Searcher:
         self._index = store.read()
         self._postings = stored_postings(self._index)
         self._rarest_first = rarest_first
+        self._resident: DataFrame | None = None
 
     def search(self, phrase: str) -> DataFrame:
         """The documents that hold the phrase, with the ``positions`` where it starts."""
+        if self._resident is not None:
+            return search_phrase(self._resident, phrase)
         postings = narrow_to_rarest(self._index, phrase) if self._rarest_first else self._postings
         return search_phrase(postings, phrase)
 
+    @contextmanager
+    def resident(self) -> Iterator["Searcher"]:
+        """Keep the postings parsed and partitioned by document in the executors' cache, for a run of searches.
+
+        The whole store is read and shuffled once. A search then needs no shuffle, and all tasks share the
+        postings of a common word. What a lost executor held is computed again from the store.
+        """
+        postings = share_out(self._postings, *document_key(self._postings)).sortWithinPartitions("word").persist()
+        try:
+            postings.count()
+            self._resident = postings
+            yield self
+        finally:
+            self._resident = None
+            postings.unpersist()
+
 
 def search_text_index(text_index: TextIndex, queries: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """The queries' hits in a text index. Only lines of wanted words are parsed; bad ones are quarantined."""
