@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests import brute_force
@@ -45,6 +46,26 @@ def test_related_documents_among_common_words_and_many_copies(documents_of):
     assert recall_of(similarity.related_documents(documents_of(corpus)).collect(), corpus) >= 0.9
 
 
+def test_every_list_is_whole_among_thousands_of_revisions(documents_of):
+    # Made-up revisions: each adds a few words to one original. The other files give its words their weight.
+    rng, words = random.Random(6), [spelled(number) for number in range(400)]
+    corpus = {f"revision{n}": " ".join(words[:150] + rng.choices(words[:150], k=4)) for n in range(3000)}
+    corpus |= {f"other{n}": " ".join(rng.sample(words[150:], 8)) for n in range(500)}
+    corpus["original"] = " ".join(words[:150])
+    vectors = brute_force.unit_vectors(corpus)
+    place = {doc_id: n for n, doc_id in enumerate(vectors)}
+    matrix = np.array([[vector.get(word, 0) for word in words] for vector in vectors.values()])
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, 0)
+    best = np.sort(cosines, axis=1)[:, -5:]
+
+    rows = similarity.related_documents(documents_of(corpus)).collect()
+    reported = {(place[doc_id], place[related]): cosine for doc_id, related, cosine in rows}
+    assert all(abs(cosine - cosines[pair]) < 1e-9 for pair, cosine in reported.items())
+    found = sum(cosine >= max(best[owner, 0] - 1e-9, 0.3) for (owner, _), cosine in reported.items())
+    assert found == (best >= 0.3).sum() == len(rows)
+
+
 def test_copies_with_a_zero_vector_are_not_related(documents_of):
     assert_rows(similarity.related_documents(documents_of({"a": "the", "b": "the", "c": "the fox"})), [])
 
