@@ -6,35 +6,31 @@ noise (Levy, Goldberg and Dagan, "Improving distributional similarity", 2015). A
 sides, and their vectors stay in tables; only a matrix of dimensions by dimensions is ever gathered.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.tokens import with_words
+from wordspan.scaling.blocks import Blocks, as_matrix, take_best
 from wordspan.scaling.joins import Lookup, join_skewed, share_out
-from wordspan.scaling.ordering import number_rows
+from wordspan.scaling.ordering import top_per_group
 from wordspan.scaling.workspace import materialize
 
 SCHEMA = "word string, related_rank int, related_word string, similarity double"
 
 # A context that is no likelier than chance still counts this little, so that no word's description is empty.
 _LEAST_AFFINITY = 1e-3
-_BUCKET_WORDS = 512
-_PLANES = 32
-_SEED = 17
+_BLOCK_WORDS = 16_384
+_WORDS_PER_STEP = 64
 
 
-def learn_related_words(
-    documents: DataFrame, limit: int = 5, window: int = 4, dimensions: int = 32, groupings: int = 8
-) -> DataFrame:
-    """``word, related_rank, related_word, similarity``: the closest others found for every word with a context.
+def learn_related_words(documents: DataFrame, limit: int = 5, window: int = 4, dimensions: int = 32) -> DataFrame:
+    """``word, related_rank, related_word, similarity``: the closest others for every word with a context.
 
-    A word's context is the other words within ``window`` positions of it. Words are compared by cosine within
-    buckets of bounded size, formed anew in each of the ``groupings``; more of them find closer words.
+    A word's context is the other words within ``window`` positions of it. Every word is compared by cosine
+    with every other, in bounded blocks, so that step grows with the square of the vocabulary.
     """
     affinities = materialize(_affinities(_count_contexts(documents, window)))
     if affinities.isEmpty():
@@ -42,7 +38,7 @@ def learn_related_words(
     random_axes = [f"xxhash64(context, {axis}) / pow(2, 63)" for axis in range(dimensions)]
     sketch = _sum_contexts(affinities, random_axes)
     basis = _orthonormal(_multiply(affinities, sketch, dimensions), dimensions)
-    return _nearest(_multiply(affinities, basis, dimensions), dimensions, limit, groupings)
+    return _nearest(_multiply(affinities, basis, dimensions), limit)
 
 
 def _count_contexts(documents: DataFrame, window: int) -> DataFrame:
@@ -100,41 +96,29 @@ def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.withColumn("vector", mixed("vector"))
 
 
-def _nearest(vectors: DataFrame, dimensions: int, limit: int, groupings: int) -> DataFrame:
-    """Sort the words by their sides of random hyperplanes, cut that order into buckets, and compare within each."""
-    planes = np.random.default_rng(_SEED).standard_normal((dimensions, groupings * _PLANES))
-
-    @F.arrow_udf("array<bigint>")
-    def cells(column: pa.Array) -> pa.Array:
-        sides = column.flatten().to_numpy().reshape(-1, dimensions) @ planes > 0
-        return pa.array(list(sides.reshape(-1, groupings, _PLANES) @ (1 << np.arange(_PLANES))), pa.list_(pa.int64()))
-
-    def best_in_bucket(bucket: pa.Table) -> pa.Table:
-        words, units = bucket["word"].combine_chunks(), np.stack(bucket["vector"].to_numpy())
-        units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), np.finfo(float).tiny)
-        cosines = units @ units.T
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(limit, len(words) - 1)
-        best = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept]
-        # Rounded, a pair has the same similarity in every bucket where it meets.
-        similarities = np.take_along_axis(cosines, best, axis=1).round(6)
-        offers = pa.StructArray.from_arrays([similarities.ravel(), words.take(best.ravel())], ["similarity", "word"])
-        return pa.table({"word": words, "offers": pa.ListArray.from_arrays(range(0, len(offers) + 1, kept), offers)})
-
-    word_count = vectors.count()
-    buckets = math.ceil(word_count / max(_BUCKET_WORDS, 2 * limit + 2))
-    placed = materialize(vectors.select("word", "vector", cells("vector").alias("cells")))
-    in_order = number_rows(
-        placed.selectExpr("word", "vector", "posexplode(cells) AS (grouping, cell)"),
-        ["grouping", "cell", "word"],
-        "place",
-    )
-    return (
-        share_out(in_order.selectExpr("word", "vector", f"place * {buckets} DIV {word_count} AS bucket"), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(best_in_bucket, "word string, offers array<struct<similarity:double, word:string>>")
-        .groupBy("word")
-        .agg(F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(offers))), false), 1, {limit}) AS best"))
-        .selectExpr("word", "posexplode(best) AS (place, offer)")
-        .selectExpr("word", "place + 1 AS related_rank", "offer.word AS related_word", "offer.similarity")
-    )
+def _nearest(vectors: DataFrame, limit: int) -> DataFrame:
+    """Each block offers every word its closest ones, and the best of those offers are the closest of all."""
+
+    def best_offers(own: pa.Table, others: pa.Table) -> pa.Table:
+        units, other_units = _units(own), _units(others)
+        itself = pc.index_in(own["word"], others["word"]).fill_null(-1).to_numpy()
+        found = []
+        for start in range(0, len(own), _WORDS_PER_STEP):
+            step = slice(start, start + _WORDS_PER_STEP)
+            cosines = units[step] @ other_units.T
+            in_both = np.flatnonzero(itself[step] >= 0)
+            cosines[in_both, itself[step][in_both]] = -np.inf
+            rows, columns, best = take_best(cosines, limit)
+            found.append((start + rows, columns, best))
+        rows, columns, best = map(np.concatenate, zip(*found))
+        return pa.table({"word": own["word"].take(rows), "related_word": others["word"].take(columns), "cosine": best})
+
+    blocks = Blocks.of(vectors.select("word", "vector"), "word", _BLOCK_WORDS)
+    offers = blocks.meet(blocks, best_offers, "word string, related_word string, cosine double")
+    closest = top_per_group(offers, ["word"], [F.desc("cosine"), "related_word"], limit, "related_rank")
+    return closest.selectExpr("word", "related_rank", "related_word", "round(cosine, 6) AS similarity")
+
+
+def _units(block: pa.Table) -> np.ndarray:
+    vectors = as_matrix(block["vector"])
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
