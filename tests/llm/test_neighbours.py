@@ -57,6 +57,15 @@ def test_descent_improves_a_sparse_graph_with_a_hot_vector(table_of, without_bro
     assert recall_of(found.collect(), vectors, asked) >= 0.95
 
 
+def test_copies_that_differ_by_less_than_the_codes_are_told_apart(table_of):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((2000, 16))
+    vectors[:1500] = vectors[0] * rng.uniform(0.5, 2, (1500, 1)) + 1e-4 * vectors[:1500]
+    table = table_of(enumerate(vectors.tolist()), SCHEMA)
+    found = search(build_index(table), table.where("vec_id < 1500 AND vec_id % 50 = 0"), k=5)
+    assert recall_of(found.collect(), vectors, {n: vectors[n] for n in range(0, 1500, 50)}) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table_of):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]

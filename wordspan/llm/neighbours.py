@@ -5,7 +5,10 @@ each pass a join gathers every node's neighbourhood, its members are introduced
 keeps the best it has met. The index stores those neighbourhoods with their members' vectors rounded to one
 byte per component, so that a step of the search is a single join. Scores in results are always exact.
 
-No task sees more than a bounded neighbourhood or beam at a time, and vectors are never collected.
+Among many vectors that differ by less than that rounding, the graph cannot tell which are nearest. A query that
+meets such a crowd is compared with all the original vectors instead, block by block.
+
+No task sees more than a bounded neighbourhood, beam or block at a time, and vectors are never collected.
 """
 
 import math
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from wordspan.functions.arrays import once
 from wordspan.llm.batches import map_rows
+from wordspan.scaling.blocks import Blocks, as_matrix
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.ordering import top_per_group
 from wordspan.scaling.workspace import stage
@@ -31,6 +35,10 @@ _ENTRY_NODES = 256
 _ENTRIES_PER_QUERY = 4
 _BELOW_ANY_COSINE = -2.0
 _EDGES_PER_BATCH = 1 << 18
+_LARGEST_CODE = 127
+_BLOCK_COMPONENTS = 1 << 19
+# More than the order of summation can change a cosine.
+_SUMMING_ERROR = 1e-11
 
 
 @dataclass(frozen=True)
@@ -38,13 +46,15 @@ class NeighbourIndex:
     """A graph over the distinct vectors of a table.
 
     ``rows`` has ``vec_id, vector, norm, node`` for every indexed row; equal vectors share a node.
-    ``neighbourhoods`` has ``owner, members, codes`` for every node. Searches start from ``entry_nodes``.
+    ``neighbourhoods`` has ``owner, members, codes`` for every node, which chose ``degree`` neighbours.
+    Searches start from ``entry_nodes``.
     """
 
     dimensions: int
     rows: DataFrame
     neighbourhoods: DataFrame
     entry_nodes: list[int]
+    degree: int
 
 
 def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int = 0) -> NeighbourIndex:
@@ -68,7 +78,7 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int
 
     entries = nodes.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
     neighbourhoods = stage(_neighbourhoods(graph, degree).select("owner", "members", "codes"))
-    return NeighbourIndex(dimensions, rows, neighbourhoods, [row.node for row in entries])
+    return NeighbourIndex(dimensions, rows, neighbourhoods, [row.node for row in entries], degree)
 
 
 def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 192, skip_own: bool = True) -> DataFrame:
@@ -78,15 +88,23 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 192, s
     own vector if that is indexed, and visits the neighbourhood of each node that enters the beam until none
     does. A wider beam raises the recall. The final beam is ranked by the cosine of the original vectors in
     double precision, with ties going to the smaller id. With ``skip_own`` a query does not find the row that
-    has its id. A query that could not be indexed gets no rows.
+    has its id. A query that could not be indexed gets no rows. One whose nearest nodes lie in a crowd that
+    the codes cannot order gets its exact list, at the price of a comparison with every node.
     """
     asked = stage(_usable(queries).where(F.size("vector") == index.dimensions).dropDuplicates(["vec_id", "node"]))
-    beams = _greedy_beams(index, _encode(asked).toDF("query", "code"), max(beam, k + 1))
+    width = max(beam, k + 1)
+    beams = _greedy_beams(index, _encode(asked).toDF("query", "code"), width)
 
     # Rows with equal vectors tie, so only the first few of a node can be among the nearest.
-    rows = top_per_group(index.rows, ["node"], ["vec_id"], k + 1, "rank").drop("rank")
+    rows = stage(top_per_group(index.rows, ["node"], ["vec_id"], k + 1, "rank").drop("rank"))
     targets = asked.dropDuplicates(["node"]).selectExpr("node AS query", "(vector, norm) AS target")
-    scored = beams.join(targets, "query").join(stage(rows), "node").select("query", "vec_id", _cosine().alias("score"))
+    met = beams.join(targets, "query").join(rows, "node")
+    scored = stage(met.select("query", "node", "vec_id", _cosine().alias("score")))
+    in_crowds = _in_crowds(scored, k + 1, min(index.degree, width), 2 * _rounding_angle(rows))
+    crowded = stage(targets.join(in_crowds, "query", "left_semi").select("query", "target.*"))
+    if not crowded.isEmpty():
+        exact = _scan(crowded, rows, index.dimensions, k + 1)
+        scored = scored.join(crowded, "query", "left_anti").drop("node").unionByName(exact)
     nearest_first = [F.desc("score"), "vec_id"]
     nearest = stage(top_per_group(scored, ["query"], nearest_first, k + 1, "rank"))
     found = asked.selectExpr("vec_id AS query_id", "node AS query").join(nearest, "query")
@@ -94,6 +112,54 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 192, s
     return top_per_group(others, ["query_id"], nearest_first, k, "rank").select("query_id", "rank", "vec_id", "score")
 
 
+def _rounding_angle(rows: DataFrame) -> float:
+    """The widest angle between a vector and its code."""
+
+    @F.arrow_udf("double")
+    def angle(column: pa.Array) -> pa.Array:
+        vectors = column.flatten().to_numpy().reshape(len(column), -1)
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True) * _LARGEST_CODE
+        return pa.array(np.arcsin(np.linalg.norm(scaled - np.rint(scaled), axis=1) / np.linalg.norm(scaled, axis=1)))
+
+    return rows.agg(F.max(angle("vector"))).first()[0] or 0.0
+
+
+def _in_crowds(scored: DataFrame, limit: int, crowd: int, blur: float) -> DataFrame:
+    """Each ``query`` for which one of the ``limit`` nearest nodes begins a run of ``crowd`` within the angle ``blur``.
+
+    A run as long as a node's list of neighbours is enough: nodes with equal codes all list the same few of
+    their kind, so a beam may hold no more of them however many there are.
+    """
+    nodes = scored.groupBy("query", "node").agg(F.expr("acos(greatest(least(max(score), 1), -1)) AS angle"))
+    nearest_first = Window.partitionBy("query").orderBy("angle")
+    spread = F.lead("angle", crowd - 1).over(nearest_first) - F.col("angle")
+    runs = nodes.withColumns({"rank": F.row_number().over(nearest_first), "spread": spread})
+    return runs.where((F.col("rank") <= limit) & (F.col("spread") <= blur + math.sqrt(_SUMMING_ERROR))).select("query")
+
+
+def _scan(queries: DataFrame, rows: DataFrame, dimensions: int, limit: int) -> DataFrame:
+    """``query, vec_id, score``: each query's nearest rows in every block of the original vectors."""
+
+    def best_offers(asking: pa.Table, block: pa.Table) -> pa.Table:
+        ids, vectors, norms = block["vec_id"], as_matrix(block["vector"]), block["norm"].to_numpy()
+        kept, places, scores = min(limit, len(block)), [], []
+        for vector, norm in zip(as_matrix(asking["vector"]), asking["norm"].to_numpy()):
+            rough = vectors @ vector / (norm * norms)
+            near = np.flatnonzero(rough >= np.partition(rough, -kept)[-kept] - _SUMMING_ERROR)
+            # Summed from left to right, a pair has the very score that it would have in a beam.
+            cosines = np.cumsum(vectors[near] * vector, axis=1)[:, -1] / (norm * norms[near])
+            best = np.argsort(-cosines, kind="stable")[:kept]
+            places.append(near[best])
+            scores.append(cosines[best])
+        owners = np.repeat(asking["query"].to_numpy(), kept)
+        return pa.table({"query": owners, "vec_id": ids.take(np.concatenate(places)), "score": np.concatenate(scores)})
+
+    size = math.ceil(_BLOCK_COMPONENTS / dimensions)
+    blocks = Blocks.of(rows.select("vec_id", "vector", "norm"), "vec_id", size)
+    schema = f"query long, vec_id {dict(rows.dtypes)['vec_id']}, score double"
+    return Blocks.of(queries, "query", size).meet(blocks, best_offers, schema)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """A null component makes the norm null, and Spark orders NaN above infinity."""
     return (
@@ -110,7 +176,7 @@ def _encode(rows: DataFrame) -> DataFrame:
     def encode(nodes: Iterator[tuple]) -> Iterator[tuple]:
         for node, components in nodes:
             vector = np.array(components)
-            yield node, np.rint(vector / np.abs(vector).max() * 127).astype(np.int8).tobytes()
+            yield node, np.rint(vector / np.abs(vector).max() * _LARGEST_CODE).astype(np.int8).tobytes()
 
     return map_rows(rows.select("node", "vector").dropDuplicates(["node"]), encode, "node long, code binary")
 
