@@ -16,6 +16,7 @@ from wordspan.jobs.resumable_build import ResumableBuild, UnfinishedBuildError
 from wordspan.operators import indexing
 from wordspan.plans import archive, scratch
 from wordspan.plans.build import queries as build_queries
+from wordspan.plans.maintenance import queries as maintenance_queries
 from wordspan.sources import filesystem, tables
 from wordspan.sources.collection import Collection
 from wordspan.sources.text_index import TextIndex
@@ -107,6 +108,20 @@ def test_stale_documents_are_found_from_the_index_and_the_folder_alone(spark, do
         maintenance.find_stale_documents(TextIndex(spark, str(tmp_path / "absent")), str(books))
 
 
+def test_stale_documents_are_found_in_an_index_of_bounded_lines(spark, small_dir, monkeypatch):
+    checked, find = [], maintenance.find_stale_documents
+
+    def keeping_index(text_index, pattern):
+        checked.append(text_index)
+        return find(text_index, pattern)
+
+    monkeypatch.setattr(maintenance, "find_stale_documents", keeping_index)
+    stale = maintenance_queries.find_stale_documents(spark, small_dir, segment_bytes=8192)
+    assert_matches_sql(stale, "find_stale_documents", small_dir)
+    counts = [row.doc_frequency for row in checked[0].read().where("word = 'the'").collect()]
+    assert max(counts) < sum(counts) / 2
+
+
 def test_import_quarantines_every_bad_line_with_its_reason(spark, odd_dir):
     quarantine = scratch.quarantine(spark)
     entries = migration.import_lines(archive.text_index(spark, odd_dir, quarantine).read_lines(), quarantine)
