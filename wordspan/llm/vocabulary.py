@@ -1,12 +1,15 @@
 """Ready-made byte-level BPE vocabularies, read from rank files."""
 
 import base64
+import heapq
 import os
-import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -17,7 +20,10 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 _CHUNK_CHARACTERS = 16_384
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
+_PIECE = regex.compile(SPLIT_PATTERN)
+# Searched backwards: a character that ends a piece whatever stands before it. That leaves out whitespace, which
+# is split by what follows it, and an apostrophe before a letter, which may begin a contraction.
+_LAST_PIECE_END = regex.compile(r"(?r)\S(?=\s)|\p{L}(?=\P{L})|\p{N}(?=\P{N})|[^\s\p{L}'](?=\p{L})|[^\s\p{N}](?=\p{N})")
 
 
 def load_vocabulary(path: str | None = None) -> tiktoken.Encoding:
@@ -36,14 +42,55 @@ def load_vocabulary(path: str | None = None) -> tiktoken.Encoding:
 def encode_document(vocabulary: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
     """The ids of the whole text and then the end-of-text token, a bounded chunk at a time.
 
-    Chunks end before a space, where the vocabulary cuts anyway. Only a stretch longer than a chunk without
-    any is cut where it stands, which keeps merging from taking quadratic time. The name of a special token
-    inside the text is ordinary text.
+    Chunks end where the vocabulary cuts anyway, so the ids are those of encoding the text at once. A single piece
+    that is longer than a chunk is merged whole. The name of a special token inside the text is ordinary text.
     """
     start = 0
     while len(text) - start > _CHUNK_CHARACTERS:
-        words = _UP_TO_LAST_WORD_END.match(text, start, start + _CHUNK_CHARACTERS)
-        end = words.end() if words else start + _CHUNK_CHARACTERS
-        yield vocabulary.encode_to_numpy(text[start:end], disallowed_special=())
+        end = (_LAST_PIECE_END.search(text, start, start + _CHUNK_CHARACTERS) or _PIECE.match(text, start)).end()
+        if end - start > _CHUNK_CHARACTERS:
+            yield _merge_piece(vocabulary, text[start:end].encode())
+        else:
+            yield vocabulary.encode_to_numpy(text[start:end], disallowed_special=())
         start = end
     yield np.append(vocabulary.encode_to_numpy(text[start:], disallowed_special=()), vocabulary.eot_token)
+
+
+def _merge_piece(vocabulary: tiktoken.Encoding, piece: bytes) -> np.ndarray:
+    """Merge the pair of lowest rank, the leftmost first, until none is left. A heap avoids quadratic time."""
+
+    @lru_cache(maxsize=1 << 16)
+    def rank_of(token: bytes) -> int | None:
+        try:
+            return vocabulary.encode_single_token(token)
+        except KeyError:
+            return None
+
+    size = len(piece)
+    # By its first byte: where a part ends, and where the one before it starts. A swallowed part ends at ``size``.
+    ends, before = array("q", range(1, size + 1)), array("q", range(-1, size))
+    heap = []
+
+    def pair_rank(start: int) -> int | None:
+        return rank_of(piece[start : ends[ends[start]]]) if start >= 0 and ends[start] < size else None
+
+    def offer(start: int) -> None:
+        if (rank := pair_rank(start)) is not None:
+            heapq.heappush(heap, rank * size + start)
+
+    for start in range(size):
+        offer(start)
+    while heap:
+        rank, start = divmod(heapq.heappop(heap), size)
+        if pair_rank(start) == rank:
+            middle = ends[start]
+            ends[start], ends[middle] = ends[middle], size
+            before[ends[start]] = start
+            offer(before[start])
+            offer(start)
+
+    ids, start = array("I"), 0
+    while start < size:
+        ids.append(rank_of(piece[start : ends[start]]))
+        start = ends[start]
+    return np.array(ids, np.uint32)
