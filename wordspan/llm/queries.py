@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from wordspan.llm import (
     decontamination,
+    impact_index,
     language,
     licenses,
     mixing,
     near_duplicates,
     neighbours,
+    packing,
     quality,
+    ranked_search,
     sharding,
     token_shards,
     warc,
 )
 from wordspan.llm.license_rules import RULES
 from wordspan.llm.tables import read_table
+from wordspan.llm.tokenizer_files import load_encoder
 from wordspan.llm.vocabulary import load_vocabulary
 from wordspan.scaling.workspace import new_folder
 
@@ -130,3 +134,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality and toxicity. A source stands for a host, and its languages for the paths."""
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return quality.score_quality(documents, labels, host="source", path="lang")
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, with pair lists for the benchmark, and find the fifty best for each of its items."""
+    items = read_table(spark, data_dir, "benchmark")
+    index = ranked_search.add_pair_lists(impact_index.build_index(read_table(spark, data_dir, "documents")), items)
+    return ranked_search.search(index, items, k=50)
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences that each have the corpus's mixture, and list the pieces with checksums."""
+    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), load_encoder(), end_id=1, window=2048)
+    width = packing.TOKEN.itemsize
+    checksums = f"transform(pieces, p -> crc32(substring(ids, int(p.offset) * {width} + 1, int(p.length) * {width})))"
+    return sequences.selectExpr("sequence_id", f"inline(arrays_zip(pieces, {checksums})) AS (p, ids_crc32)").select(
+        "p.doc_id", "p.start", "p.length", "ids_crc32", "p.doc_tokens", "sequence_id", "p.offset", "p.source"
+    )

@@ -10,6 +10,7 @@ TABLE_SCHEMAS = {
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
