@@ -17,7 +17,7 @@ from wordspan.operators import indexing
 from wordspan.plans import archive, scratch
 from wordspan.plans.build import queries as build_queries
 from wordspan.plans.maintenance import queries as maintenance_queries
-from wordspan.sources import filesystem, tables
+from wordspan.sources import folders, tables
 from wordspan.sources.collection import Collection
 from wordspan.sources.text_index import TextIndex
 
@@ -26,7 +26,9 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stop(*_):
+def stop_half_way(rows, folder, *_, **__):
+    """In place of ``write_folder``: leave some rows behind, but no ``_SUCCESS``."""
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     raise Stopped
 
 
@@ -108,7 +110,7 @@ def test_stale_documents_are_found_from_the_index_and_the_folder_alone(spark, do
         maintenance.find_stale_documents(TextIndex(spark, str(tmp_path / "absent")), str(books))
 
 
-def test_stale_documents_are_found_in_an_index_of_bounded_lines(spark, small_dir, monkeypatch):
+def test_stale_documents_are_found_in_an_index_that_other_tools_can_open(spark, small_dir, monkeypatch):
     checked, find = [], maintenance.find_stale_documents
 
     def keeping_index(text_index, pattern):
@@ -116,10 +118,10 @@ def test_stale_documents_are_found_in_an_index_of_bounded_lines(spark, small_dir
         return find(text_index, pattern)
 
     monkeypatch.setattr(maintenance, "find_stale_documents", keeping_index)
-    stale = maintenance_queries.find_stale_documents(spark, small_dir, segment_bytes=8192)
+    stale = maintenance_queries.find_stale_documents(spark, small_dir)
     assert_matches_sql(stale, "find_stale_documents", small_dir)
-    counts = [row.doc_frequency for row in checked[0].read().where("word = 'the'").collect()]
-    assert max(counts) < sum(counts) / 2
+    lines = spark.sparkContext.textFile(checked[0].location).collect()
+    assert_rows(build_queries.build_and_store_index(spark, small_dir).select("line_text"), zip(lines))
 
 
 def test_import_quarantines_every_bad_line_with_its_reason(spark, odd_dir):
@@ -170,7 +172,7 @@ def test_build_resumes_without_redoing_stored_shards(spark, small_dir, tmp_path,
     index = ResumableBuild(spark, str(tmp_path))
     assert index.run(corpus, shard_count=4, max_shards=2) == [0, 1]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(filesystem, "create_marker", stop)
+        patch.setattr(folders, "write_folder", stop_half_way)
         index.run(corpus, shard_count=4)
     with pytest.raises(UnfinishedBuildError):
         index.read()
@@ -186,7 +188,7 @@ def test_build_resumes_without_redoing_stored_shards(spark, small_dir, tmp_path,
 
 def run_stopped_then_twice(monkeypatch, job) -> None:
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(filesystem, "create_marker", stop)
+        patch.setattr(folders, "write_folder", stop_half_way)
         job()
     job()
     job()
@@ -207,7 +209,6 @@ def test_a_file_restored_in_a_later_run_keeps_its_provider(spark, tmp_path):
     corpus = maintenance.corpus_table(spark, str(tmp_path))
     corpus.replace(table("corpus_files", ("a", "old", "press", "law", at(0))))
     maintenance.apply_file_changes(corpus, table("file_changes", (1, "a", True, None, at(1), at(1))))
-    corpus.records.compact()
     assert_rows(corpus.read(), [])
     maintenance.apply_file_changes(corpus, table("file_changes", (2, "a", False, "new", at(2), at(2))))
     assert_rows(corpus.read(), [("a", "new", "press", "law", at(2), 2)])
@@ -230,6 +231,8 @@ def test_loading_lines_again_leaves_the_same_collection(spark, odd_dir, tmp_path
     lines, quarantine = archive.lines(spark, odd_dir), scratch.quarantine(spark)
     run_stopped_then_twice(monkeypatch, lambda: migration.load_lines(lines, collection, quarantine))
     assert original < files_under(tmp_path)
+    loaded = {folder.name for folder in tmp_path.glob("version=0/load=2/segment_id=*")}
+    assert loaded and {folder.name for folder in tmp_path.glob("version=0/segment_id=*")} - loaded
     assert_matches_sql(collection.read(), "load_text_into_collection", odd_dir)
 
 
@@ -252,7 +255,7 @@ def test_replaced_files_are_removed_only_by_the_run_that_wrote_them(spark, docum
     assert maintenance.rebuild_collection(collection, documents_of({"a": "red fox", "b": "owl", "c": "elk"})) == []
     assert maintenance.purge_documents(collection, "red fox") == []
     assert words_on_disk() == {"owl", "elk"}
-    assert maintenance.purge_documents(Collection(spark, str(tmp_path)), "owl") == [f"{tmp_path}/layer=2"]
+    assert maintenance.purge_documents(Collection(spark, str(tmp_path)), "owl") == [f"{tmp_path}/version=2"]
     assert words_on_disk() == {"owl", "elk"}
 
 

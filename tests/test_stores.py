@@ -12,7 +12,7 @@ from tests.test_phrase_search import CORPUS
 from wordspan.operators import index_lines, indexing
 from wordspan.sources import text_files
 from wordspan.sources.collection import FILE_FORMATS, STORED_DOCUMENT, Collection
-from wordspan.sources.layered_table import LayeredTable
+from wordspan.sources.folders import BatchTable, VersionedTable
 from wordspan.sources.text_index import TextIndex
 
 LINES = [
@@ -33,7 +33,7 @@ def index(documents_of):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return LayeredTable(spark, str(tmp_path / "table"), "key string, value int", key=["key"])
+    return VersionedTable(spark, str(tmp_path / "table"), "key string, value int")
 
 
 @pytest.fixture
@@ -111,44 +111,45 @@ def test_a_database_holds_segments_under_a_compound_key(spark, index, monkeypatc
     assert_rows(store.read(), rows_of(segments))
 
 
-def test_upsert_replaces_all_rows_of_a_key(table, pairs):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_upsert_replaces_all_rows_of_a_key(spark, table, pairs, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
     table.replace(pairs("('a', 1), ('a', 2), ('b', 3), ('c', 4), (NULL, 5)"))
-    table.upsert(pairs("('a', 6), (NULL, 7), ('d', 8)"), removed_keys=pairs("('b', 0), ('unknown', 0)"))
-    table.upsert(pairs("('b', 9)"), removed_keys=pairs("('d', 0)"))
+    keys = pairs("('a', 0), (NULL, 0), ('d', 0), ('b', 0), ('unknown', 0)").select("key")
+    table.upsert(pairs("('a', 6), (NULL, 7), ('d', 8)"), keys)
+    table.upsert(pairs("('b', 9)"), pairs("('b', 0), ('d', 0)").select("key"))
     expected = [("a", 6), ("b", 9), ("c", 4), (None, 7)]
     assert_rows(table.read(), expected)
-
-    assert table.obsolete_folders() == []
-    table.compact()
-    assert_rows(table.read(), expected)
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["layer=0", "layer=1", "layer=2"]
+    assert_rows(spark.read.parquet(table.folder()), expected)
 
 
-def test_a_batch_is_appended_once(table, pairs):
-    assert_rows(table.read(), [])
-    for batch, listed in [(0, "('a', 1)"), (1, "('a', 2)"), (1, "('a', 2)")]:
-        table.append(pairs(listed), batch)
-    assert_rows(table.read(), [("a", 1), ("a", 2)])
+def test_only_the_versions_that_a_table_wrote_itself_are_removed(spark, table, pairs):
+    VersionedTable(spark, table.location, table.schema).replace(pairs("('earlier run', 0)"))
+    for value in range(3):
+        table.replace(pairs(f"('a', {value})"))
+    for keep, left in [(1, [0, 2, 3]), (0, [0, 3])]:
+        assert table.remove_replaced(keep) == [f"{table.location}/version=0"]
+        assert sorted(folder.name for folder in Path(table.location).iterdir()) == [f"version={n}" for n in left]
 
 
-def test_compacted_batches_keep_their_numbers_and_free_their_folders(table, pairs):
-    for batch in [*range(6), 1, 5]:
-        table.append(pairs(f"('a', {batch})"), batch)
-        table.compact(max_layers=2)
-    assert_rows(table.read(), [("a", batch) for batch in range(6)])
-    assert table.appended_batches() == set(range(6))
-    assert len(table.obsolete_folders()) == 3 and table.remove_own_obsolete() == []
-    assert sorted(folder.name for folder in Path(table.location).iterdir()) == ["layer=3", "layer=7"]
+def test_a_batch_is_stored_once_and_only_when_whole(spark, pairs, tmp_path):
+    batches = BatchTable(spark, str(tmp_path), "key string, value int")
+    pairs("('half-written', 0)").write.parquet(f"{tmp_path}/batch=1/attempt=0")
+    assert_rows(batches.read(), [])
+    for batch, listed in [(0, "('a', 1)"), (1, "('a', 2)"), (1, "('a', 2)")]:
+        batches.add(pairs(listed), batch)
+    assert_rows(batches.read(), [("a", 1), ("a", 2)])
 
 
 def test_an_unfinished_write_is_invisible(table, pairs):
-    pairs("('half-written', 0)").write.parquet(f"{table.location}/layer=0")
+    pairs("('half-written', 0)").write.parquet(f"{table.location}/version=0")
     with pytest.raises(FileNotFoundError):
         table.read_existing()
     table.replace(pairs("('a', 1)"))
-    pairs("('half-written', 0)").write.parquet(f"{table.location}/layer=2")
+    pairs("('half-written', 0)").write.parquet(f"{table.location}/version=2")
     assert_rows(table.read(), [("a", 1)])
-    table.upsert(pairs("('b', 2)"))
+    table.upsert(pairs("('b', 2)"), pairs("('b', 2)").select("key"))
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordspan import schemas
 from wordspan.operators.indexing import document_postings
-from wordspan.sources import filesystem
-from wordspan.sources.layered_table import LayeredTable
+from wordspan.sources import folders
+from wordspan.sources.folders import BatchTable, VersionedTable
 
 
 class UnfinishedBuildError(RuntimeError):
@@ -31,24 +31,19 @@ class ResumableBuild:
         ``max_shards`` ends the run early, to fit a build into maintenance windows. ``documents`` and
         ``shard_count`` matter only until the documents are stored.
         """
-        if self.is_complete():
-            return []
         if not self._documents.exists():
             shard = f"int(pmod(xxhash64(doc_id), {shard_count})) AS shard"
             self._documents.replace(documents.selectExpr("doc_id", "body", shard))
-        missing = sorted({int(shard) for shard in self._documents.partitions()} - self._postings.appended_batches())
-        this_run = missing[:max_shards]
+        this_run = self._missing_shards()[:max_shards]
         stored = self._documents.read()
         for shard in this_run:
             postings = document_postings(stored.where(f"shard = {shard}").drop("shard"))
-            self._postings.append(postings.sortWithinPartitions("word"), batch=shard)
-        if this_run == missing:
-            filesystem.create_marker(self.spark, self._completion_marker)
+            self._postings.add(postings.sortWithinPartitions("word"), batch=shard)
         return this_run
 
     def is_complete(self) -> bool:
         """Whether every shard is stored."""
-        return filesystem.exists(self.spark, self._completion_marker)
+        return self._documents.exists() and not self._missing_shards()
 
     def read(self) -> DataFrame:
         """The postings of the finished build."""
@@ -56,15 +51,15 @@ class ResumableBuild:
             raise UnfinishedBuildError(f"The index at {self.location} is unfinished; run the build again.")
         return self._postings.read()
 
-    @property
-    def _completion_marker(self) -> str:
-        return f"{self.location}/_COMPLETE"
+    def _missing_shards(self) -> list[int]:
+        shards = folders.numbers(self.spark, f"{self._documents.folder()}/shard")
+        return [shard for shard in shards if not self._postings.has(shard)]
 
     @property
-    def _documents(self) -> LayeredTable:
+    def _documents(self) -> VersionedTable:
         schema = f"{schemas.DOCUMENTS}, shard int"
-        return LayeredTable(self.spark, f"{self.location}/documents", schema, partition_by=["shard"])
+        return VersionedTable(self.spark, f"{self.location}/documents", schema, partition_by=["shard"])
 
     @property
-    def _postings(self) -> LayeredTable:
-        return LayeredTable(self.spark, f"{self.location}/postings", schemas.POSTINGS)
+    def _postings(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.location}/postings", schemas.POSTINGS)

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.functions import line_format
 from wordspan.jobs import maintenance
-from wordspan.jobs.build import SEGMENT_BYTES
 from wordspan.operators import changes, indexing
-from wordspan.operators.segments import assign_segments
 from wordspan.plans import archive, scratch
 from wordspan.scaling.workspace import materialize, new_folder
 from wordspan.sources import tables, text_files
@@ -42,15 +40,11 @@ def changed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.changed_hits(corpus, _changes(spark, data_dir), queries)
 
 
-def find_stale_documents(spark: SparkSession, data_dir: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """Index the corpus's ``.txt`` files as text lines, and check that index against a folder of the changed files.
-
-    The index has segments of about ``segment_bytes`` of text, so a common word's lines do not grow with the corpus.
-    """
-    corpus, text_index = tables.corpus(spark, data_dir), scratch.text_index(spark, segmented=True)
+def find_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus's ``.txt`` files as one folder of lines, and check it against a folder of the changed files."""
+    corpus, text_index = tables.corpus(spark, data_dir), scratch.text_index(spark)
     indexed = text_files.read_corpus(spark, scratch.text_files(corpus))
-    writable = materialize(indexed.where(line_format.can_write_doc_id("doc_id")))
-    text_index.write(materialize(indexing.build_index(assign_segments(writable, segment_bytes))))
+    text_index.write(materialize(indexing.build_index(indexed.where(line_format.can_write_doc_id("doc_id")))))
     changed = scratch.text_files(changes.apply_changes(corpus, _changes(spark, data_dir)))
     return maintenance.find_stale_documents(text_index, changed)
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordspan import schemas
-from wordspan.sources.layered_table import LayeredTable
+from wordspan.sources import filesystem, folders
+from wordspan.sources.folders import VersionedTable
 
 # The field names of a stored document.
 STORED_POSTINGS = "array<struct<docId:string, positions:array<int>>>"
@@ -68,9 +70,12 @@ class Collection:
 
     def read_documents(self) -> DataFrame:
         """The documents as stored, read with a stated schema. Plain files from another tool are read too."""
-        if self.format in FILE_FORMATS:
-            return self._table.read_existing()
-        return self.spark.read.load(format=self.format, schema=self._schema, **self._target)
+        if self.format not in FILE_FORMATS:
+            return self.spark.read.load(format=self.format, schema=self._schema, **self._target)
+        folder = self._table.folder()
+        if self.segmented and (loads := folders.finished_folders(self.spark, f"{folder}/load")):
+            return self._read_segments([folder, *loads])
+        return self.spark.read.load(folder, self.format, self._schema, **self.options)
 
     def replace(self, index: DataFrame, is_sorted: bool = False) -> None:
         """Make the index the whole collection. Pass ``is_sorted`` if its segments already lie together."""
@@ -80,14 +85,28 @@ class Collection:
             self._stored_form(index).write.save(format=self.format, mode="overwrite", **self._target)
 
     def replace_segments(self, index: DataFrame) -> None:
-        """Replace or add the segments that the index has. The files of other segments are not touched."""
+        """Replace or add the segments that the index has. They go to a new ``load=N`` folder, and no others move."""
         if not self.segmented or self.format not in FILE_FORMATS:
             raise ValueError(f"The collection {self.location} has no segment folders.")
-        self._table.upsert(self._stored_form(self._sorted(index)))
+        if not filesystem.exists(self.spark, self.location):
+            return self.replace(index)
+        folder = folders.next_folder(self.spark, f"{self._table.folder()}/load")
+        folders.write_folder(self._stored_form(self._sorted(index)), folder, self.format, self._segment, **self.options)
 
     def remove_replaced(self) -> list[str]:
         """Remove the replaced files that were written through this object, and return the folders of the others."""
-        return self._table.remove_own_obsolete() if self.format in FILE_FORMATS else []
+        return self._table.remove_replaced() if self.format in FILE_FORMATS else []
+
+    def _read_segments(self, written: list[str]) -> DataFrame:
+        """Each segment from the last of the folders that has it."""
+        parts, seen = [], set()
+        for folder in reversed(written):
+            if segments := folders.numbers(self.spark, f"{folder}/{schemas.SEGMENT}"):
+                reader = self.spark.read.options(basePath=folder, **self.options)
+                stored = reader.load(f"{folder}/{schemas.SEGMENT}=*", self.format, self._schema)
+                parts.append(stored.where(~F.col(schemas.SEGMENT).isin(seen.intersection(segments))))
+                seen.update(segments)
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], self._schema)
 
     def _sorted(self, index: DataFrame, is_sorted: bool = False) -> DataFrame:
         """Sorted files let a lookup skip most of each. Segments are also brought together, to make few files."""
@@ -116,9 +135,8 @@ class Collection:
         return f"segment_id bigint, {fields}" if self.segmented else fields
 
     @cached_property
-    def _table(self) -> LayeredTable:
-        segment = self._segment
-        return LayeredTable(self.spark, self.location, self._schema, segment, segment, self.format, self.options)
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.location, self._schema, self._segment, self.format, self.options)
 
     @property
     def _target(self) -> dict[str, str]:
@@ -167,8 +185,8 @@ class BlockCollection:
         )
 
     @property
-    def _table(self) -> LayeredTable:
-        return LayeredTable(self.spark, self.location, STORED_BLOCK, format=self.format, options=self.options)
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.location, STORED_BLOCK, format=self.format, options=self.options)
 
 
 def _connector_options(location: str, options: Mapping[str, str]) -> dict[str, str]:

@@ -27,12 +27,6 @@ def size(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if it is already there."""
-    system, path = _resolve(spark, location)
-    system.create(path, False).close()
-
-
 def create_folder(spark: SparkSession, location: str) -> str:
     """Create a folder that must not exist yet, and return its full URI."""
     system, path = _resolve(spark, location)

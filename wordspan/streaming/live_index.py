@@ -10,7 +10,7 @@ from wordspan import schemas
 from wordspan.operators.changes import latest_changes
 from wordspan.operators.indexing import document_postings
 from wordspan.scaling.workspace import materialize
-from wordspan.sources.layered_table import LayeredTable
+from wordspan.sources.folders import VersionedTable
 from wordspan.streaming import sinks
 
 
@@ -27,7 +27,7 @@ class LiveIndex:
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of changes, from where the last run stopped."""
-        return sinks.start_batches(changes, self._table, lambda batch, _: self.apply(batch), every)
+        return sinks.start_batches(changes, self.location, lambda batch, _: self.apply(batch), every)
 
     def apply(self, changes: DataFrame) -> None:
         """Apply one batch of changes; those that are not newer than what is stored have no effect."""
@@ -40,13 +40,13 @@ class LiveIndex:
         version = ["doc_id", "changed_at", "change_id"]
         postings = document_postings(newer.where("NOT is_deleted").selectExpr(*version, "false AS is_version", "body"))
         records = newer.selectExpr(*version, "true AS is_version")
-        sinks.upsert(self._table, postings.unionByName(records, allowMissingColumns=True))
+        sinks.upsert(self._table, postings.unionByName(records, allowMissingColumns=True), newer.select("doc_id"))
 
     def read(self) -> DataFrame:
         """The current postings, each with the ``change_id`` that it comes from."""
         return self._table.read().where("NOT is_version").select("word", "doc_id", "positions", "change_id")
 
     @cached_property
-    def _table(self) -> LayeredTable:
+    def _table(self) -> VersionedTable:
         schema = f"{schemas.POSTINGS}, changed_at timestamp, change_id bigint, is_version boolean"
-        return LayeredTable(self.spark, self.location, schema, key=["doc_id"], partition_by=["is_version"])
+        return VersionedTable(self.spark, self.location, schema, partition_by=["is_version"])

@@ -21,7 +21,7 @@ from wordspan.scaling.joins import share_out
 from wordspan.scaling.ordering import top_per_group
 from wordspan.schemas import document_key
 from wordspan.sources.collection import Collection
-from wordspan.sources.layered_table import LayeredTable
+from wordspan.sources.folders import BatchTable, VersionedTable
 from wordspan.streaming import sinks
 
 
@@ -41,19 +41,19 @@ class SearchAnswers:
             postings = stored_postings(phrases.keep_wanted(collection.read()))
             matches = find_token_matches(unnest_positions(share_out(postings, *document_key(postings))), phrases)
             counts = count_hits(matches).withColumnRenamed("doc_count", "hit_count")
-            sinks.append(self._table, phrases.answer_counts(counts), batch)
+            self._table.add(phrases.answer_counts(counts), batch)
 
         distinct = sinks.without_repeats(searches, "search_id", self.remember_for).select("search_id", "query_text")
-        return sinks.start_batches(distinct, self._table, append_answers, every)
+        return sinks.start_batches(distinct, self.location, append_answers, every)
 
     def read(self) -> DataFrame:
         """The answers so far; ``hit_count`` counts the matching documents of all segments."""
         return self._table.read()
 
     @cached_property
-    def _table(self) -> LayeredTable:
+    def _table(self) -> BatchTable:
         schema = "search_id bigint, is_valid boolean, hit_count bigint, match_count bigint"
-        return LayeredTable(self.spark, self.location, schema)
+        return BatchTable(self.spark, self.location, schema)
 
 
 @dataclass(frozen=True)
@@ -77,19 +77,19 @@ class StoreTimings:
                 F.expr("max(ms) AS max_ms"),
             )
         )
-        return sinks.start_upserts(hours, self._table, every)
+        return sinks.start_upserts(hours, self._table, ["hour_start", "store"], every)
 
     def read(self) -> DataFrame:
         """The hours so far. Only finite, non-negative times count as timed."""
         return self._table.read()
 
     @cached_property
-    def _table(self) -> LayeredTable:
+    def _table(self) -> VersionedTable:
         schema = (
             "hour_start timestamp, store string, searches bigint, timed_searches bigint,"
             " mean_ms double, max_ms double"
         )
-        return LayeredTable(self.spark, self.location, schema, key=["hour_start", "store"])
+        return VersionedTable(self.spark, self.location, schema)
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ class DailyPhrases:
             .groupBy(day, phrase)
             .agg(F.expr("count(*) AS searches"))
         )
-        return sinks.start_upserts(counts, self._table, every)
+        return sinks.start_upserts(counts, self._table, ["search_day", "phrase"], every)
 
     def read(self) -> DataFrame:
         """All counts so far."""
@@ -120,6 +120,6 @@ class DailyPhrases:
         return best.select("search_day", "phrase_rank", "phrase", "searches")
 
     @cached_property
-    def _table(self) -> LayeredTable:
+    def _table(self) -> VersionedTable:
         schema = "search_day date, phrase string, searches bigint"
-        return LayeredTable(self.spark, self.location, schema, key=["search_day", "phrase"])
+        return VersionedTable(self.spark, self.location, schema)

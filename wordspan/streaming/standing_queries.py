@@ -11,7 +11,8 @@ from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.text_search import as_hits, find_matches
 from wordspan.operators.token_search import group_readings, match_readings
 from wordspan.operators.tokens import normalize_words
-from wordspan.sources.layered_table import LayeredTable
+from wordspan.scaling.joins import Lookup
+from wordspan.sources.folders import BatchTable
 from wordspan.streaming import sinks
 
 
@@ -33,19 +34,19 @@ class PhraseAlerts:
 
         def append_alerts(saves: DataFrame, batch: int) -> None:
             hits = as_hits(find_matches(saves, phrases, ["change_id"]), save)
-            sinks.append(self._table, phrases.answer(hits), batch)
+            self._table.add(phrases.answer(hits), batch)
 
         saves = sinks.without_repeats(changes.where("NOT is_deleted"), "change_id", self.remember_for)
-        return sinks.start_batches(saves.select(*save, "body"), self._table, append_alerts, every)
+        return sinks.start_batches(saves.select(*save, "body"), self.location, append_alerts, every)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
         return self._table.read()
 
     @cached_property
-    def _table(self) -> LayeredTable:
+    def _table(self) -> BatchTable:
         schema = "change_id bigint, query_id bigint, doc_id string, changed_at timestamp, positions array<int>"
-        return LayeredTable(self.spark, self.location, schema)
+        return BatchTable(self.spark, self.location, schema)
 
 
 @dataclass(frozen=True)
@@ -69,15 +70,17 @@ class TokenMatches:
         """Read a stream of ``doc_id, pos, token`` and store each match when its last token has come."""
         phrases = PhraseSet.of(queries)
 
-        def store_matches(passages: DataFrame, _: int) -> None:
-            sinks.upsert(self._table, phrases.answer(match_readings(passages, phrases, ["doc_id", "period"])))
+        def append_new_matches(touched: DataFrame, batch: int) -> None:
+            found = phrases.answer(match_readings(touched, phrases, ["doc_id", "period"])).drop("offset", "period")
+            stored = Lookup.of(touched.select("doc_id").distinct()).join(self.read(), "doc_id", "left_semi")
+            self._table.add(found.subtract(stored.select(found.columns)), batch)
 
-        return sinks.start_batches(self._passages(normalize_words(tokens), phrases), self._table, store_matches, every)
+        passages = self._passages(normalize_words(tokens), phrases)
+        return sinks.start_batches(passages, self.location, append_new_matches, every)
 
     def read(self) -> DataFrame:
         """``query_id, doc_id, pos`` for the matches so far, each once."""
-        matches = self._table.read().drop("offset", "period")
-        return matches if self.remember_seconds is None else matches.distinct()
+        return self._table.read()
 
     def _passages(self, words: DataFrame, phrases: PhraseSet) -> DataFrame:
         if self.remember_seconds is None:
@@ -90,6 +93,5 @@ class TokenMatches:
         return passages.withColumn("period", F.unix_seconds("window.start"))
 
     @cached_property
-    def _table(self) -> LayeredTable:
-        schema = "query_id bigint, doc_id string, pos int, offset bigint, period bigint"
-        return LayeredTable(self.spark, self.location, schema, key=["doc_id", "offset", "period"])
+    def _table(self) -> BatchTable:
+        return BatchTable(self.spark, self.location, "query_id bigint, doc_id string, pos int")
