@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.plan_metrics import metric, nodes
 from tests.results import assert_rows
 from wordspan.jobs import search
 from wordspan.operators import (
@@ -20,6 +21,7 @@ from wordspan.operators import (
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.plans import archive
 from wordspan.plans.search import queries as search_queries
+from wordspan.scaling.joins import BROADCAST_SETTING, Lookup
 from wordspan.sources import tables
 
 
@@ -123,6 +125,16 @@ def test_term_sets_meet_the_documents_without_a_shuffle(spark, small_dir, files,
     assert not re.search(r"\) Exchange\nInput.*(doc_id|words)", plan)
 
 
+def test_term_sets_beyond_the_limit_are_not_broadcast_even_in_pieces(spark, use_settings):
+    limit, least_row_bytes = 20_000, 32
+    use_settings({BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    word_sets = spark.range(700).selectExpr("string(id) AS doc_id", "array('a' || id % 7, 'b', 'c' || id) AS words")
+    asked = spark.range(4900).selectExpr("array('a' || id % 7, 'b', 'c' || id DIV 7) AS terms", "0L AS witness")
+    together = search_log._held_together(Lookup.of(asked.selectExpr("*", "concat_ws(' ', terms) term_set")), word_sets)
+    assert_rows(together, [(f"a{n % 7} b c{n}",) for n in range(700)])
+    assert sum(metric(sent, "numOutputRows") for sent in nodes(together, "BroadcastExchange")) * least_row_bytes < limit
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_the_audit_shuffles_no_single_positions(spark, small_dir, plan_of):
     plan = plan_of(inspection.audit_collection(tables.read_table(spark, small_dir, "index_entries")))

@@ -24,13 +24,6 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, request):
     assert not Lookup.of(table).is_small
 
 
-def test_a_large_table_is_cut_into_pieces_that_each_fit_a_broadcast(spark, use_settings):
-    use_settings({BROADCAST_SETTING: "16000"})
-    pieces = Lookup.pieces(spark.range(1000), "id")
-    assert len(pieces) == 3 and all(piece.is_small for piece in pieces)
-    assert sorted(row.id for piece in pieces for row in piece.rows.collect()) == list(range(1000))
-
-
 def test_the_bloom_filter_keeps_all_members_and_few_others(spark):
     rows, hashed = spark.range(400_000), F.xxhash64("id")
     bloom = BloomFilter.of(rows.where("id < 30000"), hashed)

@@ -1,7 +1,5 @@
 """Learning from logged searches: what they find, why they miss, and how long they take."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,8 +88,8 @@ def _held_together(term_sets: Lookup, word_sets: DataFrame) -> DataFrame:
     """Each ``term_set`` all of whose ``terms``, listed rarest first, are among the ``words`` of some one document.
 
     One witness is enough. For a set of common words the richest document with its rarest term nearly always
-    is one. The other sets are brought to the documents, in pieces that fit a broadcast, and tested in place
-    wherever their rarest term stands. So no pair of a set and a document is shuffled.
+    is one. The other sets meet only the documents that hold both of their two rarest terms. While they fit a
+    broadcast that happens in place; beyond it, by joins on those terms whose hot keys are split.
     """
     one_by_one = [
         f"(size(terms) <= {place} OR array_contains(words, get(terms, {place})))" for place in range(1, _SCANNED_TERMS)
@@ -102,12 +100,13 @@ def _held_together(term_sets: Lookup, word_sets: DataFrame) -> DataFrame:
     tried = term_sets.join(word_sets.selectExpr("xxhash64(doc_id) AS witness", "words"), "witness")
     settled = materialize(tried.where(f"{holds_other_terms} AND array_contains(words, terms[0])").select("term_set"))
     unsettled = term_sets.derive(settled).join(term_sets.rows, "term_set", "left_anti")
+    by_pair = Lookup.of(unsettled.selectExpr("term_set", "terms", "substring_index(term_set, ' ', 2) AS pair"))
+    pairs = by_pair.derive(by_pair.rows.selectExpr("pair", "terms[0] AS anchor", "get(terms, 1) AS second").distinct())
     anchors = word_sets.selectExpr("*", "explode_outer(words) AS anchor")
-    held = (
-        piece.join_exploded(anchors, "anchor", word_sets, ["doc_id"]).where(holds_other_terms).select("term_set")
-        for piece in Lookup.pieces(unsettled.selectExpr("term_set", "terms", "terms[0] AS anchor"), "term_set")
-    )
-    return reduce(DataFrame.union, held, settled).distinct()
+    holders = pairs.join_exploded(anchors, "anchor", word_sets, ["doc_id"])
+    holders = holders.where("second IS NULL OR array_contains(words, second)").drop("anchor", "second")
+    held = by_pair.join_exploded(holders, "pair", word_sets, ["doc_id"]).where(holds_other_terms)
+    return held.select("term_set").union(settled).distinct()
 
 
 def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFrame:
