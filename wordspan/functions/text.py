@@ -75,10 +75,15 @@ def is_valid_query(text: Column | str) -> Column:
 
 def is_one_of(column: str, wanted: Iterable[str]) -> Column:
     """Like ``isin``, but as one SQL expression, which is far quicker to build for hundreds of words."""
-    literals = ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", word) + "'" for word in wanted)
+    literals = ", ".join(map(quoted, wanted))
     return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 
+def quoted(value: str) -> str:
+    """A string as an SQL literal."""
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'"
+
+
 def terms_of(query_text: str | None) -> list[str]:
     """:func:`terms` for a Python string, so that a single query can be pushed into a scan as literals."""
     return re.sub(r"[^a-zA-Z\s]", "", query_text or "", flags=re.ASCII).lower().split()

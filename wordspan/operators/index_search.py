@@ -28,9 +28,13 @@ def lookup_words(index: DataFrame, words: Sequence[str]) -> DataFrame:
 
 def lookup_terms(index: DataFrame, queries: DataFrame) -> DataFrame:
     """The entries of every term of the queries, with the number of ``searches`` that have the term."""
+    return searched_terms(queries).join(index, "word").select(*index.columns, "searches")
+
+
+def searched_terms(queries: DataFrame) -> Lookup:
+    """Each ``word`` that the queries have as a term, with the number of ``searches`` that have it."""
     terms = queries.select(F.explode(F.array_distinct(text.terms("query_text"))).alias("word"))
-    demand = Lookup.of(terms.groupBy("word").agg(F.expr("count(*) AS searches")))
-    return demand.join(index, "word").select(*index.columns, "searches")
+    return Lookup.of(terms.groupBy("word").agg(F.expr("count(*) AS searches")))
 
 
 def narrow_to_rarest(index: DataFrame, phrase: str) -> DataFrame:
@@ -104,8 +108,13 @@ def all_terms_hits(postings: DataFrame, term_sets: PhraseSet) -> DataFrame:
     )
 
 
+def held_by(postings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Group postings by ``key`` into the array ``held``."""
+    return postings.groupBy(*key).agg(F.expr("collect_set(struct(word, positions)) AS held"))
+
+
 def _held_by_document(postings: DataFrame) -> DataFrame:
-    return postings.groupBy(*document_key(postings)).agg(F.expr("collect_set(struct(word, positions)) AS held"))
+    return held_by(postings, document_key(postings))
 
 
 def _by_word(documents: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -36,6 +36,12 @@ def create_folder(spark: SparkSession, location: str) -> str:
     return uri(spark, location)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path, as Spark takes it."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def uri(spark: SparkSession, location: str) -> str:
     """The location with its scheme and absolute path, for readers other than Spark's."""
     system, path = _resolve(spark, location)

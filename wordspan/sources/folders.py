@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from wordspan.scaling.joins import Lookup
 from wordspan.sources import filesystem
 
+# The writer option that gets a folder its ``_SUCCESS``, also in a session that has turned those off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def write_folder(rows: DataFrame, folder: str, format: str = "parquet", by: Sequence[str] = (), **options) -> None:
-    """Write a new folder that gets its ``_SUCCESS``, also in a session that has turned those off."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(folder, format, partitionBy=list(by), **options)
+    """Write a new folder, partitioned ``by`` those columns. Fails if it exists."""
+    rows.write.save(folder, format, partitionBy=list(by), **MARK_FINISHED, **options)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
