@@ -51,6 +51,31 @@ def test_build_quarantines_names_that_a_line_cannot_carry(spark, documents_of):
     assert_rows(text_index.read_lines(), [("fox, 1, [(f (1) [2].txt, [0])]",)])
 
 
+@pytest.mark.parametrize("segmented", [False, True])
+def test_a_build_reads_the_corpus_once_and_reports_what_it_saw(spark, documents_of, segmented):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    documents = documents_of({"a": "red fox red", "b": " fox", "c": None, "d,e": "left out"})
+    stores = scratch.text_index(spark, segmented), scratch.collection(spark, segmented)
+    report = build.index_documents(documents.mapInArrow(counting, documents.schema), *stores, scratch.quarantine(spark))
+    assert reads.value == 4
+    assert report == build.BuildReport(
+        documents=4, quarantined=1, text_bytes=28, tokens=5, postings=4, segments=1, entries=3, longest_posting_list=2
+    )
+
+
+@pytest.mark.parametrize("emptied", ["false", "body = 'none'"])
+def test_a_build_of_nothing_reports_zeros(spark, small_dir, emptied):
+    stores = scratch.text_index(spark, segmented=True), scratch.collection(spark, segmented=True)
+    report = build.index_documents(tables.corpus(spark, small_dir).where(emptied), *stores, scratch.quarantine(spark))
+    assert report == build.BuildReport() and stores[0].read().isEmpty() and stores[1].read().isEmpty()
+
+
 def test_build_leaves_the_collection_alone_if_the_text_index_exists(spark, documents_of, tmp_path):
     collection = Collection(spark, str(tmp_path / "collection"))
     with pytest.raises(FileExistsError):

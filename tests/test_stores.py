@@ -4,14 +4,13 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.results import assert_rows, rows_of
 from tests.test_phrase_search import CORPUS
 from wordspan.operators import index_lines, indexing
 from wordspan.sources import text_files
-from wordspan.sources.collection import FILE_FORMATS, STORED_DOCUMENT, Collection
+from wordspan.sources.collection import FILE_FORMATS, Collection
 from wordspan.sources.folders import BatchTable, VersionedTable
 from wordspan.sources.text_index import TextIndex
 
@@ -89,28 +88,6 @@ def test_stored_document_shape(spark, index, tmp_path):
     assert {"_id": "go", "docFrequency": 1, "postings": [{"docId": "d5", "positions": [0, 1, 2]}]} in stored
 
 
-def test_database_collection_goes_through_its_connector(spark, index, monkeypatch):
-    calls = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: calls.append(options))
-    monkeypatch.setattr(DataFrameReader, "load", lambda _, **options: calls.append(options))
-    store = Collection(spark, "library.words", "mongodb", options={"maxBatchSize": "64"})
-    store.replace(index)
-    store.read_documents()
-    target = {"format": "mongodb", "database": "library", "collection": "words", "maxBatchSize": "64"}
-    assert calls == [{**target, "mode": "overwrite"}, {**target, "schema": STORED_DOCUMENT}]
-
-
-def test_a_database_holds_segments_under_a_compound_key(spark, index, monkeypatch):
-    saved = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **_: saved.append(writer._df))
-    monkeypatch.setattr(DataFrameReader, "load", lambda *_, **__: saved[0])
-    segments = index.selectExpr("explode(array(0L, 1L)) AS segment_id", "*")
-    store = Collection(spark, "library.words", "mongodb", segmented=True)
-    store.replace(segments)
-    assert saved[0].select("_id.word", "_id.segmentId").distinct().count() == 2 * len(LINES)
-    assert_rows(store.read(), rows_of(segments))
-
-
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_upsert_replaces_all_rows_of_a_key(spark, table, pairs, request, broadcasts):
     if not broadcasts:

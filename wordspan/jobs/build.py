@@ -1,13 +1,18 @@
 """Building an index from documents and storing it."""
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordspan.functions import line_format
 from wordspan.operators import indexing, layouts
 from wordspan.operators.segments import assign_segments
-from wordspan.scaling.workspace import materialize
-from wordspan.sources.collection import BlockCollection, Collection
+from wordspan.scaling.workspace import materialize, stage
+from wordspan.schemas import segment_key
+from wordspan.sources.block_collection import BlockCollection
+from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.tables import write_table
 from wordspan.sources.text_files import read_corpus
@@ -17,6 +22,20 @@ from wordspan.sources.text_index import TextIndex
 SEGMENT_BYTES = 32 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class BuildReport:
+    """What a build read and wrote, observed on the way and not by reading anything again."""
+
+    documents: int = 0
+    quarantined: int = 0
+    text_bytes: int = 0
+    tokens: int = 0
+    postings: int = 0
+    segments: int = 1
+    entries: int = 0
+    longest_posting_list: int = 0
+
+
 def index_files(
     pattern: str,
     text_index: TextIndex,
@@ -24,7 +43,7 @@ def index_files(
     quarantine: Quarantine,
     segment_bytes: int = SEGMENT_BYTES,
     allow_empty: bool = False,
-) -> None:
+) -> BuildReport:
     """Index the text files of a folder or pattern into both stores; see :func:`index_documents`.
 
     Finding no file with content is an error, unless ``allow_empty``: a typing slip must not empty a collection.
@@ -32,7 +51,7 @@ def index_files(
     documents = read_corpus(text_index.spark, pattern)
     if not allow_empty and documents.isEmpty():
         raise FileNotFoundError(f"No file with content matches {pattern}.")
-    index_documents(documents, text_index, collection, quarantine, segment_bytes)
+    return index_documents(documents, text_index, collection, quarantine, segment_bytes)
 
 
 def index_documents(
@@ -41,11 +60,12 @@ def index_documents(
     collection: Collection,
     quarantine: Quarantine,
     segment_bytes: int = SEGMENT_BYTES,
-) -> None:
-    """Build the index once, write it as a new text index, and replace the collection with it.
+) -> BuildReport:
+    """Build the index, write it as a new text index, and replace the collection with it.
 
-    If the text index exists, the job fails before it touches anything. Documents whose names a line cannot
-    carry are quarantined and left out of both stores, so that the two always agree.
+    The documents are read once. One shuffle, into ranges of words, both groups and orders the postings for the
+    two stores. If the text index exists, the job fails before it touches anything. Documents whose names a line
+    cannot carry are quarantined and left out of both stores, so that the two always agree.
 
     In segmented stores a record covers about ``segment_bytes`` of text, however large the corpus is. An
     unsegmented store holds all postings of a word in one record, and suits a corpus of a few GB at most.
@@ -53,13 +73,38 @@ def index_documents(
     if text_index.segmented != collection.segmented:
         raise ValueError("Either both stores are segmented or neither is.")
     text_index.require_absent()
+    postings, rejected, seen = _read_once(documents)
+    quarantine.add(rejected, "doc_id", F.lit("unwritable_doc_id"))
+
+    segments = max(math.ceil(seen["text_bytes"] / segment_bytes), 1) if text_index.segmented else 1
     if text_index.segmented:
-        documents = assign_segments(documents, segment_bytes)
-    is_writable = line_format.can_write_doc_id("doc_id")
-    quarantine.add(documents.where(~is_writable), "doc_id", F.lit("unwritable_doc_id"))
-    index = materialize(indexing.build_index(documents.where(is_writable)))
-    text_index.write(index)
-    collection.replace(index)
+        postings = assign_segments(postings, segments)
+    built = Observation()
+    entries = indexing.collect_postings(postings.repartitionByRange(*segment_key(postings), "word"))
+    longest = F.expr("coalesce(max(doc_frequency), 0) AS longest_posting_list")
+    index = materialize(entries.observe(built, F.expr("count(*) AS entries"), longest))
+    text_index.write(index, is_sorted=True)
+    collection.replace(index, is_sorted=True)
+    return BuildReport(**seen, **built.get, segments=segments)
+
+
+def _read_once(documents: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The postings, the names that a line cannot carry, and totals, all from a single pass over the documents."""
+    read, made, is_accepted = Observation(), Observation(), line_format.can_write_doc_id("doc_id")
+    observed = documents.select("doc_id", "body", is_accepted.alias("is_accepted")).observe(
+        read,
+        F.expr("count(*) AS documents"),
+        F.expr("count_if(NOT is_accepted) AS quarantined"),
+        F.expr("coalesce(sum(octet_length(doc_id) + octet_length(body)), 0) AS text_bytes"),
+    )
+    # An empty body has exactly one posting, which takes the name of a rejected document along.
+    postings = indexing.document_postings(observed.withColumn("body", F.expr("IF(is_accepted, body, '')"))).observe(
+        made,
+        F.expr("coalesce(sum(IF(is_accepted, size(positions), 0)), 0) AS tokens"),
+        F.expr("count_if(is_accepted) AS postings"),
+    )
+    stored = stage(postings)
+    return stored.where("is_accepted").drop("is_accepted"), stored.where("NOT is_accepted"), read.get | made.get
 
 
 def read_both_stores(text_index: TextIndex, collection: Collection) -> DataFrame:
@@ -82,9 +127,12 @@ def write_blocked_index(documents: DataFrame, location: str, block_size: int = 1
     return write_table(layouts.block_postings(_postings_to_sort(documents), block_size), location)
 
 
-def write_block_collection(documents: DataFrame, collection: BlockCollection, block_size: int = 128) -> None:
-    """Replace the collection by the index in blocks of at most ``block_size`` postings."""
-    collection.replace(layouts.block_postings(_postings_to_sort(documents), block_size))
+def write_block_collection(
+    documents: DataFrame, collection: BlockCollection, block_size: int = 128, range_size: int | None = None
+) -> None:
+    """Replace the collection by the index in blocks of ``block_size`` postings; see :func:`assign_doc_ranges`."""
+    in_ranges = layouts.assign_doc_ranges(documents, block_size, range_size)
+    collection.replace(layouts.block_postings(_postings_to_sort(in_ranges), block_size))
 
 
 def write_pair_index(documents: DataFrame, common_words: list[str], location: str) -> DataFrame:

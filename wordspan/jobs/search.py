@@ -1,6 +1,6 @@
 """Answering queries from the stores."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators import comparison, index_lines
-from wordspan.operators.block_search import blocks_to_visit
+from wordspan.operators.block_search import blocks_to_visit, lookup_blocks
+from wordspan.operators.candidates import candidate_postings
 from wordspan.operators.index_search import narrow_to_rarest, phrase_hits, search_phrase
-from wordspan.operators.indexing import stored_postings
+from wordspan.operators.indexing import clean_postings, stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import document_key
-from wordspan.sources.collection import BlockCollection, Collection
+from wordspan.sources.block_collection import BlockCollection
+from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_index import TextIndex
 
@@ -29,6 +31,7 @@ class Searcher:
     def __init__(self, store: TextIndex | Collection, rarest_first: bool = False) -> None:
         self._index = store.read()
         self._postings = stored_postings(self._index)
+        self._ranges = store.word_ranges(self._index) if isinstance(store, TextIndex) else None
         self._rarest_first = rarest_first
         self._resident: DataFrame | None = None
 
@@ -36,8 +39,10 @@ class Searcher:
         """The documents that hold the phrase, with the ``positions`` where it starts."""
         if self._resident is not None:
             return search_phrase(self._resident, phrase)
-        postings = narrow_to_rarest(self._index, phrase) if self._rarest_first else self._postings
-        return search_phrase(postings, phrase)
+        stored = self._index if self._rarest_first else self._postings
+        if self._ranges:
+            stored = stored.where(self._ranges.holding(text.terms_of(phrase)))
+        return search_phrase(narrow_to_rarest(stored, phrase) if self._rarest_first else stored, phrase)
 
     @contextmanager
     def resident(self) -> Iterator["Searcher"]:
@@ -59,11 +64,18 @@ class Searcher:
 def search_text_index(text_index: TextIndex, queries: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """The queries' hits in a text index. Only lines of wanted words are parsed; bad ones are quarantined."""
     phrases = PhraseSet.of(queries)
-    parsed = phrases.keep_wanted(index_lines.parse_lines(text_index.read_lines()))
+    lines = text_index.read_lines(phrases.words)
+    parsed, counts = phrases.keep_wanted(index_lines.parse_lines(lines)), index_lines.stated_counts(lines)
     if quarantine:
-        parsed = materialize(parsed)
+        parsed = counts = materialize(parsed)
         quarantine.add(index_lines.bad_lines(parsed), "line_text", F.col("fault"))
-    return phrases.answer(phrase_hits(stored_postings(index_lines.good_entries(parsed)), phrases))
+    return _hits(index_lines.good_entries(parsed), phrases.with_statistics(counts))
+
+
+def lookup_text_index(text_index: TextIndex, queries: DataFrame) -> DataFrame:
+    """The postings of the queries' terms, one per word and document, from only the files that can hold them."""
+    phrases = PhraseSet.of(queries)
+    return clean_postings(phrases.keep_wanted(text_index.read(phrases.words)))
 
 
 def search_collection(collection: Collection, queries: DataFrame) -> DataFrame:
@@ -75,18 +87,29 @@ def search_collection(collection: Collection, queries: DataFrame) -> DataFrame:
 def search_block_collection(collection: BlockCollection, queries: DataFrame) -> DataFrame:
     """The queries' hits in a collection of blocks, from only the blocks that could hold one."""
     phrases = PhraseSet.of(queries)
-    return phrases.answer(phrase_hits(stored_postings(blocks_to_visit(collection.read(), phrases)), phrases))
+    directory = materialize(phrases.keep_wanted(collection.directory()))
+    phrases = phrases.with_statistics(directory)
+    return phrases.answer(phrase_hits(stored_postings(blocks_to_visit(collection.read(), directory, phrases)), phrases))
+
+
+def lookup_block_collection(
+    collection: BlockCollection, words: Sequence[str], first_doc_id: str = "", last_doc_id: str | None = None
+) -> DataFrame:
+    """The blocks of a few words, optionally only those that can hold a document between the two names."""
+    return lookup_blocks(collection.read(), collection.directory(), words, first_doc_id, last_doc_id)
 
 
 def search_each(indexes: list[DataFrame], queries: DataFrame) -> list[DataFrame]:
-    """The queries' hits in each of several indexes, preparing the queries once."""
-    phrases = PhraseSet.of(queries)
-    return [phrases.answer(phrase_hits(stored_postings(phrases.keep_wanted(index)), phrases)) for index in indexes]
+    """The queries' hits in each of several like indexes. The counts of the last choose the anchors for all."""
+    phrases = PhraseSet.of(queries).with_statistics(indexes[-1])
+    return [_hits(index, phrases) for index in indexes]
 
 
 def search_both_stores(text_index: TextIndex, collection: Collection, queries: DataFrame) -> DataFrame:
     """The queries' hits in each ``store``: ``text`` and ``collection``."""
-    text_hits, collection_hits = search_each([text_index.read(), collection.read()], queries)
+    entries = collection.read()
+    phrases = PhraseSet.of(queries).with_statistics(entries)
+    text_hits, collection_hits = _hits(text_index.read(phrases.words), phrases), _hits(entries, phrases)
     return text_hits.selectExpr("'text' AS store", "*").union(collection_hits.selectExpr("'collection'", "*"))
 
 
@@ -108,3 +131,7 @@ def compare_stores(
     text_hits, collection_hits = search_each([index_lines.read_entries(lines), entries], valid)
     report = comparison.search_report(rows, text_result=text_hits, collection_result=collection_hits)
     return report.selectExpr("*", "text_result = collection_result AS agree")
+
+
+def _hits(index: DataFrame, phrases: PhraseSet) -> DataFrame:
+    return phrases.answer(phrase_hits(candidate_postings(index, phrases), phrases))

@@ -1,37 +1,72 @@
-"""Choosing the blocks of a blocked index that a search has to open."""
+"""Choosing the blocks of a blocked index that a search has to open.
 
-from pyspark.sql import DataFrame
+Blocks are filed by range of documents, and a directory says where each word's are (see :mod:`layouts`). Every scan
+of the blocks is limited to the ranges that the directory names, so a phrase with one rare term costs a few ranges
+however common its other terms are.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordspan.functions import text
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup
-from wordspan.scaling.ordering import running_totals
 from wordspan.scaling.workspace import materialize
 
 
-def blocks_to_visit(blocks: DataFrame, phrases: PhraseSet) -> DataFrame:
-    """The blocks of the phrases' terms whose range of documents can hold one that has the phrase's rarest term.
+def lookup_blocks(
+    blocks: DataFrame,
+    directory: DataFrame,
+    words: Sequence[str],
+    first_doc_id: str = "",
+    last_doc_id: str | None = None,
+) -> DataFrame:
+    """The blocks of a few words that can hold a document between the two names, both included."""
+    is_wanted = text.is_one_of("word", words) & (F.col("last_doc_id") >= first_doc_id)
+    if last_doc_id is not None:
+        is_wanted &= F.col("first_doc_id") <= last_doc_id
+    return _filed_with(blocks, directory.where(is_wanted)).where(is_wanted)
+
 
-    The ranges are read without their postings. The rarest terms' documents are then sorted in between the starts
-    of the blocks, so each finds its block by counting, and is never compared with all blocks of a common word.
+def blocks_to_visit(blocks: DataFrame, directory: DataFrame, phrases: PhraseSet) -> DataFrame:
+    """The blocks of the phrases' terms whose span of documents can hold one that has the phrase's anchor.
+
+    A first scan takes the documents from the blocks of the anchors alone. A second takes the spans, but no postings,
+    of the other terms' blocks in the ranges of those documents. The result is the third.
     """
-    blocks = phrases.keep_wanted(blocks)
-    ranges = materialize(blocks.drop("postings"))
-    frequencies = phrases.vocabulary.derive(ranges.where("block_no = 0").select("word", "doc_frequency"))
-    needs = Lookup.of(
-        frequencies.join(phrases.word_uses(), "word", "left")
-        .groupBy("terms")
-        .agg(F.expr("min(struct(coalesce(doc_frequency, 0), word)).word AS word"))
-        .selectExpr("word", "explode(terms) AS term")
-        .distinct()
+    needs = Lookup.of(phrases.needs())
+    anchors = phrases.word_set(needs.rows.selectExpr("anchor AS word"))
+    holders = anchors.keep(_filed_with(blocks, anchors.keep(directory))).selectExpr(
+        "word AS anchor", "inline(arrays_zip(postings.doc_id, doc_ranges)) AS (doc_id, doc_range)"
     )
-    probes = needs.join(blocks, "word").selectExpr("term AS word", "explode(postings.doc_id) AS doc_id").distinct()
+    probes = materialize(needs.join(holders, "anchor").select("word", "doc_range", "doc_id").distinct())
+
+    places = directory.selectExpr("word", "home_range", "explode(doc_ranges) AS doc_range")
+    probed = places.join(probes.select("word", "doc_range").distinct(), ["word", "doc_range"], "left_semi")
+    spans = phrases.keep_wanted(_filed_with(blocks, probed)).drop("postings")
+    visited = Lookup.of(_holding_a_probe(spans, probes))
+    return visited.join(phrases.keep_wanted(_filed_with(blocks, visited.rows)), ["word", "block_no"], "left_semi")
 
-    starts = ranges.selectExpr(
-        "word", "first_doc_id AS doc_id", "false AS is_probe", "1 AS block", "block_no", "last_doc_id"
+
+def _filed_with(blocks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The blocks that share a ``home_range`` with the rows. There are no more of those than Spark lists folders."""
+    ranges = rows.agg(F.collect_set("home_range")).first()[0]
+    return blocks.where(f"home_range IN ({', '.join(map(str, sorted(ranges)))})" if ranges else "false")
+
+
+def _holding_a_probe(spans: DataFrame, probes: DataFrame) -> DataFrame:
+    """``word, block_no, home_range`` for each block whose span has a document that is wanted for its word.
+
+    The probes are sorted in between the starts of the blocks, one range at a time, and each block looks at the next.
+    """
+    starts = spans.selectExpr("*", "first_doc_id AS doc_id", "explode(array_distinct(doc_ranges)) AS doc_range")
+    both = starts.drop("doc_ranges").unionByName(probes.selectExpr("*", "doc_id AS probe"), allowMissingColumns=True)
+    backwards = Window.partitionBy("word", "doc_range").orderBy(F.desc("doc_id"))
+    return (
+        both.withColumn("next_probe", F.min("probe").over(backwards))
+        .where("next_probe <= last_doc_id")
+        .select("word", "block_no", "home_range")
+        .distinct()
     )
-    both = starts.unionByName(probes.selectExpr("*", "true AS is_probe", "0 AS block"), allowMissingColumns=True)
-    in_order = running_totals(materialize(both), ["word", "doc_id", "is_probe"], ["block"])
-    first_probes = in_order.where("is_probe").groupBy("word", "block").agg(F.expr("min(doc_id) AS first_probe"))
-    visited = in_order.where("NOT is_probe").join(first_probes, ["word", "block"]).where("first_probe <= last_doc_id")
-    return Lookup.of(visited.select("word", "block_no")).join(blocks, ["word", "block_no"], "left_semi")

@@ -16,10 +16,15 @@ from wordspan.schemas import other_columns, segment_key
 
 def document_postings(documents: DataFrame) -> DataFrame:
     """The postings of whole documents, made without a shuffle. Further columns are passed through."""
-    kept = other_columns(documents, "body")
+    return word_postings(with_words(documents))
+
+
+def word_postings(texts: DataFrame) -> DataFrame:
+    """:func:`document_postings` for rows that already have their text as the array ``words``."""
+    kept = other_columns(texts, "words")
     items = "sort_array(transform(words, (word, pos) -> struct(word, pos))) AS items"
     positions = "slice(items, cuts[k] + 1, stop - cuts[k]).pos AS positions"
-    runs = _runs(with_words(documents).selectExpr(*kept, items), "get(items, {}).word", positions)
+    runs = _runs(texts.selectExpr(*kept, items), "get(items, {}).word", positions)
     return runs.select("word", *kept, "positions")
 
 

@@ -1,10 +1,17 @@
 """Index layouts in which no row, and no task, has to hold all the postings of a common word."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.tokens import word_ngrams
-from wordspan.scaling.ordering import rank_in_group, running_totals
+from wordspan.scaling.joins import Lookup
+from wordspan.scaling.ordering import number_rows, rank_in_group, running_totals
+
+BLOCK_DIRECTORY = (
+    "word string, home_range int, first_doc_id string, last_doc_id string, doc_frequency int, doc_ranges array<int>"
+)
 
 
 def word_dictionary(postings: DataFrame) -> DataFrame:
@@ -20,13 +27,20 @@ def word_dictionary(postings: DataFrame) -> DataFrame:
 
 
 def block_postings(postings: DataFrame, block_size: int = 128) -> DataFrame:
-    """Cut each word's postings, in document order, into blocks. The blocks come in word and block order."""
+    """Cut each word's postings, in document order, into blocks. The blocks come in word and block order.
+
+    If the postings have a ``doc_range``, each block lists theirs as ``doc_ranges``.
+    """
+    ranges = ["doc_ranges"] if "doc_range" in postings.columns else []
     ranked = rank_in_group(postings, "word", ["doc_id"], rank="place", size="doc_frequency")
     return (
         ranked.selectExpr("*", f"int(place DIV {block_size}) AS block_no")
         .repartitionByRange("word", "block_no")
         .groupBy("word", "block_no", "doc_frequency")
-        .agg(F.expr("sort_array(collect_list(struct(doc_id, positions))) AS postings"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(doc_id, positions))) AS postings"),
+            *(F.sort_array(F.collect_list("doc_range")).alias(name) for name in ranges),
+        )
         .selectExpr(
             "word",
             "block_no",
@@ -34,11 +48,35 @@ def block_postings(postings: DataFrame, block_size: int = 128) -> DataFrame:
             "element_at(postings, -1).doc_id AS last_doc_id",
             "int(doc_frequency) AS doc_frequency",
             "postings",
+            *ranges,
         )
         .sortWithinPartitions("word", "block_no")
     )
 
 
+def assign_doc_ranges(documents: DataFrame, block_size: int = 128, range_size: int | None = None) -> DataFrame:
+    """Give the documents a ``doc_range``: the number of their run of ``range_size`` documents in order of name.
+
+    By default a word that all documents hold has as many blocks in a range as there are ranges. That keeps both
+    the folders of a store and the share of it that a rare phrase opens near the square root of the corpus.
+    """
+    numbered = number_rows(documents.select("doc_id"), ["doc_id"], "number")
+    range_size = range_size or max(block_size, math.isqrt(block_size * numbered.count()))
+    ranges = Lookup.of(numbered.selectExpr("doc_id", f"int(number DIV {range_size}) AS doc_range"))
+    return ranges.join(documents, "doc_id")
+
+
+def block_directory(blocks: DataFrame) -> DataFrame:
+    """Per word and ``home_range``: the span, the number and the distinct ranges of the documents in its blocks."""
+    distinct = blocks.selectExpr("*", "size(doc_ranges) AS documents", "array_distinct(doc_ranges) AS ranges")
+    return distinct.groupBy("word", "home_range").agg(
+        F.expr("min(first_doc_id) AS first_doc_id"),
+        F.expr("max(last_doc_id) AS last_doc_id"),
+        F.expr("int(sum(documents)) AS doc_frequency"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(ranges)))) AS doc_ranges"),
+    )
+
+
 def word_pair_postings(documents: DataFrame, common_words: list[str]) -> DataFrame:
     """``first_word, second_word, doc_id, positions`` for adjacent words of which at least one is common.
 

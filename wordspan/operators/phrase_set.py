@@ -1,14 +1,16 @@
 """The distinct phrases of a table of queries, prepared once for any of the matchers."""
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
+from wordspan.scaling.bloom import BloomFilter
 from wordspan.scaling.joins import Lookup, fits_broadcast, row_bytes, total_bytes
 from wordspan.scaling.workspace import materialize
 from wordspan.schemas import other_columns
@@ -20,6 +22,38 @@ SHORT_LIST = 1000
 _USE_BYTES = 64
 
 
+class Statistics(NamedTuple):
+    """What a store says of the terms: each ``word`` with its ``frequency`` in documents, and the highest of those."""
+
+    frequencies: Lookup
+    highest: int
+
+
+@dataclass(frozen=True)
+class WordSet:
+    """Some words: a short list, which becomes a filter that a store can apply itself, or else a table."""
+
+    words: tuple[str, ...] | Lookup
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """The rows whose ``word`` is one of these."""
+        if isinstance(self.words, Lookup):
+            return self.words.join(frame, "word", "left_semi")
+        return frame.where(text.is_one_of("word", self.words))
+
+    def mark(self, frame: DataFrame, name: str) -> DataFrame:
+        """All rows, unshuffled, with a column that is true where their ``word`` is one of these.
+
+        If these are too many to broadcast, it is also true for a few other words, but always for the same.
+        """
+        if not isinstance(self.words, Lookup):
+            return frame.withColumn(name, text.is_one_of("word", self.words))
+        if self.words.is_small:
+            marks = self.words.derive(self.words.rows.select("word", F.lit(True).alias(name)))
+            return marks.join(frame, "word", "left")
+        return BloomFilter.of(self.words.rows, F.xxhash64("word")).mark(frame, F.xxhash64("word"), name)
+
+
 @dataclass(frozen=True)
 class PhraseSet:
     """Queries reduced to what must be searched, so that a phrase asked a million times is searched once.
@@ -33,6 +67,7 @@ class PhraseSet:
     table: Lookup
     longest: int
     words: tuple[str, ...] | None = None
+    statistics: Statistics | None = None
 
     @classmethod
     def of(cls, queries: DataFrame, phrase: Column | None = None) -> "PhraseSet":
@@ -65,6 +100,18 @@ class PhraseSet:
         table = Lookup(rows.where("phrase != ''"), fits_broadcast(rows.sparkSession, size))
         return cls(phrased, table, longest or 1)
 
+    def with_statistics(self, counts: DataFrame) -> "PhraseSet":
+        """The same phrases, anchored on their rarest terms according to a store's ``word, doc_frequency`` rows."""
+        totals = self.keep_wanted(counts).groupBy("word").agg(F.expr("sum(greatest(doc_frequency, 1)) AS frequency"))
+        if self.words is None:
+            frequencies = Lookup.of(totals)
+            highest = frequencies.rows.agg(F.max("frequency")).first()[0] or 0
+        else:
+            listed = totals.toArrow()
+            frequencies = Lookup(counts.sparkSession.createDataFrame(listed), is_small=True)
+            highest = max(listed["frequency"].to_pylist(), default=0)
+        return replace(self, statistics=Statistics(frequencies, highest))
+
     @cached_property
     def uses(self) -> Lookup:
         """``phrase, word`` for each distinct term of each phrase."""
@@ -75,11 +122,19 @@ class PhraseSet:
         """Each distinct term as ``word``, with its ``phrase_count``."""
         return self._measured(self.word_uses().groupBy("word").agg(F.expr("count(*) AS phrase_count")))
 
+    @property
+    def wanted(self) -> WordSet:
+        """The terms of all phrases."""
+        return WordSet(self.vocabulary if self.words is None else self.words)
+
     def keep_wanted(self, frame: DataFrame) -> DataFrame:
         """The rows whose ``word`` is a term of some phrase."""
-        if self.words is not None:
-            return frame.where(text.is_one_of("word", self.words))
-        return self.vocabulary.join(frame, "word", "left_semi")
+        return self.wanted.keep(frame)
+
+    def word_set(self, terms: DataFrame) -> WordSet:
+        """The ``word`` values of a table that holds only terms of these phrases; a short list if they are one."""
+        distinct = terms.select("word").distinct()
+        return WordSet(Lookup.of(distinct) if self.words is None else tuple(sorted(w for (w,) in distinct.collect())))
 
     def word_uses(self) -> DataFrame:
         """The rows of ``table``, once for each distinct ``word`` of the phrase."""
@@ -88,17 +143,23 @@ class PhraseSet:
     def anchored(self) -> Lookup:
         """``phrase, terms, anchor, runner_up``: each phrase filed under just one of its terms.
 
-        The anchor is the term that the fewest phrases use, then the longest. That is usually the rarest
-        word, and it keeps a word like ``the`` from pairing every document with most of the phrases.
+        The anchor is the rarest term, which keeps a word like ``the`` from pairing every document with most of
+        the phrases. Without a store's statistics, the term that the fewest phrases use stands in, then the longest.
         """
+        counts = self.statistics.frequencies if self.statistics else self.vocabulary
+        (count,) = other_columns(counts.rows, "word")
         anchors = (
-            self.vocabulary.join(self.word_uses(), "word")
+            counts.join(self.word_uses(), "word", "left")
             .groupBy("phrase")
-            .agg(F.expr("sort_array(collect_list(struct(phrase_count, -length(word), word))).word AS ranked"))
+            .agg(F.expr(f"sort_array(collect_list(struct({count}, -length(word), word))).word AS ranked"))
             .selectExpr("phrase", "ranked[0] AS anchor", "coalesce(get(ranked, 1), ranked[0]) AS runner_up")
         )
         return self.table.derive(_with_terms(anchors))
 
+    def needs(self) -> DataFrame:
+        """``anchor, word``: the terms whose postings are needed in the documents that hold an anchor."""
+        return self.anchored().rows.selectExpr("anchor", "explode(terms) AS word").distinct()
+
     def answer(self, by_phrase: DataFrame) -> DataFrame:
         """Give every query the rows of its ``phrase``."""
         columns = [*other_columns(self.queries, "phrase"), *other_columns(by_phrase, "phrase")]

@@ -1,12 +1,9 @@
 """Work across the segments of an archive: forming and merging them, erasing documents, and routing queries."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
-from wordspan.operators.index_search import search_phrase
 from wordspan.operators.indexing import collect_postings, pool_postings, stored_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.scaling.joins import Lookup
@@ -22,13 +19,12 @@ _WORD_BITS = " | ".join(
 )
 
 
-def assign_segments(documents: DataFrame, segment_bytes: int) -> DataFrame:
-    """Give the documents a ``segment_id``, by a hash of their names, in segments of about that much text.
+def assign_segments(frame: DataFrame, segments: int) -> DataFrame:
+    """Deal documents, or their postings, to so many segments by a hash of ``doc_id``.
 
-    An index built from them has one entry per segment and word, so no entry outgrows its segment.
+    An index built from them has one entry per ``segment_id`` and word, so no entry outgrows its segment.
     """
-    size = documents.agg(F.sum(F.octet_length("doc_id") + F.octet_length("body"))).first()[0] or 1
-    return documents.selectExpr(f"pmod(xxhash64(doc_id), {math.ceil(size / segment_bytes)}) AS segment_id", "*")
+    return frame.selectExpr(f"pmod(xxhash64(doc_id), {segments}) AS segment_id", "*")
 
 
 def newest_postings(index: DataFrame) -> DataFrame:
@@ -39,11 +35,10 @@ def newest_postings(index: DataFrame) -> DataFrame:
     return current.select("word", "doc_id", "segment_id", "positions")
 
 
-def without_documents_holding(index: DataFrame, phrase: str) -> DataFrame:
-    """The index without the documents that hold the phrase in any one segment."""
-    postings = stored_postings(index)
-    erased = Lookup.of(search_phrase(postings, phrase).select("doc_id").distinct())
-    return collect_postings(pool_postings(erased.join(postings, "doc_id", "left_anti")))
+def without_documents(index: DataFrame, erased: DataFrame) -> DataFrame:
+    """The index without any ``doc_id`` of ``erased``, in whichever segment it stands."""
+    names = Lookup.of(erased.select("doc_id").distinct())
+    return collect_postings(pool_postings(names.join(stored_postings(index), "doc_id", "left_anti")))
 
 
 def summarize_segments(index: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.scaling.workspace import new_folder
-from wordspan.sources.collection import BlockCollection, Collection
+from wordspan.sources.block_collection import BlockCollection
+from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_files import write_corpus
 from wordspan.sources.text_index import TextIndex

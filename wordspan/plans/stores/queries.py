@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wordspan.functions import line_format
 from wordspan.jobs import build, migration, search
 from wordspan.operators import comparison, index_lines, index_search, indexing, inspection, segments
-from wordspan.operators.phrase_set import PhraseSet
 from wordspan.plans import archive, scratch
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import new_folder
 from wordspan.sources import collection, tables
+from wordspan.sources.bucketed_index import BucketedIndex
 
 
 def search_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def write_index_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's index as JSON documents of bounded size for a database import, and read them back."""
     store = scratch.block_collection(spark, format="json")
     build.write_block_collection(tables.corpus(spark, data_dir), store)
-    return store.read_documents()
+    return store.read_documents().drop("docRanges", "homeRange")
 
 
 def read_index_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,16 @@ def unnest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that the text segments have for the terms of the saved queries."""
-    phrases = PhraseSet.of(tables.saved_queries(spark, data_dir))
-    return indexing.clean_postings(phrases.keep_wanted(index_lines.read_entries(archive.lines(spark, data_dir))))
+    """The postings that the text files of each segment have for the terms of the saved queries."""
+    text_index = archive.text_index(spark, data_dir, scratch.quarantine(spark))
+    return search.lookup_text_index(text_index, tables.saved_queries(spark, data_dir))
 
 
 def lookup_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection's entries for every term in the search log, with how often it was searched."""
-    return index_search.lookup_terms(archive.collection(spark, data_dir).read(), tables.searches(spark, data_dir))
+    """Store the collection in buckets by word, and fetch every term of the search log with its number of searches."""
+    index = BucketedIndex(spark, new_folder(spark, "bucketed-index"), segmented=True)
+    index.write(archive.collection(spark, data_dir).read())
+    return index.lookup(index_search.searched_terms(tables.searches(spark, data_dir)))
 
 
 def audit_collection(spark: SparkSession, data_dir: str) -> DataFrame:

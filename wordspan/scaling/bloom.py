@@ -54,6 +54,11 @@ class BloomFilter:
         """The rows that :meth:`likely_members` leaves out."""
         return rows.join(F.broadcast(self.pages), self._is_set(hashed), "left_anti")
 
+    def mark(self, rows: DataFrame, hashed: Column, name: str) -> DataFrame:
+        """All rows, with a column that says whether :meth:`likely_members` keeps them."""
+        joined = rows.join(F.broadcast(self.pages), self._is_set(hashed), "left")
+        return joined.select(rows["*"], self.pages["bloom_page"].isNotNull().alias(name))
+
     def _is_set(self, hashed: Column) -> Column:
         block = F.pmod(hashed, F.lit(self.blocks))
         stored = self.pages["bloom_bits"][(block % _BLOCKS_PER_PAGE).cast("int")]

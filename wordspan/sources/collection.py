@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordspan import schemas
+from wordspan.scaling.joins import Lookup
 from wordspan.sources import filesystem, folders
+from wordspan.sources.database import DatabaseTable
 from wordspan.sources.folders import VersionedTable
 
 # The field names of a stored document.
 STORED_POSTINGS = "array<struct<docId:string, positions:array<int>>>"
 STORED_DOCUMENT = f"_id string, docFrequency int, postings {STORED_POSTINGS}"
 STORED_SEGMENT_DOCUMENT = f"_id struct<word:string, segmentId:bigint>, docFrequency int, postings {STORED_POSTINGS}"
-STORED_BLOCK = (
-    "_id struct<word:string, blockNo:int>, firstDocId string, lastDocId string,"
-    f" docFrequency int, postings {STORED_POSTINGS}"
-)
 
 FILE_FORMATS = ("parquet", "orc", "json")
 
@@ -70,28 +68,33 @@ class Collection:
 
     def read_documents(self) -> DataFrame:
         """The documents as stored, read with a stated schema. Plain files from another tool are read too."""
-        if self.format not in FILE_FORMATS:
-            return self.spark.read.load(format=self.format, schema=self._schema, **self._target)
-        folder = self._table.folder()
-        if self.segmented and (loads := folders.finished_folders(self.spark, f"{folder}/load")):
-            return self._read_segments([folder, *loads])
-        return self.spark.read.load(folder, self.format, self._schema, **self.options)
+        if self.segmented and self.format in FILE_FORMATS:
+            folder = self._table.folder()
+            if loads := folders.finished_folders(self.spark, f"{folder}/load"):
+                return self._read_segments([folder, *loads])
+        return self._table.read_existing()
 
     def replace(self, index: DataFrame, is_sorted: bool = False) -> None:
         """Make the index the whole collection. Pass ``is_sorted`` if its segments already lie together."""
-        if self.format in FILE_FORMATS:
-            self._table.replace(self._stored_form(self._sorted(index, is_sorted)))
-        else:
-            self._stored_form(index).write.save(format=self.format, mode="overwrite", **self._target)
+        self._table.replace(self._stored_form(self._sorted(index, is_sorted) if self.format in FILE_FORMATS else index))
 
     def replace_segments(self, index: DataFrame) -> None:
-        """Replace or add the segments that the index has. They go to a new ``load=N`` folder, and no others move."""
-        if not self.segmented or self.format not in FILE_FORMATS:
-            raise ValueError(f"The collection {self.location} has no segment folders.")
-        if not filesystem.exists(self.spark, self.location):
-            return self.replace(index)
-        folder = folders.next_folder(self.spark, f"{self._table.folder()}/load")
-        folders.write_folder(self._stored_form(self._sorted(index)), folder, self.format, self._segment, **self.options)
+        """Replace or add the segments that the index has.
+
+        In files they go to a new ``load=N`` folder, and the other segments are not touched. A connector cannot
+        delete single documents, so there the other segments are written again as they are.
+        """
+        if not self.segmented:
+            raise ValueError(f"The collection {self.location} has no segments.")
+        if self.format not in FILE_FORMATS:
+            replaced = Lookup.of(index.select(schemas.SEGMENT).distinct())
+            self.replace(replaced.join(self.read(), schemas.SEGMENT, "left_anti").unionByName(index))
+        elif not filesystem.exists(self.spark, self.location):
+            self.replace(index)
+        else:
+            folder = folders.next_folder(self.spark, f"{self._table.folder()}/load")
+            stored = self._stored_form(self._sorted(index))
+            folders.write_folder(stored, folder, self.format, self._segment, **self.options)
 
     def remove_replaced(self) -> list[str]:
         """Remove the replaced files that were written through this object, and return the folders of the others."""
@@ -135,60 +138,7 @@ class Collection:
         return f"segment_id bigint, {fields}" if self.segmented else fields
 
     @cached_property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.location, self._schema, self._segment, self.format, self.options)
-
-    @property
-    def _target(self) -> dict[str, str]:
-        return _connector_options(self.location, self.options)
-
-
-@dataclass(frozen=True)
-class BlockCollection:
-    """A blocked index as one document per word and block number, in files or a database like a :class:`Collection`."""
-
-    spark: SparkSession
-    location: str
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def replace(self, blocks: DataFrame) -> None:
-        """Make the blocks the whole collection."""
-        stored = blocks.selectExpr(
-            "struct(word, block_no AS blockNo) AS _id",
-            "first_doc_id AS firstDocId",
-            "last_doc_id AS lastDocId",
-            "doc_frequency AS docFrequency",
-            f"CAST(postings AS {STORED_POSTINGS}) AS postings",
-        )
-        if self.format in FILE_FORMATS:
-            self._table.replace(stored)
-        else:
-            stored.write.save(format=self.format, mode="overwrite", **_connector_options(self.location, self.options))
-
-    def read_documents(self) -> DataFrame:
-        """The documents as stored, read with a stated schema."""
+    def _table(self) -> VersionedTable | DatabaseTable:
         if self.format in FILE_FORMATS:
-            return self._table.read_existing()
-        target = _connector_options(self.location, self.options)
-        return self.spark.read.load(format=self.format, schema=STORED_BLOCK, **target)
-
-    def read(self) -> DataFrame:
-        """The stored blocks. A filter on ``word`` is pushed to the store as a filter on its key."""
-        return self.read_documents().selectExpr(
-            "_id.word AS word",
-            "_id.blockNo AS block_no",
-            "firstDocId AS first_doc_id",
-            "lastDocId AS last_doc_id",
-            "docFrequency AS doc_frequency",
-            f"CAST(postings AS {schemas.POSTING_LIST}) AS postings",
-        )
-
-    @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.location, STORED_BLOCK, format=self.format, options=self.options)
-
-
-def _connector_options(location: str, options: Mapping[str, str]) -> dict[str, str]:
-    database, _, collection = location.partition(".")
-    return {"database": database, "collection": collection, **options}
+            return VersionedTable(self.spark, self.location, self._schema, self._segment, self.format, self.options)
+        return DatabaseTable(self.spark, self.location, self._schema, self.format, self.options)
