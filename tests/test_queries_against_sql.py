@@ -28,7 +28,15 @@ JOINING_QUERIES = [
 ]
 
 # One query for each kind of store, which must be readable even when nothing was written to it.
-STORING_QUERIES = ["build_and_store_index", "compare_stores", "load_text_into_collection", "resume_index_build"]
+STORING_QUERIES = [
+    "build_and_store_index",
+    "compare_stores",
+    "load_text_into_collection",
+    "lookup_terms",
+    "resume_index_build",
+    "search_blocked_index",
+    "stream_index_folder",
+]
 
 
 @pytest.fixture(scope="class")

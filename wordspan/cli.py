@@ -1,17 +1,21 @@
-"""The command line: build an index, search it, compare the stores, or run a ready-made query."""
+"""The command line: build or follow an index, search it, compare the stores, or run a ready-made query."""
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.jobs import build, search
+from wordspan.jobs.large_files import LargeFileIndex
 from wordspan.plans.catalog import all_queries
 from wordspan.scaling.workspace import SHARED_FOLDER_SETTING
 from wordspan.session import build_session
 from wordspan.sources.collection import Collection
+from wordspan.sources.file_pieces import PIECE_BYTES
 from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_index import TextIndex
+from wordspan.streaming.folder_index import FolderIndex
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,17 +30,35 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Index text files into both stores, and list the files that were set aside."""
+    """Index text files into both stores, and report what was read, set aside and written."""
     quarantine = Quarantine(spark, arguments.quarantine)
     text_index = TextIndex(spark, arguments.text_index, arguments.segmented)
     collection = _collection(spark, arguments)
-    build.index_files(arguments.pattern, text_index, collection, quarantine, arguments.segment_bytes)
-    return quarantine.read()
+    report = build.index_files(arguments.pattern, text_index, collection, quarantine, arguments.segment_bytes)
+    return spark.createDataFrame(list(asdict(report).items()), "measure string, value bigint")
+
+
+def _build_large(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Index text files that are too large to read whole."""
+    index = LargeFileIndex(spark, arguments.large_index)
+    index.build(arguments.pattern, arguments.piece_bytes)
+    return index.read()
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Add the new files of a folder to its index."""
+    index = FolderIndex(spark, arguments.folder_index)
+    index.start(arguments.folder, arguments.names, arguments.every).awaitTermination()
+    return index.postings()
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Answer queries from one store."""
     queries = _queries(spark, arguments)
+    if arguments.large_index:
+        return LargeFileIndex(spark, arguments.large_index).search(queries)
+    if arguments.folder_index:
+        return FolderIndex(spark, arguments.folder_index).search(queries)
     if arguments.text_index:
         return search.search_text_index(TextIndex(spark, arguments.text_index, arguments.segmented), queries)
     return search.search_collection(_collection(spark, arguments), queries)
@@ -84,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
         stores = each if needs_both else each.add_mutually_exclusive_group(required=True)
         stores.add_argument("--text-index", required=needs_both, help="the folder of the text store")
         stores.add_argument("--collection", required=needs_both, help="a folder, or database.collection")
+        if each is searching:
+            stores.add_argument("--large-index", help="an index made by build-large")
+            stores.add_argument("--folder-index", help="an index kept by watch")
         each.add_argument("--format", default="parquet", help="the collection's file format or connector")
         each.add_argument(
             "--segmented",
@@ -96,6 +121,17 @@ def _parser() -> argparse.ArgumentParser:
         asked.add_argument("--phrase", action="append", help="a word or phrase; may be repeated")
         asked.add_argument("--query-table", help="a Parquet table of query_id and query_text")
 
+    large = command("build-large", _build_large)
+    large.add_argument("pattern", help="the folder or files to index, such as 'dumps/*.txt'")
+    large.add_argument("--large-index", required=True, help="the folder to write")
+    large.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="how much of a file is read at a time")
+
+    watching = command("watch", _watch)
+    watching.add_argument("folder", help="the folder in which files land")
+    watching.add_argument("--folder-index", required=True, help="the index to add to")
+    watching.add_argument("--names", default="*.txt", help="the pattern of the names to index")
+    watching.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+
     running = command("query", _query)
     running.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     running.add_argument("data_dir", help="the folder that holds the tables")

@@ -4,12 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.plans import archive
 from wordspan.scaling.workspace import new_folder
-from wordspan.sources.tables import saved_queries, stream_table
+from wordspan.sources import filesystem
+from wordspan.sources.tables import corpus, saved_queries, stream_table
+from wordspan.sources.text_files import deliver_corpus
+from wordspan.streaming.folder_index import FolderIndex
 from wordspan.streaming.live_index import LiveIndex
 from wordspan.streaming.searches import DailyPhrases, SearchAnswers, StoreTimings
 from wordspan.streaming.standing_queries import PhraseAlerts, TokenMatches
 
 
+def stream_index_folder(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Deliver the corpus to a watched folder in several parts, and index the new ``.txt`` files after each."""
+    folder, index = new_folder(spark, "inbox"), FolderIndex(spark, new_folder(spark, "folder-index"))
+    filesystem.create_folder(spark, folder)
+    for delivery in range(deliveries):
+        deliver_corpus(corpus(spark, data_dir).where(f"pmod(xxhash64(doc_id), {deliveries}) = {delivery}"), folder)
+        index.start(folder, "*.txt").awaitTermination()
+    return index.read()
+
+
 def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live index of the changed files."""
     index = LiveIndex(spark, new_folder(spark, "live-index"))

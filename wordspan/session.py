@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Parquet skip row groups word by word; above this many values it only checks their range.
     "spark.sql.parquet.pushdown.inFilterThreshold": "500",
+    # A stream of files lists each batch with a task per file, up to this many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # Without this, the intermediate results of a long-lived stream pile up in the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -1,8 +1,12 @@
-"""A folder of text files as a table of documents, and the other way."""
+"""A folder of text files as a table or a stream of documents, and the other way."""
 
+import math
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordspan.scaling.joins import task_count
@@ -10,8 +14,16 @@ from wordspan.sources import filesystem
 
 _WILDCARDS = frozenset("*?[{")
 _HIDDEN_NAME = r"\A[._]"
+_LIKE_A_PATTERN = r"[*?\[\]{}\\]"
 _NOT_A_FILE_NAME = r"[/:\x00]|\A\.{0,2}\z"
 
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_LISTINGS = 100_000
+
+# Spark's default would skip a file that is a week older than the newest, as one restored from a backup is.
+_ANY_AGE = "100000d"
+
 
 def read_corpus(spark: SparkSession, pattern: str, full_paths: bool = False) -> DataFrame:
     """Read each file of a folder, or each that matches ``folder/name-pattern``, whole, as ``doc_id, body``.
@@ -20,34 +32,95 @@ def read_corpus(spark: SparkSession, pattern: str, full_paths: bool = False) ->
     files may share names. Bodies keep their line ends and byte order marks. Empty files, and names
     starting with ``.`` or ``_``, give no row. A folder that does not exist is an error.
     """
+    return _files(spark, spark.read, pattern).select(_doc_id(full_paths), _body())
+
+
+def stream_corpus(spark: SparkSession, pattern: str, full_paths: bool = False) -> DataFrame:
+    """:func:`read_corpus` as a stream that gives each file once, whenever it lands and whatever its age.
+
+    A file must be whole when it gets its name, and is not read again if it changes.
+    """
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, size = [], 0
+            for number, uri in enumerate(batch["uri"].to_pylist(), 1):
+                system, path = FileSystem.from_uri(uri)
+                with system.open_input_stream(path, compression=None) as file:
+                    held.append(file.read())
+                size += len(held[-1])
+                if size >= _BATCH_BYTES or number == len(batch):
+                    names = batch.select(["doc_id"]).slice(number - len(held), len(held))
+                    yield names.append_column("content", pa.array(held, pa.binary()))
+                    held, size = [], 0
+
+    # For each name that looks like a pattern, Spark's file stream lists all files of the batch once more. So the
+    # stream carries only names until their repeats are dropped, and batches shrink where such names are common.
+    share = list_files(spark, pattern, True).agg(F.avg(F.col("doc_id").rlike(_LIKE_A_PATTERN).cast("int"))).first()[0]
+    batch_files = math.isqrt(int(_BATCH_LISTINGS / max(share or 0, 1 / _BATCH_LISTINGS)))
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=batch_files)
+    names = _files(spark, reader, pattern).select(_doc_id(full_paths), _uri()).dropDuplicates(["uri"])
+    return names.mapInArrow(read_files, "doc_id string, content binary").select("doc_id", _body())
+
+
+def list_files(spark: SparkSession, pattern: str, full_paths: bool = False) -> DataFrame:
+    """``doc_id, uri, length`` for the files of :func:`read_corpus`, which are not opened and may have any size."""
+    return _files(spark, spark.read, pattern).select(_doc_id(full_paths), _uri(), "length")
+
+
+def write_corpus(documents: DataFrame, folder: str) -> None:
+    """Export each document as a UTF-8 file named by its id, into a folder that must not exist yet.
+
+    A document gives no file if it has no body, or if its id cannot name one (a slash or a colon).
+    """
+    _write_files(documents, filesystem.create_folder(documents.sparkSession, folder), is_watched=False)
+
+
+def deliver_corpus(documents: DataFrame, folder: str) -> None:
+    """:func:`write_corpus` into an existing folder that a stream may be watching.
+
+    Each file gets its name only when it is whole. One that is there already stays as it is.
+    """
+    _write_files(documents, filesystem.uri(documents.sparkSession, folder), is_watched=True)
+
+
+def _files(spark: SparkSession, reader, pattern: str) -> DataFrame:
     if _WILDCARDS.isdisjoint(pattern) and not filesystem.exists(spark, pattern):
         raise FileNotFoundError(f"{pattern} does not exist.")
     # Matching names during the listing spares a separate status call for each of millions of files.
     folder, _, names = (f"{pattern}/*" if filesystem.is_folder(spark, pattern) else pattern).rpartition("/")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder or ".")
+    files = reader.format("binaryFile").schema(_FILES).option("pathGlobFilter", names).load(folder or ".")
     # Spark would start a task for every few dozen files, however small they are.
     files = files.coalesce(task_count(spark))
-    name = F.substring_index("path", "/", -1)
-    return files.where((F.col("length") > 0) & ~name.rlike(_HIDDEN_NAME)).select(
-        (F.col("path") if full_paths else name).alias("doc_id"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    return files.where((F.col("length") > 0) & ~_doc_id(full_paths=False).rlike(_HIDDEN_NAME))
 
 
-def write_corpus(documents: DataFrame, folder: str) -> None:
-    """Export each document as a UTF-8 file named by its id, into a folder that must not exist yet.
+def _doc_id(full_paths: bool) -> Column:
+    return (F.col("path") if full_paths else F.substring_index("path", "/", -1)).alias("doc_id")
 
-    A document gives no file if it has no body, or if its id cannot name one (a slash or a colon).
-    """
-    uri = filesystem.create_folder(documents.sparkSession, folder)
 
-    def write_files(rows: Iterator[Row]) -> None:
-        from pyarrow.fs import FileSystem
+def _uri() -> Column:
+    """Hadoop leaves characters beyond ASCII in its URIs, which other readers refuse."""
+    runs = "regexp_extract_all(_metadata.file_path, '[ -~]+|[^ -~]+', 0)"
+    return F.expr(f"concat_ws('', transform({runs}, run -> IF(ascii(run) < 128, run, url_encode(run)))) AS uri")
 
+
+def _body() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+
+
+def _write_files(documents: DataFrame, uri: str, is_watched: bool) -> None:
+    def write_files(rows: Iterator[Row]) -> None:
         system, root = FileSystem.from_uri(uri)
         for doc_id, content in rows:
-            with system.open_output_stream(f"{root}/{doc_id}", compression=None) as file:
+            path = f"{root}/{doc_id}"
+            if is_watched and system.get_file_info(path).is_file:
+                continue
+            first_path = f"{root}/_{uuid.uuid4().hex}" if is_watched else path
+            with system.open_output_stream(first_path, compression=None) as file:
                 file.write(content)
+            if is_watched:
+                system.move(first_path, path)
 
     files = documents.where(F.isnotnull("body") & ~F.col("doc_id").rlike(_NOT_A_FILE_NAME))
     files.select("doc_id", F.col("body").cast("binary")).foreachPartition(write_files)
