@@ -5,15 +5,16 @@ All but the last return the columns of ``documents``.
 
 Odd rows fare as the operators' docstrings say. In short: the first stage drops null and empty texts, and the
 second keeps one of a repeated row. Null ids, languages and sources pass, texts of any length are read whole,
-and an empty table stays empty. Extra columns are carried along, except for the names that the last two stages
-use themselves: ``epoch``, ``block_order``, ``shard`` and ``slot``.
+and an empty table stays empty. A similarity or containment right on its threshold counts, of copies the smallest
+id stays, and other ties go by seeded hashes. Extra columns are carried along, except for the names that the last
+two stages use themselves: ``epoch``, ``block_order``, ``shard`` and ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordspan.llm import decontamination, mixing, near_duplicates, quality, sharding
 from wordspan.llm.tables import read_table
-from wordspan.scaling.workspace import stage
+from wordspan.scaling.workspace import release, stage
 
 SHARDS = 8
 
@@ -56,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        given, docs = docs, stage(apply(spark, docs, sf_dir))
+        release(given)
     return docs

@@ -13,6 +13,9 @@ from tests.results import assert_rows, rows_of
 from wordspan.scaling import graphs, ordering, workspace
 from wordspan.scaling.bloom import BloomFilter
 from wordspan.scaling.joins import BROADCAST_SETTING, Lookup, join_skewed
+from wordspan.scaling.workspace import release, stage
+from wordspan.sources import filesystem
+from wordspan.sources.tables import write_table
 
 JOIN_KINDS = ["inner", "left", "left_semi", "left_anti"]
 
@@ -110,3 +113,12 @@ def test_only_a_single_machine_takes_its_folder_from_the_environment(monkeypatch
     assert workspace.shared_folder(session("local[4]")) == "/scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session("local-cluster[2,1,1024]"))
+
+
+def test_only_staged_tables_are_released(spark, tmp_path):
+    staged, given = stage(spark.range(3)), write_table(spark.range(3), str(tmp_path / "given"))
+    (file, *_), (own_file, *_) = given.inputFiles(), staged.inputFiles()
+    release(given, staged.where("id > 0"))
+    assert filesystem.exists(spark, file) and filesystem.exists(spark, own_file)
+    release(staged, staged)
+    assert not filesystem.exists(spark, own_file)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.scaling.joins import Lookup, splittable
-from wordspan.scaling.workspace import materialize, stage
+from wordspan.scaling.workspace import materialize, release, stage
 
 _NEIGHBOURHOOD_LINKS = 4
 _STEPS_PER_CHECKPOINT = 8
@@ -25,9 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         merge = stage(_lowest_nearby(links, seed=len(merges)))
         merges.append(merge)
+        before = links
         for end in ("source", "target"):
             links = links.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         links = stage(_both_ways(links))
+        release(before)
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):

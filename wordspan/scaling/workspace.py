@@ -1,12 +1,15 @@
 """Intermediate results in the folder that all executors share, where they survive the loss of any."""
 
 import os
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordspan.sources.filesystem import OwnFolders
 from wordspan.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,6 +21,13 @@ _STAGING_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+_own_folders = OwnFolders()
+_staged_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# For each session in which threads are staging: how many, and the settings that the first of them applied.
+_staging: dict[SparkSession, tuple[int, list[str]]] = {}
+_staging_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -54,19 +64,38 @@ def stage(frame: DataFrame) -> DataFrame:
     written table has its true size, so Spark picks the right join in every pass. Nothing depends on the
     shuffles behind the table, so Spark may free them at once and a loop holds only those of one pass.
     """
-    spark = frame.sparkSession
-    with _staging_settings(spark):
-        return write_table(frame, new_folder(spark, "stage"), compression="zstd")
+    folder = new_folder(frame.sparkSession, "stage")
+    with _staging_settings(frame.sparkSession):
+        staged = write_table(frame, folder, compression="zstd")
+    _own_folders.add(folder)
+    _staged_in[staged] = folder
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the tables of frames that :func:`stage` returned and that nothing will read again. Others are ignored."""
+    for frame in frames:
+        if frame in _staged_in:
+            _own_folders.remove_among(frame.sparkSession, [_staged_in.pop(frame)])
 
 
 @contextmanager
 def _staging_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those settings that the session leaves open, and withdraw them afterwards."""
-    open_settings = [name for name in _STAGING_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STAGING_SETTINGS[name])
+    """Apply those settings that the session leaves open, and withdraw them when no thread is staging any more."""
+    with _staging_lock:
+        threads, applied = _staging.get(spark, (0, []))
+        if not threads:
+            applied = [name for name in _STAGING_SETTINGS if spark.conf.get(name, None) is None]
+            for name in applied:
+                spark.conf.set(name, _STAGING_SETTINGS[name])
+        _staging[spark] = threads + 1, applied
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        with _staging_lock:
+            threads, _ = _staging.pop(spark)
+            if threads > 1:
+                _staging[spark] = threads - 1, applied
+            else:
+                for name in applied:
+                    spark.conf.unset(name)
