@@ -57,7 +57,7 @@ def test_descent_improves_a_sparse_graph_with_a_hot_vector(table_of, without_bro
     assert recall_of(found.collect(), vectors, asked) >= 0.95
 
 
-def test_copies_that_differ_by_less_than_the_codes_are_told_apart(table_of):
+def test_jittered_copies_are_told_apart(table_of):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((2000, 16))
     vectors[:1500] = vectors[0] * rng.uniform(0.5, 2, (1500, 1)) + 1e-4 * vectors[:1500]
@@ -66,6 +66,14 @@ def test_copies_that_differ_by_less_than_the_codes_are_told_apart(table_of):
     assert recall_of(found.collect(), vectors, {n: vectors[n] for n in range(0, 1500, 50)}) == 1
 
 
+def test_recall_in_clusters_of_many_dimensions_where_distances_bunch(table_of):
+    rng = np.random.default_rng(4)
+    points = rng.standard_normal((5, 768))[rng.integers(5, size=3020)] + 0.7 * rng.standard_normal((3020, 768))
+    asked = {n: points[n] for n in [*range(0, 3000, 50), *range(3000, 3020)]}
+    index = build_index(table_of(enumerate(points[:3000]), SCHEMA))
+    assert recall_of(search(index, table_of(asked.items(), SCHEMA), k=5).collect(), points[:3000], asked) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table_of):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]

@@ -1,14 +1,12 @@
 """Approximate nearest neighbours by cosine: an NN-descent graph and a greedy search on it.
 
 NN-descent (Dong, Charikar and Li, WWW 2011) relies on a neighbour's neighbour being a likely neighbour. In
-each pass a join gathers every node's neighbourhood, its members are introduced to one another, and every node
-keeps the best it has met. The index stores those neighbourhoods with their members' vectors rounded to one
-byte per component, so that a step of the search is a single join. Scores in results are always exact.
+each pass a join gathers the neighbourhoods that have a new member, their members are introduced to one another, and
+every node keeps the best it has met. The graph holds only ids. Neighbourhoods, like the beams of a search, are
+dealt into buckets of bounded size, and a bucket is sent each vector that it needs once.
 
-Among many vectors that differ by less than that rounding, the graph cannot tell which are nearest. A query that
-meets such a crowd is compared with all the original vectors instead, block by block.
-
-No task sees more than a bounded neighbourhood, beam or block at a time, and vectors are never collected.
+Nearness in the graph is the distance between unit vectors in 26-bit fixed point. That is finer than the floats
+which embeddings come in, so it also orders a crowd of almost equal vectors. Scores in results are exact cosines.
 """
 
 import math
@@ -21,318 +19,250 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordspan.functions.arrays import once
-from wordspan.llm.batches import map_rows
-from wordspan.scaling.blocks import Blocks, as_matrix
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.ordering import top_per_group
-from wordspan.scaling.workspace import stage
+from wordspan.scaling.workspace import release, stage
 
-_EDGES = "node long, neighbour long, score float"
+_EDGES = "node long, neighbour long, distance float"
+_BEAMS = "owner long, code array<int>, beam array<long>, distances array<double>, frontier array<long>"
+_UNIT = 1 << 26
 _FIRST_GROUPINGS = 6
 _FIRST_GROUP_NODES = 192
 _OFFERS_PER_MEETING = 8
+_SETTLED_SHARE = 0.05
 _ENTRY_NODES = 256
-_ENTRIES_PER_QUERY = 4
-_BELOW_ANY_COSINE = -2.0
-_EDGES_PER_BATCH = 1 << 18
-_LARGEST_CODE = 127
-_BLOCK_COMPONENTS = 1 << 19
-# More than the order of summation can change a cosine.
-_SUMMING_ERROR = 1e-11
+_BUCKET_COMPONENTS = 1 << 23
+
+# Takes a bucket's groups, the table of their members, and for each group its members' rows in that table.
+_BucketWork = Callable[[pa.Table, pa.Table, list[np.ndarray]], pa.Table]
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A graph over the distinct vectors of a table.
+    """A graph over the distinct directions of a table's vectors.
 
-    ``rows`` has ``vec_id, vector, norm, node`` for every indexed row; equal vectors share a node.
-    ``neighbourhoods`` has ``owner, members, codes`` for every node, which chose ``degree`` neighbours.
+    ``rows`` has ``vec_id, vector, norm, node`` for every indexed row, and ``codes`` has ``node, code``.
+    ``neighbourhoods`` has ``owner, members`` for every node, which chose ``degree`` neighbours.
     Searches start from ``entry_nodes``.
     """
 
     dimensions: int
     rows: DataFrame
+    codes: Lookup
     neighbourhoods: DataFrame
     entry_nodes: list[int]
     degree: int
 
 
 def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int = 0) -> NeighbourIndex:
-    """Index all ``vec_id, embedding`` rows, linking each to ``degree`` neighbours in ``passes`` of NN-descent.
+    """Index all ``vec_id, embedding`` rows, linking each to ``degree`` neighbours by NN-descent.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite
-    component, or has another length than most. Repeated rows count once, other columns are ignored, and an
-    empty table gives an index in which nothing is found.
+    The descent ends after ``passes``, or once a pass changes under 5% of the edges. A row takes no part if its id
+    or vector is null, or if the vector is zero, holds a null or non-finite component, or has another length than
+    most. Repeated rows count once, other columns are ignored, and an empty table gives an index that finds nothing.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions = lengths.length if lengths else 0
-    rows = stage(usable.where(F.size("vector") == dimensions).dropDuplicates(["vec_id", "node"]))
-    nodes = stage(_encode(rows))
+    rows = stage(_encoded(usable, dimensions).drop("code").dropDuplicates(["vec_id", "node"]))
+    codes = Lookup.of(_encoded(rows.drop("node"), dimensions).select("node", "code").dropDuplicates(["node"]))
+    count = codes.rows.count()
 
-    graph = stage(_keep_best(_introduce(_first_groups(nodes, dimensions, seed)), nodes, degree))
+    groups = stage(_first_groups(codes.rows, count, dimensions, seed))
+    graph = stage(_keep_best(_in_buckets(groups, [codes], dimensions, _introduce, _EDGES), None, degree))
     for _ in range(passes):
-        groups = _neighbourhoods(graph, degree).select("members", "codes", "floors", "is_new")
-        known = graph.selectExpr("node", "inline(edges)").withColumn("is_new", F.lit(False))
-        graph = stage(_keep_best(_introduce(groups).unionByName(known), nodes, degree))
+        if (graph.selectExpr("inline(edges)").selectExpr("avg(int(is_new))").first()[0] or 0) < _SETTLED_SHARE:
+            break
+        earlier = groups, graph
+        groups = stage(_neighbourhoods(graph, degree).where("array_contains(is_new, true)"))
+        reaches = codes.derive(graph.selectExpr("node", f"get(edges, {degree - 1}).distance AS reach"))
+        graph = stage(_keep_best(_in_buckets(groups, [codes, reaches], dimensions, _introduce, _EDGES), graph, degree))
+        release(*earlier)
 
-    entries = nodes.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
-    neighbourhoods = stage(_neighbourhoods(graph, degree).select("owner", "members", "codes"))
-    return NeighbourIndex(dimensions, rows, neighbourhoods, [row.node for row in entries], degree)
+    entries = codes.rows.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
+    neighbourhoods = stage(_neighbourhoods(graph, degree).drop("is_new"))
+    release(groups, graph)
+    return NeighbourIndex(dimensions, rows, codes, neighbourhoods, [row.node for row in entries], degree)
 
 
 def search(index: NeighbourIndex, queries: DataFrame, k: int, beam: int = 192, skip_own: bool = True) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each ``vec_id, embedding`` query.
 
-    A query holds the ``beam`` nearest nodes that it has seen. It starts from a few entry nodes, and from its
+    A query holds the ``beam`` nearest nodes that it has seen. It starts from the entry nodes, and from its
     own vector if that is indexed, and visits the neighbourhood of each node that enters the beam until none
-    does. A wider beam raises the recall. The final beam is ranked by the cosine of the original vectors in
-    double precision, with ties going to the smaller id. With ``skip_own`` a query does not find the row that
-    has its id. A query that could not be indexed gets no rows. One whose nearest nodes lie in a crowd that
-    the codes cannot order gets its exact list, at the price of a comparison with every node.
+    does. A wider beam raises the recall. The nearest of the final beam are ranked by the cosine of the original
+    vectors in double precision, with ties going to the smaller id. With ``skip_own`` a query does not find the
+    row that has its id. A query that could not be indexed gets no rows.
     """
-    asked = stage(_usable(queries).where(F.size("vector") == index.dimensions).dropDuplicates(["vec_id", "node"]))
-    width = max(beam, k + 1)
-    beams = _greedy_beams(index, _encode(asked).toDF("query", "code"), width)
-
-    # Rows with equal vectors tie, so only the first few of a node can be among the nearest.
-    rows = stage(top_per_group(index.rows, ["node"], ["vec_id"], k + 1, "rank").drop("rank"))
-    targets = asked.dropDuplicates(["node"]).selectExpr("node AS query", "(vector, norm) AS target")
-    met = beams.join(targets, "query").join(rows, "node")
-    scored = stage(met.select("query", "node", "vec_id", _cosine().alias("score")))
-    in_crowds = _in_crowds(scored, k + 1, min(index.degree, width), 2 * _rounding_angle(rows))
-    crowded = stage(targets.join(in_crowds, "query", "left_semi").select("query", "target.*"))
-    if not crowded.isEmpty():
-        exact = _scan(crowded, rows, index.dimensions, k + 1)
-        scored = scored.join(crowded, "query", "left_anti").drop("node").unionByName(exact)
+    encoded = _encoded(_usable(queries), index.dimensions).withColumn("owner", F.xxhash64("vector"))
+    asked = stage(encoded.dropDuplicates(["vec_id", "owner"]))
+    distinct = stage(asked.drop("vec_id").dropDuplicates(["owner"]))
+    beams = _greedy_beams(index, distinct, max(beam, k + 1))
+    met = beams.selectExpr("owner", f"explode(slice(beam, 1, {k + 1 + index.degree})) AS node")
+
+    # Rows with the same direction tie, so only the first few of a node can be among the nearest.
+    rows = top_per_group(index.rows, ["node"], ["vec_id"], k + 1, "rank")
+    targets = distinct.selectExpr("owner", "(vector, norm) AS target")
+    scored = Lookup.of(met).join(rows, "node").join(targets, "owner").select("owner", "vec_id", _cosine())
     nearest_first = [F.desc("score"), "vec_id"]
-    nearest = stage(top_per_group(scored, ["query"], nearest_first, k + 1, "rank"))
-    found = asked.selectExpr("vec_id AS query_id", "node AS query").join(nearest, "query")
+    nearest = stage(top_per_group(scored, ["owner"], nearest_first, k + 1, "rank"))
+    found = asked.selectExpr("vec_id AS query_id", "owner").join(nearest, "owner")
     others = found.where("query_id != vec_id") if skip_own else found
     return top_per_group(others, ["query_id"], nearest_first, k, "rank").select("query_id", "rank", "vec_id", "score")
 
 
-def _rounding_angle(rows: DataFrame) -> float:
-    """The widest angle between a vector and its code."""
-
-    @F.arrow_udf("double")
-    def angle(column: pa.Array) -> pa.Array:
-        vectors = column.flatten().to_numpy().reshape(len(column), -1)
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True) * _LARGEST_CODE
-        return pa.array(np.arcsin(np.linalg.norm(scaled - np.rint(scaled), axis=1) / np.linalg.norm(scaled, axis=1)))
-
-    return rows.agg(F.max(angle("vector"))).first()[0] or 0.0
-
-
-def _in_crowds(scored: DataFrame, limit: int, crowd: int, blur: float) -> DataFrame:
-    """Each ``query`` for which one of the ``limit`` nearest nodes begins a run of ``crowd`` within the angle ``blur``.
-
-    A run as long as a node's list of neighbours is enough: nodes with equal codes all list the same few of
-    their kind, so a beam may hold no more of them however many there are.
-    """
-    nodes = scored.groupBy("query", "node").agg(F.expr("acos(greatest(least(max(score), 1), -1)) AS angle"))
-    nearest_first = Window.partitionBy("query").orderBy("angle")
-    spread = F.lead("angle", crowd - 1).over(nearest_first) - F.col("angle")
-    runs = nodes.withColumns({"rank": F.row_number().over(nearest_first), "spread": spread})
-    return runs.where((F.col("rank") <= limit) & (F.col("spread") <= blur + math.sqrt(_SUMMING_ERROR))).select("query")
-
-
-def _scan(queries: DataFrame, rows: DataFrame, dimensions: int, limit: int) -> DataFrame:
-    """``query, vec_id, score``: each query's nearest rows in every block of the original vectors."""
-
-    def best_offers(asking: pa.Table, block: pa.Table) -> pa.Table:
-        ids, vectors, norms = block["vec_id"], as_matrix(block["vector"]), block["norm"].to_numpy()
-        kept, places, scores = min(limit, len(block)), [], []
-        for vector, norm in zip(as_matrix(asking["vector"]), asking["norm"].to_numpy()):
-            rough = vectors @ vector / (norm * norms)
-            near = np.flatnonzero(rough >= np.partition(rough, -kept)[-kept] - _SUMMING_ERROR)
-            # Summed from left to right, a pair has the very score that it would have in a beam.
-            cosines = np.cumsum(vectors[near] * vector, axis=1)[:, -1] / (norm * norms[near])
-            best = np.argsort(-cosines, kind="stable")[:kept]
-            places.append(near[best])
-            scores.append(cosines[best])
-        owners = np.repeat(asking["query"].to_numpy(), kept)
-        return pa.table({"query": owners, "vec_id": ids.take(np.concatenate(places)), "score": np.concatenate(scores)})
-
-    size = math.ceil(_BLOCK_COMPONENTS / dimensions)
-    blocks = Blocks.of(rows.select("vec_id", "vector", "norm"), "vec_id", size)
-    schema = f"query long, vec_id {dict(rows.dtypes)['vec_id']}, score double"
-    return Blocks.of(queries, "query", size).meet(blocks, best_offers, schema)
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     """A null component makes the norm null, and Spark orders NaN above infinity."""
     return (
         vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
         .withColumn("norm", once(F.sqrt(_dot(F.col("vector"), F.col("vector")))))
         .where(F.col("vec_id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
-        .withColumn("node", F.xxhash64("vector"))
     )
 
 
-def _encode(rows: DataFrame) -> DataFrame:
-    """``node, code``: each distinct vector's direction, in one byte per component."""
+def _encoded(rows: DataFrame, dimensions: int) -> DataFrame:
+    """The rows of that length, with their direction as ``code`` and its hash as ``node``."""
+    code = F.expr(f"transform(vector, component -> int(rint(component / norm * {_UNIT})))")
+    return rows.where(F.size("vector") == dimensions).withColumn("code", code).withColumn("node", F.xxhash64("code"))
 
-    def encode(nodes: Iterator[tuple]) -> Iterator[tuple]:
-        for node, components in nodes:
-            vector = np.array(components)
-            yield node, np.rint(vector / np.abs(vector).max() * _LARGEST_CODE).astype(np.int8).tobytes()
 
-    return map_rows(rows.select("node", "vector").dropDuplicates(["node"]), encode, "node long, code binary")
-
-
-def _first_groups(nodes: DataFrame, dimensions: int, seed: int) -> DataFrame:
+def _first_groups(nodes: DataFrame, count: int, dimensions: int, seed: int) -> DataFrame:
     """Groups to start from: the cells of random hyperplanes, crowded cells cut at random.
 
     One grouping has no planes, so that a node alone in all its cells still meets others.
     """
-    planes = math.ceil(math.log2(max(nodes.count() / _FIRST_GROUP_NODES, 1)))
-    normals = np.random.default_rng(abs(seed)).standard_normal((_FIRST_GROUPINGS, planes, dimensions))
-    normals[0] = 0
+    planes = math.ceil(math.log2(max(count / _FIRST_GROUP_NODES, 1)))
+    normals = np.random.default_rng(abs(seed)).standard_normal((dimensions, _FIRST_GROUPINGS, planes))
+    normals[:, 0] = 0
 
-    def place(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for node, code in rows:
-            yield node, code, (normals @ np.frombuffer(code, np.int8) > 0) @ (1 << np.arange(planes))
+    @F.arrow_udf("array<long>")
+    def cells_of(codes: pa.Array) -> pa.Array:
+        cells = (np.tensordot(_matrix(codes), normals, 1) > 0) @ (1 << np.arange(planes))
+        return pa.array(cells.tolist(), pa.list_(pa.int64()))
 
-    placed = stage(map_rows(nodes, place, "node long, code binary, cells array<long>"))
-    cells = placed.selectExpr("node", "code", "posexplode(cells) AS (grouping, cell)")
-    sizes = stage(cells.groupBy("grouping", "cell").count())
+    placed = stage(nodes.select("node", F.posexplode(cells_of("code")).alias("grouping", "cell")))
+    sizes = Lookup.of(placed.groupBy("grouping", "cell").count())
     part = F.expr(f"pmod(xxhash64({seed}, grouping, node), 1 + count div {2 * _FIRST_GROUP_NODES})")
-    members = cells.join(sizes, ["grouping", "cell"]).select(
-        F.xxhash64("grouping", "cell", part).alias("owner"),
-        "node",
-        "code",
-        F.lit(_BELOW_ANY_COSINE).cast("float").alias("floor"),
-        F.lit(True).alias("is_new"),
+    return (
+        sizes.join(placed, ["grouping", "cell"])
+        .groupBy(F.xxhash64("grouping", "cell", part).alias("owner"))
+        .agg(F.collect_list("node").alias("members"), F.collect_list(F.lit(True)).alias("is_new"))
     )
-    return _gather(members).drop("owner")
 
 
 def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     """For each node, the nearest of those that it lists or that list it. A hub keeps ``2 * degree`` like any other."""
     both_ways = graph.selectExpr("node", "inline(edges)").selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "score", "is_new"
+        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "distance", "is_new"
     )
-    members = _best_edges(both_ways, 2 * degree).selectExpr("node AS owner", "neighbour AS node", "is_new")
-    floor = F.expr(f"coalesce(get(edges, {degree - 1}).score, float({_BELOW_ANY_COSINE})) AS floor")
-    return _gather(members.join(graph.select("node", "code", floor).hint("merge"), "node"))
+    return _best_edges(both_ways, 2 * degree).selectExpr("node AS owner", "edges.neighbour AS members", "edges.is_new")
 
 
-def _gather(members: DataFrame) -> DataFrame:
-    lists = {"members": "node", "codes": "code", "floors": "floor", "is_new": "is_new"}
-    gathered = share_out(members, "owner").groupBy("owner").agg(F.collect_list(F.struct(*lists.values())).alias("all"))
-    return gathered.select("owner", *(F.col("all")[field].alias(name) for name, field in lists.items()))
+def _keep_best(offers: DataFrame, graph: DataFrame | None, degree: int) -> DataFrame:
+    """The next graph, in which an edge ``is_new`` if the last did not have it."""
+    edges = offers.withColumn("is_new", F.lit(True))
+    if graph is not None:
+        edges = edges.unionByName(graph.selectExpr("node", "inline(edges)").withColumn("is_new", F.lit(False)))
+    return _best_edges(edges, degree)
 
 
-def _introduce(groups: DataFrame) -> DataFrame:
-    """The local join: offer each member of a group its nearest fellow members.
+def _best_edges(edges: DataFrame, limit: int) -> DataFrame:
+    """``node, edges``: each node's shortest distinct edges. Spark applies the limit in every task before it shuffles.
 
-    An offer must beat the member's floor, the worst neighbour that it has. Two members that were both there
-    in the last pass have met already.
+    Every node breaks ties in its own way. Otherwise equally distant nodes would all link to the same few.
     """
+    nearest_first = Window.partitionBy("node").orderBy("distance", F.hash("node", "neighbour"))
+    return (
+        edges.withColumn("rank", F.dense_rank().over(nearest_first))
+        .where(F.col("rank") <= limit)
+        .groupBy("node", "neighbour", "distance")
+        .agg(F.min("is_new").alias("is_new"))
+        .groupBy("node")
+        .agg(F.expr("sort_array(collect_list(struct(distance, neighbour, is_new))) AS edges"))
+    )
 
-    def local_joins(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for members, codes, floors, is_new in zip(*map(_lists, batch.columns)):
-            scores = _cosines(codes, codes)
-            np.fill_diagonal(scores, _BELOW_ANY_COSINE)
-            scores[~(is_new[:, None] | is_new)] = _BELOW_ANY_COSINE
-            last_offer = np.sort(scores, axis=1)[:, -min(_OFFERS_PER_MEETING, len(members)), None]
-            takers, offered = np.nonzero((scores >= last_offer) & (scores > floors[:, None]))
-            yield members[takers], members[offered], scores[takers, offered]
-
-    return _map_to_edges(groups, local_joins).withColumn("is_new", F.lit(True))
-
-
-def _keep_best(edges: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    """The graph: ``node, code, edges`` with each node's best edges in descending order."""
-    listed = F.expr("sort_array(collect_list(struct(score, neighbour, is_new)), false) AS edges")
-    return _best_edges(edges, degree).groupBy("node").agg(listed).join(nodes, "node")
 
+def _introduce(groups: pa.Table, nodes: pa.Table, places: list[np.ndarray]) -> pa.Table:
+    """The local join: offer each member of a group its nearest fellow members.
 
-def _best_edges(edges: DataFrame, limit: int) -> DataFrame:
-    """Each node's best distinct edges. Spark applies the limit in every task before it shuffles."""
-    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("score"), F.desc("neighbour")))
-    best = edges.withColumn("rank", rank).where(F.col("rank") <= limit)
-    return best.groupBy("node", "neighbour").agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
+    An offer must lie within the member's reach, the distance of the worst neighbour that it has. Two members that
+    were both there in the last pass have met already.
+    """
+    ids, codes = nodes["node"].to_numpy(), _matrix(nodes["code"].combine_chunks())
+    known = nodes["reach"].fill_null(math.inf).to_numpy() if "reach" in nodes.column_names else math.inf
+    reaches, offers = np.broadcast_to(known, ids.shape), []
+    for members, is_new in zip(places, _lists(groups["is_new"])):
+        distances = _distances(codes[members], codes[members]).astype(np.float32)
+        distances[~(is_new[:, None] | is_new)] = np.inf
+        np.fill_diagonal(distances, np.inf)
+        last_offer = np.sort(distances, axis=1)[:, min(_OFFERS_PER_MEETING, len(members)) - 1, None]
+        takers, offered = np.nonzero((distances <= last_offer) & (distances < reaches[members, None]))
+        offers.append((ids[members[takers]], ids[members[offered]], distances[takers, offered]))
+    return pa.table(list(map(np.concatenate, zip(*offers))), names=["node", "neighbour", "distance"])
 
 
 def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
-    """``query, node``: the final beam of each query. The floor of a beam only rises, so the search ends."""
-    entries = F.lit(index.entry_nodes or [0]).cast("array<long>")
-    picks = [entries[F.pmod(F.xxhash64("query", F.lit(pick)), F.size(entries))] for pick in range(_ENTRIES_PER_QUERY)]
-    starts = F.array_distinct(F.array("query", *picks))
-    no_edges = F.array().cast("array<struct<score:float, neighbour:long>>")
-    active = stage(queries.withColumns({"beam": no_edges, "frontier": starts}))
-    finished = active.selectExpr("query", "explode(frontier) AS node")
-
-    def visits(batch: pa.RecordBatch) -> Iterator[tuple]:
-        columns = [*map(_values, batch.columns[:3]), *map(_lists, batch.columns[3:])]
-        for query, code, floor, members, codes in zip(*columns):
-            (scores,) = _cosines(code[None], codes)
-            nearer = scores > floor
-            yield np.full(nearer.sum(), query), members[nearer], scores[nearer]
-
+    """``owner, beam`` for each query. Only a nearer node displaces one that is in a beam, so the search ends."""
+
+    def advance(groups: pa.Table, nodes: pa.Table, places: list[np.ndarray]) -> pa.Table:
+        ids, codes, beams = nodes["node"].to_numpy(), _matrix(nodes["code"].combine_chunks()), []
+        for members, code, beam, held in zip(places, *(_lists(groups[name]) for name in ("code", "beam", "distances"))):
+            seen, distances = np.append(beam, ids[members]), np.append(held, _distances(code[None], codes[members]))
+            nearest = np.argsort(distances, kind="stable")[:width]
+            beams.append((seen[nearest], distances[nearest], seen[nearest[nearest >= len(beam)]]))
+        advanced = groups.select(["owner", "code"])
+        for name, lists in zip(("beam", "distances", "frontier"), zip(*beams)):
+            advanced = advanced.append_column(name, pa.array(lists, pa.list_(pa.from_numpy_dtype(lists[0].dtype))))
+        return advanced
+
+    nothing = "CAST(array() AS array<long>) AS beam", "CAST(array() AS array<double>) AS distances"
+    active = queries.selectExpr("owner", "code", *nothing, "array(node) AS frontier")
+    finished, entries = active.select("owner", "beam").limit(0), ", ".join(f"{node}L" for node in index.entry_nodes)
     while not active.isEmpty():
-        floor = f"coalesce(get(beam, {width - 1}).score, float({_BELOW_ANY_COSINE})) AS floor"
-        steps = Lookup.of(active.selectExpr("query", "code", floor, "explode(frontier) AS owner"))
-        visited = steps.join(index.neighbourhoods, "owner").select("query", "code", "floor", "members", "codes")
-        seen = (
-            _best_edges(_map_to_edges(visited, visits).withColumn("is_new", F.lit(True)), width)
-            .groupBy(F.col("node").alias("query"))
-            .agg(F.expr("collect_list(struct(score, neighbour)) AS seen"))
-        )
-        known = F.array_distinct(F.concat("beam", F.coalesce("seen", no_edges)))
-        widened = F.slice(F.sort_array(known, asc=False), 1, width)
-        state = stage(
-            active.join(seen, "query", "left")
-            .withColumn("next", once(widened))
-            .selectExpr("query", "code", "next AS beam", "array_except(next.neighbour, beam.neighbour) AS frontier")
-        )
+        steps = active.selectExpr("owner AS query", "explode(frontier) AS owner").join(index.neighbourhoods, "owner")
+        met = steps.groupBy(F.col("query").alias("owner")).agg(F.expr("flatten(collect_list(members)) AS members"))
+        unseen = F.expr(f"array_except(coalesce(members, array()) || frontier || array({entries}), beam)")
+        groups = stage(active.join(met.hint("merge"), "owner", "left").withColumn("members", unseen))
+        state, entries = stage(_in_buckets(groups, [index.codes], index.dimensions, advance, _BEAMS)), ""
+        release(groups)
         active = state.where("size(frontier) > 0")
-        finished = finished.union(state.where("size(frontier) = 0").selectExpr("query", "explode(beam.neighbour)"))
-    return finished.distinct()
-
+        finished = finished.union(state.where("size(frontier) = 0").select("owner", "beam"))
+    return finished
 
-def _map_to_edges(frame: DataFrame, edges_of: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
-    """Apply a function from a batch to triples of arrays: nodes, their neighbours and the scores."""
 
-    def as_batch(triples: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(map(np.concatenate, zip(*triples))), names=["node", "neighbour", "score"])
+def _in_buckets(groups: DataFrame, tables: list[Lookup], dimensions: int, work: _BucketWork, schema: str) -> DataFrame:
+    """Apply ``work`` to buckets of the stored ``owner, members`` rows, with what the tables have on each member."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, edges = [], 0
-        for batch in batches:
-            for triple in edges_of(batch):
-                held.append(triple)
-                edges += len(triple[0]) + 16
-                if edges >= _EDGES_PER_BATCH:
-                    yield as_batch(held)
-                    held, edges = [], 0
-        if held:
-            yield as_batch(held)
+    def with_members(own: pa.Table, nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        ids = np.append(nodes["node"].to_numpy(), np.iinfo(np.int64).max)
+        found = ((members, ids.searchsorted(members)) for members in _lists(own["members"]))
+        return work(own, nodes, [places[ids[places] == members] for members, places in found])
 
-    return frame.mapInArrow(apply, _EDGES)
+    components = (groups.agg(F.sum(F.size("members"))).first()[0] or 0) * dimensions
+    buckets = max(math.ceil(components / _BUCKET_COMPONENTS), groups.sparkSession.sparkContext.defaultParallelism)
+    dealt = share_out(groups.withColumn("bucket", F.pmod(F.xxhash64("owner"), F.lit(buckets))), "bucket")
+    needed = dealt.selectExpr("bucket AS needed_in", "explode(members) AS node").distinct()
+    for table in reversed(tables):
+        needed = table.join(needed, "node")
+    return dealt.groupBy("bucket").cogroup(needed.groupBy("needed_in")).applyInArrow(with_members, schema)
 
 
-def _values(column: pa.Array) -> np.ndarray:
-    """A column as an array; a column of codes as a matrix."""
-    if not pa.types.is_binary(column.type) and not pa.types.is_large_binary(column.type):
-        return column.to_numpy(zero_copy_only=False)
-    width = len(column[0].as_py()) if len(column) else 1
-    fixed = column.cast(pa.binary(width))
-    return np.frombuffer(fixed.buffers()[1], np.int8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
+def _matrix(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1 if len(column) else 0)
 
 
-def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
-    values, offsets = _values(column.values), column.offsets.to_pylist()
-    return (values[start:end] for start, end in zip(offsets, offsets[1:]))
+def _lists(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    for chunk in column.chunks:
+        values, offsets = chunk.values.to_numpy(zero_copy_only=False), chunk.offsets.to_pylist()
+        yield from (values[start:end] for start, end in zip(offsets, offsets[1:]))
 
 
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Products of codes are whole numbers, so a pair gets the very same score wherever it meets."""
-    left, right = left.astype(np.float64), right.astype(np.float64)
-    squares = np.einsum("ij,ij->i", left, left)[:, None] * np.einsum("ij,ij->i", right, right)
-    return (left @ right.T / np.sqrt(squares)).astype(np.float32)
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances. Sums of the codes' products are exact in doubles, so a pair gets the same one anywhere."""
+    left, right = left.astype(np.float64), right.astype(np.float64).reshape(-1, left.shape[1])
+    squares = np.einsum("ij,ij->i", left, left)[:, None] + np.einsum("ij,ij->i", right, right)
+    return (squares - 2 * (left @ right.T)) / _UNIT**2
 
 
 def _dot(left: Column, right: Column) -> Column:
@@ -340,4 +270,4 @@ def _dot(left: Column, right: Column) -> Column:
 
 
 def _cosine() -> Column:
-    return _dot(F.col("target.vector"), F.col("vector")) / (F.col("target.norm") * F.col("norm"))
+    return (_dot(F.col("target.vector"), F.col("vector")) / (F.col("target.norm") * F.col("norm"))).alias("score")
