@@ -92,3 +92,13 @@ def test_an_empty_table(spark, table_of, tmp_path):
     assert_rows(read_warc(spark, str(tmp_path / "crawl")), [])
     with pytest.raises(FileExistsError):
         write_warc(table_of([], SCHEMA), str(tmp_path / "crawl"))
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_a_url_of_100_000_characters_survives(spark, table_of, tmp_path, compress):
+    # A made-up URL, which hardly compresses.
+    url = "http://a.example/" + "".join(hashlib.sha1(b"%d" % n).hexdigest() for n in range(2500))
+    pages = [(1, url, "first"), (2, "http://b.example/", "second"), (3, url + "x", "third")]
+    write_warc(table_of(pages, SCHEMA).coalesce(1), str(tmp_path / "crawl"), compress=compress)
+    records = read_warc(spark, str(tmp_path / "crawl"), split_bytes=30_000)
+    assert_rows(records.selectExpr("int(page_id)", "url", "string(payload)"), pages)

@@ -38,7 +38,6 @@ _HEADER_COLUMNS = {
     "date": "warc-date",
     "stated_digest": "warc-payload-digest",
 }
-_MAX_URL_CHARACTERS = 32_768
 
 
 def payload_digest(payload: Column) -> Column:
@@ -60,9 +59,10 @@ def write_warc(
     with the smallest id is a response, and the others are revisits that refer to it and hold no payload.
     Each partition becomes one file. The id is kept in the field ``WARC-Page-ID``, and ``date`` defaults to now.
 
-    A null html is an empty payload. A URL is percent-encoded where a header needs it; one that is null, empty
-    or too long for a header becomes ``about:blank``. A null id counts as larger than all others. A repeated
-    row is written again under the same record id. Other columns are ignored, and an empty table gives no file.
+    A null html is an empty payload, and pages and URLs of any length are written whole. A URL is percent-encoded
+    where a header needs it; a null or empty one becomes ``about:blank``. A null id counts as larger than all others.
+    A repeated row is written again under the same record id. Other columns are ignored, and an empty table gives
+    no file.
     """
     folder = filesystem.create_folder(pages.sparkSession, location)
     written_at = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -148,12 +148,11 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _page_record(
     page_id: str | None, url: bytes | None, digest: str, revisited: str | None, size: int, payload: bytes, date: str
 ) -> tuple[dict, bytes]:
-    target = quote(url or b"", safe=punctuation)
     fields = {
         "WARC-Type": "response" if revisited is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest),
         "WARC-Date": date,
-        "WARC-Target-URI": target if 0 < len(target) <= _MAX_URL_CHARACTERS else "about:blank",
+        "WARC-Target-URI": quote(url or b"about:blank", safe=punctuation),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Page-ID": page_id and quote(page_id),
         "Content-Type": "application/http; msgtype=response",

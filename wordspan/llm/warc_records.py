@@ -13,7 +13,7 @@ Reader = Callable[[int, int], bytes]
 
 _BLANK_LINE = b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[!-9;-~]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
-_MAX_HEADER_BYTES = 1 << 16
+_UNFINISHED_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[!-9;-~]+:|[ \t])[^\r\n]*\r\n)*[^\r\n]*\r?")
 _INFLATE_BYTES = 1 << 13
 _GZIP_WINDOW = 31
 
@@ -50,7 +50,10 @@ def parse_record(read: Reader, offset: int, with_block: bool) -> Record | None:
 
 
 def _parse_plain(read: Reader, offset: int, with_block: bool) -> Record | None:
-    header = _parse_header(read(_INFLATE_BYTES, offset)) or _parse_header(read(_MAX_HEADER_BYTES, offset))
+    size = _INFLATE_BYTES
+    while len(data := read(size, offset)) == size and _UNFINISHED_HEADER.fullmatch(data):
+        size *= 4
+    header = _parse_header(data)
     if header is None:
         return None
     fields, start, end = header
@@ -60,14 +63,17 @@ def _parse_plain(read: Reader, offset: int, with_block: bool) -> Record | None:
 
 
 def _parse_member(read: Reader, offset: int, with_block: bool) -> Record | None:
-    """Without the block, only the start of the member is held however large it inflates."""
+    """Without the block, little more than the header is held however large the member inflates."""
     held, size, successor = [], 0, None
+    is_needed, next_look = True, _INFLATE_BYTES
     for chunk, successor in _inflate(read, offset):
-        if with_block or size < _MAX_HEADER_BYTES:
-            held.append(chunk)
         size += len(chunk)
+        if is_needed:
+            held.append(chunk)
+            if not with_block and size >= next_look:
+                is_needed, next_look = bool(_UNFINISHED_HEADER.fullmatch(b"".join(held))), 4 * size
     data = b"".join(held)
-    header = _parse_header(data[:_MAX_HEADER_BYTES])
+    header = _parse_header(data)
     if successor is None or header is None:
         return None
     fields, start, end = header
