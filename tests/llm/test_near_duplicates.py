@@ -70,3 +70,21 @@ def test_odd_rows(table_of):
 
 def test_an_empty_table(table_of):
     assert_rows(drop_near_duplicates(table_of([])), [])
+
+
+def test_few_pairs_of_templated_pages_are_compared_on_their_full_sets(table_of, monkeypatch):
+    rng = random.Random(11)
+    template, confirm, compared = random_words(rng, 200), near_duplicates._confirm, []
+
+    def page() -> str:
+        return " ".join(word + rng.choice("abcd") * (n % 6 == 3 and n < 192) for n, word in enumerate(template))
+
+    def counting(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    texts = {doc_id: page() for doc_id in range(1000)}
+    found = find_near_duplicates(table_of(texts.items()), Similarity(shingle_words=2))
+    assert_rows(found, near_duplicate_rows(texts, 2))
+    assert sum(compared) < 0.1 * 1000 * 999 / 2

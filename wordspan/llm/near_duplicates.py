@@ -6,7 +6,8 @@
    bucket of n nodes cost n - 1 comparisons. Every comparison uses the full shingle sets.
 3. A star misses two nodes that resemble each other but not the hub. Buckets whose other nodes still lie in
    several components therefore go through an exact prefix filter (Xiao et al., "Efficient similarity joins
-   for near duplicate detection", 2008), which proposes only pairs that could join two components.
+   for near duplicate detection", 2008), which proposes only pairs that could join two components. A short
+   bitmap of each set rules out most of those where they meet, so templated pages are not shuffled pair by pair.
 
 No bucket is capped. A link is lost only if its texts share no bucket: with 40 bands of 6 rows that happens
 to 5 in a million links at a similarity of 0.8, and to 6 in a billion at 0.85.
@@ -28,6 +29,8 @@ from wordspan.scaling.graphs import connected_components
 from wordspan.scaling.joins import Lookup, splittable
 from wordspan.scaling.workspace import stage
 
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -59,7 +62,8 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     ``component_id`` is the smallest id that a chain of links reaches, and the document with that id is kept.
     Words are split at ASCII whitespace, with A to Z in lower case. A text with too few words is one shingle.
     A null, empty or blank text has none and links with nothing, and neither does a row with a null id; both
-    are kept. A repeated row is answered each time, other columns are ignored, and an empty table gives no rows.
+    are kept. Texts of any length are compared whole, and a similarity right on the threshold is a link. A repeated
+    row is answered each time, other columns are ignored, and an empty table gives no rows.
     """
     return _classified(documents, similarity).drop("key")
 
@@ -124,7 +128,7 @@ def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
         prefixes = stage(_in_mixed_groups(prefixes, "shingle"))
         if prefixes.isEmpty():
             break
-        merges = stage(connected_components(_confirm(propose(prefixes), sets, similarity)))
+        merges = stage(connected_components(_confirm(propose(prefixes, similarity), sets, similarity)))
         if not merges.isEmpty():
             labels = stage(_merged(labels, merges).union(merges).distinct())
             prefixes = _merged(prefixes, merges)
@@ -132,13 +136,19 @@ def _label_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, shingles`` for the wanted nodes. Most texts share no bucket, and their sets are never stored."""
+    """``node, shingles, parity`` for the wanted nodes. Most texts share no bucket, and their sets are never stored.
+
+    Each shingle flips one bit of ``parity``. Two sets therefore differ in at least as many shingles as bits
+    (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    """
 
     def shingles(text: bytes) -> tuple:
-        return (shingle_set(text, similarity.shingle_words, similarity.seed).view(np.int64),)
+        hashes, bits = shingle_set(text, similarity.shingle_words, similarity.seed).view(np.int64), 64 * _PARITY_WORDS
+        return hashes, np.packbits(np.bincount(hashes % bits, minlength=bits) % 2).view(np.int64)
 
     chosen = Lookup.of(wanted).join_sparse(texts.withColumnRenamed("doc_id", "node"), "node", "left_semi")
-    return map_texts(chosen.dropDuplicates(["key"]).select("node", "text"), shingles, "shingles array<long>")
+    fields = "shingles array<long>, parity array<long>"
+    return map_texts(chosen.dropDuplicates(["key"]).select("node", "text"), shingles, fields)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,7 +156,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     part, whole = similarity.ratio
     return (
         pairs.distinct()
-        .join(sets.toDF("hub", "hub_shingles").hint("merge"), "hub")
+        .join(sets.selectExpr("node AS hub", "shingles AS hub_shingles").hint("merge"), "hub")
         .join(sets.hint("merge"), "node")
         .withColumn("shared", once(F.size(F.array_intersect("hub_shingles", "shingles"))))
         .where(f"shared * {whole}L >= (size(hub_shingles) + size(shingles) - shared) * {part}L")
@@ -176,7 +186,7 @@ def _in_mixed_groups(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, component, size, shingle, reach``: the shingles that could be the first one shared with a partner.
+    """``node, component, size, parity, shingle, reach``: the shingles that could be the first shared with a partner.
 
     Shingles are ordered by frequency, after those that only one component has. If this shingle is the first
     shared one, at most the rest of the set is shared, which allows a partner of ``reach`` shingles at most.
@@ -189,20 +199,21 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.expr("sort_array(collect_list((frequency, shingle))).shingle AS shareable"))
         .withColumn("spare", F.expr(f"size(shareable) - (size * {part}L + {whole - 1}) div {whole}"))
         .where("spare >= 0")
+        .join(sets.selectExpr("node", "size(shingles) AS size", "parity"), ["node", "size"])
         .select("*", F.expr("posexplode(slice(shareable, 1, int(spare) + 1)) AS (place, shingle)"))
         .withColumn("reach", F.expr(f"(size(shareable) - place) * {part + whole}L div {part} - size"))
-        .select("node", "component", "size", "shingle", "reach")
+        .select("node", "component", "size", "parity", "shingle", "reach")
     )
 
 
-def _star_pairs(prefixes: DataFrame) -> DataFrame:
+def _star_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """One more star for each shingle, around the node with the most room to spare."""
-    hub = F.expr("max(struct(reach - size AS room, node, component, size, reach)) AS hub")
+    hub = F.expr("max(struct(reach - size AS room, node, component, size, reach, parity)) AS hub")
     hubs = splittable(prefixes.groupBy("shingle").agg(hub), "shingle")
-    return _possible_pairs(hubs.select("shingle", "hub.*"), prefixes)
+    return _possible_pairs(hubs.select("shingle", "hub.*"), prefixes, similarity)
 
 
-def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
+def _remaining_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair that could still join two components.
 
     The smaller node of such a pair reaches its own size, and one of the two lies outside the shingle's largest
@@ -217,14 +228,17 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     )
     rows = stage(prefixes.join(splittable(groups, "shingle"), "shingle").where("reach >= smallest_lead"))
     inside, outside = rows.where("component = largest"), rows.where("component != largest")
-    led_from_outside = _possible_pairs(outside.where(leads), rows)
-    return led_from_outside.union(_possible_pairs(outside.where(~leads), inside.where(leads)))
+    led_from_outside = _possible_pairs(outside.where(leads), rows, similarity)
+    return led_from_outside.union(_possible_pairs(outside.where(~leads), inside.where(leads), similarity))
 
 
-def _possible_pairs(hubs: DataFrame, others: DataFrame) -> DataFrame:
+def _possible_pairs(hubs: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
+    part, whole = similarity.ratio
+    least_difference = " + ".join(f"bit_count(hub.parity[{word}] ^ parity[{word}])" for word in range(_PARITY_WORDS))
     return (
-        hubs.select("shingle", F.struct("node", "component", "size", "reach").alias("hub"))
+        hubs.select("shingle", F.struct("node", "component", "size", "reach", "parity").alias("hub"))
         .join(others, "shingle")
         .where("hub.component != component AND hub.size <= reach AND size <= hub.reach")
+        .where(f"({least_difference}) * {whole + part}L <= (hub.size + size) * {whole - part}L")
         .selectExpr("hub.node AS hub", "node", "hub.component AS source", "component AS target")
     )
