@@ -15,7 +15,7 @@ def test_pairs_equal_those_of_comparing_everything(table_of, request, threshold,
         request.getfixturevalue("without_broadcasts")
     rng = random.Random(6)
     preamble = random_words(rng, 8)
-    items = [random_words(rng, size) for size in (3, 4, 5, 6, 9, 14, 30, 70, 300, 1500)]
+    items = [random_words(rng, size) for size in (1, 2, 3, 4, 5, 6, 9, 14, 30, 70, 300, 1500)]
     items += [preamble + random_words(rng, 12) for _ in range(5)]
     documents = [preamble + random_words(rng, 50) for _ in range(50)] + [item[:-1] for item in items]
     for item in items * 8:
@@ -25,12 +25,12 @@ def test_pairs_equal_those_of_comparing_everything(table_of, request, threshold,
 
     expected = []
     for doc_id, words in enumerate(documents):
-        held = {width: shingles(words, width) for width in (3, 4, 5)}
+        held = {width: shingles(words, width) for width in range(1, 6)}
         for item_id, item in enumerate(items):
             wanted = shingles(item, 5)
             shared = len(wanted & held[min(len(item), 5)])
             if shared / len(wanted) >= threshold:
-                expected.append((doc_id, item_id, shared, len(wanted), shared / len(wanted)))
+                expected.append((doc_id, item_id, len(item), shared, len(wanted), shared / len(wanted)))
     assert any(row[-1] < 1 for row in expected)
     tables = table_of(enumerate(map(" ".join, documents))), table_of(enumerate(map(" ".join, items)), ITEMS)
     assert_rows(find_contamination(*tables, threshold), expected)
@@ -39,19 +39,32 @@ def test_pairs_equal_those_of_comparing_everything(table_of, request, threshold,
 def test_odd_rows(table_of):
     # A made-up benchmark question.
     question = "Which café sells 3 blue plums a day?"
-    items = table_of([(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "yes")], ITEMS)
+    items = table_of([(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "?!")], ITEMS)
     leaks = [(1, "WHICH Café\nsells - 3 blue plums, a day"), (None, question), (2, "filler " * 200_000 + question)]
     clean = [(3, None), (4, ""), (None, "yes"), (5, "which café sells"), (5, "which café sells")]
     documents = table_of([*leaks, leaks[0], *clean])
     assert_rows(
         find_contamination(documents, items),
-        [(doc_id, item_id, 4, 4, 1.0) for doc_id, _ in leaks for item_id in (1, None)],
+        [(doc_id, item_id, 8, 4, 4, 1.0) for doc_id, _ in leaks for item_id in (1, None)],
     )
     kept = decontaminate(documents, items)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_unspaced_scripts_short_items_and_a_tie_on_the_threshold(table_of):
+    # Made-up benchmark items: Chinese, Japanese, Thai, two words, and five shingles of which a document has four.
+    items = ["哪家咖啡馆每天卖三个蓝色的李子和两个红色的苹果？", "どの店がプラムを売りますか", "ร้านไหนขาย", "Blue plums"]
+    items.append("a b c d e f g h i")
+    documents = [f"他问{items[0][:-1]}然后走了", items[0], f"友達は{items[1]}と聞いた", f"ถามว่า{items[2]}บ้าง"]
+    documents += ["李子blue, plums苹果", "a b c d e f g h", "a b c d e f g", "哪家咖啡馆每天卖苹果 plums blue"]
+    found = find_contamination(table_of(enumerate(documents)), table_of(enumerate(items), ITEMS))
+    assert_rows(
+        found.select("doc_id", "item_id", "item_words", "containment"),
+        [(0, 0, 23, 1.0), (1, 0, 23, 1.0), (2, 1, 13, 1.0), (3, 2, 10, 1.0), (4, 3, 2, 1.0), (5, 4, 9, 0.8)],
+    )
+
+
 def test_empty_tables(table_of):
     assert decontaminate(table_of([(1, "one two three")]), table_of([], ITEMS)).count() == 1
     assert_rows(find_contamination(table_of([]), table_of([(1, "one two three")], ITEMS)), [])

@@ -98,6 +98,39 @@ def test_odd_rows_pass_through_the_pipeline(spark, table_of, small_dir, request,
     assert_rows(docs.where("lang IS NULL").select("doc_id"), [(None,), (-3,), (-4,), (-5,)])
 
 
+def test_null_and_empty_texts_pass_through_the_later_stages(spark, table_of, small_dir):
+    rng = random.Random(3)
+    rows = [(n, " ".join(random_words(rng, 20)), "en", "dominant", None) for n in range(40)]
+    odd = [(-1, None, None, "small", None), (-2, "", None, None, None), (None, None, None, "small", None)]
+    docs = table_of(rows + odd, TABLE_SCHEMAS["documents"])
+    for _, apply in corpus_pipeline.STAGES[1:]:
+        docs = stage(apply(spark, docs, small_dir))
+    assert {row[:2] for row in docs.where("lang IS NULL").collect()} == {row[:2] for row in odd}
+
+
+def test_the_registered_mixture_is_flatter_and_larger_than_the_sample(spark, medium_dir):
+    rows = brute_force.table(medium_dir, "documents")
+    tokens = {row["doc_id"]: len(row["text"].encode().split()) + 1 for row in rows}
+    given, drawn = Counter(), Counter()
+    for totals, listed in [(given, rows), (drawn, queries.mix_sources(spark, medium_dir).collect())]:
+        for row in listed:
+            totals[row["source"]] += tokens[row["doc_id"]]
+    assert 1.15 < drawn.total() / given.total() <= 1.2501
+    assert max(drawn.values()) / drawn.total() < 0.9 * max(given.values()) / given.total()
+
+
+def test_the_registered_quality_scores_combine_text_and_site_by_bayes_rule(spark, small_dir):
+    rows = queries.score_quality(spark, small_dir).collect()
+    assert len({row.doc_id for row in rows}) == len(rows) == len(brute_force.table(small_dir, "documents"))
+
+    def odds(probability: float) -> float:
+        return probability / (1 - probability)
+
+    unsure = [row for row in rows if 1e-6 < row.quality_text < 1 - 1e-6]
+    base_odds = [odds(row.quality_text) * odds(row.quality_site) / odds(row.quality_score) for row in unsure]
+    assert len(unsure) > 10 and base_odds == pytest.approx([base_odds[0]] * len(unsure))
+
+
 def test_the_pipeline_runs_on_a_folder_of_empty_tables(spark, table_of, tmp_path):
     for name, schema in TABLE_SCHEMAS.items():
         table_of([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))

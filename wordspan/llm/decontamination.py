@@ -29,39 +29,41 @@ from wordspan.scaling.workspace import stage
 # A sketch has this many more values than a contained item of its partition can lack.
 _SPARE_VALUES = 3
 
+# Scripts without spaces between words: Thai to Myanmar, Khmer, kana, Yi and the blocks of Han.
+_UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{A4CF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+_WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}\p{{N}}]"
+
 
 def find_contamination(
-    documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5, min_item_words: int = 3
+    documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """The ``item_id, text`` items that ``doc_id, text`` documents contain to at least ``threshold``.
 
-    Returns ``doc_id, item_id, shared_shingles, item_shingles, containment``. Words are runs of letters and
-    digits in lower case, so neither punctuation nor line breaks hide an item. The result is exact.
+    Returns ``doc_id, item_id, item_words, shared_shingles, item_shingles, containment``. Words are runs of letters
+    and digits in lower case, so neither punctuation nor line breaks hide an item. In scripts without spaces, such
+    as Chinese, each character is a word. The result is exact, and a containment right on the threshold counts.
 
-    An item shorter than ``shingle_words`` is searched for as one sequence. Items under ``min_item_words``,
-    which any text may hold by chance, match nothing; nor do null and empty texts. Repeated rows count once,
-    null ids are reported as null, other columns are ignored, and an empty table gives no pairs.
+    Every item with a word is searched for, one shorter than ``shingle_words`` as a single sequence. Any text may
+    hold a very short item by chance; ``item_words`` lets a caller tell. Null and empty texts match nothing, and
+    texts of any length are read whole. Repeated rows count once, null ids are reported as null, other columns are
+    ignored, and an empty table gives no pairs.
     """
-    return _contained_items(documents, items, threshold, shingle_words, min_item_words).drop("key")
+    return _contained_items(documents, items, threshold, shingle_words).drop("key")
 
 
-def decontaminate(
-    documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5, min_item_words: int = 3
-) -> DataFrame:
+def decontaminate(documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item, with all their columns and repeats."""
-    found = _contained_items(documents, items, threshold, shingle_words, min_item_words)
+    found = _contained_items(documents, items, threshold, shingle_words)
     return without_keys(documents, row_key("text"), found.select("key"))
 
 
-def _contained_items(
-    documents: DataFrame, items: DataFrame, threshold: float, shingle_words: int, min_item_words: int
-) -> DataFrame:
-    if not 0 < threshold <= 1 or min(shingle_words, min_item_words) < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and word counts must be positive.")
+def _contained_items(documents: DataFrame, items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words must be positive.")
     texts = documents.select(row_key("text").alias("key"), "doc_id", "text")
     worded = (
         items.select("item_id", once(_words()).alias("words"))
-        .where(F.size("words") >= min_item_words)
+        .where(F.size("words") > 0)
         .withColumns({"item": F.xxhash64("words"), "width": F.least(F.size("words"), F.lit(shingle_words))})
     )
     sketched = stage(_sketch_items(worded.dropDuplicates(["item"]), threshold))
@@ -82,8 +84,9 @@ def _contained_items(
         .where(F.col("containment") >= threshold)
         .distinct()
     )
-    named = Lookup.of(worded.select("item", "item_id").distinct()).join(verified, "item")
-    return named.select("key", "doc_id", "item_id", "shared_shingles", "item_shingles", "containment")
+    names = Lookup.of(worded.select("item", "item_id", F.size("words").alias("item_words")).distinct())
+    found = names.join(verified, "item")
+    return found.select("key", "doc_id", "item_id", "item_words", "shared_shingles", "item_shingles", "containment")
 
 
 def _sketch_items(items: DataFrame, threshold: float) -> DataFrame:
@@ -147,7 +150,7 @@ def _sketch_documents(texts: DataFrame, sketched: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
 def _shingle_starts() -> Column:

@@ -31,8 +31,9 @@ BASE_LICENSE_PHRASES = ("under the mit license", "apache license version 2", "cc
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row for each time that a document is drawn into the tempered mixture."""
-    drawn = mixing.mix_sources(read_table(spark, data_dir, "documents")).documents
+    """A row for each time that a document is drawn into an almost even mixture of 1.25 times the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    drawn = mixing.mix_sources(documents, target_entropy=0.9999, max_epochs=2.0, budget_share=1.25).documents
     return drawn.select("doc_id", "source", "epoch", "block_order")
 
 
@@ -118,15 +119,18 @@ def materialize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and the highest containment of one."""
+    """For each document, whether it holds benchmark items, how many, how fully at most, and the longest's size."""
     documents = read_table(spark, data_dir, "documents")
     pairs = decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
-    found = pairs.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
+    found = pairs.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.max("containment").alias("containment"), F.max("item_words").alias("words")
+    )
     return documents.join(found, "doc_id", "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "coalesce(containment, 0D) AS containment",
+        "coalesce(words, 0) AS longest_item_words",
     )
 
 
