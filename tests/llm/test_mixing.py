@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.results import rows_of
+from tests.results import assert_rows, rows_of
 from wordspan.llm.mixing import mix_sources
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -68,3 +68,15 @@ def test_an_empty_table_gives_an_empty_mixture(table_of):
 def test_a_budget_beyond_the_repetition_limit_is_refused(table_of):
     with pytest.raises(ValueError, match="max_epochs"):
         mix_sources(table_of([], SCHEMA), max_epochs=1, budget_share=2)
+
+
+def test_each_source_is_read_in_block_order_until_its_budget_is_spent(table_of, skewed):
+    table = table_of(skewed, SCHEMA)
+    mixture = mix_sources(table, target_entropy=0.8, max_epochs=4, block_tokens=300)
+    in_full = mix_sources(table, target_entropy=0, max_epochs=4, budget_share=4, block_tokens=300).documents
+    left, expected = {row.source: row.budget for row in mixture.weights.collect()}, []
+    for row in in_full.orderBy("epoch", "block_order", F.xxhash64(F.lit(0), "doc_id")).collect():
+        left[row.source] -= len(row.text.split()) + 1
+        if left[row.source] >= 0:
+            expected.append((row.doc_id, row.epoch))
+    assert_rows(mixture.documents.select("doc_id", "epoch"), expected)

@@ -93,3 +93,12 @@ def test_the_sample_equals_tokenizing_each_text_whole(spark, medium_dir):
     sequences = np.array(stream + [vocabulary.eot_token] * (-len(stream) % 2048), "<u2").reshape(-1, 2048)
     found = queries.materialize_tokens(spark, medium_dir).select("sequence", "n_tokens", "data_crc32")
     assert_rows(found, [(n, min(2048, len(stream) - n * 2048), zlib.crc32(ids)) for n, ids in enumerate(sequences)])
+
+
+def test_different_texts_under_one_id_are_all_written_in_a_fixed_order(table_of, byte_vocabulary, tmp_path):
+    rows = [(1, text) for text in ("red", "fox", "owl", "elk")]
+    for name, table in [("first", table_of(rows)), ("second", table_of(rows[::-1]).coalesce(1))]:
+        write_token_shards(table, str(tmp_path / name), byte_vocabulary, sequence_length=16)
+    first, second = (file.read_bytes() for file in tmp_path.glob("*/shard-*.bin"))
+    texts = np.frombuffer(first, "<u2").reshape(4, 4)[:, :3].tolist()
+    assert first == second and sorted(map(bytes, texts)) == sorted(text.encode() for _, text in rows)

@@ -63,7 +63,7 @@ def identify_language(
     possible cost if the language's profile lacks it. The score falls from 1, for equal profiles, to 0 when
     nothing is shared. Ties go to the first language by name. A text that is null or has no letter is ``und``
     with a score of 0, as is every text if there are no profiles. Repeated rows are answered again, and other
-    columns are ignored.
+    columns are ignored. Carried columns named ``lang_pred`` or ``score`` are replaced.
     """
     languages = sorted(profiles)
     penalty = max(document_profile_size, *map(len, profiles.values()), 1)
@@ -84,7 +84,8 @@ def identify_language(
         best = distances.argmin()
         return languages[best], 1 - distances[best] / (penalty * len(profile))
 
-    return map_texts(documents.select(*carry, "text"), classify, "lang_pred string, score double")
+    texts = documents.select(*carry, "text").drop("lang_pred", "score")
+    return map_texts(texts, classify, "lang_pred string, score double")
 
 
 def _out_of_place(profile: np.ndarray, index: np.ndarray, languages: int, penalty: int) -> np.ndarray:

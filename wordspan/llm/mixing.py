@@ -61,6 +61,7 @@ def mix_sources(
 
     A null source is a source of its own. Every row counts as at least one token, so null and empty texts
     are drawn like others. Rows with the same source and id are drawn together; a null id stands for the text.
+    A very long text is drawn whole or not at all, and sources of equal size get equal weights.
     An empty table gives an empty mixture. Input columns named ``epoch`` or ``block_order`` are replaced.
     """
     if not 0 <= target_entropy <= 1:

@@ -54,8 +54,8 @@ def score_quality(
 
     A text without a word, null included, is never kept. A null host or path is a site of its own. Null labels
     and labels of unknown or null ids are ignored, and conflicting ones are settled by majority, ties as 1. A
-    criterion without examples of both values rejects nothing. A repeated row is answered again, other
-    columns are ignored, and an empty table gives no rows.
+    criterion without examples of both values rejects nothing. Texts of any length are judged whole. A repeated
+    row is answered again, other columns are ignored, and an empty table gives no rows.
     """
     return _judged(documents, labels, host, path, criteria, threshold, max_examples).drop("key")
 

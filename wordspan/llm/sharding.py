@@ -22,8 +22,8 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
 
     Every row gets a place of its own, also one that is repeated or has nulls; a null source is a source like
     any other. Repeats and equal texts are scattered, not kept together. Equal fractions are ordered by a
-    seeded hash. With fewer rows than shards some shards stay empty. Input columns named ``shard`` or ``slot``
-    are replaced.
+    seeded hash. A text of any length is one row, and is not cut. With fewer rows than shards some shards stay empty,
+    and an empty table gives no rows. Input columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

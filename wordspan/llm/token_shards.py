@@ -78,7 +78,8 @@ def write_token_shards(
     The shards are written in ``waves``, so that only that part of the tokens is in shuffle files at a time.
     The last sequence of the stream is filled up with end-of-text tokens. A null or empty text is just that
     token, null ids come first, equal ids are ordered by a hash of their text, and a repeated row is written
-    again. Other columns are ignored, and an empty table gives a dataset without shards.
+    again. A long text is encoded in chunks and spans as many sequences as it needs. Other columns are ignored,
+    and an empty table gives a dataset without shards.
     """
     if min(sequence_length, shard_sequences, waves) < 1:
         raise ValueError("sequence_length, shard_sequences and waves must be positive.")
