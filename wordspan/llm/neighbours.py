@@ -10,20 +10,20 @@ which embeddings come in, so it also orders a crowd of almost equal vectors. Sco
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions.arrays import once
+from wordspan.llm.edge_lists import PACKETS, EdgeLists, as_edges
 from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.ordering import top_per_group
 from wordspan.scaling.workspace import release, stage
 
-_EDGES = "node long, neighbour long, distance float"
 _BEAMS = "owner long, code array<int>, beam array<long>, distances array<double>, frontier array<long>"
 _UNIT = 1 << 26
 _FIRST_GROUPINGS = 6
@@ -66,22 +66,32 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int
     dimensions = lengths.length if lengths else 0
     rows = stage(_encoded(usable, dimensions).drop("code").dropDuplicates(["vec_id", "node"]))
     codes = Lookup.of(_encoded(rows.drop("node"), dimensions).select("node", "code").dropDuplicates(["node"]))
+    if codes.is_small:
+        codes = codes.derive(codes.rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
     count = codes.rows.count()
 
-    groups = stage(_first_groups(codes.rows, count, dimensions, seed))
-    graph = stage(_keep_best(_in_buckets(groups, [codes], dimensions, _introduce, _EDGES), None, degree))
+    buckets = _bucket_count(rows, count * 2 * degree * dimensions)
+    # A neighbourhood is the nearest of the nodes that one lists or that list it. A hub has as many as any other.
+    chosen, nearby = EdgeLists(degree, buckets), EdgeLists(2 * degree, buckets)
+
+    def offers_within(groups: DataFrame, *tables: Lookup) -> DataFrame:
+        return _in_buckets(_dealt(groups, buckets), tables, lambda *bucket: chosen.pack(_introduce(*bucket)), PACKETS)
+
+    graph = stage(chosen.gather(offers_within(_first_groups(codes.rows, count, dimensions, seed), codes)))
+    neighbourhoods = stage(nearby.gather(nearby.packets_of(graph, both_ways=True)).drop("distances"))
     for _ in range(passes):
-        if (graph.selectExpr("inline(edges)").selectExpr("avg(int(is_new))").first()[0] or 0) < _SETTLED_SHARE:
+        new_share = graph.selectExpr("try_divide(sum(size(array_remove(is_new, false))), sum(size(is_new)))").first()[0]
+        if (new_share or 0) < _SETTLED_SHARE:
             break
-        earlier = groups, graph
-        groups = stage(_neighbourhoods(graph, degree).where("array_contains(is_new, true)"))
-        reaches = codes.derive(graph.selectExpr("node", f"get(edges, {degree - 1}).distance AS reach"))
-        graph = stage(_keep_best(_in_buckets(groups, [codes, reaches], dimensions, _introduce, _EDGES), graph, degree))
+        reaches = codes.derive(graph.selectExpr("owner AS node", f"get(distances, {degree - 1}) AS reach"))
+        offers = offers_within(neighbourhoods.where("array_contains(is_new, true)"), reaches, codes)
+        known = chosen.packets_of(graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new"))))
+        earlier, graph = (graph, neighbourhoods), stage(chosen.gather(offers.union(known)))
+        neighbourhoods = stage(nearby.gather(nearby.packets_of(graph, both_ways=True)).drop("distances"))
         release(*earlier)
 
     entries = codes.rows.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
-    neighbourhoods = stage(_neighbourhoods(graph, degree).drop("is_new"))
-    release(groups, graph)
+    release(graph)
     return NeighbourIndex(dimensions, rows, codes, neighbourhoods, [row.node for row in entries], degree)
 
 
@@ -150,39 +160,7 @@ def _first_groups(nodes: DataFrame, count: int, dimensions: int, seed: int) -> D
     )
 
 
-def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
-    """For each node, the nearest of those that it lists or that list it. A hub keeps ``2 * degree`` like any other."""
-    both_ways = graph.selectExpr("node", "inline(edges)").selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "distance", "is_new"
-    )
-    return _best_edges(both_ways, 2 * degree).selectExpr("node AS owner", "edges.neighbour AS members", "edges.is_new")
-
-
-def _keep_best(offers: DataFrame, graph: DataFrame | None, degree: int) -> DataFrame:
-    """The next graph, in which an edge ``is_new`` if the last did not have it."""
-    edges = offers.withColumn("is_new", F.lit(True))
-    if graph is not None:
-        edges = edges.unionByName(graph.selectExpr("node", "inline(edges)").withColumn("is_new", F.lit(False)))
-    return _best_edges(edges, degree)
-
-
-def _best_edges(edges: DataFrame, limit: int) -> DataFrame:
-    """``node, edges``: each node's shortest distinct edges. Spark applies the limit in every task before it shuffles.
-
-    Every node breaks ties in its own way. Otherwise equally distant nodes would all link to the same few.
-    """
-    nearest_first = Window.partitionBy("node").orderBy("distance", F.hash("node", "neighbour"))
-    return (
-        edges.withColumn("rank", F.dense_rank().over(nearest_first))
-        .where(F.col("rank") <= limit)
-        .groupBy("node", "neighbour", "distance")
-        .agg(F.min("is_new").alias("is_new"))
-        .groupBy("node")
-        .agg(F.expr("sort_array(collect_list(struct(distance, neighbour, is_new))) AS edges"))
-    )
-
-
-def _introduce(groups: pa.Table, nodes: pa.Table, places: list[np.ndarray]) -> pa.Table:
+def _introduce(groups: pa.Table, nodes: pa.Table, places: list[np.ndarray]) -> np.ndarray:
     """The local join: offer each member of a group its nearest fellow members.
 
     An offer must lie within the member's reach, the distance of the worst neighbour that it has. Two members that
@@ -198,7 +176,7 @@ def _introduce(groups: pa.Table, nodes: pa.Table, places: list[np.ndarray]) -> p
         last_offer = np.sort(distances, axis=1)[:, min(_OFFERS_PER_MEETING, len(members)) - 1, None]
         takers, offered = np.nonzero((distances <= last_offer) & (distances < reaches[members, None]))
         offers.append((ids[members[takers]], ids[members[offered]], distances[takers, offered]))
-    return pa.table(list(map(np.concatenate, zip(*offers))), names=["node", "neighbour", "distance"])
+    return as_edges(*map(np.concatenate, zip(*offers)), True)
 
 
 def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> DataFrame:
@@ -218,20 +196,35 @@ def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> Data
     nothing = "CAST(array() AS array<long>) AS beam", "CAST(array() AS array<double>) AS distances"
     active = queries.selectExpr("owner", "code", *nothing, "array(node) AS frontier")
     finished, entries = active.select("owner", "beam").limit(0), ", ".join(f"{node}L" for node in index.entry_nodes)
-    while not active.isEmpty():
-        steps = active.selectExpr("owner AS query", "explode(frontier) AS owner").join(index.neighbourhoods, "owner")
-        met = steps.groupBy(F.col("query").alias("owner")).agg(F.expr("flatten(collect_list(members)) AS members"))
-        unseen = F.expr(f"array_except(coalesce(members, array()) || frontier || array({entries}), beam)")
-        groups = stage(active.join(met.hint("merge"), "owner", "left").withColumn("members", unseen))
-        state, entries = stage(_in_buckets(groups, [index.codes], index.dimensions, advance, _BEAMS)), ""
-        release(groups)
+    while steps := active.agg(F.sum(F.size("frontier"))).first()[0]:
+        visits = active.selectExpr("owner AS query", "explode(frontier) AS owner").join(index.neighbourhoods, "owner")
+        own = active.withColumn("members", F.expr(f"frontier || array({entries})")).drop("frontier")
+        offers = own.unionByName(visits.selectExpr("query AS owner", "members"), allowMissingColumns=True)
+        held = (F.first(name, ignorenulls=True).alias(name) for name in ("code", "beam", "distances"))
+        most_members = steps * (2 * index.degree + bool(entries) * _ENTRY_NODES)
+        groups = (
+            _dealt(offers, _bucket_count(offers, most_members * index.dimensions))
+            .groupBy("bucket", "owner")
+            .agg(F.flatten(F.collect_list("members")).alias("members"), *held)
+            .withColumn("members", F.array_except("members", "beam"))
+        )
+        state, entries = stage(_in_buckets(groups, [index.codes], advance, _BEAMS)), ""
         active = state.where("size(frontier) > 0")
         finished = finished.union(state.where("size(frontier) = 0").select("owner", "beam"))
     return finished
 
 
-def _in_buckets(groups: DataFrame, tables: list[Lookup], dimensions: int, work: _BucketWork, schema: str) -> DataFrame:
-    """Apply ``work`` to buckets of the stored ``owner, members`` rows, with what the tables have on each member."""
+def _bucket_count(frame: DataFrame, components: int) -> int:
+    """Enough buckets for groups whose members have so many components in all, and at least one for each core."""
+    return max(math.ceil(components / _BUCKET_COMPONENTS), frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def _dealt(groups: DataFrame, buckets: int) -> DataFrame:
+    return share_out(groups.withColumn("bucket", F.pmod("owner", F.lit(buckets))), "bucket")
+
+
+def _in_buckets(groups: DataFrame, tables: Sequence[Lookup], work: _BucketWork, schema: str) -> DataFrame:
+    """Apply ``work`` to each bucket of ``owner, members`` rows, together with what the tables have on its members."""
 
     def with_members(own: pa.Table, nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("node")
@@ -239,13 +232,10 @@ def _in_buckets(groups: DataFrame, tables: list[Lookup], dimensions: int, work:
         found = ((members, ids.searchsorted(members)) for members in _lists(own["members"]))
         return work(own, nodes, [places[ids[places] == members] for members, places in found])
 
-    components = (groups.agg(F.sum(F.size("members"))).first()[0] or 0) * dimensions
-    buckets = max(math.ceil(components / _BUCKET_COMPONENTS), groups.sparkSession.sparkContext.defaultParallelism)
-    dealt = share_out(groups.withColumn("bucket", F.pmod(F.xxhash64("owner"), F.lit(buckets))), "bucket")
-    needed = dealt.selectExpr("bucket AS needed_in", "explode(members) AS node").distinct()
-    for table in reversed(tables):
+    needed = groups.selectExpr("bucket AS needed_in", "explode_outer(members) AS node").distinct()
+    for table in tables:
         needed = table.join(needed, "node")
-    return dealt.groupBy("bucket").cogroup(needed.groupBy("needed_in")).applyInArrow(with_members, schema)
+    return groups.groupBy("bucket").cogroup(needed.groupBy("needed_in")).applyInArrow(with_members, schema)
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
