@@ -66,6 +66,20 @@ def test_every_list_is_whole_among_thousands_of_revisions(documents_of):
     assert found == (best >= 0.3).sum() == len(rows)
 
 
+def test_twice_the_documents_make_under_three_times_the_pairs(documents_of, monkeypatch):
+    rng, cosines, scored = random.Random(7), similarity._cosines, Counter()
+
+    def counting(pairs, vectors):
+        scored[size] += pairs.count()
+        return cosines(pairs, vectors)
+
+    monkeypatch.setattr(similarity, "_cosines", counting)
+    for size in (2000, 4000):
+        corpus = {f"d{n}": " ".join(spelled(int(20_000 ** rng.random())) for _ in range(12)) for n in range(size)}
+        similarity.related_documents(documents_of(corpus))
+    assert scored[4000] < 3 * scored[2000] < 0.1 * 4000**2
+
+
 def test_copies_with_a_zero_vector_are_not_related(documents_of):
     assert_rows(similarity.related_documents(documents_of({"a": "the", "b": "the", "c": "the fox"})), [])
 

@@ -3,17 +3,19 @@
 A word is described by which words stand near it more often than by chance (positive pointwise mutual
 information). A randomized SVD reduces those descriptions to short vectors, which removes most of their
 noise (Levy, Goldberg and Dagan, "Improving distributional similarity", 2015). All words take part on both
-sides, and their vectors stay in tables; only a matrix of dimensions by dimensions is ever gathered.
+sides, and their vectors stay in tables; only a square matrix and the centres of cells are ever gathered.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.tokens import with_words
-from wordspan.scaling.blocks import Blocks, as_matrix, take_best
+from wordspan.scaling.blocks import as_matrix, meet_in_groups, take_best
 from wordspan.scaling.joins import Lookup, join_skewed, share_out
 from wordspan.scaling.ordering import top_per_group
 from wordspan.scaling.workspace import materialize
@@ -23,14 +25,20 @@ SCHEMA = "word string, related_rank int, related_word string, similarity double"
 # A context that is no likelier than chance still counts this little, so that no word's description is empty.
 _LEAST_AFFINITY = 1e-3
 _BLOCK_WORDS = 16_384
-_WORDS_PER_STEP = 64
+_COSINES_PER_STEP = 1 << 20
+
+# The centres are sent to every task, so together they may not have more components than this.
+_CENTRE_COMPONENTS = 1 << 22
 
 
-def learn_related_words(documents: DataFrame, limit: int = 5, window: int = 4, dimensions: int = 32) -> DataFrame:
+def learn_related_words(
+    documents: DataFrame, limit: int = 5, window: int = 4, dimensions: int = 32, probes: int | None = None
+) -> DataFrame:
     """``word, related_rank, related_word, similarity``: the closest others for every word with a context.
 
-    A word's context is the other words within ``window`` positions of it. Every word is compared by cosine
-    with every other, in bounded blocks, so that step grows with the square of the vocabulary.
+    A word's context is the other words within ``window`` positions of it. Every word lies in one k-means cell,
+    and is compared by cosine with all words of the ``probes`` cells nearest to it. The default grows with the
+    logarithm of the vocabulary and finds over nine in ten of the closest. Probing all cells finds them all.
     """
     affinities = materialize(_affinities(_count_contexts(documents, window)))
     if affinities.isEmpty():
@@ -38,7 +46,7 @@ def learn_related_words(documents: DataFrame, limit: int = 5, window: int = 4, d
     random_axes = [f"xxhash64(context, {axis}) / pow(2, 63)" for axis in range(dimensions)]
     sketch = _sum_contexts(affinities, random_axes)
     basis = _orthonormal(_multiply(affinities, sketch, dimensions), dimensions)
-    return _nearest(_multiply(affinities, basis, dimensions), limit)
+    return _nearest(_multiply(affinities, basis, dimensions), limit, dimensions, probes)
 
 
 def _count_contexts(documents: DataFrame, window: int) -> DataFrame:
@@ -96,29 +104,64 @@ def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.withColumn("vector", mixed("vector"))
 
 
-def _nearest(vectors: DataFrame, limit: int) -> DataFrame:
-    """Each block offers every word its closest ones, and the best of those offers are the closest of all."""
-
-    def best_offers(own: pa.Table, others: pa.Table) -> pa.Table:
-        units, other_units = _units(own), _units(others)
-        itself = pc.index_in(own["word"], others["word"]).fill_null(-1).to_numpy()
-        found = []
-        for start in range(0, len(own), _WORDS_PER_STEP):
-            step = slice(start, start + _WORDS_PER_STEP)
-            cosines = units[step] @ other_units.T
-            in_both = np.flatnonzero(itself[step] >= 0)
-            cosines[in_both, itself[step][in_both]] = -np.inf
-            rows, columns, best = take_best(cosines, limit)
-            found.append((start + rows, columns, best))
-        rows, columns, best = map(np.concatenate, zip(*found))
-        return pa.table({"word": own["word"].take(rows), "related_word": others["word"].take(columns), "cosine": best})
-
-    blocks = Blocks.of(vectors.select("word", "vector"), "word", _BLOCK_WORDS)
-    offers = blocks.meet(blocks, best_offers, "word string, related_word string, cosine double")
+def _nearest(vectors: DataFrame, limit: int, dimensions: int, probes: int | None) -> DataFrame:
+    """Cells are dealt into groups of about one block, and a word goes once to each group with a cell that it probes."""
+    count = vectors.count()
+    cells = min(math.ceil(0.65 * count**0.6), _CENTRE_COMPONENTS // dimensions)
+    centres = _fit_centres(vectors, cells, dimensions)
+    probes = probes or math.ceil(4 * math.log2(count))
+    placed = materialize(vectors.select("word", "vector", _nearest_cells(centres, probes).alias("cells")))
+
+    groups = math.ceil(count / (0.8 * _BLOCK_WORDS))
+    askers = placed.selectExpr("*", f"explode(array_distinct(transform(cells, cell -> cell % {groups}))) AS group")
+    members = placed.selectExpr("word", "vector", "cells[0] AS cell", f"cells[0] % {groups} AS group")
+    schema = "word string, related_word string, cosine double"
+    offers = meet_in_groups(askers, members, "word", _BLOCK_WORDS, lambda a, b: _best_offers(a, b, limit), schema)
     closest = top_per_group(offers, ["word"], [F.desc("cosine"), "related_word"], limit, "related_rank")
     return closest.selectExpr("word", "related_rank", "related_word", "round(cosine, 6) AS similarity")
 
 
-def _units(block: pa.Table) -> np.ndarray:
-    vectors = as_matrix(block["vector"])
+def _fit_centres(vectors: DataFrame, cells: int, dimensions: int) -> np.ndarray:
+    """Start from random words, and move each centre once to the mean of its words. More steps gain little recall."""
+    seeds = _units(np.array([row.vector for row in vectors.orderBy(F.xxhash64("word")).take(cells)]))
+    placed = vectors.select("vector", _nearest_cells(seeds, 1)[0].alias("cell")).selectExpr(
+        "*", "explode(array(greatest(sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)), 1e-150))) AS length"
+    )
+    sums = placed.groupBy("cell").agg(*(F.expr(f"sum(vector[{axis}] / length)") for axis in range(dimensions)))
+    return _units(np.array([row[1:] for row in sorted(sums.collect())]))
+
+
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    """The cells with the nearest centres to a ``vector``, its own first."""
+    last = min(count, len(centres)) - 1
+
+    @F.arrow_udf("array<int>")
+    def nearest(column: pa.Array) -> pa.Array:
+        vectors = column.flatten().to_numpy().reshape(-1, centres.shape[1])
+        steps = np.array_split(vectors, len(vectors) * len(centres) // _COSINES_PER_STEP + 1)
+        cells = np.concatenate([np.argpartition(-step @ centres.T, (0, last))[:, : last + 1] for step in steps])
+        return pa.array(list(cells.astype(np.int32)), pa.list_(pa.int32()))
+
+    return nearest("vector")
+
+
+def _best_offers(askers: pa.Table, members: pa.Table, limit: int) -> pa.Table:
+    """Each asker's closest among the members of the cells that it probes."""
+    units, member_units = (_units(as_matrix(block["vector"])) for block in (askers, members))
+    itself = pc.index_in(askers["word"], members["word"]).fill_null(-1).to_numpy()
+    probed, homes = as_matrix(askers["cells"]), members["cell"].to_numpy()
+    best, cosines = np.zeros((len(askers), limit), np.int64), np.full((len(askers), limit), -np.inf)
+    for cell in np.unique(homes):
+        asking, living = np.nonzero(probed == cell)[0], np.flatnonzero(homes == cell)
+        for rows in np.array_split(asking, len(asking) * len(living) // _COSINES_PER_STEP + 1):
+            found = np.where(itself[rows, None] == living, -np.inf, units[rows] @ member_units[living].T)
+            columns, cosines[rows] = take_best(np.hstack([cosines[rows], found]), limit)
+            kept = np.take_along_axis(best[rows], np.minimum(columns, limit - 1), axis=1)
+            best[rows] = np.where(columns < limit, kept, living[np.maximum(columns - limit, 0)])
+    is_found = np.isfinite(cosines)
+    words, related = askers["word"].take(is_found.nonzero()[0]), members["word"].take(best[is_found])
+    return pa.table({"word": words, "related_word": related, "cosine": cosines[is_found]})
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
