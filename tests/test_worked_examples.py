@@ -151,6 +151,10 @@ def test_a_report_spreads_all_hits_over_pages(documents_of, queries_of):
 
 def test_only_blocks_in_reach_of_the_rarest_term_are_visited(documents_of, queries_of):
     corpus = {f"d{n}": "the" for n in range(10)} | {"d2": "the fox", "d5x": "fox", "d8x": "fox", "e": "fox"}
-    blocks = layouts.block_postings(indexing.document_postings(documents_of(corpus)), block_size=2)
-    visited = block_search.blocks_to_visit(blocks, PhraseSet.of(queries_of("the fox", "the unknown")))
+    documents = layouts.assign_doc_ranges(documents_of(corpus), range_size=3)
+    blocks = layouts.block_postings(indexing.document_postings(documents), block_size=2)
+    blocks = blocks.selectExpr("*", "doc_ranges[0] AS home_range").checkpoint()
+    directory = layouts.block_directory(blocks)
+    phrases = PhraseSet.of(queries_of("the fox", "the unknown")).with_statistics(directory)
+    visited = block_search.blocks_to_visit(blocks, directory, phrases)
     assert_rows(visited.select("word", "block_no"), [("fox", 0), ("fox", 1), ("the", 1), ("the", 4)])
