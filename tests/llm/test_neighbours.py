@@ -74,7 +74,10 @@ def test_recall_in_clusters_of_many_dimensions_where_distances_bunch(table_of):
     assert recall_of(search(index, table_of(asked.items(), SCHEMA), k=5).collect(), points[:3000], asked) >= 0.95
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table_of):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table_of, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     table = table_of([*usable, *enumerate(unusable, 10), (None, [1.0, 1.0])], SCHEMA)

@@ -3,18 +3,20 @@
 NN-descent (Dong, Charikar and Li, WWW 2011) relies on a neighbour's neighbour being a likely neighbour. In
 each pass a join gathers the neighbourhoods that have a new member, their members are introduced to one another, and
 every node keeps the best it has met. The graph holds only ids. Neighbourhoods, like the beams of a search, are
-dealt into buckets of bounded size, and a bucket is sent each vector that it needs once.
+dealt into buckets of bounded size. Vectors that fit a broadcast go to every worker once; beyond that, a join sends
+each bucket the ones that it needs.
 
 Nearness in the graph is the distance between unit vectors in 26-bit fixed point. That is finer than the floats
 which embeddings come in, so it also orders a crowd of almost equal vectors. Scores in results are exact cosines.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,20 @@ _BUCKET_COMPONENTS = 1 << 23
 _BucketWork = Callable[[pa.Table, pa.Table, list[np.ndarray]], pa.Table]
 
 
+@dataclass(frozen=True)
+class NodeTable:
+    """A table with a row per ``node``, and the same as a broadcast if it was measured to be small enough."""
+
+    lookup: Lookup
+    shared: Broadcast | None
+
+    @classmethod
+    def of(cls, lookup: Lookup) -> "NodeTable":
+        """Broadcast the table if it is small."""
+        context = lookup.rows.sparkSession.sparkContext
+        return cls(lookup, context.broadcast(lookup.rows.toArrow()) if lookup.is_small else None)
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """A graph over the distinct directions of a table's vectors.
@@ -48,7 +64,7 @@ class NeighbourIndex:
 
     dimensions: int
     rows: DataFrame
-    codes: Lookup
+    codes: NodeTable
     neighbourhoods: DataFrame
     entry_nodes: list[int]
     degree: int
@@ -65,32 +81,31 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions = lengths.length if lengths else 0
     rows = stage(_encoded(usable, dimensions).drop("code").dropDuplicates(["vec_id", "node"]))
-    codes = Lookup.of(_encoded(rows.drop("node"), dimensions).select("node", "code").dropDuplicates(["node"]))
-    if codes.is_small:
-        codes = codes.derive(codes.rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
-    count = codes.rows.count()
+    nodes = Lookup.of(_encoded(rows.drop("node"), dimensions).select("node", "code").dropDuplicates(["node"]))
+    codes, count = NodeTable.of(nodes), nodes.rows.count()
 
     buckets = _bucket_count(rows, count * 2 * degree * dimensions)
     # A neighbourhood is the nearest of the nodes that one lists or that list it. A hub has as many as any other.
     chosen, nearby = EdgeLists(degree, buckets), EdgeLists(2 * degree, buckets)
 
-    def offers_within(groups: DataFrame, *tables: Lookup) -> DataFrame:
-        return _in_buckets(_dealt(groups, buckets), tables, lambda *bucket: chosen.pack(_introduce(*bucket)), PACKETS)
+    def offers_within(groups: DataFrame, table: NodeTable) -> DataFrame:
+        return _in_buckets(_dealt(groups, buckets), table, lambda *bucket: chosen.pack(_introduce(*bucket)), PACKETS)
 
-    graph = stage(chosen.gather(offers_within(_first_groups(codes.rows, count, dimensions, seed), codes)))
+    graph = stage(chosen.gather(offers_within(_first_groups(nodes.rows, count, dimensions, seed), codes)))
     neighbourhoods = stage(nearby.gather(nearby.packets_of(graph, both_ways=True)).drop("distances"))
     for _ in range(passes):
         new_share = graph.selectExpr("try_divide(sum(size(array_remove(is_new, false))), sum(size(is_new)))").first()[0]
         if (new_share or 0) < _SETTLED_SHARE:
             break
-        reaches = codes.derive(graph.selectExpr("owner AS node", f"get(distances, {degree - 1}) AS reach"))
-        offers = offers_within(neighbourhoods.where("array_contains(is_new, true)"), reaches, codes)
+        reaches = graph.selectExpr("owner AS node", f"get(distances, {degree - 1}) AS reach")
+        with_reaches = NodeTable.of(nodes.derive(nodes.rows.join(reaches, "node")))
+        offers = offers_within(neighbourhoods.where("array_contains(is_new, true)"), with_reaches)
         known = chosen.packets_of(graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new"))))
         earlier, graph = (graph, neighbourhoods), stage(chosen.gather(offers.union(known)))
         neighbourhoods = stage(nearby.gather(nearby.packets_of(graph, both_ways=True)).drop("distances"))
         release(*earlier)
 
-    entries = codes.rows.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
+    entries = nodes.rows.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(_ENTRY_NODES)
     release(graph)
     return NeighbourIndex(dimensions, rows, codes, neighbourhoods, [row.node for row in entries], degree)
 
@@ -208,7 +223,7 @@ def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> Data
             .agg(F.flatten(F.collect_list("members")).alias("members"), *held)
             .withColumn("members", F.array_except("members", "beam"))
         )
-        state, entries = stage(_in_buckets(groups, [index.codes], advance, _BEAMS)), ""
+        state, entries = stage(_in_buckets(groups, index.codes, advance, _BEAMS)), ""
         active = state.where("size(frontier) > 0")
         finished = finished.union(state.where("size(frontier) = 0").select("owner", "beam"))
     return finished
@@ -223,8 +238,8 @@ def _dealt(groups: DataFrame, buckets: int) -> DataFrame:
     return share_out(groups.withColumn("bucket", F.pmod("owner", F.lit(buckets))), "bucket")
 
 
-def _in_buckets(groups: DataFrame, tables: Sequence[Lookup], work: _BucketWork, schema: str) -> DataFrame:
-    """Apply ``work`` to each bucket of ``owner, members`` rows, together with what the tables have on its members."""
+def _in_buckets(groups: DataFrame, table: NodeTable, work: _BucketWork, schema: str) -> DataFrame:
+    """Apply ``work`` to each bucket of ``owner, members`` rows, together with what the table has on its members."""
 
     def with_members(own: pa.Table, nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("node")
@@ -232,10 +247,11 @@ def _in_buckets(groups: DataFrame, tables: Sequence[Lookup], work: _BucketWork,
         found = ((members, ids.searchsorted(members)) for members in _lists(own["members"]))
         return work(own, nodes, [places[ids[places] == members] for members, places in found])
 
+    if shared := table.shared:
+        return groups.groupBy("bucket").applyInArrow(lambda own: with_members(own, shared.value), schema)
     needed = groups.selectExpr("bucket AS needed_in", "explode_outer(members) AS node").distinct()
-    for table in tables:
-        needed = table.join(needed, "node")
-    return groups.groupBy("bucket").cogroup(needed.groupBy("needed_in")).applyInArrow(with_members, schema)
+    supplied = table.lookup.join(needed, "node").groupBy("needed_in")
+    return groups.groupBy("bucket").cogroup(supplied).applyInArrow(with_members, schema)
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
