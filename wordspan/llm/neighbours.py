@@ -11,11 +11,12 @@ which embeddings come in, so it also orders a crowd of almost equal vectors. Sco
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ _BucketWork = Callable[[pa.Table, pa.Table, list[np.ndarray]], pa.Table]
 
 @dataclass(frozen=True)
 class NodeTable:
-    """A table with a row per ``node``, and the same as a broadcast if it was measured to be small enough."""
+    """A table with one value per ``node``, and the same as a broadcast if it was measured to be small enough."""
 
     lookup: Lookup
     shared: Broadcast | None
@@ -88,8 +89,8 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int
     # A neighbourhood is the nearest of the nodes that one lists or that list it. A hub has as many as any other.
     chosen, nearby = EdgeLists(degree, buckets), EdgeLists(2 * degree, buckets)
 
-    def offers_within(groups: DataFrame, table: NodeTable) -> DataFrame:
-        return _in_buckets(_dealt(groups, buckets), table, lambda *bucket: chosen.pack(_introduce(*bucket)), PACKETS)
+    def offers_within(groups: DataFrame, *tables: NodeTable) -> DataFrame:
+        return _in_buckets(_dealt(groups, buckets), tables, lambda *bucket: chosen.pack(_introduce(*bucket)), PACKETS)
 
     graph = stage(chosen.gather(offers_within(_first_groups(nodes.rows, count, dimensions, seed), codes)))
     neighbourhoods = stage(nearby.gather(nearby.packets_of(graph, both_ways=True)).drop("distances"))
@@ -98,8 +99,8 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int
         if (new_share or 0) < _SETTLED_SHARE:
             break
         reaches = graph.selectExpr("owner AS node", f"get(distances, {degree - 1}) AS reach")
-        with_reaches = NodeTable.of(nodes.derive(nodes.rows.join(reaches, "node")))
-        offers = offers_within(neighbourhoods.where("array_contains(is_new, true)"), with_reaches)
+        changed = neighbourhoods.where("array_contains(is_new, true)")
+        offers = offers_within(changed, codes, NodeTable.of(nodes.derive(reaches)))
         known = chosen.packets_of(graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new"))))
         earlier, graph = (graph, neighbourhoods), stage(chosen.gather(offers.union(known)))
         neighbourhoods = stage(nearby.gather(nearby.packets_of(graph, both_ways=True)).drop("distances"))
@@ -223,7 +224,7 @@ def _greedy_beams(index: NeighbourIndex, queries: DataFrame, width: int) -> Data
             .agg(F.flatten(F.collect_list("members")).alias("members"), *held)
             .withColumn("members", F.array_except("members", "beam"))
         )
-        state, entries = stage(_in_buckets(groups, index.codes, advance, _BEAMS)), ""
+        state, entries = stage(_in_buckets(groups, [index.codes], advance, _BEAMS)), ""
         active = state.where("size(frontier) > 0")
         finished = finished.union(state.where("size(frontier) = 0").select("owner", "beam"))
     return finished
@@ -238,8 +239,8 @@ def _dealt(groups: DataFrame, buckets: int) -> DataFrame:
     return share_out(groups.withColumn("bucket", F.pmod("owner", F.lit(buckets))), "bucket")
 
 
-def _in_buckets(groups: DataFrame, table: NodeTable, work: _BucketWork, schema: str) -> DataFrame:
-    """Apply ``work`` to each bucket of ``owner, members`` rows, together with what the table has on its members."""
+def _in_buckets(groups: DataFrame, tables: Sequence[NodeTable], work: _BucketWork, schema: str) -> DataFrame:
+    """Apply ``work`` to each bucket of ``owner, members`` rows, together with what the tables have on its members."""
 
     def with_members(own: pa.Table, nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("node")
@@ -247,11 +248,19 @@ def _in_buckets(groups: DataFrame, table: NodeTable, work: _BucketWork, schema:
         found = ((members, ids.searchsorted(members)) for members in _lists(own["members"]))
         return work(own, nodes, [places[ids[places] == members] for members, places in found])
 
-    if shared := table.shared:
-        return groups.groupBy("bucket").applyInArrow(lambda own: with_members(own, shared.value), schema)
+    def with_shared(own: pa.Table) -> pa.Table:
+        nodes, *others = (broadcast.value for broadcast in shared)
+        for other in others:
+            nodes = nodes.append_column(other.column_names[1], other[1].take(pc.index_in(nodes["node"], other["node"])))
+        return with_members(own, nodes)
+
+    shared = [table.shared for table in tables]
+    if all(shared):
+        return groups.groupBy("bucket").applyInArrow(with_shared, schema)
     needed = groups.selectExpr("bucket AS needed_in", "explode_outer(members) AS node").distinct()
-    supplied = table.lookup.join(needed, "node").groupBy("needed_in")
-    return groups.groupBy("bucket").cogroup(supplied).applyInArrow(with_members, schema)
+    for table in reversed(tables):
+        needed = table.lookup.join(needed, "node")
+    return groups.groupBy("bucket").cogroup(needed.groupBy("needed_in")).applyInArrow(with_members, schema)
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
