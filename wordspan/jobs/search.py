@@ -64,7 +64,7 @@ class Searcher:
 def search_text_index(text_index: TextIndex, queries: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
     """The queries' hits in a text index. Only lines of wanted words are parsed; bad ones are quarantined."""
     phrases = PhraseSet.of(queries)
-    lines = text_index.read_lines(phrases.words)
+    lines = text_index.read_lines(_terms(phrases))
     parsed, counts = phrases.keep_wanted(index_lines.parse_lines(lines)), index_lines.stated_counts(lines)
     if quarantine:
         parsed = counts = materialize(parsed)
@@ -75,7 +75,7 @@ def search_text_index(text_index: TextIndex, queries: DataFrame, quarantine: Qua
 def lookup_text_index(text_index: TextIndex, queries: DataFrame) -> DataFrame:
     """The postings of the queries' terms, one per word and document, from only the files that can hold them."""
     phrases = PhraseSet.of(queries)
-    return clean_postings(phrases.keep_wanted(text_index.read(phrases.words)))
+    return clean_postings(phrases.keep_wanted(text_index.read(_terms(phrases))))
 
 
 def search_collection(collection: Collection, queries: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def search_both_stores(text_index: TextIndex, collection: Collection, queries: D
     """The queries' hits in each ``store``: ``text`` and ``collection``."""
     entries = collection.read()
     phrases = PhraseSet.of(queries).with_statistics(entries)
-    text_hits, collection_hits = _hits(text_index.read(phrases.words), phrases), _hits(entries, phrases)
+    text_hits, collection_hits = _hits(text_index.read(_terms(phrases)), phrases), _hits(entries, phrases)
     return text_hits.selectExpr("'text' AS store", "*").union(collection_hits.selectExpr("'collection'", "*"))
 
 
@@ -133,5 +133,9 @@ def compare_stores(
     return report.selectExpr("*", "text_result = collection_result AS agree")
 
 
+def _terms(phrases: PhraseSet) -> Sequence[str] | DataFrame:
+    return phrases.vocabulary.rows if phrases.words is None else phrases.words
+
+
 def _hits(index: DataFrame, phrases: PhraseSet) -> DataFrame:
     return phrases.answer(phrase_hits(candidate_postings(index, phrases), phrases))
