@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.results import assert_rows, rows_of
 from tests.test_jobs import files_under
 from wordspan import cli
+from wordspan.jobs import build
 from wordspan.operators import indexing
+from wordspan.plans import scratch
 from wordspan.sources.text_files import deliver_corpus
 from wordspan.streaming.folder_index import FolderIndex
 
@@ -62,7 +64,26 @@ def test_a_run_that_stops_in_a_batch_loses_and_doubles_nothing(spark, inbox, ful
     assert_rows(index.read(), full_build(FIRST))
 
 
+def test_publishing_gives_the_stores_of_a_full_build_without_the_files(spark, inbox, documents_of, tmp_path):
+    (inbox / "a,b.txt").write_text("wolf")
+    index = FolderIndex(spark, str(tmp_path / "index"))
+    index.start(str(inbox)).awaitTermination()
+    (inbox / "a.txt").write_text("not read again")
+    text_index, collection, quarantine = scratch.text_index(spark), scratch.collection(spark), scratch.quarantine(spark)
+    with pytest.raises(ValueError, match="no postings"):
+        build.index_postings(index.postings().where("false"), text_index, collection, quarantine)
+
+    report = build.index_postings(index.postings(), text_index, collection, quarantine)
+    entries = rows_of(indexing.build_index(documents_of(FIRST)))
+    assert rows_of(text_index.read()) == rows_of(collection.read()) == entries
+    assert_rows(quarantine.read(), [(None, "a,b.txt", "unwritable_doc_id")])
+    assert report == build.BuildReport(3, 1, text_bytes=17, tokens=5, postings=4, entries=3, longest_posting_list=2)
+
+
 def test_command_line(spark, inbox, tmp_path):
     cli.main(["watch", str(inbox), "--folder-index", f"{tmp_path}/index", "--names", "*.md"])
     cli.main(["search", "--folder-index", f"{tmp_path}/index", "--phrase", "wolf", "--output", f"{tmp_path}/hits"])
     assert_rows(spark.read.parquet(f"{tmp_path}/hits"), [(1, "notes.md", [0])])
+    stores = [f"--{store}={tmp_path}/{store}" for store in ("text-index", "collection", "quarantine")]
+    cli.main(["publish", "--folder-index", f"{tmp_path}/index", *stores])
+    assert_rows(spark.read.text(f"{tmp_path}/text-index"), [("wolf, 1, [(notes.md, [0])]", 0)])

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -76,7 +77,34 @@ def test_positions_beyond_32_bits_are_searched(spark, queries_of):
     assert_rows(search_stretches(postings, queries_of("red fox")), [(1, "dump", 42_949, [4_294_999_999])])
 
 
+def test_snippets_cross_the_seams_and_stop_at_the_ends_of_a_file(spark, folder, queries_of, tmp_path):
+    index = LargeFileIndex(spark, str(tmp_path / "index"), stretch_tokens=7)
+    index.build(f"{folder}/*.txt", piece_bytes=20)
+    texts = ["red fox", "RED, fox", "red", "caf", "wolf", "42", None]
+    snippets = [
+        (number, name, pos, brute_force.tokens(FILES[name])[max(pos - 3, 0) : pos + len(brute_force.terms(text)) + 3])
+        for number, text in enumerate(texts, 1)
+        for name, starts in brute_force.hits(FILES, text)
+        for pos in starts
+    ]
+    expected = [(*match, " ".join(filter(None, tokens))) for *match, tokens in snippets]
+    assert_rows(index.quote(queries_of(*texts), context=3), expected)
+
+
+def test_quoting_reads_only_the_pieces_of_a_match_and_notices_a_change_there(spark, queries_of, tmp_path):
+    dump, index = tmp_path / "dump.txt", LargeFileIndex(spark, str(tmp_path / "index"))
+    dump.write_text("old owl " * 500 + "and a Red fox, at last")
+    index.build(str(dump), piece_bytes=100)
+    # Damage made up for the test: every piece but the last is overwritten, and the file grows.
+    dump.write_text("### ### " * 500 + "and a Red fox, at last more")
+    assert_rows(index.quote(queries_of("red fox"), context=2), [(1, "dump.txt", 1002, "and a Red fox, at last")])
+    with pytest.raises(PythonException, match="has changed near byte 3900"):
+        index.quote(queries_of("red fox"), context=3).collect()
+
+
 def test_command_line(spark, folder, tmp_path):
     cli.main(["build-large", f"{folder}/*.md", "--large-index", f"{tmp_path}/index", "--piece-bytes", "2"])
     cli.main(["search", "--large-index", f"{tmp_path}/index", "--phrase", "fox", "--output", f"{tmp_path}/hits"])
     assert_rows(spark.read.parquet(f"{tmp_path}/hits"), [(1, "other.md", 0, [1])])
+    cli.main(["quote", "--large-index", f"{tmp_path}/index", "--phrase", "fox", "--output", f"{tmp_path}/quotes"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/quotes"), [(1, "other.md", 1, "red fox")])

@@ -31,11 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Index text files into both stores, and report what was read, set aside and written."""
-    quarantine = Quarantine(spark, arguments.quarantine)
-    text_index = TextIndex(spark, arguments.text_index, arguments.segmented)
-    collection = _collection(spark, arguments)
-    report = build.index_files(arguments.pattern, text_index, collection, quarantine, arguments.segment_bytes)
-    return spark.createDataFrame(list(asdict(report).items()), "measure string, value bigint")
+    return _listed(spark, build.index_files(arguments.pattern, *_stores(spark, arguments), arguments.segment_bytes))
 
 
 def _build_large(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -52,6 +48,17 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return index.postings()
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Write the index of a watched folder to both stores, without reading its files again."""
+    postings = FolderIndex(spark, arguments.folder_index).postings()
+    return _listed(spark, build.index_postings(postings, *_stores(spark, arguments), arguments.segment_bytes))
+
+
+def _quote(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the matches in large files in their own wording."""
+    return LargeFileIndex(spark, arguments.large_index).quote(_queries(spark, arguments), arguments.context)
+
+
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Answer queries from one store."""
     queries = _queries(spark, arguments)
@@ -75,6 +82,15 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return all_queries()[arguments.name](spark, arguments.data_dir)
 
 
+def _stores(spark: SparkSession, arguments: argparse.Namespace) -> tuple[TextIndex, Collection, Quarantine]:
+    text_index = TextIndex(spark, arguments.text_index, arguments.segmented)
+    return text_index, _collection(spark, arguments), Quarantine(spark, arguments.quarantine)
+
+
+def _listed(spark: SparkSession, report: build.BuildReport) -> DataFrame:
+    return spark.createDataFrame(list(asdict(report).items()), "measure string, value bigint")
+
+
 def _collection(spark: SparkSession, arguments: argparse.Namespace) -> Collection:
     return Collection(spark, arguments.collection, arguments.format, arguments.segmented)
 
@@ -99,9 +115,12 @@ def _parser() -> argparse.ArgumentParser:
 
     building, searching, comparing = command("build", _build), command("search", _search), command("compare", _compare)
     building.add_argument("pattern", help="the folder or files to index, such as 'books/*.txt'")
-    building.add_argument("--segment-bytes", type=int, default=build.SEGMENT_BYTES, help="the text in one segment")
-    building.add_argument("--quarantine", required=True, help="where to record the files that are set aside")
-    for each in (building, searching, comparing):
+    publishing = command("publish", _publish)
+    publishing.add_argument("--folder-index", required=True, help="an index kept by watch")
+    for each in (building, publishing):
+        each.add_argument("--segment-bytes", type=int, default=build.SEGMENT_BYTES, help="the text in one segment")
+        each.add_argument("--quarantine", required=True, help="where to record the files that are set aside")
+    for each in (building, publishing, searching, comparing):
         needs_both = each is not searching
         stores = each if needs_both else each.add_mutually_exclusive_group(required=True)
         stores.add_argument("--text-index", required=needs_both, help="the folder of the text store")
@@ -116,7 +135,11 @@ def _parser() -> argparse.ArgumentParser:
             default=True,
             help="stores have a record per segment and word, which bounds its size; otherwise one per word",
         )
-    for each in (searching, comparing):
+
+    quoting = command("quote", _quote)
+    quoting.add_argument("--large-index", required=True, help="an index made by build-large")
+    quoting.add_argument("--context", type=int, default=5, help="how many tokens to show on each side of a match")
+    for each in (searching, comparing, quoting):
         asked = each.add_mutually_exclusive_group(required=True)
         asked.add_argument("--phrase", action="append", help="a word or phrase; may be repeated")
         asked.add_argument("--query-table", help="a Parquet table of query_id and query_text")

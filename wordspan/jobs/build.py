@@ -70,12 +70,46 @@ def index_documents(
     In segmented stores a record covers about ``segment_bytes`` of text, however large the corpus is. An
     unsegmented store holds all postings of a word in one record, and suits a corpus of a few GB at most.
     """
+    _require_writable(text_index, collection)
+    postings, rejected, seen = _read_once(documents)
+    quarantine.add(rejected, "doc_id", F.lit("unwritable_doc_id"))
+    return _write_stores(postings, seen, text_index, collection, segment_bytes)
+
+
+def index_postings(
+    postings: DataFrame,
+    text_index: TextIndex,
+    collection: Collection,
+    quarantine: Quarantine,
+    segment_bytes: int = SEGMENT_BYTES,
+) -> BuildReport:
+    """:func:`index_documents` from a stored table of ``word, doc_id, positions``, such as that of a watched folder.
+
+    No text is read, so the files may be gone. A text's size is taken as that of its words with a space each, and
+    documents without a token are not counted. An empty table is an error, as it would empty the collection.
+    """
+    _require_writable(text_index, collection)
+    is_accepted = line_format.can_write_doc_id("doc_id")
+    sizes = {"text_bytes": "size(positions) * (length(word) + 1L)", "tokens": "size(positions)", "postings": "1"}
+    summed = postings.groupBy("doc_id").agg(*(F.expr(f"sum({size}) AS {name}") for name, size in sizes.items()))
+    documents = materialize(summed.withColumn("is_accepted", is_accepted))
+    totals = (f"coalesce(sum(IF(is_accepted, {name}, 0)), 0) AS {name}" for name in sizes)
+    seen = documents.selectExpr("count(*) AS documents", "count_if(NOT is_accepted) AS quarantined", *totals).first()
+    if not seen.documents:
+        raise ValueError("There are no postings to store.")
+    quarantine.add(documents.where("NOT is_accepted"), "doc_id", F.lit("unwritable_doc_id"))
+    return _write_stores(postings.where(is_accepted), seen.asDict(), text_index, collection, segment_bytes)
+
+
+def _require_writable(text_index: TextIndex, collection: Collection) -> None:
     if text_index.segmented != collection.segmented:
         raise ValueError("Either both stores are segmented or neither is.")
     text_index.require_absent()
-    postings, rejected, seen = _read_once(documents)
-    quarantine.add(rejected, "doc_id", F.lit("unwritable_doc_id"))
 
+
+def _write_stores(
+    postings: DataFrame, seen: dict[str, int], text_index: TextIndex, collection: Collection, segment_bytes: int
+) -> BuildReport:
     segments = max(math.ceil(seen["text_bytes"] / segment_bytes), 1) if text_index.segmented else 1
     if text_index.segmented:
         postings = assign_segments(postings, segments)

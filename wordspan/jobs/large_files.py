@@ -3,15 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordspan.operators import stretches
+from wordspan.functions import text
+from wordspan.operators import passages, stretches
+from wordspan.scaling.workspace import materialize
 from wordspan.sources import folders
-from wordspan.sources.file_pieces import PIECE_BYTES, read_pieces
+from wordspan.sources.file_pieces import PIECE_BYTES, PIECE_PLACES, fetch_pieces, locate_pieces
 
 
 @dataclass(frozen=True)
 class LargeFileIndex:
-    """Postings at ``location``, with a row for each word and each stretch of ``stretch_tokens`` that holds it."""
+    """Postings at ``location``, with a row for each word and each stretch of ``stretch_tokens`` that holds it.
+
+    A table beside them says which bytes of a file hold which positions, so a hit is quoted without reading its file.
+    """
 
     spark: SparkSession
     location: str
@@ -19,17 +25,39 @@ class LargeFileIndex:
 
     def build(self, pattern: str, piece_bytes: int = PIECE_BYTES, full_paths: bool = False) -> None:
         """Index the files of a folder or pattern, sharing each among many tasks. Fails if the location is taken."""
-        postings = stretches.stretch_postings(
-            read_pieces(self.spark, pattern, piece_bytes, full_paths), self.stretch_tokens
-        )
+        places = locate_pieces(self.spark, pattern, piece_bytes, full_paths)
+        postings = stretches.stretch_postings(fetch_pieces(places), self.stretch_tokens)
         folders.write_folder(postings.sortWithinPartitions("word"), self.location)
+        folders.write_folder(places, self._places_folder)
 
     def read(self) -> DataFrame:
         """``word, file_name, stretch_no, positions``, with positions counted from the start of the file."""
-        if not folders.is_finished(self.spark, self.location):
-            raise FileNotFoundError(f"No write to {self.location} has finished.")
-        return self.spark.read.schema(stretches.STRETCH_POSTINGS).parquet(self.location)
+        return self._read(self.location, stretches.STRETCH_POSTINGS)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The queries' hits, by file and by the stretch in which they start."""
         return stretches.search_stretches(self.read(), queries, self.stretch_tokens)
+
+    def quote(self, queries: DataFrame, context: int = 5) -> DataFrame:
+        """``query_id, file_name, pos, snippet``: every match in its own wording, with ``context`` tokens on each side.
+
+        Only the pieces that hold a snippet are read, each once. They must be as they were when they were indexed.
+        """
+        if context < 0:
+            raise ValueError("context must not be negative.")
+        sized = queries.select("query_id", "query_text", F.size(text.terms("query_text")).alias("term_count"))
+        matches = self.search(sized).selectExpr("query_id", "file_name", "term_count", "explode(positions) AS pos")
+        ends = f"greatest(pos - {context}, 0) AS from_pos", f"pos + term_count - 1 + {context} AS to_pos"
+        spans = materialize(matches.selectExpr("query_id", "file_name", "pos", *ends))
+        holding = passages.pieces_holding(self._read(self._places_folder, PIECE_PLACES), spans, self.stretch_tokens)
+        quoted = spans.join(passages.cut_passages(fetch_pieces(holding, "spans")).hint("merge"), passages.SPAN)
+        return quoted.selectExpr("query_id", "file_name", "pos", "passage AS snippet")
+
+    def _read(self, folder: str, schema: str) -> DataFrame:
+        if not folders.is_finished(self.spark, folder):
+            raise FileNotFoundError(f"No write to {folder} has finished.")
+        return self.spark.read.schema(schema).parquet(folder)
+
+    @property
+    def _places_folder(self) -> str:
+        return f"{self.location}/_summary/pieces"

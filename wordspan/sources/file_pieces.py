@@ -7,6 +7,7 @@ counts tells the second pass at which position of its file a run begins. No text
 
 import re
 import sys
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,13 @@ from wordspan.sources.text_files import list_files
 
 PIECE_BYTES = 4 * 1024 * 1024
 
+# The bytes from ``start`` to before ``end`` of a file begin its tokens ``first_pos`` to ``last_pos``.
+PIECE_PLACES = (
+    "file_name string, first_pos bigint, last_pos bigint,"
+    " uri string, start bigint, end bigint, length bigint, checksum bigint"
+)
+
+_IN_FILE = ["uri", "start", "end", "length", "checksum"]
 _REST_OF_TOKEN = re.compile(rb"\S*")
 _READ_AHEAD_BYTES = 64 * 1024
 
@@ -37,6 +45,13 @@ def read_pieces(
     body. A task holds one run at a time, which is longer than its range only by the rest of its last token. Files
     are read up to the length that they have now, on any store that Arrow can open.
     """
+    return fetch_pieces(locate_pieces(spark, pattern, piece_bytes, full_paths))
+
+
+def locate_pieces(
+    spark: SparkSession, pattern: str, piece_bytes: int = PIECE_BYTES, full_paths: bool = False
+) -> DataFrame:
+    """The first pass: a row of ``PIECE_PLACES`` for each range in which a token starts."""
     if piece_bytes < 1:
         raise ValueError("piece_bytes must be positive.")
     ranges = (
@@ -44,7 +59,7 @@ def read_pieces(
         .selectExpr("*", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS start")
         .selectExpr("doc_id AS file_name", "uri", "start", f"least(start + {piece_bytes}, length) AS end", "length")
     )
-    counts = f"{ranges.schema.toDDL()}, tokens bigint, is_indented boolean"
+    counts = f"{ranges.schema.toDDL()}, tokens bigint, is_indented boolean, checksum bigint"
     counted = share_out(ranges, "uri", "start").mapInArrow(_count_tokens, counts)
 
     # These windows see two numbers per range. A file that begins with whitespace has an empty first token, unless
@@ -52,24 +67,35 @@ def read_pieces(
     file = Window.partitionBy("uri")
     held = F.col("tokens") + (F.col("is_indented") & (F.sum("tokens").over(file) > 0)).cast("bigint")
     first_pos = F.sum("held").over(file.orderBy("start")) - F.col("held")
-    placed = materialize(counted.withColumn("held", held).withColumn("first_pos", first_pos).where("held > 0"))
-    runs = share_out(placed, "uri", "start").mapInArrow(_read_runs, "file_name string, first_pos bigint, body binary")
-    return runs.withColumn("body", F.make_valid_utf8(F.col("body").cast("string")))
+    placed = counted.withColumn("held", held).withColumn("first_pos", first_pos).where("held > 0")
+    return materialize(placed.selectExpr("file_name", "first_pos", "first_pos + held - 1 AS last_pos", *_IN_FILE))
+
+
+def fetch_pieces(places: DataFrame, *carried: str) -> DataFrame:
+    """The second pass: ``file_name, first_pos, body`` and the ``carried`` columns for any of the located pieces.
+
+    No other bytes are read. A file may have grown since it was located, but one whose piece has changed is an error,
+    because its positions would be wrong.
+    """
+    runs = share_out(places, "uri", "start").mapInArrow(_read_runs, f"{places.schema.toDDL()}, body binary")
+    return runs.selectExpr("file_name", "first_pos", "make_valid_utf8(string(body)) AS body", *carried)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [(len(run.split()), run[:1].isspace()) for run in map(_run_of, batch.to_pylist())]
-        tokens = pa.array([count for count, _ in counts], pa.int64())
-        is_indented = pa.array([flag for _, flag in counts], pa.bool_())
-        yield batch.append_column("tokens", tokens).append_column("is_indented", is_indented)
+    for batch in filter(len, batches):
+        counts = [(len(run.split()), run[:1].isspace(), zlib.crc32(run)) for run in map(_run_of, batch.to_pylist())]
+        for name, values in zip(["tokens", "is_indented", "checksum"], zip(*counts)):
+            batch = batch.append_column(name, pa.array(values))
+        yield batch
 
 
 def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for number, byte_range in enumerate(batch.to_pylist()):
-            place = batch.slice(number, 1).select(["file_name", "first_pos"])
-            yield place.append_column("body", pa.array([_run_of(byte_range).rstrip()], pa.binary()))
+        for number, place in enumerate(batch.select(_IN_FILE).to_pylist()):
+            run = _run_of(place)
+            if zlib.crc32(run) != place["checksum"]:
+                raise OSError(f"{place['uri']} has changed near byte {place['start']} since its tokens were counted.")
+            yield batch.slice(number, 1).append_column("body", pa.array([run.rstrip()], pa.binary()))
 
 
 def _run_of(byte_range: dict) -> bytes:
