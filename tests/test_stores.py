@@ -60,6 +60,38 @@ def test_text_index_is_replaced_only_when_told(spark, index, tmp_path):
     assert_rows(store.read_lines(), [("go, 1, [(d5, [0, 1, 2])]",)])
 
 
+@pytest.mark.parametrize("segmented", [False, True])
+def test_a_replacement_leaves_no_old_line_of_its_own_and_touches_nothing_else(spark, index, tmp_path, segmented):
+    store = TextIndex(spark, str(tmp_path / "text"), segmented)
+    store.write(index.selectExpr("7L AS segment_id", "*") if segmented else index)
+    (tmp_path / "text/_notes").write_text("kept")
+    assert store.write(store.read().where("word IN ('go', 'caf')"), replace=True) == []
+    assert store.write(store.read().where("word = 'go'"), replace=True) == []
+    assert [line for file in tmp_path.rglob("part-*.txt") for line in file.read_text().splitlines()] == [LINES[4]]
+    assert_rows(spark.read.text(store.location).select("value"), [(LINES[4],)])
+    assert (tmp_path / "text/_notes").read_text() == "kept"
+
+
+@pytest.mark.parametrize("first_replaces", [False, True])
+def test_lines_of_another_writer_are_reported_and_not_deleted(spark, index, tmp_path, first_replaces):
+    TextIndex(spark, str(tmp_path / "text")).write(index, replace=first_replaces)
+    earlier, store = sorted(tmp_path.rglob("part-*.txt")), TextIndex(spark, str(tmp_path / "text"))
+    with pytest.warns(UserWarning, match="still holds replaced lines"):
+        left = store.write(index.where("word = 'go'"), replace=True)
+    reported = sorted(Path(path.removeprefix("file:")) for path in left)
+    assert reported == ([tmp_path / "text/version=0"] if first_replaces else earlier)
+    assert all(file.exists() for file in earlier)
+    assert spark.sparkContext.textFile(store.folder()).collect() == [LINES[4]]
+
+
+def test_a_failed_replacement_keeps_the_lines(spark, index, tmp_path):
+    store = TextIndex(spark, str(tmp_path / "text"))
+    store.write(index)
+    with pytest.raises(Exception, match="stopped"):
+        store.write_lines(spark.range(1).selectExpr("string(raise_error('stopped')) AS line_text"), replace=True)
+    assert_rows(store.read(), rows_of(index))
+
+
 def test_a_word_that_starts_with_a_byte_order_mark_survives(spark, index, tmp_path):
     marked = index.withColumn("word", F.concat(F.lit("\ufeff"), "word"))
     store = TextIndex(spark, str(tmp_path / "text"))

@@ -11,11 +11,11 @@ from wordspan.sources.quarantine import Quarantine
 from wordspan.sources.text_index import TextIndex
 
 
-def export_index(index: DataFrame, text_index: TextIndex, quarantine: Quarantine, replace: bool = False) -> None:
+def export_index(index: DataFrame, text_index: TextIndex, quarantine: Quarantine, replace: bool = False) -> list[str]:
     """Write a stored index as text lines, pooling its postings and counting their documents anew.
 
     Words and document names that a line cannot carry are quarantined. Fails if the text index exists,
-    unless told to replace it.
+    unless told to replace it. Returns the paths of replaced lines that are left for the caller to delete.
     """
     if not replace:
         text_index.require_absent()
@@ -28,7 +28,7 @@ def export_index(index: DataFrame, text_index: TextIndex, quarantine: Quarantine
     )
     quarantine.add(rejected.distinct(), "value", F.col("reason"))
     writable = indexing.pool_postings(postings.where(word_fits & name_fits))
-    text_index.write(indexing.collect_postings(writable), replace)
+    return text_index.write(indexing.collect_postings(writable), replace)
 
 
 def store_lines(lines: DataFrame, text_index: TextIndex, quarantine: Quarantine) -> None:

@@ -21,6 +21,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly in a folder, whose name is not taken as a pattern."""
+    system, path = _resolve(spark, folder)
+    return [status.getPath().toString() for status in system.listStatus(path)]
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in everything under a folder."""
     system, path = _resolve(spark, location)
