@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.results import assert_rows
 from wordspan import cli
+from wordspan.jobs import large_files
 from wordspan.jobs.large_files import LargeFileIndex
 from wordspan.operators.stretches import search_stretches, tokenize_pieces
-from wordspan.sources.file_pieces import read_pieces
+from wordspan.sources.file_pieces import fetch_pieces, read_pieces
 
 _RANDOM = random.Random(9)
 _TOKENS = ["red", "red", "Fox,", "fox", "42", "caf\xe9", "\U0001f98a", "\ufeff", "a\xa0b\u2028c\x85"]
@@ -102,8 +103,67 @@ def test_quoting_reads_only_the_pieces_of_a_match_and_notices_a_change_there(spa
         index.quote(queries_of("red fox"), context=3).collect()
 
 
+def write_files(folder, files: dict[str, str]) -> str:
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def postings_of(files: dict[str, str], stretch_tokens: int) -> list[tuple]:
+    words = ((name, enumerate(brute_force.words(body))) for name, body in files.items() if body)
+    return by_stretch(((word, name, pos) for name, numbered in words for pos, word in numbered), stretch_tokens)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_refresh_equals_a_build_whatever_became_of_the_files(spark, tmp_path, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    prose = FILES["prose.txt"]
+    versions = {
+        "same": (prose, prose),
+        "grown": (prose, prose + "a new end " * 9),
+        "grown inside a token": (prose + "half", prose + "halfway there"),
+        "edited": (prose + "owl " + prose, prose + "elk " + prose),
+        "shifted": (prose + "a-b " + prose, prose + "a b " + prose),
+        "indented": (prose, " " + prose),
+        "shrunk": (prose, prose[:200]),
+        "emptied": (prose, ""),
+        "no longer blank": (" " * 120, " " * 120 + "fox"),
+    }
+    before = {name: old for name, (old, _) in versions.items()} | {"gone": prose}
+    now = {name: new for name, (_, new) in versions.items()} | {"new": prose}
+    earlier = LargeFileIndex(spark, str(tmp_path / "earlier"), stretch_tokens=7)
+    earlier.build(write_files(tmp_path / "before", before), piece_bytes=50)
+    index = earlier.refresh(write_files(tmp_path / "now", now), str(tmp_path / "index"), piece_bytes=50)
+    assert_rows(index.read(), postings_of(now, 7))
+    assert_rows(earlier.read(), postings_of(before, 7))
+
+
+def test_a_refresh_fetches_only_the_end_of_a_grown_file(spark, queries_of, tmp_path, monkeypatch):
+    dump, earlier = tmp_path / "dump.txt", LargeFileIndex(spark, str(tmp_path / "earlier"), stretch_tokens=50)
+    dump.write_text("old owl " * 500 + "a red")
+    earlier.build(str(dump), piece_bytes=100)
+    dump.write_text("old owl " * 500 + "a red fox")
+    fetched = []
+
+    def recorded(places, *carried):
+        fetched.append([row.start for row in places.collect()])
+        return fetch_pieces(places, *carried)
+
+    monkeypatch.setattr(large_files, "fetch_pieces", recorded)
+    grown = earlier.refresh(str(dump), str(tmp_path / "grown"), piece_bytes=100)
+    unchanged = grown.refresh(str(dump), str(tmp_path / "unchanged"), piece_bytes=100)
+    assert fetched == [[4000], []]
+    assert_rows(unchanged.quote(queries_of("red fox"), context=2), [(1, "dump.txt", 1001, "owl a red fox")])
+    with pytest.raises(Exception, match="not built in stretches of 60 tokens"):
+        LargeFileIndex(spark, earlier.location, 60).refresh(str(dump), str(tmp_path / "other"), piece_bytes=100)
+
+
 def test_command_line(spark, folder, tmp_path):
-    cli.main(["build-large", f"{folder}/*.md", "--large-index", f"{tmp_path}/index", "--piece-bytes", "2"])
+    building = ["build-large", f"{folder}/*.md", "--piece-bytes", "2", "--large-index"]
+    cli.main([*building, f"{tmp_path}/earlier"])
+    cli.main([*building, f"{tmp_path}/index", "--earlier-index", f"{tmp_path}/earlier"])
     cli.main(["search", "--large-index", f"{tmp_path}/index", "--phrase", "fox", "--output", f"{tmp_path}/hits"])
     assert_rows(spark.read.parquet(f"{tmp_path}/hits"), [(1, "other.md", 0, [1])])
     cli.main(["quote", "--large-index", f"{tmp_path}/index", "--phrase", "fox", "--output", f"{tmp_path}/quotes"])

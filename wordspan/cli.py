@@ -36,6 +36,9 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _build_large(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Index text files that are too large to read whole."""
+    if arguments.earlier_index:
+        earlier = LargeFileIndex(spark, arguments.earlier_index)
+        return earlier.refresh(arguments.pattern, arguments.large_index, arguments.piece_bytes).read()
     index = LargeFileIndex(spark, arguments.large_index)
     index.build(arguments.pattern, arguments.piece_bytes)
     return index.read()
@@ -147,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     large = command("build-large", _build_large)
     large.add_argument("pattern", help="the folder or files to index, such as 'dumps/*.txt'")
     large.add_argument("--large-index", required=True, help="the folder to write")
+    large.add_argument("--earlier-index", help="an index of the same files, whose unchanged stretches are copied")
     large.add_argument("--piece-bytes", type=int, default=PIECE_BYTES, help="how much of a file is read at a time")
 
     watching = command("watch", _watch)

@@ -1,6 +1,6 @@
 """An index of text files that are too large to read whole, such as archive dumps."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,25 @@ class LargeFileIndex:
     def build(self, pattern: str, piece_bytes: int = PIECE_BYTES, full_paths: bool = False) -> None:
         """Index the files of a folder or pattern, sharing each among many tasks. Fails if the location is taken."""
         places = locate_pieces(self.spark, pattern, piece_bytes, full_paths)
-        postings = stretches.stretch_postings(fetch_pieces(places), self.stretch_tokens)
-        folders.write_folder(postings.sortWithinPartitions("word"), self.location)
-        folders.write_folder(places, self._places_folder)
+        self._write(stretches.stretch_postings(fetch_pieces(places), self.stretch_tokens), places)
+
+    def refresh(
+        self, pattern: str, location: str, piece_bytes: int = PIECE_BYTES, full_paths: bool = False
+    ) -> "LargeFileIndex":
+        """Write the index of the files as they are now to a new location, and leave this one as it is.
+
+        Files may have grown, shrunk, changed, moved, come or gone, and the result is that of :meth:`build`. They are
+        read once for their checksums. Only the stretches in which a piece or its position differs are fetched,
+        tokenized and shuffled, and the postings of the others are copied. With another ``piece_bytes`` than this
+        index was built with, the pieces differ and little is saved.
+        """
+        postings, before = self.read(), self._read(self._places_folder, PIECE_PLACES)
+        places = locate_pieces(self.spark, pattern, piece_bytes, full_paths)
+        changed = stretches.changed_stretches(before, places, self.stretch_tokens)
+        pieces = fetch_pieces(stretches.pieces_touching(places, changed, self.stretch_tokens))
+        refreshed = replace(self, location=location)
+        refreshed._write(stretches.replace_stretches(postings, changed, pieces, self.stretch_tokens), places)
+        return refreshed
 
     def read(self) -> DataFrame:
         """``word, file_name, stretch_no, positions``, with positions counted from the start of the file."""
@@ -53,6 +69,10 @@ class LargeFileIndex:
         quoted = spans.join(passages.cut_passages(fetch_pieces(holding, "spans")).hint("merge"), passages.SPAN)
         return quoted.selectExpr("query_id", "file_name", "pos", "passage AS snippet")
 
+    def _write(self, postings: DataFrame, places: DataFrame) -> None:
+        folders.write_folder(postings.sortWithinPartitions("word"), self.location)
+        folders.write_folder(places, self._places_folder)
+
     def _read(self, folder: str, schema: str) -> DataFrame:
         if not folders.is_finished(self.spark, folder):
             raise FileNotFoundError(f"No write to {folder} has finished.")

@@ -13,7 +13,7 @@ from wordspan.operators.index_search import held_by, match_held
 from wordspan.operators.indexing import word_postings
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.tokens import with_words
-from wordspan.scaling.joins import share_out
+from wordspan.scaling.joins import Lookup, share_out
 
 STRETCH_TOKENS = 100_000
 STRETCH_POSTINGS = "word string, file_name string, stretch_no bigint, positions array<bigint>"
@@ -50,6 +50,37 @@ def stretch_postings(pieces: DataFrame, stretch_tokens: int = STRETCH_TOKENS) ->
     return word_postings(stretches).withColumn("positions", F.expr(from_file_start))
 
 
+def changed_stretches(before: DataFrame, now: DataFrame, stretch_tokens: int = STRETCH_TOKENS) -> Lookup:
+    """``file_name, stretch_no`` for each stretch that a piece touches which only one of two tables has.
+
+    Both list the pieces of some files as ``file_name, first_pos, last_pos, checksum``. Every other stretch has the
+    same tokens at the same positions in both.
+    """
+    piece = ["file_name", "first_pos", "last_pos", "checksum"]
+    sides = before.selectExpr(*piece, "-1 AS side").union(now.selectExpr(*piece, "1 AS side"))
+    changed = sides.groupBy(*piece).agg(F.sum("side").alias("balance")).where("balance != 0")
+    return Lookup.of(_by_stretch(changed, stretch_tokens).select(*_STRETCH).distinct())
+
+
+def pieces_touching(places: DataFrame, stretches: Lookup, stretch_tokens: int = STRETCH_TOKENS) -> DataFrame:
+    """Those ``file_name, first_pos, last_pos`` rows that have a token in one of the stretches, each once."""
+    return stretches.join(_by_stretch(places, stretch_tokens), _STRETCH, "left_semi").select(*places.columns).distinct()
+
+
+def replace_stretches(
+    postings: DataFrame, stretches: Lookup, pieces: DataFrame, stretch_tokens: int = STRETCH_TOKENS
+) -> DataFrame:
+    """The postings, with those of some stretches made anew from all the pieces that touch them.
+
+    Postings that were stored in stretches of another size are an error.
+    """
+    ends = (f"{pos} DIV {stretch_tokens} = stretch_no" for pos in ("positions[0]", "element_at(positions, -1)"))
+    complaint = f"The index was not built in stretches of {stretch_tokens} tokens."
+    checked = postings.where(F.assert_true(F.expr(" AND ".join(ends)), complaint).isNull())
+    renewed = stretches.join(stretch_postings(pieces, stretch_tokens), _STRETCH, "left_semi")
+    return stretches.join(checked, _STRETCH, "left_anti").unionByName(renewed).select(*postings.columns)
+
+
 def search_stretches(postings: DataFrame, queries: DataFrame, stretch_tokens: int = STRETCH_TOKENS) -> DataFrame:
     """The hits of every query by the stretch in which they start: its id, ``file_name, stretch_no, positions``.
 
@@ -71,3 +102,8 @@ def search_stretches(postings: DataFrame, queries: DataFrame, stretch_tokens: in
     )
     hits = match_held(held_by(reachable, _STRETCH), phrases, _STRETCH)
     return phrases.answer(hits.withColumn("positions", within(stretch_tokens)))
+
+
+def _by_stretch(places: DataFrame, stretch_tokens: int) -> DataFrame:
+    touched = f"sequence(first_pos DIV {stretch_tokens}, last_pos DIV {stretch_tokens})"
+    return places.selectExpr("*", f"explode({touched}) AS stretch_no")
