@@ -79,12 +79,22 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(table_of, reques
     if not broadcasts:
         request.getfixturevalue("without_broadcasts")
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 3.0]), (3, [2.0, 0.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [0.0, 0.0, 0.0]]
     table = table_of([*usable, *enumerate(unusable, 10), (None, [1.0, 1.0])], SCHEMA)
     found = search(build_index(table), table.where("vec_id = 1 OR vec_id >= 10"), k=5)
     assert_rows(found, [(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, 0.0), (1, 4, 5, -1.0)])
 
 
+def test_vectors_of_other_lengths_search_and_are_found_as_if_filled_with_zeros(table_of):
+    rng = np.random.default_rng(5)
+    lengths = rng.choice([3, 8, 9, 12], 900, p=[0.1, 0.7, 0.1, 0.1])
+    filled = rng.standard_normal((900, 12)) * (np.arange(12) < lengths[:, None])
+    table = table_of([(n, filled[n, :length].tolist()) for n, length in enumerate(lengths)], SCHEMA)
+    found = search(build_index(table), table.where("vec_id % 10 = 0"), k=5).collect()
+    assert recall_of(found, filled, {n: filled[n] for n in range(0, 900, 10)}) >= 0.99
+    assert {lengths[row.vec_id] for row in found} == {lengths[row.query_id] for row in found} == {3, 8, 9, 12}
+
+
 @pytest.mark.parametrize("copies", [0, 1, 2])
 def test_tables_with_at_most_one_vector(table_of, copies):
     table = table_of([(n, [3.0, 4.0]) for n in range(copies)], SCHEMA)

@@ -75,8 +75,9 @@ def build_index(vectors: DataFrame, degree: int = 32, passes: int = 3, seed: int
     """Index all ``vec_id, embedding`` rows, linking each to ``degree`` neighbours by NN-descent.
 
     The descent ends after ``passes``, or once a pass changes under 5% of the edges. A row takes no part if its id
-    or vector is null, or if the vector is zero, holds a null or non-finite component, or has another length than
-    most. Repeated rows count once, other columns are ignored, and an empty table gives an index that finds nothing.
+    or vector is null, or if the vector is zero or holds a null or non-finite component. Where two vectors differ in
+    length, the shorter goes on with zeros. Repeated rows count once, other columns are ignored, and an empty table
+    gives an index that finds nothing.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -147,9 +148,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _encoded(rows: DataFrame, dimensions: int) -> DataFrame:
-    """The rows of that length, with their direction as ``code`` and its hash as ``node``."""
-    code = F.expr(f"transform(vector, component -> int(rint(component / norm * {_UNIT})))")
-    return rows.where(F.size("vector") == dimensions).withColumn("code", code).withColumn("node", F.xxhash64("code"))
+    """The rows with their direction as ``code``, and its hash as ``node``.
+
+    A code has the first ``dimensions`` components, and then the norm of any further ones. A few long vectors thus
+    do not widen all codes, and still lie at their true distance from every vector of the usual length or less.
+    """
+    direction = F.expr(f"transform(vector, component -> int(rint(component / norm * {_UNIT})))")
+    usual = f"slice(direction, 1, {dimensions}) || array_repeat(0, {dimensions} - size(direction))"
+    further = f"aggregate(slice(direction, {dimensions + 1}, size(direction)), 0D, (norm, part) -> hypot(norm, part))"
+    encoded = {"code": F.expr(f"{usual} || array(int(rint({further})))"), "node": F.xxhash64("direction")}
+    return rows.withColumn("direction", direction).withColumns(encoded).drop("direction")
 
 
 def _first_groups(nodes: DataFrame, count: int, dimensions: int, seed: int) -> DataFrame:
@@ -158,7 +166,7 @@ def _first_groups(nodes: DataFrame, count: int, dimensions: int, seed: int) -> D
     One grouping has no planes, so that a node alone in all its cells still meets others.
     """
     planes = math.ceil(math.log2(max(count / _FIRST_GROUP_NODES, 1)))
-    normals = np.random.default_rng(abs(seed)).standard_normal((dimensions, _FIRST_GROUPINGS, planes))
+    normals = np.random.default_rng(abs(seed)).standard_normal((dimensions + 1, _FIRST_GROUPINGS, planes))
     normals[:, 0] = 0
 
     @F.arrow_udf("array<long>")
@@ -285,4 +293,6 @@ def _dot(left: Column, right: Column) -> Column:
 
 
 def _cosine() -> Column:
-    return (_dot(F.col("target.vector"), F.col("vector")) / (F.col("target.norm") * F.col("norm"))).alias("score")
+    shared = F.least(F.size("target.vector"), F.size("vector"))
+    product = _dot(F.slice("target.vector", 1, shared), F.slice("vector", 1, shared))
+    return (product / (F.col("target.norm") * F.col("norm"))).alias("score")
