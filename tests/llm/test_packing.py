@@ -148,3 +148,22 @@ def test_the_pieces_of_the_sample_cover_each_document_once(spark, small_dir):
         filled[piece.sequence_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert set(list(filled.values())[:-1]) == {2048}
+
+
+def test_more_tokens_make_more_tasks_and_not_larger_ones(table_of, monkeypatch):
+    monkeypatch.setattr(packing, "_RUN_TOKENS", 128)
+    table = table_of(corpus({"web": 150, "code": 50}), SCHEMA)
+    sequences = packing.pack_documents(table, lambda text: np.array([*text.encode()], int), END, 128)
+    by_task = Counter(task for (task,) in sequences.selectExpr("spark_partition_id()").collect())
+    assert by_task.total() > 200 and max(by_task.values()) <= 32
+
+
+def test_ids_on_either_side_of_sixteen_bits_come_out_unchanged(table_of, monkeypatch):
+    monkeypatch.setattr(packing, "_RUN_TOKENS", 4)
+    ids = {1: [7, 65_535, 0, 300, 9], 2: [7, 65_536, 3], 3: [2**32 - 1] * 5, 4: []}
+    table = table_of([(doc_id, " ".join(map(str, own)), "web") for doc_id, own in ids.items()], SCHEMA)
+    found = defaultdict(list)
+    for row in sorted(packing.pack_documents(table, lambda text: np.array(text.split(), int), 1, 4).collect()):
+        for piece in row.pieces:
+            found[piece.doc_id] += np.frombuffer(row.ids, "<u4")[piece.offset :][: piece.length].tolist()
+    assert found == {doc_id: [*own, 1] for doc_id, own in ids.items()}

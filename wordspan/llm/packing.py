@@ -5,6 +5,7 @@
 2. Deficit round-robin decides how many tokens each window takes from each queue; see :mod:`round_robin`.
 3. Documents are cut where they cross from one run of windows into the next, and shuffled once, by run. A task takes
    over the deficits at the start of a run and fills its windows. Runs are equal in size, however uneven the sources.
+   They are dealt out in turn, a bounded number to a task, so a larger corpus makes more tasks and not larger ones.
 """
 
 import math
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 from wordspan.llm.batches import map_rows
 from wordspan.llm.round_robin import RoundRobin
 from wordspan.llm.tokenizer_files import Encoder
-from wordspan.scaling.joins import Lookup, share_out
+from wordspan.scaling.joins import Lookup, task_count
 from wordspan.scaling.ordering import running_totals
 from wordspan.scaling.workspace import stage
 
 TOKEN = np.dtype("<u4")
 
+# A document whose ids all fit is stored and shuffled in this type.
+_NARROW_TOKEN = np.dtype("<u2")
+
 SEQUENCES = (
     "sequence_id long, tokens long, ids binary,"
     " pieces array<struct<doc_id:long, source:string, doc_tokens:long, start:long, length:long, offset:long>>"
@@ -38,6 +42,7 @@ SEQUENCES = (
 _LEAST_TURN_TOKENS = 16
 
 _RUN_TOKENS = 1 << 19
+_RUNS_PER_TASK = 32
 _WEIGHT_SCALE = 1 << 40
 
 
@@ -74,30 +79,36 @@ def pack_documents(
     def fill(stretches: Iterator[tuple]) -> Iterator[tuple]:
         for run, held in groupby(stretches, itemgetter(0)):
             queues = defaultdict(deque)
-            for _, own_turn, *document, start, ids in held:
-                queues[own_turn].append((document, start, memoryview(ids)))
+            for _, own_turn, *document, width, start, ids in held:
+                widened = np.frombuffer(ids, f"<u{width}").astype(TOKEN).tobytes()
+                queues[own_turn].append((document, start, memoryview(widened)))
             first = run * run_windows
             for sequence_id, taken in enumerate(islice(schedule.rounds(first), run_windows), first):
                 yield sequence_id, *_sequence(queues, taken, window, pad_id)
 
     stretches = _cut_by_run(_queued(encoded, blocks.withColumn("turn", turn), schedule), schedule, run_windows)
-    in_order = share_out(stretches, "run").sortWithinPartitions("run", "turn", "position").drop("position")
-    return map_rows(in_order, fill, SEQUENCES)
+    runs = math.ceil(sum(queue.tokens for queue in schedule.queues) / (run_windows * window))
+    tasks = max(min(task_count(documents.sparkSession), runs), math.ceil(runs / _RUNS_PER_TASK), 1)
+    dealt = stretches.repartitionById(tasks, (F.col("run") % tasks).cast("int"))
+    return map_rows(dealt.sortWithinPartitions("run", "turn", "position").drop("position"), fill, SEQUENCES)
 
 
 def _encode(documents: DataFrame, encode: Encoder, end_id: int) -> DataFrame:
     """A ``block`` is one task's documents of one source, and ``before`` counts its tokens ahead of a document."""
+    narrow_limit = np.iinfo(_NARROW_TOKEN).max
 
     def tokenize(rows: Iterator[tuple]) -> Iterator[tuple]:
         first_block, blocks = TaskContext.get().partitionId() << 32, {}
         for doc_id, source, text in rows:
             ids = np.append(encode(text or ""), end_id).astype(TOKEN)
+            if ids.max() <= narrow_limit:
+                ids = ids.astype(_NARROW_TOKEN)
             block, before = blocks.get(source, (first_block + len(blocks), 0))
             blocks[source] = block, before + len(ids)
-            yield doc_id, source, block, before, len(ids), ids.tobytes()
+            yield doc_id, source, block, before, len(ids), ids.itemsize, ids.tobytes()
 
     texts = documents.selectExpr("bigint(doc_id)", "make_valid_utf8(string(source))", "make_valid_utf8(text)")
-    fields = "doc_id long, source string, block long, before long, doc_tokens long, ids binary"
+    fields = "doc_id long, source string, block long, before long, doc_tokens long, width int, ids binary"
     return map_rows(texts.toDF("doc_id", "source", "text"), tokenize, fields)
 
 
@@ -133,13 +144,22 @@ def _queued(encoded: DataFrame, blocks: DataFrame, schedule: RoundRobin) -> Data
 
 def _cut_by_run(queued: DataFrame, schedule: RoundRobin, run_windows: int) -> DataFrame:
     """Each document's stretch in every run of windows that takes some of it."""
+    # Neighbouring documents of a queue nearly always lie in the same run.
+    last_runs = {}
+
+    def run_at(turn: int, position: int) -> tuple[int, range]:
+        """The run that takes this position of a queue, and all the positions that it takes."""
+        if turn not in last_runs or position not in last_runs[turn][1]:
+            run = schedule.window_of(turn, position) // run_windows
+            bounds = (schedule.state_before(number * run_windows)[0][turn] for number in (run, run + 1))
+            last_runs[turn] = run, range(*bounds)
+        return last_runs[turn]
 
     def cuts_of(turn: int, position: int, tokens: int) -> Iterator[tuple[int, int, int]]:
         start = 0
         while start < tokens:
-            run = schedule.window_of(turn, position + start) // run_windows
-            sent, _ = schedule.state_before((run + 1) * run_windows)
-            end = min(sent[turn] - position, tokens)
+            run, taken = run_at(turn, position + start)
+            end = min(taken.stop - position, tokens)
             yield run, start, end - start
             start = end
 
@@ -148,9 +168,9 @@ def _cut_by_run(queued: DataFrame, schedule: RoundRobin, run_windows: int) -> Da
         places = zip(turns.to_pylist(), positions.to_pylist(), tokens.to_pylist())
         return pa.array([list(cuts_of(*place)) for place in places], pa.list_(pa.list_(pa.int64())))
 
-    ids = f"substring(ids, int(cut[1]) * {TOKEN.itemsize} + 1, int(cut[2]) * {TOKEN.itemsize})"
+    ids = "substring(ids, int(cut[1]) * width + 1, int(cut[2]) * width)"
     stretches = F.expr(f"inline(transform(cuts, cut -> struct(cut[0] AS run, cut[1] AS start, {ids} AS ids)))")
-    document = ["turn", "position", "doc_id", "source", "doc_tokens"]
+    document = ["turn", "position", "doc_id", "source", "doc_tokens", "width"]
     cut = queued.withColumn("cuts", cuts("turn", "position", "doc_tokens")).select(*document, stretches)
     return cut.select("run", *document, "start", "ids")
 
