@@ -80,6 +80,27 @@ def test_twice_the_documents_make_under_three_times_the_pairs(documents_of, monk
     assert scored[4000] < 3 * scored[2000] < 0.1 * 4000**2
 
 
+def test_a_document_is_paired_with_few_champions_however_common_its_words(documents_of, monkeypatch):
+    rng, cosines, partners = random.Random(9), similarity._cosines, []
+
+    def counting(pairs, vectors):
+        partners.append(pairs.groupBy("node").count().agg({"count": "max"}).first()[0])
+        return cosines(pairs, vectors)
+
+    monkeypatch.setattr(similarity, "_cosines", counting)
+    corpus = {f"d{n}": " ".join(map(spelled, rng.sample(range(100), 10))) for n in range(400)}
+    similarity.related_documents(documents_of(corpus), min_similarity=0.9)
+    assert partners[0] <= 120
+
+
+def test_documents_that_share_only_their_lighter_words_are_related(documents_of):
+    notice = " ".join(map(spelled, range(40)))
+    rare = {n: [spelled(100 + 10 * n + place) for place in range(10)] for n in range(20)}
+    corpus = {f"d{n}": " ".join([*words, notice]) for n, words in rare.items()}
+    corpus |= {word: f"{word} " + f"only{word} " * 3 for words in rare.values() for word in words}
+    assert recall_of(similarity.related_documents(documents_of(corpus)).collect(), corpus) == 1
+
+
 def test_copies_with_a_zero_vector_are_not_related(documents_of):
     assert_rows(similarity.related_documents(documents_of({"a": "the", "b": "the", "c": "the fox"})), [])
 
