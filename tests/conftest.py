@@ -86,6 +86,20 @@ def without_broadcasts(use_settings) -> None:
     use_settings({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[DataFrame]:
+    """The frames that are computed into checkpoints during the test."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recording(frame: DataFrame) -> DataFrame:
+        frames.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def documents_of(spark) -> Callable[[Mapping[str, str | None]], DataFrame]:
     return lambda bodies: spark.createDataFrame(odd_tables.as_arrow(list(bodies.items()), schemas.DOCUMENTS))

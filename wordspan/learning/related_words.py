@@ -14,17 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordspan.operators.tokens import with_words
+from wordspan.learning.contexts import Contexts
 from wordspan.scaling.blocks import as_matrix, meet_in_groups, take_best
-from wordspan.scaling.joins import Lookup, join_skewed, share_out
 from wordspan.scaling.ordering import top_per_group
-from wordspan.scaling.workspace import materialize
+from wordspan.scaling.workspace import materialize, release
 
 SCHEMA = "word string, related_rank int, related_word string, similarity double"
 
-# A context that is no likelier than chance still counts this little, so that no word's description is empty.
-_LEAST_AFFINITY = 1e-3
-_BLOCK_WORDS = 16_384
+# A vector travels once per block, so blocks grow with the vocabulary until they are as large as a task should hold.
+_FEW_BLOCKS = 4
+_LEAST_BLOCK_WORDS = 1 << 14
+_MOST_BLOCK_WORDS = 1 << 17
 _COSINES_PER_STEP = 1 << 20
 
 # The centres are sent to every task, so together they may not have more components than this.
@@ -40,51 +40,15 @@ def learn_related_words(
     and is compared by cosine with all words of the ``probes`` cells nearest to it. The default grows with the
     logarithm of the vocabulary and finds over nine in ten of the closest. Probing all cells finds them all.
     """
-    affinities = materialize(_affinities(_count_contexts(documents, window)))
-    if affinities.isEmpty():
+    contexts = Contexts.of(documents, window)
+    if not contexts.total:
         return documents.sparkSession.createDataFrame([], SCHEMA)
-    random_axes = [f"xxhash64(context, {axis}) / pow(2, 63)" for axis in range(dimensions)]
-    sketch = _sum_contexts(affinities, random_axes)
-    basis = _orthonormal(_multiply(affinities, sketch, dimensions), dimensions)
-    return _nearest(_multiply(affinities, basis, dimensions), limit, dimensions, probes)
-
-
-def _count_contexts(documents: DataFrame, window: int) -> DataFrame:
-    """``word, context, count``: how often two different words stand near each other, both ways."""
-    shifted = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(window + 1))
-    following = ", ".join(f"`{step}`" for step in range(1, window + 1))
-    pairs = (
-        with_words(documents)
-        .selectExpr(f"inline(arrays_zip({shifted}))")
-        .selectExpr("`0` AS first", f"explode(array({following})) AS second")
-        .where("first != '' AND second != '' AND first != second")
-        .groupBy(F.expr("least(first, second) AS low"), F.expr("greatest(first, second) AS high"))
-        .count()
-    )
-    return materialize(pairs).selectExpr("stack(2, low, high, high, low) AS (word, context)", "count")
-
-
-def _affinities(counts: DataFrame) -> DataFrame:
-    """The positive pointwise mutual information of each ``word`` and ``context``, as ``value``. It is symmetric."""
-    margins = Lookup.of(counts.groupBy("word").agg(F.expr("count(*) AS uses"), F.expr("sum(count) AS margin")))
-    total = margins.rows.agg(F.sum("margin")).first()[0] or 0
-    ratios = counts.selectExpr("word", "context", f"double(count) * {total} AS ratio")
-    for side, other in (("word", "context"), ("context", "word")):
-        joined = join_skewed(ratios, margins.derive(margins.rows.toDF(side, "uses", "margin")), side, "uses", other)
-        ratios = joined.selectExpr("word", "context", "ratio / margin AS ratio")
-    return share_out(ratios.selectExpr("word", "context", f"greatest(ln(ratio), {_LEAST_AFFINITY}D) AS value"), "word")
-
-
-def _sum_contexts(affinities: DataFrame, components: list[str]) -> DataFrame:
-    """``word, uses, vector``: each word's number of contexts, and the weighted sum of their components."""
-    sums = ", ".join(f"sum(value * {component})" for component in components)
-    return affinities.groupBy("word").agg(F.expr("count(*) AS uses"), F.expr(f"array({sums}) AS vector"))
-
-
-def _multiply(affinities: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
-    contexts = Lookup.of(vectors.withColumnRenamed("word", "context"))
-    joined = join_skewed(affinities, contexts, "context", weight="uses", spread_by="word")
-    return materialize(_sum_contexts(joined, [f"vector[{axis}]" for axis in range(dimensions)]))
+    random_axes = ", ".join(f"xxhash64(word, {axis}) / pow(2, 63)" for axis in range(dimensions))
+    sketch = contexts.multiply(contexts.margins.rows.selectExpr("*", f"array({random_axes}) AS vector"), dimensions)
+    refined = contexts.multiply(sketch, dimensions)
+    vectors = contexts.multiply(_orthonormal(refined, dimensions), dimensions)
+    release(contexts.tiles, sketch, refined)
+    return _nearest(vectors, limit, dimensions, probes)
 
 
 def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -112,11 +76,13 @@ def _nearest(vectors: DataFrame, limit: int, dimensions: int, probes: int | None
     probes = probes or math.ceil(4 * math.log2(count))
     placed = materialize(vectors.select("word", "vector", _nearest_cells(centres, probes).alias("cells")))
 
-    groups = math.ceil(count / (0.8 * _BLOCK_WORDS))
+    block = min(max(count // _FEW_BLOCKS + 1, _LEAST_BLOCK_WORDS), _MOST_BLOCK_WORDS)
+    groups = math.ceil(count / (0.8 * block))
     askers = placed.selectExpr("*", f"explode(array_distinct(transform(cells, cell -> cell % {groups}))) AS group")
+    askers = askers.withColumn("cells", F.expr(f"filter(cells, cell -> cell % {groups} = `group`)"))
     members = placed.selectExpr("word", "vector", "cells[0] AS cell", f"cells[0] % {groups} AS group")
     schema = "word string, related_word string, cosine double"
-    offers = meet_in_groups(askers, members, "word", _BLOCK_WORDS, lambda a, b: _best_offers(a, b, limit), schema)
+    offers = meet_in_groups(askers, members, "word", block, lambda a, b: _best_offers(a, b, limit), schema)
     closest = top_per_group(offers, ["word"], [F.desc("cosine"), "related_word"], limit, "related_rank")
     return closest.selectExpr("word", "related_rank", "related_word", "round(cosine, 6) AS similarity")
 
@@ -149,10 +115,11 @@ def _best_offers(askers: pa.Table, members: pa.Table, limit: int) -> pa.Table:
     """Each asker's closest among the members of the cells that it probes."""
     units, member_units = (_units(as_matrix(block["vector"])) for block in (askers, members))
     itself = pc.index_in(askers["word"], members["word"]).fill_null(-1).to_numpy()
-    probed, homes = as_matrix(askers["cells"]), members["cell"].to_numpy()
+    cells, homes = askers["cells"].combine_chunks(), members["cell"].to_numpy()
+    probed, probing = cells.flatten().to_numpy(), pc.list_parent_indices(cells).to_numpy()
     best, cosines = np.zeros((len(askers), limit), np.int64), np.full((len(askers), limit), -np.inf)
     for cell in np.unique(homes):
-        asking, living = np.nonzero(probed == cell)[0], np.flatnonzero(homes == cell)
+        asking, living = probing[probed == cell], np.flatnonzero(homes == cell)
         for rows in np.array_split(asking, len(asking) * len(living) // _COSINES_PER_STEP + 1):
             found = np.where(itself[rows, None] == living, -np.inf, units[rows] @ member_units[living].T)
             columns, cosines[rows] = take_best(np.hstack([cosines[rows], found]), limit)
