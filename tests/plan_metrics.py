@@ -32,3 +32,14 @@ def _walk(node) -> Iterator:
         yield from _walk(node.plan())
     for number in range(children.size()):
         yield from _walk(children.apply(number))
+
+
+def shuffled_rows(frames: list[DataFrame]) -> int:
+    """The rows that the frames' shuffles wrote together."""
+    return sum(metric(node, "shuffleRecordsWritten") for frame in frames for node in nodes(frame, "ShuffleExchange"))
+
+
+def most_tasks(frames: list[DataFrame], column: str) -> int:
+    """The most partitions into which any of the frames shuffled rows with this column."""
+    shuffles = (node for frame in frames for node in nodes(frame, "ShuffleExchange"))
+    return max((node.numPartitions() for node in shuffles if has_column(node, column)), default=0)

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
+from wordspan.operators.document_counts import count_answers
+from wordspan.operators.phrase_filter import SEED_TERMS, PhraseFilter
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.operators.text_search import count_hits, find_matches
+from wordspan.operators.text_search import count_hits, cut_passages, find_matches, passage_stride
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.ordering import running_totals
 from wordspan.scaling.workspace import materialize
@@ -15,8 +17,6 @@ LONG_QUERY_TERMS = 8
 # The rank of an approximate percentile is off by at most one in this many searches.
 _PERCENTILE_ACCURACY = 2000
 
-_SEED_TERMS = 4
-
 # Scanning a document's words for this many terms is cheaper than hashing the words once.
 _SCANNED_TERMS = 8
 
@@ -145,21 +145,26 @@ def longest_partial_match(documents: DataFrame, searches: DataFrame) -> DataFram
         .where("part_terms > 0 AND best_part != whole")
     )
     parts = PhraseSet.of_many(best_parts, F.col("best_part"))
-    counted = parts.answer_counts(count_hits(find_matches(documents, parts)))
-    return counted.selectExpr("whole AS phrase", "best_part", "part_terms", "doc_count")
+    return count_answers(documents, parts).selectExpr("whole AS phrase", "best_part", "part_terms", "doc_count")
 
 
 def _excerpts(documents: DataFrame, tails: DataFrame, longest: int) -> DataFrame:
     """The distinct pieces of the corpus, as ``run``, that a tail could agree with longest.
 
     These are the first few terms of a tail where they occur, and after a full seed also the text that
-    follows, as far as the longest tail with that seed reaches.
+    follows, as far as the longest tail with that seed reaches. Further or longer pieces do no harm, so seeds
+    that are too many to broadcast are only looked up in a filter, and their reach is rounded up to a power of two.
     """
-    starts = tails.selectExpr("tail", f"explode(sequence(1, least(size(tail), {_SEED_TERMS}))) AS seed_terms")
+    starts = tails.selectExpr("tail", f"explode(sequence(1, least(size(tail), {SEED_TERMS}))) AS seed_terms")
     seeds = PhraseSet.of_many(
         starts,
         F.expr("concat_ws(' ', slice(tail, 1, seed_terms))"),
-        F.expr(f"max(IF(seed_terms = {_SEED_TERMS}, size(tail) - seed_terms, 0)) AS lookahead"),
+        F.expr(f"max(IF(seed_terms = {SEED_TERMS}, size(tail) - seed_terms, 0)) AS lookahead"),
     )
-    matches = find_matches(documents, seeds, lookahead=max(longest - _SEED_TERMS, 0))
+    reach = "IF(lookahead = 0, size(terms), shiftleft(1, length(bin(size(terms) + lookahead - 1))))"
+    summary = None if seeds.table.is_small else PhraseFilter.of(seeds.table.rows, f"least({reach}, {longest})")
+    if summary:
+        runs = summary.runs(cut_passages(documents.select("body"), longest - 1), passage_stride(longest - 1))
+        return runs.selectExpr("concat_ws(' ', slice(words, index + 1, length)) AS run").distinct()
+    matches = find_matches(documents, seeds, lookahead=max(longest - SEED_TERMS, 0))
     return matches.selectExpr("concat_ws(' ', phrase, slice(following, 1, lookahead)) AS run").distinct()

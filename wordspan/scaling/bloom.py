@@ -11,6 +11,7 @@ from wordspan.scaling.workspace import materialize
 # Each value sets five bits of one 64-bit block. With a block per value, fewer than 1 in 10,000 others pass.
 _BITS_PER_VALUE = 5
 _BLOCKS_PER_PAGE = 1024
+PAGE_BYTES = 8 * _BLOCKS_PER_PAGE
 
 # 32 MiB. More values than blocks only let more others pass.
 _MAX_PAGES = 4096
@@ -28,10 +29,10 @@ class BloomFilter:
     is_crowded: bool
 
     @classmethod
-    def of(cls, members: DataFrame, hashed: Column) -> "BloomFilter":
-        """The filter that holds the hash of every member."""
+    def of(cls, members: DataFrame, hashed: Column, max_bytes: int = _MAX_PAGES * PAGE_BYTES) -> "BloomFilter":
+        """The filter that holds the hash of every member. ``max_bytes`` must allow it at least one page."""
         count = members.count()
-        blocks = min(count // _BLOCKS_PER_PAGE + 1, _MAX_PAGES) * _BLOCKS_PER_PAGE
+        blocks = min(count // _BLOCKS_PER_PAGE + 1, _MAX_PAGES, max_bytes // PAGE_BYTES) * _BLOCKS_PER_PAGE
         pages = (
             members.select(F.pmod(hashed, F.lit(blocks)).alias("block"), _mask(hashed).alias("bits"))
             .union(members.sparkSession.range(blocks).selectExpr("id", "0L"))
@@ -61,9 +62,9 @@ class BloomFilter:
 
     def _is_set(self, hashed: Column) -> Column:
         block = F.pmod(hashed, F.lit(self.blocks))
-        stored = self.pages["bloom_bits"][(block % _BLOCKS_PER_PAGE).cast("int")]
+        stored = F.col("bloom_bits")[(block % _BLOCKS_PER_PAGE).cast("int")]
         lacks_no_bit = F.bitwise_not(stored).bitwiseAND(_mask(hashed)) == 0
-        return (self.pages["bloom_page"] == F.floor(block / _BLOCKS_PER_PAGE)) & lacks_no_bit
+        return (F.col("bloom_page") == F.floor(block / _BLOCKS_PER_PAGE)) & lacks_no_bit
 
 
 def _mask(hashed: Column) -> Column:

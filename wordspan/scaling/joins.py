@@ -111,7 +111,12 @@ def row_bytes(frame: DataFrame) -> Column:
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether a table of that many bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(spark)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def join_skewed(frame: DataFrame, table: Lookup, on: str, weight: str, spread_by: str) -> DataFrame:
