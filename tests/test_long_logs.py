@@ -39,3 +39,7 @@ def assert_stays_in_place(use_settings, checkpointed):
 
 def test_longest_partial_match(corpus_and_log, assert_stays_in_place):
     assert_stays_in_place(lambda: search_log.longest_partial_match(*corpus_and_log))
+
+
+def test_replay(corpus_and_log, assert_stays_in_place):
+    assert_stays_in_place(lambda: search_log.replay_searches(*corpus_and_log))

@@ -7,7 +7,7 @@ from wordspan.functions import text
 from wordspan.operators.document_counts import count_answers
 from wordspan.operators.phrase_filter import SEED_TERMS, PhraseFilter
 from wordspan.operators.phrase_set import PhraseSet
-from wordspan.operators.text_search import count_hits, cut_passages, find_matches, passage_stride
+from wordspan.operators.text_search import cut_passages, find_matches, passage_stride
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.ordering import running_totals
 from wordspan.scaling.workspace import materialize
@@ -43,7 +43,7 @@ def store_latency_percentiles(searches: DataFrame) -> DataFrame:
 def replay_searches(documents: DataFrame, searches: DataFrame) -> DataFrame:
     """Every search with its ``term_count``, ``doc_count`` and ``match_count``; misses have zeros."""
     phrases = PhraseSet.of_many(searches.withColumn("term_count", F.size(text.terms("query_text"))))
-    return phrases.answer_counts(count_hits(find_matches(documents, phrases)))
+    return count_answers(documents, phrases)
 
 
 def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
