@@ -43,3 +43,16 @@ def test_longest_partial_match(corpus_and_log, assert_stays_in_place):
 
 def test_replay(corpus_and_log, assert_stays_in_place):
     assert_stays_in_place(lambda: search_log.replay_searches(*corpus_and_log))
+
+
+def test_search_as_of(corpus_and_log, assert_stays_in_place):
+    documents, log = corpus_and_log
+    saves = documents.where("doc_id IN ('d1', 'd2', 'd3')").selectExpr(
+        "bigint(right(doc_id, 1)) AS change_id",
+        "'d0' AS doc_id",
+        "doc_id = 'd2' AS is_deleted",
+        "body",
+        "timestamp_seconds(75 * int(right(doc_id, 1))) AS changed_at",
+    )
+    searches = log.selectExpr("*", "timestamp_seconds(search_id) AS searched_at")
+    assert_stays_in_place(lambda: changes.search_as_of(documents, saves, searches))
