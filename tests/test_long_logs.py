@@ -7,7 +7,7 @@ import pytest
 from tests.odd_tables import spelled
 from tests.plan_metrics import metric, nodes, shuffled_rows
 from tests.results import assert_rows, rows_of
-from wordspan.operators import changes, search_log
+from wordspan.operators import changes, containment, search_log
 from wordspan.scaling.joins import BROADCAST_SETTING, Lookup
 
 POSITIONS = 60_000
@@ -56,3 +56,22 @@ def test_search_as_of(corpus_and_log, assert_stays_in_place):
     )
     searches = log.selectExpr("*", "timestamp_seconds(search_id) AS searched_at")
     assert_stays_in_place(lambda: changes.search_as_of(documents, saves, searches))
+
+
+def test_explain_misses(corpus_and_log, assert_stays_in_place):
+    assert_stays_in_place(lambda: search_log.explain_misses(*corpus_and_log))
+
+
+@pytest.mark.parametrize("limit", ["_SCANNED_SETS", "_SCANNED_WORDS"], ids=["many sets", "long documents"])
+def test_term_sets_are_not_paired_with_documents(spark, monkeypatch, checkpointed, limit):
+    monkeypatch.setattr(search_log, limit, 5)
+    monkeypatch.setattr(containment, "_BLOCK_WORDS", 700)
+    rng, words = random.Random(12), [*map(spelled, range(40))]
+    held = [rng.sample(words[1:], 10) for _ in range(300)]
+    asked = {tuple(rng.sample(words, rng.randint(1, 6))) for _ in range(400)}
+    word_sets = spark.createDataFrame([(f"d{n % 290}", own) for n, own in enumerate(held)], ["doc_id", "words"])
+    term_sets = spark.createDataFrame([(" ".join(terms), list(terms)) for terms in asked], ["term_set", "terms"])
+    together = search_log._held_together(Lookup.of(term_sets.selectExpr("*", "xxhash64('d0') AS witness")), word_sets)
+    assert_rows(together, [(" ".join(terms),) for terms in asked if any(map(set(terms).issubset, held))])
+    joins = (node for frame in [*checkpointed, together] for node in nodes(frame, "BroadcastHashJoin"))
+    assert all(metric(join, "numOutputRows") <= 2 * len(asked) for join in joins)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
-from wordspan.operators.document_counts import count_answers
+from wordspan.operators.containment import held_by_witness, held_in_blocks
+from wordspan.operators.document_counts import count_answers, likely_counts
 from wordspan.operators.phrase_filter import SEED_TERMS, PhraseFilter
 from wordspan.operators.phrase_set import PhraseSet
 from wordspan.operators.text_search import cut_passages, find_matches, passage_stride
@@ -20,6 +21,10 @@ _PERCENTILE_ACCURACY = 2000
 # Scanning a document's words for this many terms is cheaper than hashing the words once.
 _SCANNED_TERMS = 8
 
+# Scanning takes sets times documents times words, so it is kept to few sets and to documents with few words.
+_SCANNED_SETS = 1 << 14
+_SCANNED_WORDS = 1 << 10
+
 
 def usable_time() -> Column:
     """``elapsed_ms`` if it is finite and not negative, else null."""
@@ -52,10 +57,10 @@ def explain_misses(documents: DataFrame, searches: DataFrame) -> DataFrame:
     The reason is ``unknown_term``, else ``never_together`` if no document has all terms, else ``not_adjacent``.
     """
     phrases = PhraseSet.of_many(searches)
-    found = phrases.table.derive(find_matches(documents, phrases).select("phrase").distinct())
+    found = phrases.table.derive(likely_counts(documents.select("doc_id", "body"), phrases).select("phrase").distinct())
     word_sets = materialize(documents.select("doc_id", F.array_distinct(text.terms("body")).alias("words")))
-    dictionary = (
-        phrases.keep_wanted(word_sets.selectExpr("doc_id", "size(words) AS richness", "explode_outer(words) AS word"))
+    dictionary = phrases.keep_wanted(
+        word_sets.selectExpr("doc_id", "size(words) AS richness", "explode_outer(words) AS word")
         .groupBy("word")
         .agg(F.expr("count(*) AS frequency"), F.expr("max_by(xxhash64(doc_id), richness) AS witness"))
     )
@@ -88,8 +93,8 @@ def _held_together(term_sets: Lookup, word_sets: DataFrame) -> DataFrame:
     """Each ``term_set`` all of whose ``terms``, listed rarest first, are among the ``words`` of some one document.
 
     One witness is enough. For a set of common words the richest document with its rarest term nearly always
-    is one. The other sets meet only the documents that hold both of their two rarest terms. While they fit a
-    broadcast that happens in place; beyond it, by joins on those terms whose hot keys are split.
+    is one. If the other sets are few, they meet the short documents in place, and only those that hold both of
+    their two rarest terms. Many sets, and long documents, meet block by block through sorted postings.
     """
     one_by_one = [
         f"(size(terms) <= {place} OR array_contains(words, get(terms, {place})))" for place in range(1, _SCANNED_TERMS)
@@ -97,15 +102,22 @@ def _held_together(term_sets: Lookup, word_sets: DataFrame) -> DataFrame:
     the_rest = f"(size(terms) <= {_SCANNED_TERMS} OR size(array_except(terms, words)) = 0)"
     holds_other_terms = " AND ".join([*one_by_one, the_rest])
 
-    tried = term_sets.join(word_sets.selectExpr("xxhash64(doc_id) AS witness", "words"), "witness")
-    settled = materialize(tried.where(f"{holds_other_terms} AND array_contains(words, terms[0])").select("term_set"))
+    is_short = F.size("words") <= _SCANNED_WORDS
+    short, long = word_sets.where(is_short), word_sets.where(~is_short)
+    tried = term_sets.join(short.selectExpr("xxhash64(doc_id) AS witness", "words"), "witness")
+    confirmed = tried.where(f"{holds_other_terms} AND array_contains(words, terms[0])").select("term_set")
+    settled = materialize(confirmed.union(held_by_witness(term_sets.rows, long)))
     unsettled = term_sets.derive(settled).join(term_sets.rows, "term_set", "left_anti")
     by_pair = Lookup.of(unsettled.selectExpr("term_set", "terms", "substring_index(term_set, ' ', 2) AS pair"))
+    if not by_pair.is_small or by_pair.rows.count() > _SCANNED_SETS:
+        return held_in_blocks(by_pair.rows, word_sets).union(settled).distinct()
+
+    settled = settled.union(materialize(held_in_blocks(by_pair.rows, long)))
     pairs = by_pair.derive(by_pair.rows.selectExpr("pair", "terms[0] AS anchor", "get(terms, 1) AS second").distinct())
-    anchors = word_sets.selectExpr("*", "explode_outer(words) AS anchor")
-    holders = pairs.join_exploded(anchors, "anchor", word_sets, ["doc_id"])
+    anchors = short.selectExpr("*", "explode_outer(words) AS anchor")
+    holders = pairs.join(anchors, "anchor")
     holders = holders.where("second IS NULL OR array_contains(words, second)").drop("anchor", "second")
-    held = by_pair.join_exploded(holders, "pair", word_sets, ["doc_id"]).where(holds_other_terms)
+    held = by_pair.join(holders, "pair").where(holds_other_terms)
     return held.select("term_set").union(settled).distinct()
 
 
