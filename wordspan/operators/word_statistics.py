@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
-from wordspan.operators.tokens import normalize_words, tokenize, word_ngrams
+from wordspan.operators.document_counts import per_document
+from wordspan.operators.tokens import normalize_words, passage_ngrams, tokenize
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.workspace import materialize
 
@@ -30,8 +31,9 @@ def normalization_report(documents: DataFrame) -> DataFrame:
 
 def pair_counts(documents: DataFrame) -> DataFrame:
     """``phrase, occurrences, doc_count`` for every pair of adjacent words."""
-    per_document = word_ngrams(documents, 2).groupBy("doc_id", "phrase").count()
-    return per_document.groupBy("phrase").agg(F.expr("sum(count) AS occurrences"), F.expr("count(*) AS doc_count"))
+    texts = documents.select("doc_id", "body")
+    counts = per_document(texts, 1, lambda passages: passage_ngrams(passages, 2).groupBy("doc_id", "phrase").count())
+    return counts.groupBy("phrase").agg(F.expr("sum(count) AS occurrences"), F.expr("count(*) AS doc_count"))
 
 
 def collocations(documents: DataFrame, min_docs: int = 5) -> DataFrame:
