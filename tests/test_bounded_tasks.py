@@ -27,3 +27,10 @@ def test_collocations(documents, monkeypatch, checkpointed):
     monkeypatch.setattr(document_counts, "TASK_TEXT_BYTES", 1000)
     assert_rows(word_statistics.collocations(documents), expected)
     assert expected and most_tasks(checkpointed, "body") >= 9 and most_tasks(checkpointed, "words") >= 6
+
+
+def test_frequent_phrases(documents, monkeypatch, checkpointed):
+    expected = rows_of(shared_phrases.frequent_phrases(documents))
+    monkeypatch.setattr(shared_phrases, "_PAIRS_PER_TASK", 700)
+    assert_rows(shared_phrases.frequent_phrases(documents), expected)
+    assert expected and most_tasks(checkpointed, "body") >= 9 and most_tasks(checkpointed, "stretch") >= 9

@@ -24,6 +24,7 @@ from wordspan.scaling.joins import Lookup, share_out
 from wordspan.scaling.workspace import materialize
 
 _RUNGS = 16
+_PAIRS_PER_TASK = 1 << 18
 _STRETCH = ["doc_id", "stretch"]
 
 
@@ -34,7 +35,9 @@ def frequent_phrases(documents: DataFrame, min_docs: int = 3, min_share: float =
     """
     threshold = max(min_docs, math.ceil(Fraction(str(min_share)) * documents.count()))
     pairs = Lookup.of(pair_counts(documents).where(f"doc_count >= {threshold}"))
-    longer = _longest_at_each_position(materialize(share_out(_stretches(documents, pairs), *_STRETCH)), threshold)
+    tasks = (pairs.rows.agg(F.sum("occurrences")).first()[0] or 0) / _PAIRS_PER_TASK
+    stretches = _stretches(share_out(documents, "doc_id", tasks=tasks), pairs)
+    longer = _longest_at_each_position(materialize(share_out(stretches, *_STRETCH, tasks=tasks)), threshold)
     return _maximal(longer.unionByName(pairs.rows))
 
 
