@@ -34,3 +34,12 @@ def test_frequent_phrases(documents, monkeypatch, checkpointed):
     monkeypatch.setattr(shared_phrases, "_PAIRS_PER_TASK", 700)
     assert_rows(shared_phrases.frequent_phrases(documents), expected)
     assert expected and most_tasks(checkpointed, "body") >= 9 and most_tasks(checkpointed, "stretch") >= 9
+
+
+def test_rank_bm25(documents, queries_of, monkeypatch):
+    queries = queries_of(*(f"{WORDS[0]} {word}" for word in WORDS))
+    expected = rows_of(weighting.rank_bm25(documents, queries))
+    monkeypatch.setattr(weighting, "_ROWS_PER_TASK", 400)
+    ranked = weighting.rank_bm25(documents, queries)
+    assert_rows(ranked, expected)
+    assert expected and most_tasks([ranked], "occurrences") >= 9
