@@ -43,3 +43,10 @@ def test_rank_bm25(documents, queries_of, monkeypatch):
     ranked = weighting.rank_bm25(documents, queries)
     assert_rows(ranked, expected)
     assert expected and most_tasks([ranked], "occurrences") >= 9
+
+
+def test_stored_postings(documents, monkeypatch, tmp_path):
+    monkeypatch.setattr(build, "_SORTED_TEXT_BYTES", 1500)
+    postings = build.write_postings(documents, str(tmp_path / "postings"))
+    assert_rows(postings, rows_of(indexing.document_postings(documents)))
+    assert len(postings.inputFiles()) >= 9

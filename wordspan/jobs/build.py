@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wordspan.functions import line_format
 from wordspan.operators import indexing, layouts
 from wordspan.operators.segments import assign_segments
+from wordspan.scaling.joins import share_out
 from wordspan.scaling.workspace import materialize, stage
 from wordspan.schemas import segment_key
 from wordspan.sources.block_collection import BlockCollection
@@ -21,6 +22,9 @@ from wordspan.sources.text_index import TextIndex
 # A word that is an eighth of all tokens then makes records of a few MB, well under a database's usual 16 MB.
 SEGMENT_BYTES = 32 * 1024 * 1024
 
+# A task can sort the postings of this much text in memory.
+_SORTED_TEXT_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -169,6 +173,13 @@ def write_block_collection(
     collection.replace(layouts.block_postings(_postings_to_sort(in_ranges), block_size))
 
 
+def write_postings(documents: DataFrame, location: str) -> DataFrame:
+    """Store flat postings, and return them. Each file covers a bounded share of the text and is sorted by word."""
+    text_bytes = documents.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    shared = share_out(documents, "doc_id", tasks=text_bytes / _SORTED_TEXT_BYTES)
+    return write_table(indexing.document_postings(shared).sortWithinPartitions("word"), location)
+
+
 def write_pair_index(documents: DataFrame, common_words: list[str], location: str) -> DataFrame:
     """Store the postings of the word pairs around the common words, and return them."""
     return write_table(layouts.word_pair_postings(documents, common_words), location)

@@ -111,8 +111,7 @@ def search_word_pair_index(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = tables.corpus(spark, data_dir)
     common_words = commonest_words(corpus, PAIRED_WORDS)
     pairs = build.write_pair_index(corpus, common_words, new_folder(spark, "pair-index"))
-    by_word = indexing.document_postings(corpus).sortWithinPartitions("word")
-    postings = tables.write_table(by_word, new_folder(spark, "postings"))
+    postings = build.write_postings(corpus, new_folder(spark, "postings"))
     return search_with_pairs(postings, pairs, common_words, tables.saved_queries(spark, data_dir))
 
 
