@@ -29,3 +29,17 @@ def test_a_check_for_stale_documents_reads_lines_and_files_once(spark, documents
     stale = maintenance.find_stale_documents(text_index, str(tmp_path / "files"))
     assert_rows(stale, [("a.txt", "outdated", 2, 2, 1)])
     assert {scan.relation().fileFormat().shortName() for scan in nodes(stale, "FileSourceScan")} == {"parquet"}
+
+
+def test_a_build_shares_the_large_files_among_its_tasks(spark, folder, monkeypatch):
+    stage, tokens = build.stage, []
+
+    def counting(postings):
+        staged = stage(postings)
+        tokens.extend(row[1] for row in staged.groupBy("_metadata.file_name").agg(F.sum(F.size("positions"))).collect())
+        return staged
+
+    monkeypatch.setattr(build, "stage", counting)
+    stores = scratch.text_index(spark), scratch.collection(spark)
+    report = build.index_files(str(folder), *stores, scratch.quarantine(spark))
+    assert report.tokens == 2 * sum(REPEATS.values()) and max(tokens) < report.tokens / 2
