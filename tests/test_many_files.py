@@ -43,3 +43,12 @@ def test_a_build_shares_the_large_files_among_its_tasks(spark, folder, monkeypat
     stores = scratch.text_index(spark), scratch.collection(spark)
     report = build.index_files(str(folder), *stores, scratch.quarantine(spark))
     assert report.tokens == 2 * sum(REPEATS.values()) and max(tokens) < report.tokens / 2
+
+
+def test_a_batch_of_a_watched_folder_starts_no_task_per_file(spark, folder, tmp_path):
+    index, tracker = FolderIndex(spark, str(tmp_path / "index")), spark.sparkContext.statusTracker()
+    query = index.start(str(folder))
+    query.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 10
+    assert index.postings().count() == 2 * len(REPEATS)
