@@ -45,6 +45,14 @@ def test_rank_bm25(documents, queries_of, monkeypatch):
     assert expected and most_tasks([ranked], "occurrences") >= 9
 
 
+def test_word_pair_postings(documents, monkeypatch):
+    expected = rows_of(layouts.word_pair_postings(documents, WORDS[:20]))
+    monkeypatch.setattr(document_counts, "TASK_TEXT_BYTES", 1000)
+    pairs = layouts.word_pair_postings(documents, WORDS[:20])
+    assert_rows(pairs, expected)
+    assert expected and most_tasks([pairs], "body") >= 9 and most_tasks([pairs], "words") >= 6
+
+
 def test_stored_postings(documents, monkeypatch, tmp_path):
     monkeypatch.setattr(build, "_SORTED_TEXT_BYTES", 1500)
     postings = build.write_postings(documents, str(tmp_path / "postings"))

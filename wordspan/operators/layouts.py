@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordspan.operators.tokens import word_ngrams
+from wordspan.operators.document_counts import per_document
+from wordspan.operators.tokens import passage_ngrams
 from wordspan.scaling.joins import Lookup
 from wordspan.scaling.ordering import number_rows, rank_in_group, running_totals
 
@@ -83,10 +84,14 @@ def word_pair_postings(documents: DataFrame, common_words: list[str]) -> DataFra
     Each partition is sorted by pair.
     """
     first, second = "substring_index(phrase, ' ', 1)", "substring_index(phrase, ' ', -1)"
-    return (
-        word_ngrams(documents, 2, one_of=common_words)
-        .groupBy("phrase", "doc_id")
-        .agg(F.expr("sort_array(collect_list(pos)) AS positions"))
-        .sortWithinPartitions("phrase")
-        .selectExpr(f"{first} AS first_word", f"{second} AS second_word", "doc_id", "positions")
-    )
+
+    def gather(passages: DataFrame) -> DataFrame:
+        return (
+            passage_ngrams(passages, 2, one_of=common_words)
+            .groupBy("phrase", "doc_id")
+            .agg(F.expr("sort_array(collect_list(pos)) AS positions"))
+            .sortWithinPartitions("phrase")
+            .selectExpr(f"{first} AS first_word", f"{second} AS second_word", "doc_id", "positions")
+        )
+
+    return per_document(documents.select("doc_id", "body"), 1, gather)
