@@ -52,3 +52,11 @@ def test_a_batch_of_a_watched_folder_starts_no_task_per_file(spark, folder, tmp_
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
     assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < 10
     assert index.postings().count() == 2 * len(REPEATS)
+
+
+def test_no_task_reads_most_of_a_folder_and_the_settings_stay(spark, folder):
+    settings = spark.conf.getAll
+    sizes = text_files.read_corpus(spark, str(folder)).selectExpr("spark_partition_id() AS task", "length(body) AS n")
+    read = [row[1] for row in sizes.groupBy("task").sum("n").collect()]
+    assert sum(read) == 13 * sum(REPEATS.values()) and max(read) < sum(read) / 2
+    assert spark.conf.getAll == settings
