@@ -58,3 +58,11 @@ def test_stored_postings(documents, monkeypatch, tmp_path):
     postings = build.write_postings(documents, str(tmp_path / "postings"))
     assert_rows(postings, rows_of(indexing.document_postings(documents)))
     assert len(postings.inputFiles()) >= 9
+
+
+def test_build_index(documents, monkeypatch):
+    expected = rows_of(indexing.collect_postings(indexing.document_postings(documents)))
+    monkeypatch.setattr(indexing, "_GATHERED_TEXT_BYTES", 1500)
+    index = indexing.build_index(documents)
+    assert_rows(index, expected)
+    assert most_tasks([index], "positions") >= 9

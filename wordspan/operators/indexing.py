@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from wordspan.functions import text
 from wordspan.operators.tokens import with_words
-from wordspan.scaling.joins import Lookup, join_skewed
+from wordspan.scaling.joins import Lookup, join_skewed, share_out
 from wordspan.schemas import other_columns, segment_key
 
+# One task gathers the postings of about this much text, which it can sort in memory.
+_GATHERED_TEXT_BYTES = 32 * 1024 * 1024
+
 
 def document_postings(documents: DataFrame) -> DataFrame:
     """The postings of whole documents, made without a shuffle. Further columns are passed through."""
@@ -72,7 +75,10 @@ def collect_postings(postings: DataFrame) -> DataFrame:
 
 def build_index(documents: DataFrame) -> DataFrame:
     """The positional inverted index of the documents; one index per segment if they have a ``segment_id``."""
-    return collect_postings(document_postings(documents))
+    text_bytes = documents.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    # Gathering lists ahead of the shuffle would not shrink it, and would sort every task's postings on disk.
+    postings, tasks = document_postings(documents), text_bytes / _GATHERED_TEXT_BYTES
+    return collect_postings(share_out(postings, *segment_key(postings), "word", tasks=tasks))
 
 
 def sort_index(index: DataFrame) -> DataFrame:
