@@ -48,6 +48,20 @@ def words(text: Column | str) -> Column:
     return _split(normalize(text), original=text)
 
 
+def spaced_words(text: Column | str) -> Column:
+    """:func:`words` as one string, to be split at every space; null if the text has no token."""
+    return F.when(F.regexp_like(text, F.lit(_HAS_TOKENS)), normalize(text))
+
+
+def pieces(text: Column | str, length: int) -> Column:
+    """The text cut before a token about every ``length`` characters. The pieces' tokens, in order, are the text's.
+
+    An empty or blank text has no piece.
+    """
+    # Possessive and anchored to the previous match, so that the JVM neither recurses nor scans anything twice.
+    return F.regexp_extract_all(text, F.lit(rf"(?s)\G\s*+.{{1,{length}}}+\S*+\s*+"), 0)
+
+
 def terms(text: Column | str) -> Column:
     """The text's non-empty words in order, repeats kept. Never null."""
     return F.array_remove(words(text), "")

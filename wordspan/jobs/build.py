@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordspan.functions import line_format
@@ -25,6 +25,9 @@ SEGMENT_BYTES = 32 * 1024 * 1024
 # A task can sort the postings of this much text in memory.
 _SORTED_TEXT_BYTES = 16 * 1024 * 1024
 
+# A range of words holds the postings of this much text. One task gathers it, and one writes it to each store.
+_RANGE_TEXT_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -67,9 +70,10 @@ def index_documents(
 ) -> BuildReport:
     """Build the index, write it as a new text index, and replace the collection with it.
 
-    The documents are read once. One shuffle, into ranges of words, both groups and orders the postings for the
-    two stores. If the text index exists, the job fails before it touches anything. Documents whose names a line
-    cannot carry are quarantined and left out of both stores, so that the two always agree.
+    The documents are read once, and long ones are indexed in pieces by many tasks. One shuffle, into ranges of
+    words, both groups and orders the postings for the two stores. If the text index exists, the job fails before it
+    touches anything. Documents whose names a line cannot carry are quarantined and left out of both stores, so that
+    the two always agree.
 
     In segmented stores a record covers about ``segment_bytes`` of text, however large the corpus is. An
     unsegmented store holds all postings of a word in one record, and suits a corpus of a few GB at most.
@@ -118,7 +122,7 @@ def _write_stores(
     if text_index.segmented:
         postings = assign_segments(postings, segments)
     built = Observation()
-    entries = indexing.collect_postings(postings.repartitionByRange(*segment_key(postings), "word"))
+    entries = indexing.collect_postings(_in_word_ranges(postings, seen["text_bytes"]))
     longest = F.expr("coalesce(max(doc_frequency), 0) AS longest_posting_list")
     index = materialize(entries.observe(built, F.expr("count(*) AS entries"), longest))
     text_index.write(index, is_sorted=True)
@@ -126,6 +130,14 @@ def _write_stores(
     return BuildReport(**seen, **built.get, segments=segments)
 
 
+def _in_word_ranges(postings: DataFrame, text_bytes: int) -> DataFrame:
+    """More text makes more ranges and not larger ones. A small corpus is left to adaptive execution, for few files."""
+    key, ranges = [*segment_key(postings), "word"], math.ceil(text_bytes / _RANGE_TEXT_BYTES)
+    if ranges <= postings.sparkSession.sparkContext.defaultParallelism:
+        return postings.repartitionByRange(*key)
+    return postings.repartitionByRange(ranges, *key)
+
+
 def _read_once(documents: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """The postings, the names that a line cannot carry, and totals, all from a single pass over the documents."""
     read, made, is_accepted = Observation(), Observation(), line_format.can_write_doc_id("doc_id")
@@ -135,14 +147,25 @@ def _read_once(documents: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, in
         F.expr("count_if(NOT is_accepted) AS quarantined"),
         F.expr("coalesce(sum(octet_length(doc_id) + octet_length(body)), 0) AS text_bytes"),
     )
-    # An empty body has exactly one posting, which takes the name of a rejected document along.
-    postings = indexing.document_postings(observed.withColumn("body", F.expr("IF(is_accepted, body, '')"))).observe(
-        made,
-        F.expr("coalesce(sum(IF(is_accepted, size(positions), 0)), 0) AS tokens"),
-        F.expr("count_if(is_accepted) AS postings"),
-    )
-    stored = stage(postings)
-    return stored.where("is_accepted").drop("is_accepted"), stored.where("NOT is_accepted"), read.get | made.get
+    # An empty body has exactly one posting, which takes along the name of a rejected document or a piece of a long one.
+    cut = indexing.cut_long_documents(observed.withColumn("body", F.expr("IF(is_accepted, body, '')")))
+    set_aside = {"piece": F.expr("IF(piece_no IS NULL, NULL, body)"), "body": F.expr("IF(piece_no IS NULL, body, '')")}
+    is_posting = "is_accepted AND piece_no IS NULL"
+    first_pass = indexing.document_postings(cut.withColumns(set_aside), in_batches=True)
+    stored = stage(first_pass.observe(made, *_totals(is_posting), F.expr("count(piece_no) AS pieces")))
+    postings, seen = stored.where(is_posting).select("word", "doc_id", "positions"), read.get | made.get
+    if piece_count := seen.pop("pieces"):
+        pieces, added = stored.where("piece_no IS NOT NULL").withColumn("body", F.col("piece")), Observation()
+        postings = postings.union(stage(indexing.piece_postings(pieces, piece_count).observe(added, *_totals())))
+        seen |= {name: seen[name] + total for name, total in added.get.items()}
+    return postings, stored.where("NOT is_accepted"), seen
+
+
+def _totals(is_posting: str = "true") -> list[Column]:
+    return [
+        F.expr(f"coalesce(sum(IF({is_posting}, size(positions), 0)), 0) AS tokens"),
+        F.expr(f"count_if({is_posting}) AS postings"),
+    ]
 
 
 def read_both_stores(text_index: TextIndex, collection: Collection) -> DataFrame:

@@ -5,7 +5,12 @@ tasks. The nested form, one row per word, is what the text and collection stores
 with the corpus, so index a very large corpus in segments or in blocks (see :mod:`layouts`).
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordspan.functions import text
@@ -16,10 +21,21 @@ from wordspan.schemas import other_columns, segment_key
 # One task gathers the postings of about this much text, which it can sort in memory.
 _GATHERED_TEXT_BYTES = 32 * 1024 * 1024
 
+# Making a text's postings takes many times its size in memory. A longer text is cut into pieces of this size.
+_PIECE_BYTES = 1024 * 1024
+_PIECES_PER_TASK = 4
+_PIECE = ["row_id", "piece_no"]
+
+_BATCH_POSTINGS = 50_000
+
 
-def document_postings(documents: DataFrame) -> DataFrame:
-    """The postings of whole documents, made without a shuffle. Further columns are passed through."""
-    return word_postings(with_words(documents))
+def document_postings(documents: DataFrame, in_batches: bool = False) -> DataFrame:
+    """The postings of whole documents, made without a shuffle. Further columns are passed through.
+
+    ``in_batches`` gives the same rows by sorting the words of many documents at once, in Arrow. That is quicker where
+    all postings are stored, but it needs Python workers, and Spark pushes no later filter down to the documents.
+    """
+    return _batch_postings(documents) if in_batches else word_postings(with_words(documents))
 
 
 def word_postings(texts: DataFrame) -> DataFrame:
@@ -31,6 +47,41 @@ def word_postings(texts: DataFrame) -> DataFrame:
     return runs.select("word", *kept, "positions")
 
 
+def cut_long_documents(documents: DataFrame) -> DataFrame:
+    """A row for each piece of a long document, and the others whole. Further columns are passed through.
+
+    Pieces have a ``piece_no``, and a ``row_id`` that tells documents of the same name apart; for whole documents both
+    are null. Store the result before reading it twice, as another run may give other ids.
+    """
+    kept, is_long = other_columns(documents, "body"), F.octet_length("body") > _PIECE_BYTES
+    bodies = F.when(is_long, text.pieces("body", _PIECE_BYTES)).otherwise(F.array("body"))
+    return (
+        documents.withColumn("row_id", F.when(is_long, F.monotonically_increasing_id()))
+        .select(*kept, "row_id", F.posexplode(bodies).alias("piece_no", "body"))
+        .withColumn("piece_no", F.expr("IF(row_id IS NULL, NULL, piece_no)"))
+    )
+
+
+def piece_postings(pieces: DataFrame, piece_count: int) -> DataFrame:
+    """:func:`document_postings` of the documents that :func:`cut_long_documents` cut into these pieces.
+
+    Each task indexes a few pieces, and a running total of their tokens tells at which position each begins.
+    """
+    shared = share_out(pieces.select(*_PIECE, "doc_id", "body"), *_PIECE, tasks=piece_count / _PIECES_PER_TASK)
+    counted = shared.select(*_PIECE, F.size(text.tokens("body")).alias("tokens"))
+    first_pos = F.sum("tokens").over(Window.partitionBy("row_id").orderBy("piece_no")) - F.col("tokens")
+    starts = counted.select(*_PIECE, first_pos.cast("int").alias("first_pos"))
+    parts = document_postings(shared.join(starts.hint("merge"), _PIECE), in_batches=True).selectExpr(
+        "word", "doc_id", "row_id", "transform(positions, pos -> first_pos + pos) AS positions"
+    )
+    return (
+        share_out(parts, "word", "row_id", tasks=piece_count * _PIECE_BYTES / _GATHERED_TEXT_BYTES)
+        .groupBy("word", "doc_id", "row_id")
+        .agg(F.expr("flatten(sort_array(collect_list(positions))) AS positions"))
+        .drop("row_id")
+    )
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """``doc_id, word, occurrences`` for the non-empty words of each document, made without a shuffle."""
     in_order = documents.select("doc_id", F.sort_array(text.terms("body")).alias("items"))
@@ -129,6 +180,30 @@ def with_doc_frequency(postings: DataFrame) -> DataFrame:
     return joined.select(*postings.columns, "doc_frequency")
 
 
+def _batch_postings(documents: DataFrame) -> DataFrame:
+    kept, most = other_columns(documents, "body"), _BATCH_POSTINGS
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = pc.split_pattern(batch["body"], " ")
+            words, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().fill_null(0).to_numpy()
+            # The word's number above the token's, so that one sort orders by word, document and position.
+            keys = np.sort(words.indices.to_numpy().astype(np.int64) << 32 | np.arange(len(words)))
+            tokens = keys & 0xFFFFFFFF
+            rows = np.repeat(np.arange(len(batch)), sizes)[tokens]
+            starts = np.flatnonzero(np.diff(keys - tokens + rows, prepend=-1))
+            places = (tokens - (np.cumsum(sizes) - sizes)[rows]).astype(np.int32)
+            positions = pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), places)
+            for first in range(0, len(starts), most):
+                own = starts[first : first + most]
+                postings = batch.select(kept).take(rows[own]).append_column("positions", positions.slice(first, most))
+                yield postings.add_column(0, "word", words.dictionary.take(keys[own] >> 32))
+
+    fields = [f"`{name}` {kind}" for name, kind in documents.dtypes if name in kept]
+    texts = documents.select(*kept, text.spaced_words("body").alias("body"))
+    return texts.mapInArrow(invert, ", ".join(["word string", *fields, "positions array<int>"]))
+
+
 def _runs(frame: DataFrame, word_at: str, summary: str) -> DataFrame:
     """Cut the sorted array ``items`` where the word changes, and give each run's ``word`` and ``summary``.
 
