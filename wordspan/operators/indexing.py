@@ -5,6 +5,7 @@ tasks. The nested form, one row per word, is what the text and collection stores
 with the corpus, so index a very large corpus in segments or in blocks (see :mod:`layouts`).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from wordspan.schemas import other_columns, segment_key
 # One task gathers the postings of about this much text, which it can sort in memory.
 _GATHERED_TEXT_BYTES = 32 * 1024 * 1024
 
+# To choose the number of tasks, text is counted in units this much smaller. At ten tasks that is about 3% off.
+_UNITS_PER_TASK = 128
+
 # Making a text's postings takes many times its size in memory. A longer text is cut into pieces of this size.
 _PIECE_BYTES = 1024 * 1024
 _PIECES_PER_TASK = 4
@@ -126,10 +130,26 @@ def collect_postings(postings: DataFrame) -> DataFrame:
 
 def build_index(documents: DataFrame) -> DataFrame:
     """The positional inverted index of the documents; one index per segment if they have a ``segment_id``."""
-    text_bytes = documents.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     # Gathering lists ahead of the shuffle would not shrink it, and would sort every task's postings on disk.
-    postings, tasks = document_postings(documents), text_bytes / _GATHERED_TEXT_BYTES
-    return collect_postings(share_out(postings, *segment_key(postings), "word", tasks=tasks))
+    return collect_postings(share_by_word(document_postings(documents), _gathering_tasks(documents)))
+
+
+def share_by_word(postings: DataFrame, tasks: float) -> DataFrame:
+    """The same postings, partitioned by segment and word; see :func:`share_out` for ``tasks``.
+
+    Most words stand only once in a document. Such a position travels as a number, which is smaller than an array.
+    """
+    slim = postings.selectExpr(
+        *other_columns(postings, "word", "positions"),
+        "IF(size(positions) = 1, NULL, positions) AS positions",
+        "IF(size(positions) = 1, positions[0], NULL) AS only_pos",
+        "word",
+    )
+    return (
+        share_out(slim, *segment_key(postings), "word", tasks=tasks)
+        .withColumn("positions", F.expr("IF(only_pos IS NULL, positions, array(only_pos))"))
+        .select(*postings.columns)
+    )
 
 
 def sort_index(index: DataFrame) -> DataFrame:
@@ -180,6 +200,17 @@ def with_doc_frequency(postings: DataFrame) -> DataFrame:
     return joined.select(*postings.columns, "doc_frequency")
 
 
+def _gathering_tasks(documents: DataFrame) -> float:
+    """About how many tasks the documents' postings need. No result depends on the number.
+
+    If the documents come repartitioned, summing their lengths would shuffle all text. So a length below one unit is
+    rounded up or down, with the odds that keep the total, by a filter that Spark applies before any shuffle.
+    """
+    length, unit = F.octet_length("body"), F.lit(math.ceil(_GATHERED_TEXT_BYTES / _UNITS_PER_TASK))
+    counted = documents.where(length > F.pmod(F.xxhash64("doc_id", "body"), unit))
+    return (counted.agg(F.sum(F.greatest(length, unit))).first()[0] or 0) / _GATHERED_TEXT_BYTES
+
+
 def _batch_postings(documents: DataFrame) -> DataFrame:
     kept, most = other_columns(documents, "body"), _BATCH_POSTINGS
 
