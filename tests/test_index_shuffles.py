@@ -3,9 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.plan_metrics import metric, most_tasks, nodes, shuffled_rows
+from tests.odd_tables import spelled
+from tests.plan_metrics import has_column, metric, most_tasks, nodes, shuffled_rows
 from tests.results import assert_rows, rows_of
-from wordspan.operators import indexing
+from wordspan import schemas
+from wordspan.jobs import build
+from wordspan.operators import indexing, layouts
+from wordspan.plans import scratch
+from wordspan.sources.block_collection import BlockCollection
 
 
 def test_repartitioned_text_is_not_shuffled_just_to_choose_the_tasks(spark, monkeypatch):
@@ -35,3 +40,30 @@ def test_null_and_repeated_ids_and_odd_texts_keep_their_postings(documents_of, s
     entries = [("", 2, [(None, [1]), ("empty", [0])]), ("fox", 3, [(None, [0, 2]), ("a", [0]), ("a", [0])])]
     assert_rows(indexing.build_index(documents), [(*segment.values(), *entry) for entry in entries])
     assert indexing.build_index(documents.where("false")).isEmpty()
+
+
+@pytest.mark.parametrize("task_bytes, moved_twice, least_tasks", [(1_000_000, 0, 3), (4000, 200, 12)])
+def test_a_block_collection_shuffles_only_the_postings_of_heavy_words_twice(
+    spark, documents_of, monkeypatch, checkpointed, task_bytes, moved_twice, least_tasks
+):
+    documents = documents_of({f"d{n}": f"the {spelled(n % 20)} x{spelled(n)} y{spelled(n)}" for n in range(200)})
+    stored = []
+    monkeypatch.setattr(layouts, "_RANKED_BYTES", task_bytes)
+    monkeypatch.setattr(BlockCollection, "replace", lambda _, blocks: stored.append(blocks))
+    build.write_block_collection(documents, scratch.block_collection(spark), block_size=4)
+    assert sum(len(block.postings) for block in stored[0].collect()) == 800
+    shuffles = [node for frame in checkpointed + stored for node in nodes(frame, "ShuffleExchange")]
+    moved = sum(metric(node, "shuffleRecordsWritten") for node in shuffles if has_column(node, "positions"))
+    assert moved == 800 + moved_twice and most_tasks(stored, "positions") >= least_tasks
+
+
+@pytest.mark.parametrize("task_bytes", [50, 400, 1_000_000])
+def test_blocks_in_any_order_are_the_ordered_ones_also_for_odd_postings(spark, monkeypatch, task_bytes):
+    odd = [("the", "d1", [1]), ("the", None, [4]), ("fox", "a", None), ("fox", "a", [None]), ("fox", "b", [])]
+    rows = [*(("the", f"d{n}", [n]) for n in range(11)), *odd, ("", "", [0, 3]), (None, "a", [2])]
+    postings = spark.createDataFrame(rows, schemas.POSTINGS).withColumn("doc_range", F.length("doc_id"))
+    monkeypatch.setattr(layouts, "_RANKED_BYTES", task_bytes)
+    ordered, unordered = (layouts.block_postings(postings, 3, in_order) for in_order in (True, False))
+    assert unordered.dtypes == ordered.dtypes
+    assert_rows(unordered, rows_of(ordered))
+    assert layouts.block_postings(postings.where("false"), in_order=False).isEmpty()

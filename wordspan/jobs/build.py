search_blocked_index: rank and gather most blocks in one shuffle

Symptom: search_blocked_index shuffled 742 MB for 0.04 GB of input, and broadcast a table of the whole vocabulary.
Evidence: Every posting moved three times: 178 MB to be ranked, 188 MB to be gathered into blocks, and 203 MB to be filed by range.
Fix: Rank and gather each word that fits one task after a single shuffle by word. Only heavier words are still ranked across tasks. The blocks are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1741 -> 1847 s, shuffle 7.55 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 268 -> 537 MB; at 6 GB of input CPU 7648 -> 7539 s, shuffle 52.95 -> 35.12 GB, spill 0.46 -> 0.00 GB, read 13.68 -> 13.41 GB, longest task 35 -> 54 s, peak JVM execution memory of a task 1108 -> 604 MB; with hot keys, at 1 GB of input CPU 1672 -> 1777 s, shuffle 7.55 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 268 -> 537 MB.

@@ -193,7 +193,7 @@ def write_block_collection(
 ) -> None:
     """Replace the collection by the index in blocks of ``block_size`` postings; see :func:`assign_doc_ranges`."""
     in_ranges = layouts.assign_doc_ranges(documents, block_size, range_size)
-    collection.replace(layouts.block_postings(_postings_to_sort(in_ranges), block_size))
+    collection.replace(layouts.block_postings(_postings_to_sort(in_ranges), block_size, in_order=False))
 
 
 def write_postings(documents: DataFrame, location: str) -> DataFrame:

@@ -141,7 +141,7 @@ def share_by_word(postings: DataFrame, tasks: float) -> DataFrame:
     """
     slim = postings.selectExpr(
         *other_columns(postings, "word", "positions"),
-        "IF(size(positions) = 1, NULL, positions) AS positions",
+        "IF(size(positions) = 1 AND positions[0] IS NOT NULL, NULL, positions) AS positions",
         "IF(size(positions) = 1, positions[0], NULL) AS only_pos",
         "word",
     )

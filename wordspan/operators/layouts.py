@@ -2,18 +2,24 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordspan.functions import text
 from wordspan.operators.document_counts import per_document
+from wordspan.operators.indexing import share_by_word
 from wordspan.operators.tokens import passage_ngrams
-from wordspan.scaling.joins import Lookup
+from wordspan.scaling.joins import Lookup, task_count, total_bytes
 from wordspan.scaling.ordering import number_rows, rank_in_group, running_totals
+from wordspan.scaling.workspace import materialize
 
 BLOCK_DIRECTORY = (
     "word string, home_range int, first_doc_id string, last_doc_id string, doc_frequency int, doc_ranges array<int>"
 )
 
+# One task ranks and gathers postings of at most about this size, which it can sort in memory.
+_RANKED_BYTES = 16 * 1024 * 1024
+
 
 def word_dictionary(postings: DataFrame) -> DataFrame:
     """Where each word starts in postings sorted by word: ``word, word_rank, doc_frequency, first_posting``."""
@@ -27,32 +33,22 @@ def word_dictionary(postings: DataFrame) -> DataFrame:
     )
 
 
-def block_postings(postings: DataFrame, block_size: int = 128) -> DataFrame:
+def block_postings(postings: DataFrame, block_size: int = 128, in_order: bool = True) -> DataFrame:
     """Cut each word's postings, in document order, into blocks. The blocks come in word and block order.
 
-    If the postings have a ``doc_range``, each block lists theirs as ``doc_ranges``.
+    If the postings have a ``doc_range``, each block lists theirs as ``doc_ranges``. Without ``in_order`` the same
+    blocks come in any order, and the postings of every word that fits one task are shuffled only once.
     """
-    ranges = ["doc_ranges"] if "doc_range" in postings.columns else []
-    ranked = rank_in_group(postings, "word", ["doc_id"], rank="place", size="doc_frequency")
-    return (
-        ranked.selectExpr("*", f"int(place DIV {block_size}) AS block_no")
-        .repartitionByRange("word", "block_no")
-        .groupBy("word", "block_no", "doc_frequency")
-        .agg(
-            F.expr("sort_array(collect_list(struct(doc_id, positions))) AS postings"),
-            *(F.sort_array(F.collect_list("doc_range")).alias(name) for name in ranges),
-        )
-        .selectExpr(
-            "word",
-            "block_no",
-            "postings[0].doc_id AS first_doc_id",
-            "element_at(postings, -1).doc_id AS last_doc_id",
-            "int(doc_frequency) AS doc_frequency",
-            "postings",
-            *ranges,
-        )
-        .sortWithinPartitions("word", "block_no")
-    )
+    if in_order:
+        return _blocks_across_tasks(postings, block_size).sortWithinPartitions("word", "block_no")
+    postings = postings.where("word IS NOT NULL")
+    sizes = materialize(postings.groupBy("word").agg(total_bytes(postings).alias("bytes")))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(task_count(postings.sparkSession), total / _RANKED_BYTES)
+    # A heavy word has more than one task's share, so there are fewer of them than tasks.
+    is_heavy = text.is_one_of("word", [row.word for row in sizes.where(F.col("bytes") > total / tasks).collect()])
+    light = _blocks_within_tasks(postings.where(~is_heavy), block_size, tasks)
+    return light.union(_blocks_across_tasks(postings.where(is_heavy), block_size))
 
 
 def assign_doc_ranges(documents: DataFrame, block_size: int = 128, range_size: int | None = None) -> DataFrame:
@@ -95,3 +91,41 @@ def word_pair_postings(documents: DataFrame, common_words: list[str]) -> DataFra
         )
 
     return per_document(documents.select("doc_id", "body"), 1, gather)
+
+
+def _blocks_across_tasks(postings: DataFrame, block_size: int) -> DataFrame:
+    """The blocks of words with any number of postings: one shuffle ranks those, and a second gathers them."""
+    ranked = rank_in_group(postings, "word", ["doc_id"], rank="place", size="doc_frequency")
+    return _gather_blocks(_with_block_no(ranked, block_size).repartitionByRange("word", "block_no"))
+
+
+def _blocks_within_tasks(postings: DataFrame, block_size: int, tasks: float) -> DataFrame:
+    """The blocks of words that fit a task: the one that ranks a word's postings also gathers them."""
+    by_word = Window.partitionBy("word").orderBy("doc_id")
+    whole_word = by_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"place": F.row_number().over(by_word) - 1, "doc_frequency": F.count("*").over(whole_word)}
+    return _gather_blocks(_with_block_no(share_by_word(postings, tasks).withColumns(ranks), block_size))
+
+
+def _with_block_no(ranked: DataFrame, block_size: int) -> DataFrame:
+    return ranked.selectExpr("*", f"int(place DIV {block_size}) AS block_no")
+
+
+def _gather_blocks(numbered: DataFrame) -> DataFrame:
+    ranges = ["doc_ranges"] if "doc_range" in numbered.columns else []
+    return (
+        numbered.groupBy("word", "block_no", "doc_frequency")
+        .agg(
+            F.expr("sort_array(collect_list(struct(doc_id, positions))) AS postings"),
+            *(F.sort_array(F.collect_list("doc_range")).alias(name) for name in ranges),
+        )
+        .selectExpr(
+            "word",
+            "block_no",
+            "postings[0].doc_id AS first_doc_id",
+            "element_at(postings, -1).doc_id AS last_doc_id",
+            "int(doc_frequency) AS doc_frequency",
+            "postings",
+            *ranges,
+        )
+    )
