@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wordspan.functions import line_format
-from wordspan.operators import indexing, layouts
+from wordspan.operators import indexing, layouts, word_quantiles
 from wordspan.operators.segments import assign_segments
-from wordspan.scaling.joins import share_out
+from wordspan.scaling.joins import share_out, task_count
 from wordspan.scaling.workspace import materialize, stage
-from wordspan.schemas import segment_key
+from wordspan.schemas import SEGMENT, segment_key
 from wordspan.sources.block_collection import BlockCollection
 from wordspan.sources.collection import Collection
 from wordspan.sources.quarantine import Quarantine
@@ -28,6 +28,9 @@ _SORTED_TEXT_BYTES = 16 * 1024 * 1024
 # A range of words holds the postings of this much text. One task gathers it, and one writes it to each store.
 _RANGE_TEXT_BYTES = 8 * 1024 * 1024
 
+# The postings of less text are not worth a file per task; adaptive execution puts them into one.
+_SMALL_TEXT_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -79,9 +82,9 @@ def index_documents(
     unsegmented store holds all postings of a word in one record, and suits a corpus of a few GB at most.
     """
     _require_writable(text_index, collection)
-    postings, rejected, seen = _read_once(documents)
+    postings, rejected, seen, quantiles = _read_once(documents, with_quantiles=text_index.segmented)
     quarantine.add(rejected, "doc_id", F.lit("unwritable_doc_id"))
-    return _write_stores(postings, seen, text_index, collection, segment_bytes)
+    return _write_stores(postings, seen, text_index, collection, segment_bytes, quantiles)
 
 
 def index_postings(
@@ -116,13 +119,18 @@ def _require_writable(text_index: TextIndex, collection: Collection) -> None:
 
 
 def _write_stores(
-    postings: DataFrame, seen: dict[str, int], text_index: TextIndex, collection: Collection, segment_bytes: int
+    postings: DataFrame,
+    seen: dict[str, int],
+    text_index: TextIndex,
+    collection: Collection,
+    segment_bytes: int,
+    quantiles: list[int] | None = None,
 ) -> BuildReport:
     segments = max(math.ceil(seen["text_bytes"] / segment_bytes), 1) if text_index.segmented else 1
     if text_index.segmented:
         postings = assign_segments(postings, segments)
     built = Observation()
-    entries = indexing.collect_postings(_in_word_ranges(postings, seen["text_bytes"]))
+    entries = _entries_in_word_ranges(postings, seen["text_bytes"], segments, quantiles)
     longest = F.expr("coalesce(max(doc_frequency), 0) AS longest_posting_list")
     index = materialize(entries.observe(built, F.expr("count(*) AS entries"), longest))
     text_index.write(index, is_sorted=True)
@@ -130,6 +138,23 @@ def _write_stores(
     return BuildReport(**seen, **built.get, segments=segments)
 
 
+def _entries_in_word_ranges(
+    postings: DataFrame, text_bytes: int, segments: int, quantiles: list[int] | None
+) -> DataFrame:
+    """The index in ascending ranges of segments and words. Without quantiles the postings are read twice.
+
+    Documents are dealt to segments by a hash, so the same words cut every segment evenly.
+    """
+    per_segment = math.ceil(max(text_bytes / _RANGE_TEXT_BYTES, task_count(postings.sparkSession)) / segments)
+    starts = word_quantiles.range_starts(quantiles, per_segment)
+    if starts is None or text_bytes < _SMALL_TEXT_BYTES:
+        return indexing.collect_postings(_in_word_ranges(postings, text_bytes))
+    # While its entries are gathered, each range counts as a segment of its own.
+    number = (F.col(SEGMENT) * per_segment + word_quantiles.range_number(starts)).cast("int")
+    in_ranges = postings.withColumn(SEGMENT, number).repartitionById(segments * per_segment, SEGMENT)
+    return indexing.collect_postings(in_ranges).withColumn(SEGMENT, F.expr(f"{SEGMENT} DIV {per_segment}"))
+
+
 def _in_word_ranges(postings: DataFrame, text_bytes: int) -> DataFrame:
     """More text makes more ranges and not larger ones. A small corpus is left to adaptive execution, for few files."""
     key, ranges = [*segment_key(postings), "word"], math.ceil(text_bytes / _RANGE_TEXT_BYTES)
@@ -138,8 +163,10 @@ def _in_word_ranges(postings: DataFrame, text_bytes: int) -> DataFrame:
     return postings.repartitionByRange(ranges, *key)
 
 
-def _read_once(documents: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """The postings, the names that a line cannot carry, and totals, all from a single pass over the documents."""
+def _read_once(
+    documents: DataFrame, with_quantiles: bool
+) -> tuple[DataFrame, DataFrame, dict[str, int], list[int] | None]:
+    """The postings, the names that a line cannot carry, totals and the words' quantiles, all from a single pass."""
     read, made, is_accepted = Observation(), Observation(), line_format.can_write_doc_id("doc_id")
     observed = documents.select("doc_id", "body", is_accepted.alias("is_accepted")).observe(
         read,
@@ -152,13 +179,18 @@ def _read_once(documents: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, in
     set_aside = {"piece": F.expr("IF(piece_no IS NULL, NULL, body)"), "body": F.expr("IF(piece_no IS NULL, body, '')")}
     is_posting = "is_accepted AND piece_no IS NULL"
     first_pass = indexing.document_postings(cut.withColumns(set_aside), in_batches=True)
-    stored = stage(first_pass.observe(made, *_totals(is_posting), F.expr("count(piece_no) AS pieces")))
+    sketch = word_quantiles.quantiles(F.lit(with_quantiles) & F.expr(is_posting)).alias("quantiles")
+    stored = stage(first_pass.observe(made, *_totals(is_posting), sketch, F.expr("count(piece_no) AS pieces")))
     postings, seen = stored.where(is_posting).select("word", "doc_id", "positions"), read.get | made.get
+    quantiles = seen.pop("quantiles")
     if piece_count := seen.pop("pieces"):
         pieces, added = stored.where("piece_no IS NOT NULL").withColumn("body", F.col("piece")), Observation()
-        postings = postings.union(stage(indexing.piece_postings(pieces, piece_count).observe(added, *_totals())))
-        seen |= {name: seen[name] + total for name, total in added.get.items()}
-    return postings, stored.where("NOT is_accepted"), seen
+        summaries = *_totals(), word_quantiles.quantiles(F.lit(with_quantiles)).alias("quantiles")
+        postings = postings.union(stage(indexing.piece_postings(pieces, piece_count).observe(added, *summaries)))
+        if added.get["postings"] > seen["postings"]:
+            quantiles = added.get["quantiles"]
+        seen |= {name: seen[name] + added.get[name] for name in ("tokens", "postings")}
+    return postings, stored.where("NOT is_accepted"), seen, quantiles
 
 
 def _totals(is_posting: str = "true") -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wordspan.functions import text
 from wordspan.operators import comparison, index_lines
 from wordspan.operators.block_search import blocks_to_visit, lookup_blocks
-from wordspan.operators.candidates import candidate_postings
+from wordspan.operators.candidates import Narrowing, candidate_postings, plan_narrowing
 from wordspan.operators.index_search import narrow_to_rarest, phrase_hits, search_phrase
 from wordspan.operators.indexing import clean_postings, stored_postings
 from wordspan.operators.phrase_set import PhraseSet
@@ -108,8 +108,10 @@ def search_each(indexes: list[DataFrame], queries: DataFrame) -> list[DataFrame]
 def search_both_stores(text_index: TextIndex, collection: Collection, queries: DataFrame) -> DataFrame:
     """The queries' hits in each ``store``: ``text`` and ``collection``."""
     entries = collection.read()
-    phrases = PhraseSet.of(queries).with_statistics(entries)
-    text_hits, collection_hits = _hits(text_index.read(_terms(phrases)), phrases), _hits(entries, phrases)
+    phrases = PhraseSet.of(queries).with_statistics(entries).with_stored_anchors()
+    narrowing = plan_narrowing(phrases)
+    text_hits = _hits(text_index.read(_terms(phrases)), phrases, narrowing)
+    collection_hits = _hits(entries, phrases, narrowing)
     return text_hits.selectExpr("'text' AS store", "*").union(collection_hits.selectExpr("'collection'", "*"))
 
 
@@ -137,5 +139,5 @@ def _terms(phrases: PhraseSet) -> Sequence[str] | DataFrame:
     return phrases.vocabulary.rows if phrases.words is None else phrases.words
 
 
-def _hits(index: DataFrame, phrases: PhraseSet) -> DataFrame:
-    return phrases.answer(phrase_hits(candidate_postings(index, phrases), phrases))
+def _hits(index: DataFrame, phrases: PhraseSet, narrowing: Narrowing | None = None) -> DataFrame:
+    return phrases.answer(phrase_hits(candidate_postings(index, phrases, narrowing), phrases))

@@ -4,11 +4,13 @@ A document can hold a phrase only if it holds the phrase's anchor. When a store'
 rarest term, few documents are candidates, and the postings of ``the`` in all others are dropped where they are read.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordspan.operators.indexing import stored_postings
-from wordspan.operators.phrase_set import PhraseSet
+from wordspan.operators.phrase_set import PhraseSet, WordSet
 from wordspan.scaling.bloom import BloomFilter
 from wordspan.scaling.joins import Lookup
 from wordspan.schemas import document_key
@@ -17,17 +19,34 @@ from wordspan.schemas import document_key
 COMMON_WORD_POSTINGS = 10_000
 
 
-def candidate_postings(index: DataFrame, phrases: PhraseSet) -> DataFrame:
+class Narrowing(NamedTuple):
+    """The common ``words`` that are worth narrowing, their ``anchors``, and in ``needs`` the pairs of the two."""
+
+    words: WordSet
+    needs: Lookup
+    anchors: WordSet
+
+
+def plan_narrowing(phrases: PhraseSet) -> Narrowing | None:
+    """What to narrow in any store that is searched for the phrases, or ``None`` if no term is known to be common."""
+    if phrases.statistics is None or phrases.statistics.highest < COMMON_WORD_POSTINGS:
+        return None
+    narrowed = phrases.word_set(_worth_narrowing(phrases))
+    needs = Lookup.of(narrowed.mark(phrases.needs(), "is_narrowed").where("is_narrowed"))
+    return Narrowing(narrowed, needs, phrases.word_set(needs.rows.selectExpr("anchor AS word")))
+
+
+def candidate_postings(index: DataFrame, phrases: PhraseSet, narrowing: Narrowing | None = None) -> DataFrame:
     """The stored postings of the phrases' terms, less those of common words in documents that cannot be hits.
 
     The statistics only decide which words are worth narrowing. Wrong ones may cost time, but never a hit.
+    To search several stores, pass each the same result of :func:`plan_narrowing`.
     """
     postings = stored_postings(phrases.wanted.mark(index, "is_wanted").where("is_wanted"))
-    if phrases.statistics is None or phrases.statistics.highest < COMMON_WORD_POSTINGS:
+    narrowing = narrowing or plan_narrowing(phrases)
+    if narrowing is None:
         return postings
-    narrowed = phrases.word_set(_worth_narrowing(phrases))
-    needs = Lookup.of(narrowed.mark(phrases.needs(), "is_narrowed").where("is_narrowed"))
-    anchors = phrases.word_set(needs.rows.selectExpr("anchor AS word"))
+    narrowed, needs, anchors = narrowing
 
     # A posting of a narrowed word needs the ticket of its word and document. All others show the same free one.
     own_ticket, free_ticket = F.xxhash64(*document_key(index), "word"), index.sparkSession.range(1)

@@ -68,6 +68,7 @@ class PhraseSet:
     longest: int
     words: tuple[str, ...] | None = None
     statistics: Statistics | None = None
+    stored_anchors: Lookup | None = None
 
     @classmethod
     def of(cls, queries: DataFrame, phrase: Column | None = None) -> "PhraseSet":
@@ -110,7 +111,13 @@ class PhraseSet:
             listed = totals.toArrow()
             frequencies = Lookup(counts.sparkSession.createDataFrame(listed), is_small=True)
             highest = max(listed["frequency"].to_pylist(), default=0)
-        return replace(self, statistics=Statistics(frequencies, highest))
+        return replace(self, statistics=Statistics(frequencies, highest), stored_anchors=None)
+
+    def with_stored_anchors(self) -> "PhraseSet":
+        """The same phrases with :meth:`anchored` computed now, for a job that asks for it many times."""
+        anchors = self.anchored()
+        # A table too large to broadcast was stored when it was measured.
+        return replace(self, stored_anchors=Lookup(materialize(anchors.rows), True) if self.table.is_small else anchors)
 
     @cached_property
     def uses(self) -> Lookup:
@@ -146,6 +153,8 @@ class PhraseSet:
         The anchor is the rarest term, which keeps a word like ``the`` from pairing every document with most of
         the phrases. Without a store's statistics, the term that the fewest phrases use stands in, then the longest.
         """
+        if self.stored_anchors:
+            return self.stored_anchors
         counts = self.statistics.frequencies if self.statistics else self.vocabulary
         (count,) = other_columns(counts.rows, "word")
         anchors = (
